@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadprism.functions.sql import expressions
+
 MS_PER_SECOND = 1000
 
 MOMENTS_SCHEMA = (
@@ -18,99 +20,119 @@ MOMENTS_SCHEMA = (
     "n_sized bigint, sum_bytes decimal(38,0)"
 )
 
+_DEVIATION_TIMES_N = "sqrt(n * sum_squares - sum_ms * sum_ms)"
+_LOW_BITS = 20
 
-def wide(value: Column | str) -> Column:
-    """An integer with 38 digits of room, for sums and products that outgrow 64 bits."""
-    return (F.col(value) if isinstance(value, str) else value).cast("decimal(38,0)")
 
+def wide(sql: str) -> str:
+    """SQL for an integer with 38 digits of room, for products that outgrow 64 bits."""
+    return f"CAST({sql} AS DECIMAL(38,0))"
 
-def duration_moments(weight: str | None = None) -> list[Column]:
-    """Aggregates of ``time_active``. With ``weight``, each row stands for that many timed rows."""
-    duration = wide("time_active")
-    weighted = duration * F.col(weight) if weight else duration
-    return [
-        (F.sum(weight) if weight else F.count("time_active")).alias("n"),
-        F.min("time_active").alias("min_ms"),
-        F.max("time_active").alias("max_ms"),
-        F.sum(weighted).alias("sum_ms"),
-        F.sum(weighted * duration).alias("sum_squares"),
-    ]
 
+def _high_and_low(sql: str) -> tuple[str, str]:
+    return f"shiftright({sql}, {_LOW_BITS})", f"(({sql}) & {2**_LOW_BITS - 1})"
 
-def size_moments() -> list[Column]:
-    """Aggregates of ``bytes``; untimed rows count too."""
-    return [F.count("bytes").alias("n_sized"), F.sum(wide("bytes")).alias("sum_bytes")]
 
+def _wide_sum(sql: str) -> str:
+    """A sum that may pass 64 bits. High and low bits add up separately, as decimals are slow per row."""
+    high, low = _high_and_low(sql)
+    return f"({wide(f'sum({high})')} * {2**_LOW_BITS} + sum({low}))"
 
-def merged_moments() -> list[Column]:
-    """Aggregates that combine rows of duration and size moments."""
-    return [
-        F.sum("n").alias("n"),
-        F.min("min_ms").alias("min_ms"),
-        F.max("max_ms").alias("max_ms"),
-        *(F.sum(name).alias(name) for name in ("sum_ms", "sum_squares", "n_sized", "sum_bytes")),
-    ]
 
+def _wide_sum_of_squares(sql: str) -> str:
+    high, low = _high_and_low(sql)
+    terms = {f"{high} * {high}": 4**_LOW_BITS, f"{high} * {low}": 2 * 2**_LOW_BITS, f"{low} * {low}": 1}
+    return " + ".join(f"{_wide_sum(term)} * {factor}" for term, factor in terms.items())
 
-def seconds(milliseconds: Column) -> Column:
-    return milliseconds / MS_PER_SECOND
 
+def duration_moments() -> list[Column]:
+    """Aggregates of ``time_active``."""
+    return expressions(
+        n="count(time_active)",
+        min_ms="min(time_active)",
+        max_ms="max(time_active)",
+        sum_ms=_wide_sum("time_active"),
+        sum_squares=_wide_sum_of_squares("time_active"),
+    )
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole``; null where ``whole`` is null or 0."""
-    return F.try_divide(part, whole)
+
+def histogram_moments(count: str = "n") -> list[Column]:
+    """``duration_moments`` from the bins of a histogram of timed rows."""
+    return expressions(
+        n=f"sum({count})",
+        min_ms="min(time_active)",
+        max_ms="max(time_active)",
+        sum_ms=f"sum({wide('time_active')} * {count})",
+        sum_squares=f"sum({wide('time_active')} * time_active * {count})",
+    )
+
+
+def size_moments() -> list[Column]:
+    """Aggregates of ``bytes``; untimed rows count too."""
+    return expressions(n_sized="count(bytes)", sum_bytes=_wide_sum("bytes"))
+
+
+def merged_moments() -> list[Column]:
+    """Aggregates that combine rows of duration and size moments."""
+    sums = {name: f"sum({name})" for name in ("sum_ms", "sum_squares", "n_sized", "sum_bytes")}
+    return expressions(n="sum(n)", min_ms="min(min_ms)", max_ms="max(max_ms)", **sums)
 
 
 def mean_ms() -> Column:
-    return ratio(F.col("sum_ms").cast("double"), "n")
+    return F.expr("try_divide(double(sum_ms), n)")
 
 
 def stddev_ms() -> Column:
     """The population deviation: 0 for a single value."""
-    return ratio(_deviation_times_n(), "n")
+    return F.expr(f"try_divide({_DEVIATION_TIMES_N}, n)")
 
 
-def _deviation_times_n() -> Column:
-    return F.sqrt(F.col("n") * F.col("sum_squares") - F.col("sum_ms") * F.col("sum_ms"))
-
-
-def rounded_quotient(dividend: str, divisor: Column | int, places: int) -> Column:
+def _rounded_quotient(dividend: str, divisor: str | int, places: int) -> str:
     """The exact quotient of two integers, rounded half away from zero. The divisor is positive."""
-    doubled = 2 * wide(F.lit(divisor))
-    shifted = F.abs(wide(dividend)) * (2 * 10**places) + divisor
-    units = (shifted - F.try_mod(shifted, doubled)) / doubled
-    return F.when(F.col(dividend) < 0, -units).otherwise(units).cast("double") / 10**places
+    doubled = f"(2 * {wide(divisor)})"
+    shifted = f"(abs({wide(dividend)}) * {2 * 10**places} + {divisor})"
+    units = f"({shifted} - try_mod({shifted}, {doubled})) / {doubled}"
+    return f"double(if({dividend} < 0, -1, 1) * {units}) / {10**places}"
 
 
-def rounded_stddev(unit_ms: int, places: int) -> Column:
+def _rounded_stddev(unit_ms: int, places: int) -> str:
     """The population deviation in units of ``unit_ms``, rounded half away from zero.
 
     On a tie the square root is a whole number, so scaling before the one division keeps it exact.
     """
-    return F.round(ratio(_deviation_times_n() * 10**places, F.col("n") * unit_ms)) / 10**places
+    return f"round(try_divide({_DEVIATION_TIMES_N} * {10**places}, n * {unit_ms})) / {10**places}"
 
 
 def step_statistics() -> list[Column]:
     """The statistics of the step reports: seconds and bytes to one decimal."""
-    return [
-        F.col("n"),
-        rounded_quotient("min_ms", MS_PER_SECOND, 1).alias("min_s"),
-        rounded_quotient("max_ms", MS_PER_SECOND, 1).alias("max_s"),
-        rounded_quotient("sum_ms", F.col("n") * MS_PER_SECOND, 1).alias("avg_s"),
-        rounded_stddev(MS_PER_SECOND, 1).alias("stddev_s"),
-        rounded_quotient("sum_bytes", F.col("n_sized"), 1).alias("avg_bytes"),
-    ]
+    return expressions(
+        n="n",
+        min_s=_rounded_quotient("min_ms", MS_PER_SECOND, 1),
+        max_s=_rounded_quotient("max_ms", MS_PER_SECOND, 1),
+        avg_s=_rounded_quotient("sum_ms", f"n * {MS_PER_SECOND}", 1),
+        stddev_s=_rounded_stddev(MS_PER_SECOND, 1),
+        avg_bytes=_rounded_quotient("sum_bytes", "n_sized", 1),
+    )
 
 
 def request_statistics() -> list[Column]:
     """The statistics of the request reports: milliseconds and bytes to four decimals."""
-    return [
-        rounded_quotient("sum_ms", F.col("n"), 4).alias("avg_ms"),
-        F.col("min_ms"),
-        F.col("max_ms"),
-        rounded_stddev(1, 4).alias("stddev_ms"),
-        rounded_quotient("sum_bytes", F.col("n_sized"), 4).alias("avg_bytes"),
-    ]
+    return expressions(
+        avg_ms=_rounded_quotient("sum_ms", "n", 4),
+        min_ms="min_ms",
+        max_ms="max_ms",
+        stddev_ms=_rounded_stddev(1, 4),
+        avg_bytes=_rounded_quotient("sum_bytes", "n_sized", 4),
+    )
+
+
+def seconds(milliseconds: Column) -> Column:
+    return milliseconds / MS_PER_SECOND
+
+
+def ratio(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole``; null where ``whole`` is null or 0."""
+    return F.try_divide(part, whole)
 
 
 def or_zero(value: Column | str) -> Column:

@@ -26,11 +26,10 @@ def observed_moves(run: Run) -> DataFrame:
 
     ``n_successes`` counts the ends of successful tx.
     """
-    backwards = labelled(run.steps).select("tx_id", F.bitwise_not("step_id").alias("order"), "label")
-    step = F.struct("order", "label")
+    backwards = labelled(run.steps).select("tx_id", F.bitwise_not("step_id").alias("place"), "label")
     is_end = F.col("next_label").isNull()
     return (
-        with_running(backwards, ["tx_id"], "order", step, band_bits=(16,), combine=F.max)
+        with_running(backwards, ["tx_id"], "place", "struct(place, label)", band_bits=(16,), combine="max")
         .withColumn("next_label", F.col("before.label"))
         .join(run.tx, "tx_id")
         .groupBy("label", "next_label")

@@ -24,10 +24,9 @@ _SCHEMA = (
 
 def _is_within(duration: str, deviations: int) -> Column:
     """Whether a duration is close enough to the mean, compared in integers. An overflow means it isn't."""
-    n, sum_ms = F.col("n"), F.col("sum_ms")
-    distance = wide(duration) * n - sum_ms
-    allowed = deviations**2 * (n * F.col("sum_squares") - sum_ms * sum_ms)
-    return (F.try_multiply(distance, distance) <= allowed).eqNullSafe(True)
+    distance = f"{wide(duration)} * n - sum_ms"
+    allowed = f"{deviations**2} * (n * sum_squares - sum_ms * sum_ms)"
+    return F.expr(f"(try_multiply({distance}, {distance}) <= {allowed}) IS TRUE")
 
 
 def _clipping_in_task(deviations: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -73,7 +72,7 @@ def clipped_step_summary(run: Run, deviations: int = 3, max_bins_per_task: int =
     results, passes = [], 0
     while True:
         labels = remaining.groupBy("key").agg(
-            *moments.duration_moments(weight="weight"),
+            *moments.histogram_moments("weight"),
             F.count("*").alias("n_bins"),
             F.coalesce(F.max("n_start"), F.sum("weight")).alias("n_start"),
             F.lit(passes).alias("passes"),

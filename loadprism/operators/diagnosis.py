@@ -80,10 +80,10 @@ def _busy_time(requests: DataFrame) -> DataFrame:
     intervals = (
         requests.where(F.col("request_ms") > 0)
         .groupBy(*_STEP_KEY, F.unix_millis("start_time").alias("start"))
-        .agg(F.max(F.unix_millis("start_time") + F.col("request_ms")).alias("end"))
+        .agg(F.max(F.unix_millis("start_time") + F.col("request_ms")).alias("finish"))
     )
-    swept = with_running(intervals, _STEP_KEY, "start", F.col("end"), band_bits=(16,), combine=F.max)
-    added = F.greatest(F.col("end") - F.greatest("start", "before"), F.lit(0))
+    swept = with_running(intervals, _STEP_KEY, "start", "finish", band_bits=(16,), combine="max")
+    added = F.greatest(F.col("finish") - F.greatest("start", "before"), F.lit(0))
     return swept.select(*_STEP_KEY, added.alias("busy_ms"))
 
 

@@ -12,6 +12,7 @@ from loadprism.functions.text import folder_of
 from loadprism.operators.percentiles import nearest_rank_percentile, ranked_histogram
 from loadprism.operators.relations import labelled, timed
 from loadprism.sources.dump_rows import dump_rows
+from loadprism.sources.scratch import materialize
 
 
 def _for_own_and_next_dump(facts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,12 +38,13 @@ def _for_own_and_next_dump(facts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def run_regression(lines: DataFrame) -> DataFrame:
     """Each label's mean and 95th percentile over successful steps, beside those of the run before."""
-    successes = dump_rows(lines, ["tx"]).where(succeeded())
-    steps = timed(labelled(dump_rows(lines, ["step"]))).join(successes, ["dump_path", "tx_id"], "left_semi")
+    rows = dump_rows(lines, ["tx", "step"]).select("dump_path", "tx_id", "success", "label", "time_active")
+    rows = materialize(rows, "dump-rows")
+    steps = timed(labelled(rows)).join(rows.where(succeeded()), ["dump_path", "tx_id"], "left_semi")
     statistics = (
         ranked_histogram(steps, ["dump_path", "label"])
         .groupBy("dump_path", "label")
-        .agg(*moments.duration_moments(weight="n"), nearest_rank_percentile(95).alias("p95_ms"))
+        .agg(*moments.histogram_moments(), nearest_rank_percentile(95).alias("p95_ms"))
         .select("dump_path", "label", "n", moments.mean_ms().alias("avg_ms"), "p95_ms")
     )
     sides = [

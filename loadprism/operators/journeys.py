@@ -31,7 +31,7 @@ def tx_duration_summary(run: Run) -> DataFrame:
     return (
         ranked_histogram(durations.join(successful_tx(run), "tx_id"), ["script_id"])
         .groupBy("script_id")
-        .agg(*moments.duration_moments(weight="n"), F.struct(*strict_percentiles_s()).alias("percentiles"))
+        .agg(*moments.histogram_moments(), F.struct(*strict_percentiles_s()).alias("percentiles"))
         .join(script_names(run), "script_id")
         .select(
             "script_id",
@@ -77,7 +77,7 @@ def latency_rollup(run: Run) -> DataFrame:
     return (
         ranked.unionByName(tx_counts, allowMissingColumns=True)
         .groupBy(keys)
-        .agg(*moments.duration_moments(weight="n"), F.sum("n_tx").alias("n_tx"), strict_percentile(95).alias("p95_ms"))
+        .agg(*moments.histogram_moments(), F.sum("n_tx").alias("n_tx"), strict_percentile(95).alias("p95_ms"))
         .select(*keys, "n", "n_tx", moments.mean_ms().alias("avg_ms"), "max_ms", "p95_ms")
     )
 

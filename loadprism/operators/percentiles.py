@@ -13,7 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadprism.functions.moments import or_zero, seconds
+from loadprism.functions.moments import seconds
+from loadprism.functions.sql import expressions
 from loadprism.operators.running import with_running
 
 #: The percentiles that the reports show.
@@ -32,9 +33,8 @@ def with_ranks(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Untimed rows count in the total but are never faster; their own ``n_below`` is null.
     """
-    ranked = with_running(bins, keys, "time_active", F.col("n"), _BAND_BITS)
-    n_below = F.when(F.col("time_active").isNotNull(), or_zero("before"))
-    return ranked.select(*keys, "time_active", "n", n_below.alias("n_below"), F.col("overall").alias("n_total"))
+    ranks = expressions(n_below="if(time_active IS NULL, NULL, coalesce(before, 0))", n_total="overall")
+    return with_running(bins, keys, "time_active", "n", _BAND_BITS).select(*keys, "time_active", "n", *ranks)
 
 
 def ranked_histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,12 +42,12 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_ranks(histogram(rows, keys), keys)
 
 
-def _margin(count: Column, percent: float) -> Column:
-    """An integer with the sign of ``count / n_total - percent / 100``."""
+def _margin(count: str, percent: float) -> str:
+    """SQL for an integer with the sign of ``count / n_total - percent / 100``."""
     if not 0 <= percent <= 100:
         raise ValueError(f"a percent must lie between 0 and 100, not {percent}")
     share = Fraction(str(percent)) / 100
-    return count * share.denominator - F.col("n_total") * share.numerator
+    return f"({count}) * {share.denominator} - n_total * {share.numerator}"
 
 
 def strict_percentile(percent: float) -> Column:
@@ -56,12 +56,12 @@ def strict_percentile(percent: float) -> Column:
     It is 0 where no duration qualifies, as in a short or constant series. On 1 to 100 the 85th
     percentile is 87, so none of Spark's percentile functions can stand in for it.
     """
-    return or_zero(F.min(F.when(_margin(F.col("n_below"), percent) > 0, F.col("time_active"))))
+    return F.expr(f"coalesce(min(time_active) FILTER (WHERE {_margin('n_below', percent)} > 0), 0)")
 
 
 def reaches(percent: float) -> Column:
     """Whether at least ``percent`` of the rows lie at or below this bin."""
-    return _margin(F.col("n_below") + F.col("n"), percent) >= 0
+    return F.expr(f"{_margin('n_below + n', percent)} >= 0")
 
 
 def nearest_rank_percentile(percent: float) -> Column:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _window(keys: Sequence[str], order: str, end: str) -> str:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: Column,
-    band_bits: Sequence[int],
-    combine: Callable[[Column | str], Column] = F.sum,
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, band_bits: Sequence[int], combine: str = "sum"
 ) -> DataFrame:
     """Add ``before`` and ``overall``: ``value`` combined over a group's earlier rows and all its rows.
 
@@ -23,29 +23,26 @@ def with_running(
     on its own, led by one extra row that carries in the result of the bands before it. Those
     carries are the same problem with one row per band, solved with the remaining ``band_bits``.
 
-    ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. A null ``order`` comes last, and ``before`` is
-    null in a group's first row.
+    ``value`` is SQL and ``combine`` is ``sum``, ``min`` or ``max``. A null ``order`` comes last, and
+    ``before`` is null in a group's first row.
     """
     if not band_bits:
-        group = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))
-        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"before": combine(value).over(earlier), "overall": combine(value).over(whole)})
-
-    band, part = f"_{order}_band", f"_{order}_part"
-    banded = rows.withColumns({band: F.shiftright(order, band_bits[0]), part: value})
-    bands = banded.groupBy(*keys, band).agg(combine(part).alias(part))
-    carries = with_running(bands, keys, band, F.col(part), band_bits[1:], combine).select(
-        *keys, band, F.col("before").alias(part), "overall", F.lit(True).alias("_carry")
-    )
-    earlier = (
-        Window.partitionBy(*keys, band)
-        .orderBy(F.asc_nulls_last("_carry"), order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        return rows.selectExpr(
+            "*",
+            f"{combine}({value}) {_window(keys, f'{order} NULLS LAST', '1 PRECEDING')} AS before",
+            f"{combine}({value}) {_window(keys, f'{order} NULLS LAST', 'UNBOUNDED FOLLOWING')} AS overall",
+        )
+
+    band, part = f"{order}_band", f"{order}_part"
+    banded = rows.selectExpr("*", f"shiftright({order}, {band_bits[0]}) AS {band}", f"{value} AS {part}")
+    bands = banded.groupBy(*keys, band).agg(F.expr(f"{combine}({part}) AS {part}"))
+    carries = with_running(bands, keys, band, part, band_bits[1:], combine).selectExpr(
+        *keys, band, f"before AS {part}", "overall AS carried_overall", "true AS is_carry"
     )
+    earlier = _window([*keys, band], f"is_carry NULLS LAST, {order}", "1 PRECEDING")
     return (
         banded.unionByName(carries, allowMissingColumns=True)
-        .withColumns({"before": combine(part).over(earlier), "overall": F.first("overall").over(earlier)})
-        .where(F.col("_carry").isNull())
-        .drop(band, part, "_carry")
+        .selectExpr("*", f"{combine}({part}) {earlier} AS before", f"first(carried_overall) {earlier} AS overall")
+        .where("is_carry IS NULL")
+        .drop(band, part, "carried_overall", "is_carry")
     )

@@ -9,6 +9,7 @@ from loadprism.functions import moments
 from loadprism.functions.clock import slot_of, slot_start
 from loadprism.functions.moments import or_zero, ratio, total, wide
 from loadprism.functions.outcomes import failed
+from loadprism.functions.sql import expressions
 from loadprism.operators.percentiles import nearest_rank_percentile, ranked_histogram, strict_percentiles_s
 from loadprism.operators.relations import dated, labelled, successful_steps, timed
 from loadprism.operators.running import with_running
@@ -37,7 +38,7 @@ def load_timeline(run: Run) -> DataFrame:
         .groupBy("minute")
         .agg(*(total(name).alias(name) for name in counts), F.max("avg_step_ms").alias("avg_step_ms"))
     )
-    return with_running(minutes, [], "minute", F.col("n_tx"), band_bits=(12,)).select(
+    return with_running(minutes, [], "minute", "n_tx", band_bits=(12,)).select(
         slot_start(F.col("minute")).alias("minute_start"),
         *counts,
         "avg_step_ms",
@@ -64,10 +65,9 @@ def concurrency_timeline(run: Run) -> DataFrame:
         .groupBy("instant")
         .agg(F.count_if("is_start").alias("started"), F.count_if(~F.col("is_start")).alias("ended"))
     )
-    change = F.col("started") - F.col("ended")
-    highest_and_earliest = F.struct((or_zero("before") + change).alias("in_flight"), (-F.col("instant")).alias("ago"))
+    highest_and_earliest = F.struct(*expressions(in_flight="coalesce(before, 0) + started - ended", ago="-instant"))
     return (
-        with_running(instants, [], "instant", change, band_bits=(20, 16))
+        with_running(instants, [], "instant", "started - ended", band_bits=(20, 16))
         .where(F.col("started") > 0)
         .groupBy(slot_of(F.timestamp_micros("instant")).alias("minute"))
         .agg(F.sum("started").alias("n_started"), F.max(highest_and_earliest).alias("peak"))
@@ -100,7 +100,7 @@ def latency_under_load(run: Run, bands: int = 10) -> DataFrame:
         ranked_histogram(steps, keys)
         .groupBy(keys)
         .agg(
-            *moments.duration_moments(weight="n"),
+            *moments.histogram_moments(),
             nearest_rank_percentile(50).alias("median_ms"),
             nearest_rank_percentile(95).alias("p95_ms"),
         )
@@ -127,10 +127,9 @@ def failure_episodes(run: Run, slot_minutes: int = 5, factor: int = 2) -> DataFr
     )
     # However hot a script is, its window holds one row per slot.
     script = Window.partitionBy("script_id")
-    is_unusual = wide("n_failed") * F.sum("n_tx").over(script) >= factor * wide("n_tx") * F.sum("n_failed").over(script)
     return (
-        slots.withColumn("is_bad", (F.col("n_failed") > 0) & is_unusual)
-        .where("is_bad")
+        slots.withColumns({"all_tx": F.sum("n_tx").over(script), "all_failed": F.sum("n_failed").over(script)})
+        .where(f"{wide('n_failed')} * all_tx >= {factor} * {wide('n_tx')} * all_failed AND n_failed > 0")
         .withColumn("episode", F.col("slot") - F.row_number().over(script.orderBy("slot")))
         .groupBy("script_id", "episode")
         .agg(
@@ -160,8 +159,8 @@ def latency_change_points(run: Run, min_steps: int = 10) -> DataFrame:
         sides[f"{name}_before"] = F.sum(name).over(earlier)
         sides[f"{name}_after"] = F.sum(name).over(whole) - F.sum(name).over(earlier)
     # This is n_before * n_after * (difference of means) ** 2, with the difference taken in integers.
-    gap = wide("ms_before") * F.col("n_after") - wide("ms_after") * F.col("n_before")
-    score = F.pow(gap, 2) / (F.col("n_before").cast("double") * F.col("n_after"))
+    gap = f"{wide('ms_before')} * n_after - {wide('ms_after')} * n_before"
+    score = F.expr(f"pow({gap}, 2) / (double(n_before) * n_after)")
     return (
         minutes.withColumns(sides)
         .where((F.col("n_before") >= min_steps) & (F.col("n_after") >= min_steps))

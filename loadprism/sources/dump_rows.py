@@ -12,14 +12,13 @@ the first that applies of:
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import StringType, StructField
 
+from loadprism.functions.sql import expressions, quoted
 from loadprism.run import ALL_COLUMNS, SCHEMAS
 from loadprism.sources.dump_definitions import with_defined_columns
 
@@ -29,119 +28,122 @@ REJECTS_SCHEMA = "dump_path string, line_no bigint, table_name string, reason st
 
 # Possessive quantifiers throughout: matching stays linear, and off the stack, on megabyte lines.
 _NAME = r"`[^`]*+`"
-_FIELD = r"(?s:-?[0-9]++(?:\.[0-9]++)?+|'(?:[^'\\]++|\\.|'')*+'|NULL)"
+_FIELD = r"(?s:-?+[0-9]++(?:\.[0-9]++)?+|'(?:[^'\\]++|\\.|'')*+'|NULL)"
 _HEAD = rf"\AINSERT INTO {_NAME} *+(?:\( *+{_NAME} *+(?:, *+{_NAME} *+)*+\))?+ *+VALUES"
 _LISTED_NAME = r"[(,] *+`([^`]*+)`"
 # Each tuple must begin where the one before it ended, and only the line's last may carry the semicolon.
 _NEXT_TUPLE = rf"\G *+(\( *+{_FIELD} *+(?:, *+{_FIELD} *+)*+\) *+(?:,|;(?= *+\z)))"
+_QUOTED_INTEGER = r"\A'(-?[0-9]++)'\z"
 _TEXT_PIECE = r"(?s)[^'\\]++|\\.|''"
 
-#: The escapes that stand for control characters. Any other stands for its second character.
-_CONTROL_ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\b": "\b", r"\0": "\0", r"\Z": "\x1a"}
+#: What each escape in quoted text stands for. A backslash before any other character is dropped.
+_ESCAPES = {"''": "'", r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\b": "\b", r"\0": "\0", r"\Z": "\x1a"}
 
+_QUOTE, _BACKSLASH = quoted("'"), quoted("\\")
 
-def _decoded_piece(piece: Column) -> Column:
-    controls = F.map_from_arrays(F.lit(list(_CONTROL_ESCAPES)), F.lit(list(_CONTROL_ESCAPES.values())))
-    is_escape = piece.startswith("\\") | (piece == "''")
-    return F.when(is_escape, F.coalesce(controls[piece], F.substring(piece, 2, 1))).otherwise(piece)
 
+def _as_text(field: str) -> str:
+    """SQL for a field's text. Escapes are decoded in one pass from left to right, where there are any."""
+    content = f"substr({field}, 2, length({field}) - 2)"
+    escapes = " ".join(f"WHEN {quoted(escape)} THEN chr({ord(character)})" for escape, character in _ESCAPES.items())
+    decoded_piece = f"CASE piece {escapes} ELSE if(startswith(piece, {_BACKSLASH}), substr(piece, 2), piece) END"
+    pieces = f"regexp_extract_all({content}, {quoted(_TEXT_PIECE)}, 0)"
+    return f"""CASE
+        WHEN {field} IS NULL OR {field} = 'NULL' THEN NULL
+        WHEN NOT startswith({field}, {_QUOTE}) THEN {field}
+        WHEN NOT contains({field}, {_BACKSLASH}) AND NOT contains({field}, repeat({_QUOTE}, 2)) THEN {content}
+        ELSE array_join(transform({pieces}, piece -> {decoded_piece}), '') END"""
 
-def _as_text(field: Column) -> Column:
-    quoted = F.substring(field, 2, F.length(field) - 2)
-    decoded = F.array_join(F.transform(F.regexp_extract_all(quoted, F.lit(_TEXT_PIECE), 0), _decoded_piece), "")
-    return (
-        F.when(~field.startswith("'"), F.nullif(field, F.lit("NULL")))
-        .when(field.contains("\\") | field.contains("''"), decoded)
-        .otherwise(quoted)
-    )
 
+def _as_integer(field: str, column: StructField) -> str:
+    """SQL for a field's integer: null for NULL and for anything that isn't an integer of the column's size."""
+    return f"""try_cast(CASE
+        WHEN startswith({field}, {_QUOTE}) THEN regexp_extract({field}, {quoted(_QUOTED_INTEGER)}, 1)
+        WHEN {field} != 'NULL' THEN {field} END AS {column.dataType.simpleString()})"""
 
-def _as_integer(field: Column, data_type: DataType) -> Column:
-    """The field's integer; null for NULL and for anything that isn't an integer of this size."""
-    digits = F.when(field.startswith("'"), F.regexp_extract(field, r"\A'(-?[0-9]++)'\z", 1)).when(field != "NULL", field)
-    return digits.try_cast(data_type)
 
+def _field(column: StructField) -> str:
+    return f"get(fields, {column.name}_index)"
 
-def _field_of(fields: Column, name: str) -> Column:
-    return F.get(fields, F.col(f"{name}_index"))
 
+def _is_text(column: StructField) -> bool:
+    return isinstance(column.dataType, StringType)
 
-def _has_bad_value(fields: Column) -> Column:
-    checks = []
-    for column in ALL_COLUMNS:
-        if not isinstance(column.dataType, StringType):
-            field = _field_of(fields, column.name)
-            checks.append((field != "NULL") & _as_integer(field, column.dataType).isNull())
-    return functools.reduce(operator.or_, checks)
 
+def _indexes() -> list[Column]:
+    """Where a statement's tuples hold each needed column; out of range or null if they don't."""
+    indexes = {}
+    for name in ALL_COLUMNS.names:
+        tables = ", ".join(quoted(table) for table, schema in SCHEMAS.items() if name in schema.names)
+        indexes[f"{name}_index"] = f"if(table_name IN ({tables}), int(array_position(columns, '{name}')) - 1, NULL)"
+    return expressions(**indexes)
 
-def _index_of(name: str) -> Column:
-    """Where a statement's tuples hold a needed column; out of range if they don't."""
-    tables = [table for table, schema in SCHEMAS.items() if name in schema.names]
-    return F.when(F.col("table_name").isin(tables), F.array_position("columns", name).cast("int") - 1)
+
+def _reason() -> Column:
+    bad_values = " OR ".join(
+        f"({column.name}_index IS NOT NULL AND {_as_integer(_field(column), column)} IS NULL "
+        f"AND {_field(column)} != 'NULL')"
+        for column in ALL_COLUMNS
+        if not _is_text(column)
+    )
+    return F.expr(f"""CASE
+        WHEN endswith(try_element_at(tuple_texts, -1), ';') IS NOT TRUE THEN 'syntax'
+        WHEN columns IS NULL THEN 'no_columns'
+        WHEN exists(tuples, fields -> size(fields) != size(columns)) THEN 'field_count'
+        WHEN exists(tuples, fields -> {bad_values}) THEN 'bad_value' END""")
 
 
-def _statements(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
+def _statements(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
     """One row per statement, with its ``tuples`` as arrays of raw fields and its ``reason``, if any."""
-    line = F.col("line")
-    table_name = F.coalesce(*(F.when(line.startswith(f"INSERT INTO `{table}`"), table) for table in tables))
-    inserts = lines.withColumn("table_name", table_name).where(F.col("table_name").isNotNull())
-
-    head = F.col("head")
-    listed_columns = F.when(head.contains("("), F.regexp_extract_all(head, F.lit(_LISTED_NAME)))
-    tuple_texts = F.regexp_extract_all(F.substr(line, F.length(head) + 1), F.lit(_NEXT_TUPLE))
-    tuples = F.transform("tuple_texts", lambda text: F.regexp_extract_all(text, F.lit(_FIELD), 0))
-    is_terminated = F.try_element_at("tuple_texts", F.lit(-1)).endswith(";").eqNullSafe(True)
-    reason = (
-        F.when(~is_terminated, "syntax")
-        .when(F.col("columns").isNull(), "no_columns")
-        .when(F.exists("tuples", lambda fields: F.size(fields) != F.size("columns")), "field_count")
-        .when(F.exists("tuples", _has_bad_value), "bad_value")
+    cases = " ".join(f"WHEN startswith(line, 'INSERT INTO `{table}`') THEN '{table}'" for table in tables)
+    inserts = lines.withColumn("table_name", F.expr(f"CASE {cases} END")).dropna(subset="table_name")
+    parts = expressions(
+        columns=f"if(contains(head, '('), regexp_extract_all(head, {quoted(_LISTED_NAME)}), defined_columns)",
+        tuple_texts=f"regexp_extract_all(substr(line, length(head) + 1), {quoted(_NEXT_TUPLE)})",
     )
+    tuples = expressions(tuples=f"transform(tuple_texts, text -> regexp_extract_all(text, {quoted(_FIELD)}, 0))")
     return (
         with_defined_columns(inserts, lines)
-        .withColumn("head", F.regexp_extract(line, _HEAD, 0))
-        .withColumns({"columns": F.coalesce(listed_columns, "defined_columns"), "tuple_texts": tuple_texts})
-        .withColumns({"tuples": tuples, **{f"{name}_index": _index_of(name) for name in ALL_COLUMNS.names}})
-        .withColumn("reason", reason)
+        .withColumn("head", F.regexp_extract("line", _HEAD, 0))
+        .select("*", *parts)
+        .select("*", *tuples, *_indexes())
+        .withColumn("reason", _reason())
     )
 
 
-def _sound_tuples() -> Column:
-    # Selecting inside the generator matters: a filter on ``reason`` would be pushed down and parse twice.
-    return F.when(F.col("reason").isNull(), F.col("tuples"))
+# Statements are picked inside generators: a filter on ``reason`` would be pushed down and parse again.
+_SOUND_TUPLES = "if(reason IS NULL, tuples, NULL)"
 
 
 def _row_columns() -> list[Column | str]:
-    columns = ["dump_path", "line_no", (F.col("pos") + 1).alias("tuple_no"), "table_name"]
-    for column in ALL_COLUMNS:
-        field = _field_of(F.col("col"), column.name)
-        is_text = isinstance(column.dataType, StringType)
-        columns.append((_as_text(field) if is_text else _as_integer(field, column.dataType)).alias(column.name))
-    return columns
+    values = {
+        column.name: _as_text(_field(column)) if _is_text(column) else _as_integer(_field(column), column)
+        for column in ALL_COLUMNS
+    }
+    return ["dump_path", "line_no", *expressions(tuple_no="place + 1", table_name="table_name", **values)]
 
 
-def dump_rows(lines: DataFrame, tables: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
+def dump_rows(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
     """One row per tuple of a sound statement for ``tables``, with its place in the dump.
 
     The columns of all four run tables stand side by side; those that a row lacks are null.
     """
-    return _statements(lines, tables).select("*", F.posexplode(_sound_tuples())).select(*_row_columns())
+    tuples = _statements(lines, tables).selectExpr("*", f"posexplode({_SOUND_TUPLES}) AS (place, fields)")
+    return tuples.select(_row_columns())
 
 
 def dump_rejects(lines: DataFrame) -> DataFrame:
     """One row per unsound statement, with its place, its reason and its text."""
-    reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
-    return _statements(lines, SCHEMAS).select("dump_path", "line_no", "table_name", reason, "line")
+    reason = "explode(array_compact(array(reason))) AS reason"
+    return _statements(lines).selectExpr("dump_path", "line_no", "table_name", reason, "line")
 
 
 def dump_datasets(lines: DataFrame) -> DataFrame:
     """``dump_rows`` and ``dump_rejects`` from one parse, told apart by ``dataset``, for a single write."""
-    rejected = F.col("reason").isNotNull()
-    dataset = F.when(rejected, REJECTS).otherwise(F.col("table_name"))
+    dataset = F.expr(f"if(reason IS NULL, table_name, '{REJECTS}') AS dataset")
     return (
-        _statements(lines, SCHEMAS)
-        .withColumn("line", F.when(rejected, F.col("line")))
-        .select("*", F.posexplode_outer(_sound_tuples()))
-        .select(dataset.alias("dataset"), *_row_columns(), "reason", "line")
+        _statements(lines)
+        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+        .selectExpr("*", f"posexplode_outer({_SOUND_TUPLES}) AS (place, fields)")
+        .select(dataset, *_row_columns(), "reason", "line")
     )
