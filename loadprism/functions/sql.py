@@ -13,8 +13,3 @@ from pyspark.sql import functions as F
 def expressions(**sql: str) -> list[Column]:
     """One named column per keyword."""
     return [F.expr(f"{text} AS {name}") for name, text in sql.items()]
-
-
-def quoted(text: str) -> str:
-    """Text as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

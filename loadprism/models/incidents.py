@@ -16,7 +16,7 @@ from loadprism.functions.clock import slot_of, slot_start
 from loadprism.functions.moments import or_zero, ratio, total
 from loadprism.functions.outcomes import bad_response
 from loadprism.functions.text import authority, endpoint, host
-from loadprism.operators.relations import dated
+from loadprism.operators.relations import dated, script_names
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import lookup_table, materialize
 
@@ -140,12 +140,14 @@ def incident_root_causes(
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= top)
         .join(whole, incident)
+        .join(script_names(run), "script_id", "left")
         .select(
             "kind",
             slot_start(F.col("first_slot"), slot_minutes).alias("incident_start"),
             slot_start(F.col("last_slot") + 1, slot_minutes).alias("incident_end"),
             "rank_no",
             F.when(F.size("named") == 0, "site").otherwise(F.array_join("named", "+")).alias("cause"),
+            "script_name",
             *DIMENSIONS,
             F.col("n").alias("n_calls"),
             F.col("hits").alias("n_hit"),

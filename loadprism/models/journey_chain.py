@@ -13,6 +13,7 @@ from loadprism.functions.moments import total
 from loadprism.functions.outcomes import succeeded
 from loadprism.operators.relations import labelled
 from loadprism.operators.running import with_running
+from loadprism.operators.skew import MAX_GROUP_ROWS, crowded_groups
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import broadcast_if_small, materialize
 from loadprism.sources.tables import stacked
@@ -21,19 +22,21 @@ _UNKNOWNS = ["success_chance", "expected_moves"]
 
 
 @single_run
-def observed_moves(run: Run) -> DataFrame:
+def observed_moves(run: Run, max_tx_steps: int = MAX_GROUP_ROWS) -> DataFrame:
     """How often (``n``) each label led to each ``next_label``, which is null at the end of a tx.
 
     ``n_successes`` counts the ends of successful tx.
     """
     backwards = labelled(run.steps).select("tx_id", F.bitwise_not("step_id").alias("place"), "label")
-    is_end = F.col("next_label").isNull()
+    is_skewed = crowded_groups(backwards, ["tx_id"], max_tx_steps) is not None
+    swept = with_running(backwards, ["tx_id"], "place", "struct(place, label)", (16,) if is_skewed else (), "max")
+    is_success = F.col("next_label").isNull() & succeeded()
     return (
-        with_running(backwards, ["tx_id"], "place", "struct(place, label)", band_bits=(16,), combine="max")
-        .withColumn("next_label", F.col("before.label"))
+        swept.groupBy("tx_id", "label", F.col("before.label").alias("next_label"))
+        .count()
         .join(run.tx, "tx_id")
         .groupBy("label", "next_label")
-        .agg(F.count("*").alias("n"), F.count_if(is_end & succeeded()).alias("n_successes"))
+        .agg(F.sum("count").alias("n"), F.count_if(is_success).alias("n_successes"))
     )
 
 

@@ -23,7 +23,7 @@ _SCHEMA = ", ".join(["label string", *(f"{name} double" for name in _PARAMETERS)
 _CELLS_PER_UNIT = 500
 
 
-def _fitting_in_task(min_sd: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _fitting_in_task(min_sd: float, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Expectation-maximisation on one label's cells, starting from the split at its mean."""
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
@@ -38,7 +38,7 @@ def _fitting_in_task(min_sd: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
             centre = mass @ mean / weight
             sd = np.sqrt(np.maximum(mass @ square / weight - centre**2, min_sd**2))
             current = np.array([centre, sd, weight])
-            if np.abs(current - previous).max() < 1e-5:
+            if np.abs(current - previous).max() < tolerance:
                 break
             previous = current
             squared_distance = square - 2 * np.outer(centre, mean) + centre[:, None] ** 2
@@ -65,11 +65,11 @@ def _weighted_mean(value: Column) -> Column:
 
 
 @single_run
-def latency_modes(run: Run, min_steps: int = 30, min_sd: float = 0.05) -> DataFrame:
+def latency_modes(run: Run, min_steps: int = 30, min_sd: float = 0.05, tolerance: float = 5e-4) -> DataFrame:
     """Per label, a mixture of two normal distributions over the log durations of its successful steps.
 
-    Each label is fitted in a task, on a bounded number of cells. ``log_likelihood``, the mean log
-    density, is then taken over the actual durations.
+    Each label is fitted in a task, on a bounded number of cells, until no parameter moves by
+    ``tolerance``. ``log_likelihood``, the mean log density, is then taken over the actual durations.
     """
     steps = labelled(successful_steps(run)).where(F.col("time_active") > 0)
     bins = materialize(histogram(steps, ["label"]), "histogram")
@@ -80,7 +80,7 @@ def latency_modes(run: Run, min_steps: int = 30, min_sd: float = 0.05) -> DataFr
         .groupBy("label", (x > F.col("label_mean")).alias("is_slow"), F.floor(x * _CELLS_PER_UNIT).alias("cell"))
         .agg(F.sum("n").alias("n"), _weighted_mean(x).alias("mean"), _weighted_mean(x * x).alias("mean_square"))
     )
-    modes = cells.groupBy("label").applyInPandas(_fitting_in_task(min_sd), _SCHEMA)
+    modes = cells.groupBy("label").applyInPandas(_fitting_in_task(min_sd, tolerance), _SCHEMA)
     return (
         bins.join(lookup_table(modes, "modes"), "label")
         .groupBy("label", *_PARAMETERS)

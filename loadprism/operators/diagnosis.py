@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions.moments import or_zero, ratio, total
 from loadprism.functions.outcomes import bad_response, failed
+from loadprism.functions.sql import expressions
 from loadprism.operators.percentiles import ranked_histogram, reaches
 from loadprism.operators.relations import labelled, timed, with_path, with_requests
 from loadprism.operators.running import with_running
+from loadprism.operators.skew import MAX_GROUP_ROWS, crowded_groups
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import lookup_table
 
 _STEP_KEY = ["tx_id", "step_id"]
+_REQUEST_SUMS = ["n_requests", "request_ms", "request_bytes"]
 
 
 @single_run
 def slowest_requests_per_step(run: Run, top: int = 10) -> DataFrame:
     """The slowest requests under each step label.
 
-    Spark applies the rank limit within each task first, so only a few rows per label are shuffled.
+    They must lie in the label's ``top`` steps by slowest request, so those are found first, and the
+    URLs of all other steps are never shuffled. Spark applies both rank limits within each task
+    before it gathers a label.
     """
-    request = [*_STEP_KEY, "path", "url"]
-    slowest_first = Window.partitionBy("label").orderBy(F.desc("time_active"), *request)
-    return (
-        with_requests(run.steps, timed(run.requests), run)
-        .select("label", F.row_number().over(slowest_first).alias("rank_no"), *request, "time_active")
-        .where(F.col("rank_no") <= top)
-    )
+    requests = timed(run.requests)
+
+    def slowest(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+        order = Window.partitionBy("label").orderBy(F.desc("time_active"), *_STEP_KEY, *tie_breakers)
+        return rows.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= top)
+
+    peaks = requests.groupBy(_STEP_KEY).agg(F.max("time_active").alias("time_active"))
+    leads = lookup_table(slowest(with_requests(run.steps, peaks, run)).select(*_STEP_KEY, "label"), "slowest-steps")
+    ranked = slowest(requests.join(leads, _STEP_KEY), "path", "url")
+    return ranked.select("label", "rank_no", *_STEP_KEY, "path", "url", "time_active")
 
 
 @single_run
@@ -72,43 +82,37 @@ def tail_request_drivers(run: Run, percent: float = 95) -> DataFrame:
     )
 
 
-def _busy_time(requests: DataFrame) -> DataFrame:
-    """Rows of ``busy_ms`` that add up, per step, to the union of its requests' intervals.
-
-    In start order, an interval adds whatever lies beyond the furthest end before it.
-    """
-    intervals = (
-        requests.where(F.col("request_ms") > 0)
-        .groupBy(*_STEP_KEY, F.unix_millis("start_time").alias("start"))
-        .agg(F.max(F.unix_millis("start_time") + F.col("request_ms")).alias("finish"))
-    )
-    swept = with_running(intervals, _STEP_KEY, "start", "finish", band_bits=(16,), combine="max")
-    added = F.greatest(F.col("finish") - F.greatest("start", "before"), F.lit(0))
-    return swept.select(*_STEP_KEY, added.alias("busy_ms"))
+def _step_totals(intervals: DataFrame, band_bits: Sequence[int]) -> DataFrame:
+    """Sums per step. In start order, an interval adds to ``busy_ms`` what lies beyond all earlier ends."""
+    swept = with_running(intervals, _STEP_KEY, "start", "finish", band_bits, combine="max")
+    busy_ms = F.expr("sum(greatest(finish - greatest(start, before), 0)) AS busy_ms")
+    return swept.groupBy(_STEP_KEY).agg(*(F.sum(name).alias(name) for name in _REQUEST_SUMS), busy_ms)
 
 
 @single_run
-def step_network_time(run: Run) -> DataFrame:
-    """Each step's time with requests in flight and the rest, and its bytes that no request accounts for."""
-    occupies = F.col("start_time").isNotNull() & (F.col("time_active") > 0)
-    requests = run.requests.dropna(subset=_STEP_KEY).withColumn("request_ms", F.when(occupies, F.col("time_active")))
-    per_step = (
-        requests.select(*_STEP_KEY, F.lit(1).alias("n"), "request_ms", "bytes")
-        .unionByName(_busy_time(requests), allowMissingColumns=True)
-        .groupBy(_STEP_KEY)
-        .agg(
-            F.sum("n").alias("n_requests"),
-            F.sum("request_ms").alias("request_ms"),
-            F.sum("busy_ms").alias("busy_ms"),
-            F.sum("bytes").alias("request_bytes"),
-        )
+def step_network_time(run: Run, max_step_requests: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Each step's time with requests in flight and the rest, and its bytes that no request accounts for.
+
+    The requests of a crowded step are first merged per millisecond and then swept minute by minute.
+    """
+    length = "if(start_time IS NOT NULL AND time_active > 0, time_active, NULL)"
+    intervals = run.requests.dropna(subset=_STEP_KEY).select(
+        *_STEP_KEY,
+        *expressions(start="unix_millis(start_time)", finish=f"unix_millis(start_time) + {length}"),
+        *expressions(n_requests="1", request_ms=length, request_bytes="bytes"),
     )
-    return run.steps.join(per_step, _STEP_KEY, "left").select(
+    is_crowded = crowded_groups(intervals, _STEP_KEY, max_step_requests)
+    if is_crowded is None:
+        totals = _step_totals(intervals, band_bits=())
+    else:
+        merged = intervals.where(is_crowded).groupBy(*_STEP_KEY, "start")
+        merged = merged.agg(F.max("finish").alias("finish"), *(F.sum(name).alias(name) for name in _REQUEST_SUMS))
+        totals = _step_totals(intervals.where(~is_crowded), band_bits=()).union(_step_totals(merged, band_bits=(16,)))
+    return run.steps.join(totals, _STEP_KEY, "left").select(
         *_STEP_KEY,
         "label",
         *(or_zero(name).alias(name) for name in ("n_requests", "request_ms", "busy_ms")),
-        (F.col("time_active") - or_zero("busy_ms")).alias("other_ms"),
-        (F.col("bytes") - or_zero("request_bytes")).alias("byte_gap"),
+        *expressions(other_ms="time_active - coalesce(busy_ms, 0)", byte_gap="bytes - coalesce(request_bytes, 0)"),
     )
 
 

@@ -18,10 +18,11 @@ def with_running(
 ) -> DataFrame:
     """Add ``before`` and ``overall``: ``value`` combined over a group's earlier rows and all its rows.
 
-    A plain window would sort each group in one task. Here the integer column ``order``, which must
-    be unique within a group, is cut into bands of ``2 ** band_bits[0]`` values. Each band is scanned
-    on its own, led by one extra row that carries in the result of the bands before it. Those
-    carries are the same problem with one row per band, solved with the remaining ``band_bits``.
+    A plain window would sort each group in one task. Here the integer column ``order`` is cut into
+    bands of ``2 ** band_bits[0]`` values, which bounds a band's rows once they are aggregated per
+    ``order``. Each band is scanned on its own, led by one extra row that carries in the result of the
+    bands before it. Those carries are the same problem with one row per band, solved with the
+    remaining ``band_bits``; with none left, this is a plain window.
 
     ``value`` is SQL and ``combine`` is ``sum``, ``min`` or ``max``. A null ``order`` comes last, and
     ``before`` is null in a group's first row.

@@ -18,6 +18,7 @@ from loadprism.sources.scratch import broadcast_if_small, materialize
 from loadprism.sources.tables import stacked
 
 _MICROS_PER_MS = 1000
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def _by_minute(rows: DataFrame):
@@ -53,29 +54,29 @@ def concurrency_timeline(run: Run) -> DataFrame:
     Starts and ends are netted per microsecond and summed up in bands of about a second, so a burst
     spreads over many tasks and a request that spans hours costs no more than any other.
     """
-    start = F.unix_micros("start_time")
-    events = F.array(
-        F.struct(start.alias("instant"), F.lit(True).alias("is_start")),
-        F.struct((start + F.col("time_active") * _MICROS_PER_MS).alias("instant"), F.lit(False).alias("is_start")),
-    )
+    start = "unix_micros(start_time)"
     instants = (
         dated(run.requests)
         .where(F.col("time_active") > 0)
-        .select(F.inline(events))
+        .selectExpr(f"posexplode(array({start}, {start} + time_active * {_MICROS_PER_MS})) AS (is_end, instant)")
         .groupBy("instant")
-        .agg(F.count_if("is_start").alias("started"), F.count_if(~F.col("is_start")).alias("ended"))
+        .agg(*expressions(started="sum(1 - is_end)", ended="sum(is_end)"))
     )
-    highest_and_earliest = F.struct(*expressions(in_flight="coalesce(before, 0) + started - ended", ago="-instant"))
+    # Level and time left in the minute are packed into one number, whose maximum is the earliest peak.
+    last_micro = _MICROS_PER_MINUTE - 1
+    level, time_left = "coalesce(before, 0) + started - ended", f"{last_micro} - pmod(instant, {_MICROS_PER_MINUTE})"
     return (
         with_running(instants, [], "instant", "started - ended", band_bits=(20, 16))
         .where(F.col("started") > 0)
         .groupBy(slot_of(F.timestamp_micros("instant")).alias("minute"))
-        .agg(F.sum("started").alias("n_started"), F.max(highest_and_earliest).alias("peak"))
+        .agg(*expressions(n_started="sum(started)", peak=f"max(({level}) * {_MICROS_PER_MINUTE} + {time_left})"))
         .select(
             slot_start(F.col("minute")).alias("minute_start"),
             "n_started",
-            F.col("peak.in_flight").alias("peak_in_flight"),
-            F.timestamp_micros(-F.col("peak.ago")).alias("peak_at"),
+            *expressions(
+                peak_in_flight=f"peak DIV {_MICROS_PER_MINUTE}",
+                peak_at=f"timestamp_micros(minute * {_MICROS_PER_MINUTE} + {last_micro} - peak % {_MICROS_PER_MINUTE})",
+            ),
         )
     )
 

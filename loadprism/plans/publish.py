@@ -73,12 +73,16 @@ def publish_stored_runs(store: RunStore, runs: DataFrame, exports: ExportFolder)
     exports.write(runs, {section: report(stored) for section, report in REPORT_SECTIONS.items()})
 
 
+def open_output(spark: SparkSession, output_folder: str) -> tuple[RunStore, ExportFolder]:
+    """The run store and the exports that an output folder holds."""
+    return RunStore(spark, f"{output_folder}/runs"), ExportFolder(spark, f"{output_folder}/reports")
+
+
 def dump_to_report(spark: SparkSession, dump_folder: str, output_folder: str) -> ExportFolder:
-    """Turn each dump into a run in ``<output_folder>/runs`` and a report in ``<output_folder>/reports``.
+    """Turn each dump in a folder into a stored run and an exported report.
 
     A run that is stored already isn't loaded again but is still reported on.
     """
-    store = RunStore(spark, f"{output_folder}/runs")
-    exports = ExportFolder(spark, f"{output_folder}/reports")
+    store, exports = open_output(spark, output_folder)
     publish_stored_runs(store, stored_runs(ingest_dumps(DumpFolder(spark, dump_folder), store)), exports)
     return exports

@@ -54,7 +54,7 @@ tuples AS (
 cut AS (SELECT * EXCLUDE (tuple), regexp_extract_all(tuple, '(?s){_FIELD}') AS fields FROM tuples),
 cells AS (
     SELECT dump_path, line_no, tuple_no, table_name, column_name, data_type,
-           CASE WHEN field = 'NULL' THEN NULL WHEN NOT starts_with(field, '''') THEN field
+           CASE WHEN field IS NULL OR field = 'NULL' THEN NULL WHEN NOT starts_with(field, '''') THEN field
                 ELSE coalesce(array_to_string([
                     CASE piece WHEN '\n' THEN chr(10) WHEN '\r' THEN chr(13) WHEN '\t' THEN chr(9)
                                WHEN '\b' THEN chr(8) WHEN '\0' THEN chr(0) WHEN '\Z' THEN chr(26)

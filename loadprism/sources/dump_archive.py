@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from loadprism.functions.moments import total
 from loadprism.run import ALL_COLUMNS, SCHEMAS
-from loadprism.sources.dump_rows import REJECTS, REJECTS_SCHEMA, dump_datasets
+from loadprism.sources.dump_rows import ORIGIN_SCHEMA, REJECTS, REJECTS_SCHEMA, dump_datasets
 from loadprism.sources.tables import schema_text, stacked
 from loadprism.sources.versions import Versions
 
-_PLACE = "dump_path string, line_no bigint, tuple_no int, table_name string"
-
 
 class DumpArchive:
     """Unlike the run store, the archive knows no run names: every path is loaded on its own."""
@@ -30,7 +28,7 @@ class DumpArchive:
 
     def table(self, name: str) -> DataFrame:
         """``scripts``, ``tx``, ``step`` or ``object``; a filter on ``dump_path`` reads only that dump."""
-        return self._read(name, f"{_PLACE}, {schema_text(SCHEMAS[name])}")
+        return self._read(name, f"{ORIGIN_SCHEMA}, {schema_text(SCHEMAS[name])}")
 
     def rejects(self) -> DataFrame:
         return self._read(REJECTS, REJECTS_SCHEMA)

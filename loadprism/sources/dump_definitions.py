@@ -17,7 +17,7 @@ _CLOSING = r"\A\)"
 _INTEGER_TYPES = ["tinyint", "smallint", "mediumint", "int", "integer", "bigint"]
 _TEXT_TYPE = r"(char|text)\z"
 
-_LINE_BLOCK_BITS = 10
+_LINES_PER_BLOCK = 1000
 
 
 def table_definitions(lines: DataFrame) -> DataFrame:
@@ -58,32 +58,29 @@ def table_definitions(lines: DataFrame) -> DataFrame:
 
 
 def with_defined_columns(statements: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``defined_columns``: those of the nearest earlier definition of a statement's table, or null.
+    """Add ``defined_columns``: the column list of the nearest earlier definition of a statement's table.
 
     A table's last definition is found by file and table alone. The rare earlier ones are listed per
     block of lines they cover, so a file that keeps redefining a table doesn't multiply its statements.
     """
-    blocks = F.sequence(F.shiftright("defined_at", _LINE_BLOCK_BITS), F.shiftright("redefined_at", _LINE_BLOCK_BITS))
-    definitions = lookup_table(
-        table_definitions(lines).drop("types").withColumn("block", F.explode_outer(blocks)), "definitions"
+    blocks = f"sequence(defined_at DIV {_LINES_PER_BLOCK}, redefined_at DIV {_LINES_PER_BLOCK})"
+    definitions = table_definitions(lines).selectExpr(
+        "* EXCEPT (names, types)",
+        "array_join(transform(names, name -> '`' || name || '`'), ',') AS columns",
+        f"explode_outer({blocks}) AS block",
     )
-    last = definitions.where(F.col("block").isNull()).alias("last")
-    earlier = definitions.where(F.col("block").isNotNull()).alias("earlier")
-    line_no = F.col("statement.line_no")
-
-    def follows(definition: str):
-        return (
-            (F.col("statement.dump_path") == F.col(f"{definition}.dump_path"))
-            & (F.col("statement.table_name") == F.col(f"{definition}.table_name"))
-            & (line_no > F.col(f"{definition}.defined_at"))
-        )
+    definitions = lookup_table(definitions, "definitions")
+
+    def follows(definition: str) -> str:
+        same_table = f"s.dump_path = {definition}.dump_path AND s.table_name = {definition}.table_name"
+        return f"{same_table} AND s.line_no > {definition}.defined_at"
 
-    in_block = F.shiftright(line_no, _LINE_BLOCK_BITS) == F.col("earlier.block")
+    still_holds = f"s.line_no DIV {_LINES_PER_BLOCK} = earlier.block AND s.line_no < earlier.redefined_at"
     return (
-        statements.alias("statement")
-        .join(last, follows("last"), "left")
-        .join(earlier, follows("earlier") & in_block & (line_no < F.col("earlier.redefined_at")), "left")
-        .select("statement.*", F.coalesce("last.names", "earlier.names").alias("defined_columns"))
+        statements.alias("s")
+        .join(definitions.where("block IS NULL").alias("final"), F.expr(follows("final")), "left")
+        .join(definitions.alias("earlier"), F.expr(f"{follows('earlier')} AND {still_holds}"), "left")
+        .selectExpr("s.*", "coalesce(final.columns, earlier.columns) AS defined_columns")
     )
 
 
@@ -93,11 +90,7 @@ def dump_schema_check(lines: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``wrong_type``, ``missing`` or, without the table, ``no_definition``.
     """
     needed = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(isinstance(field.dataType, StringType)).alias("is_text"),
-        )
+        f"struct('{table}', '{field.name}', {isinstance(field.dataType, StringType)})"
         for table, schema in SCHEMAS.items()
         for field in schema
     ]
@@ -114,7 +107,7 @@ def dump_schema_check(lines: DataFrame) -> DataFrame:
     return (
         lines.select("dump_path")
         .distinct()
-        .select("dump_path", F.inline(F.array(*needed)))
+        .selectExpr("dump_path", f"inline(array({', '.join(needed)})) AS (table_name, column_name, is_text)")
         .join(last_definitions, ["dump_path", "table_name"], "left")
         .withColumns({"column_no": column_no, "sql_type": sql_type, "status": status})
         .select("dump_path", "table_name", "column_name", "column_no", "sql_type", "status")

@@ -12,115 +12,43 @@ the first that applies of:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from loadprism.functions.sql import expressions, quoted
 from loadprism.run import ALL_COLUMNS, SCHEMAS
+from loadprism.sources import insert_lines
 from loadprism.sources.dump_definitions import with_defined_columns
+from loadprism.sources.tables import schema_text
 
 #: The dataset that unsound statements are quarantined in, beside the four run tables.
 REJECTS = "rejects"
 REJECTS_SCHEMA = "dump_path string, line_no bigint, table_name string, reason string, line string"
 
-# Possessive quantifiers throughout: matching stays linear, and off the stack, on megabyte lines.
-_NAME = r"`[^`]*+`"
-_FIELD = r"(?s:-?+[0-9]++(?:\.[0-9]++)?+|'(?:[^'\\]++|\\.|'')*+'|NULL)"
-_HEAD = rf"\AINSERT INTO {_NAME} *+(?:\( *+{_NAME} *+(?:, *+{_NAME} *+)*+\))?+ *+VALUES"
-_LISTED_NAME = r"[(,] *+`([^`]*+)`"
-# Each tuple must begin where the one before it ended, and only the line's last may carry the semicolon.
-_NEXT_TUPLE = rf"\G *+(\( *+{_FIELD} *+(?:, *+{_FIELD} *+)*+\) *+(?:,|;(?= *+\z)))"
-_QUOTED_INTEGER = r"\A'(-?[0-9]++)'\z"
-_TEXT_PIECE = r"(?s)[^'\\]++|\\.|''"
+#: Where a row came from.
+ORIGIN_SCHEMA = "dump_path string, line_no bigint, tuple_no int, table_name string"
 
-#: What each escape in quoted text stands for. A backslash before any other character is dropped.
-_ESCAPES = {"''": "'", r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\b": "\b", r"\0": "\0", r"\Z": "\x1a"}
+# The helper travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(insert_lines)
 
-_QUOTE, _BACKSLASH = quoted("'"), quoted("\\")
 
-
-def _as_text(field: str) -> str:
-    """SQL for a field's text. Escapes are decoded in one pass from left to right, where there are any."""
-    content = f"substr({field}, 2, length({field}) - 2)"
-    escapes = " ".join(f"WHEN {quoted(escape)} THEN chr({ord(character)})" for escape, character in _ESCAPES.items())
-    decoded_piece = f"CASE piece {escapes} ELSE if(startswith(piece, {_BACKSLASH}), substr(piece, 2), piece) END"
-    pieces = f"regexp_extract_all({content}, {quoted(_TEXT_PIECE)}, 0)"
-    return f"""CASE
-        WHEN {field} IS NULL OR {field} = 'NULL' THEN NULL
-        WHEN NOT startswith({field}, {_QUOTE}) THEN {field}
-        WHEN NOT contains({field}, {_BACKSLASH}) AND NOT contains({field}, repeat({_QUOTE}, 2)) THEN {content}
-        ELSE array_join(transform({pieces}, piece -> {decoded_piece}), '') END"""
-
-
-def _as_integer(field: str, column: StructField) -> str:
-    """SQL for a field's integer: null for NULL and for anything that isn't an integer of the column's size."""
-    return f"""try_cast(CASE
-        WHEN startswith({field}, {_QUOTE}) THEN regexp_extract({field}, {quoted(_QUOTED_INTEGER)}, 1)
-        WHEN {field} != 'NULL' THEN {field} END AS {column.dataType.simpleString()})"""
-
-
-def _field(column: StructField) -> str:
-    return f"get(fields, {column.name}_index)"
-
-
-def _is_text(column: StructField) -> bool:
-    return isinstance(column.dataType, StringType)
-
-
-def _indexes() -> list[Column]:
-    """Where a statement's tuples hold each needed column; out of range or null if they don't."""
-    indexes = {}
-    for name in ALL_COLUMNS.names:
-        tables = ", ".join(quoted(table) for table, schema in SCHEMAS.items() if name in schema.names)
-        indexes[f"{name}_index"] = f"if(table_name IN ({tables}), int(array_position(columns, '{name}')) - 1, NULL)"
-    return expressions(**indexes)
-
-
-def _reason() -> Column:
-    bad_values = " OR ".join(
-        f"({column.name}_index IS NOT NULL AND {_as_integer(_field(column), column)} IS NULL "
-        f"AND {_field(column)} != 'NULL')"
-        for column in ALL_COLUMNS
-        if not _is_text(column)
-    )
-    return F.expr(f"""CASE
-        WHEN endswith(try_element_at(tuple_texts, -1), ';') IS NOT TRUE THEN 'syntax'
-        WHEN columns IS NULL THEN 'no_columns'
-        WHEN exists(tuples, fields -> size(fields) != size(columns)) THEN 'field_count'
-        WHEN exists(tuples, fields -> {bad_values}) THEN 'bad_value' END""")
-
-
-def _statements(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
-    """One row per statement, with its ``tuples`` as arrays of raw fields and its ``reason``, if any."""
+def _parsed(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
+    """A row per tuple of each sound statement, and a row with ``reason`` and ``line`` per unsound one."""
     cases = " ".join(f"WHEN startswith(line, 'INSERT INTO `{table}`') THEN '{table}'" for table in tables)
-    inserts = lines.withColumn("table_name", F.expr(f"CASE {cases} END")).dropna(subset="table_name")
-    parts = expressions(
-        columns=f"if(contains(head, '('), regexp_extract_all(head, {quoted(_LISTED_NAME)}), defined_columns)",
-        tuple_texts=f"regexp_extract_all(substr(line, length(head) + 1), {quoted(_NEXT_TUPLE)})",
-    )
-    tuples = expressions(tuples=f"transform(tuple_texts, text -> regexp_extract_all(text, {quoted(_FIELD)}, 0))")
-    return (
-        with_defined_columns(inserts, lines)
-        .withColumn("head", F.regexp_extract("line", _HEAD, 0))
-        .select("*", *parts)
-        .select("*", *tuples, *_indexes())
-        .withColumn("reason", _reason())
-    )
-
-
-# Statements are picked inside generators: a filter on ``reason`` would be pushed down and parse again.
-_SOUND_TUPLES = "if(reason IS NULL, tuples, NULL)"
+    inserts = lines.selectExpr("dump_path", "line_no", f"CASE {cases} END AS table_name", "line")
+    schema = StructType.fromDDL(f"{ORIGIN_SCHEMA}, {schema_text(ALL_COLUMNS)}, reason string, line string")
+    arrow_schema, needed = to_arrow_schema(schema), {table: SCHEMAS[table].names for table in tables}
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from insert_lines.parse_batch(batch, arrow_schema, needed)
 
-def _row_columns() -> list[Column | str]:
-    values = {
-        column.name: _as_text(_field(column)) if _is_text(column) else _as_integer(_field(column), column)
-        for column in ALL_COLUMNS
-    }
-    return ["dump_path", "line_no", *expressions(tuple_no="place + 1", table_name="table_name", **values)]
+    return with_defined_columns(inserts.dropna(subset="table_name"), lines).mapInArrow(parse, schema)
 
 
 def dump_rows(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
@@ -128,22 +56,14 @@ def dump_rows(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataF
 
     The columns of all four run tables stand side by side; those that a row lacks are null.
     """
-    tuples = _statements(lines, tables).selectExpr("*", f"posexplode({_SOUND_TUPLES}) AS (place, fields)")
-    return tuples.select(_row_columns())
+    return _parsed(lines, tables).where("reason IS NULL").drop("reason", "line")
 
 
 def dump_rejects(lines: DataFrame) -> DataFrame:
     """One row per unsound statement, with its place, its reason and its text."""
-    reason = "explode(array_compact(array(reason))) AS reason"
-    return _statements(lines).selectExpr("dump_path", "line_no", "table_name", reason, "line")
+    return _parsed(lines).where("reason IS NOT NULL").select("dump_path", "line_no", "table_name", "reason", "line")
 
 
 def dump_datasets(lines: DataFrame) -> DataFrame:
     """``dump_rows`` and ``dump_rejects`` from one parse, told apart by ``dataset``, for a single write."""
-    dataset = F.expr(f"if(reason IS NULL, table_name, '{REJECTS}') AS dataset")
-    return (
-        _statements(lines)
-        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
-        .selectExpr("*", f"posexplode_outer({_SOUND_TUPLES}) AS (place, fields)")
-        .select(dataset, *_row_columns(), "reason", "line")
-    )
+    return _parsed(lines).withColumn("dataset", F.expr(f"if(reason IS NULL, table_name, '{REJECTS}')"))

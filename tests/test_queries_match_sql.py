@@ -1,0 +1,32 @@
+"""Every query that has a SQL definition must agree with DuckDB, on realistic and on awkward tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from loadprism.queries import dumps, estimates, jobs, journeys, reports, requests, timelines
+from tests.builders import write_awkward_tables
+from tests.comparison import assert_matches_sql
+
+QUERIES = [
+    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
+    for module in (reports, requests, journeys, timelines, dumps, jobs, estimates)
+    for name, sql in vars(module).items()
+    if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
+]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.parametrize(("query", "sql"), QUERIES)
+def test_on_a_realistic_run(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), QUERIES)
+def test_on_awkward_tables_with_shuffle_joins(spark, awkward_dir, setting, query, sql):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
