@@ -2,8 +2,8 @@
 
 Counts, sums and sums of squares merge without error, so a statistic is the same for any
 partitioning, batch size or arrival order, and a mean of exactly 0.25 s always rounds to 0.3.
-Aggregate with ``duration_moments`` and ``size_moments``, regroup with ``merged_moments`` and read
-the statistics off the result with the functions below them.
+Aggregate with ``row_moments``, regroup with ``merged_moments`` and read the statistics off the
+result with the functions below them.
 """
 
 from __future__ import annotations
@@ -33,31 +33,33 @@ def _high_and_low(sql: str) -> tuple[str, str]:
     return f"shiftright({sql}, {_LOW_BITS})", f"(({sql}) & {2**_LOW_BITS - 1})"
 
 
-def _wide_sum(sql: str) -> str:
+def _wide_sum(sql: str, weight: str) -> str:
     """A sum that may pass 64 bits. High and low bits add up separately, as decimals are slow per row."""
     high, low = _high_and_low(sql)
-    return f"({wide(f'sum({high})')} * {2**_LOW_BITS} + sum({low}))"
+    return f"({wide(f'sum({high} * {weight})')} * {2**_LOW_BITS} + sum({low} * {weight}))"
 
 
-def _wide_sum_of_squares(sql: str) -> str:
+def _wide_sum_of_squares(sql: str, weight: str) -> str:
     high, low = _high_and_low(sql)
     terms = {f"{high} * {high}": 4**_LOW_BITS, f"{high} * {low}": 2 * 2**_LOW_BITS, f"{low} * {low}": 1}
-    return " + ".join(f"{_wide_sum(term)} * {factor}" for term, factor in terms.items())
+    return " + ".join(f"{_wide_sum(term, weight)} * {factor}" for term, factor in terms.items())
 
 
-def duration_moments() -> list[Column]:
-    """Aggregates of ``time_active``."""
+def row_moments(weight: str = "1") -> list[Column]:
+    """Aggregates of ``time_active`` and ``bytes``, each skipping its own nulls. A row counts ``weight`` times."""
     return expressions(
-        n="count(time_active)",
+        n=f"sum(if(time_active IS NULL, 0, {weight}))",
         min_ms="min(time_active)",
         max_ms="max(time_active)",
-        sum_ms=_wide_sum("time_active"),
-        sum_squares=_wide_sum_of_squares("time_active"),
+        sum_ms=_wide_sum("time_active", weight),
+        sum_squares=_wide_sum_of_squares("time_active", weight),
+        n_sized=f"sum(if(bytes IS NULL, 0, {weight}))",
+        sum_bytes=_wide_sum("bytes", weight),
     )
 
 
 def histogram_moments(count: str = "n") -> list[Column]:
-    """``duration_moments`` from the bins of a histogram of timed rows."""
+    """The moments of ``time_active`` from the bins of a histogram of timed rows."""
     return expressions(
         n=f"sum({count})",
         min_ms="min(time_active)",
@@ -67,13 +69,8 @@ def histogram_moments(count: str = "n") -> list[Column]:
     )
 
 
-def size_moments() -> list[Column]:
-    """Aggregates of ``bytes``; untimed rows count too."""
-    return expressions(n_sized="count(bytes)", sum_bytes=_wide_sum("bytes"))
-
-
 def merged_moments() -> list[Column]:
-    """Aggregates that combine rows of duration and size moments."""
+    """Aggregates that combine the results of ``row_moments``."""
     sums = {name: f"sum({name})" for name in ("sum_ms", "sum_squares", "n_sized", "sum_bytes")}
     return expressions(n="sum(n)", min_ms="min(min_ms)", max_ms="max(max_ms)", **sums)
 

@@ -1,20 +1,22 @@
 """When did a run have latency or error incidents, and which part of the traffic explains each?
 
-The unit is a *call*: the requests of one step to one endpoint of one host, so that a step that polls
-hundreds of times is one piece of evidence. A call is *hit* by an ``error`` if any response is bad,
-and by ``latency`` if it takes several times as long as is usual for its endpoint.
+A request is *hit* by an ``error`` if its response is bad, and by ``latency`` if it takes several
+times as long as is usual for its endpoint. A *slice* is the traffic with given values in some of the
+dimensions script, step label, host and endpoint.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions.clock import slot_of, slot_start
-from loadprism.functions.moments import or_zero, ratio, total
 from loadprism.functions.outcomes import bad_response
+from loadprism.functions.sql import expressions
 from loadprism.functions.text import authority, endpoint, host
 from loadprism.operators.relations import dated, script_names
 from loadprism.run import Run, single_run
@@ -22,137 +24,136 @@ from loadprism.sources.scratch import lookup_table, materialize
 
 DIMENSIONS = ["script_id", "label", "host", "endpoint"]
 
-#: A slot raises an alarm only with this many hits and this log-likelihood ratio.
-_MIN_HITS = 10
-_MIN_EVIDENCE = 15.0
+_KINDS = ["latency", "error"]
+_INCIDENT = ["kind", "first_slot", "last_slot"]
+
+#: A slot raises an alarm only if this many tx are hit, with this log-likelihood ratio.
+_MIN_HIT_TX = 5
+_MIN_EVIDENCE = 12.0
 
 #: Each dimension that a cause names must add this share to its evidence to be worth naming.
 _DIMENSION_COST = 0.05
 
+#: A rarely seen combination is taken to have had this many more calm requests, at the site's rate.
+_PRIOR_REQUESTS = 10
+
 
 def _evidence() -> Column:
     """The Poisson log-likelihood ratio of ``hits`` against ``expected``, as in Kulldorff's scan statistic.
 
     It is highest for exactly the affected traffic: a wider slice dilutes it and a narrower one loses hits.
     """
-    hits, expected = F.col("hits"), F.col("expected")
-    return F.when(hits > expected, hits * F.log(hits / expected) - hits + expected).otherwise(0.0)
+    return F.expr("if(hits > expected, hits * ln(hits / expected) - hits + expected, 0)")
+
+
+def _by_kind(rows: DataFrame) -> DataFrame:
+    return rows.unpivot(rows.drop(*_KINDS).columns, _KINDS, "kind", "hits")
+
+
+def _slices(rows: DataFrame, keys: Sequence[str], max_dimensions: int, **aggregates: str) -> DataFrame:
+    """Aggregates per ``keys`` and ``slice``, a struct of the dimensions that are ``named`` and their values."""
+    subsets = [[*keys, *named] for size in range(max_dimensions + 1) for named in combinations(DIMENSIONS, size)]
+    named = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))).alias("named")
+    grouped = rows.groupingSets(subsets, *keys, *DIMENSIONS).agg(named, *expressions(**aggregates))
+    return grouped.select(*keys, F.struct("named", *DIMENSIONS).alias("slice"), *aggregates)
 
 
 def _cells(run: Run, slot_minutes: int, slow_factor: float) -> DataFrame:
-    """Calls (``n``) and ``hits`` per kind of incident, slot and combination of all dimensions."""
-    calls = (
-        dated(run.requests)
-        .groupBy("tx_id", "step_id", host(authority("url")).alias("host"), endpoint("path").alias("endpoint"))
-        .agg(
-            slot_of(F.min("start_time"), slot_minutes).alias("slot"),
-            F.avg(F.log("time_active")).alias("log_ms"),
-            F.bool_or(bad_response()).alias("is_bad"),
-        )
-    )
-    calls = materialize(calls, "calls")
-    usual = lookup_table(calls.groupBy("endpoint").agg(F.avg("log_ms").alias("usual")), "usual-durations")
-    is_slow = F.col("log_ms") > F.col("usual") + math.log(slow_factor)
+    """Requests (``n``) and hits of each kind per slot and all dimensions. Hits also keep their ``hit_tx``."""
+    requests = dated(run.requests)
+    by_path = requests.groupBy("path").agg(*expressions(n="count(ln(time_active))", log_ms="sum(ln(time_active))"))
+    usual = by_path.groupBy(endpoint("path").alias("endpoint")).agg(F.expr("try_divide(sum(log_ms), sum(n)) AS usual"))
+    is_slow = F.log("time_active") > F.col("usual") + math.log(slow_factor)
+    steps = run.steps.join(run.tx, "tx_id", "left").select("tx_id", "step_id", "script_id", "label")
     return (
-        calls.join(usual, "endpoint", "left")
-        .join(run.steps.join(run.tx, "tx_id", "left"), ["tx_id", "step_id"], "left")
-        .select("slot", *DIMENSIONS, is_slow.alias("latency"), F.col("is_bad").alias("error"))
-        .unpivot(["slot", *DIMENSIONS], ["latency", "error"], "kind", "is_hit")
-        .dropna(subset="is_hit")
-        .groupBy("kind", "slot", *DIMENSIONS)
-        .agg(F.count("*").alias("n"), F.count_if("is_hit").alias("hits"))
+        requests.withColumns({"endpoint": endpoint("path"), "host": authority("url")})
+        .join(lookup_table(usual, "usual-durations"), "endpoint", "left")
+        .join(steps, ["tx_id", "step_id"], "left")
+        .withColumn("hit_tx", F.when(is_slow | bad_response(), F.col("tx_id")))
+        .groupBy(slot_of("start_time", slot_minutes).alias("slot"), *DIMENSIONS, "hit_tx")
+        .agg(F.count("*").alias("n"), F.count_if(is_slow).alias("latency"), F.count_if(bad_response()).alias("error"))
+        .withColumn("host", host("host"))
     )
 
 
 def _incident_slots(cells: DataFrame, alarm_factor: float) -> DataFrame:
-    """The slots with an alarm for the site or any one script, label, host or endpoint.
+    """The slots with an alarm for the site or for any one script, label, host or endpoint.
 
-    Adjacent ones form an incident, from ``first_slot`` to ``last_slot``. Every window here holds one
-    row per slot.
+    Adjacent ones form an incident, from ``first_slot`` to ``last_slot``. The requests of a tx tend to
+    suffer together, so evidence is scaled down to the distinct tx that were hit. Every window here
+    holds one row per slot.
     """
-    series = Window.partitionBy("kind", "level", *DIMENSIONS)
+    totals = _slices(cells, ["slot"], 1, n="sum(n)", latency="sum(latency)", error="sum(error)")
+    series = Window.partitionBy("kind", "slice")
     usual_rate = (F.sum("hits").over(series) - F.col("hits") + 1) / (F.sum("n").over(series) - F.col("n") + 1)
-    watched = [["kind", "slot"], *(["kind", "slot", dimension] for dimension in DIMENSIONS)]
-    is_alarm = (F.col("hits") >= F.greatest(F.col("expected") * alarm_factor, F.lit(_MIN_HITS))) & (
-        _evidence() >= _MIN_EVIDENCE
-    )
-    incident = Window.partitionBy("kind", "streak")
+    spread = _slices(_by_kind(cells).where("hits > 0"), ["kind", "slot"], 1, n_hit_tx="count(DISTINCT hit_tx)")
+    streak = Window.partitionBy("kind", "streak")
     return (
-        cells.groupingSets(watched, "kind", "slot", *DIMENSIONS)
-        .agg(F.grouping_id().alias("level"), F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        _by_kind(totals)
         .withColumn("expected", F.col("n") * usual_rate)
-        .where(is_alarm)
+        .where(F.col("hits") >= F.col("expected") * alarm_factor)
+        .join(spread.where(F.col("n_hit_tx") >= _MIN_HIT_TX), ["kind", "slot", "slice"])
+        .where(_evidence() * F.col("n_hit_tx") >= F.col("hits") * _MIN_EVIDENCE)
         .select("kind", "slot")
         .distinct()
         .withColumn("streak", F.col("slot") - F.row_number().over(Window.partitionBy("kind").orderBy("slot")))
-        .select("kind", "slot", F.min("slot").over(incident).alias("first_slot"), F.max("slot").over(incident).alias("last_slot"))
+        .withColumns({"first_slot": F.min("slot").over(streak), "last_slot": F.max("slot").over(streak)})
     )
 
 
-def _slices(cells: DataFrame, incident_slots: DataFrame) -> DataFrame:
-    """Calls, hits and the hits expected in calm times, per incident and each subset of the dimensions."""
-    incident = ["kind", "first_slot", "last_slot"]
+def _against_calm_times(cells: DataFrame, incident_slots: DataFrame) -> DataFrame:
+    """Per incident and all dimensions: requests, hits, and the hits ``expected`` outside any incident."""
     # A struct joins even where a dimension in it is null.
     periods = (
-        cells.join(incident_slots, ["kind", "slot"], "left")
-        .groupBy(*incident, F.struct(*DIMENSIONS).alias("leaf"))
-        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        _by_kind(cells)
+        .join(incident_slots, ["kind", "slot"], "left")
+        .groupBy(*_INCIDENT, F.struct(*DIMENSIONS).alias("leaf"))
+        .agg(*expressions(n="sum(n)", hits="sum(hits)"))
     )
     periods = materialize(periods, "incident-periods")
-    calm = periods.where(F.col("first_slot").isNull()).select(
-        "kind", "leaf", F.col("n").alias("calm_n"), F.col("hits").alias("calm_hits")
-    )
-    site = calm.groupBy("kind").agg(((F.sum("calm_hits") + 1) / (F.sum("calm_n") + 1)).alias("site_rate"))
-    # A rarely seen combination leans on the site's rate, as if it had ten more calls at that rate.
-    calm_rate = (or_zero("calm_hits") + 10 * F.col("site_rate")) / (or_zero("calm_n") + 10)
-    subsets = [
-        [*incident, *(name for bit, name in enumerate(DIMENSIONS) if mask >> bit & 1)] for mask in range(2 ** len(DIMENSIONS))
-    ]
-    named = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)))
+    calm = periods.where("first_slot IS NULL").selectExpr("kind", "leaf", "n AS calm_n", "hits AS calm_hits")
+    site = calm.groupBy("kind").agg(F.expr("(sum(calm_hits) + 1) / (sum(calm_n) + 1) AS site_rate"))
+    calm_rate = f"(coalesce(calm_hits, 0) + {_PRIOR_REQUESTS} * site_rate) / (coalesce(calm_n, 0) + {_PRIOR_REQUESTS})"
     return (
-        periods.dropna(subset="first_slot")
+        periods.where("first_slot IS NOT NULL")
         .join(calm, ["kind", "leaf"], "left")
         .join(site, "kind")
-        .select(*incident, "leaf.*", "n", "hits", (F.col("n") * calm_rate).alias("expected"))
-        .groupingSets(subsets, *incident, *DIMENSIONS)
-        .agg(named.alias("named"), *(total(name).alias(name) for name in ("n", "hits", "expected")))
+        .selectExpr(*_INCIDENT, "leaf.*", "n", "hits", f"n * {calm_rate} AS expected")
     )
 
 
 @single_run
 def incident_root_causes(
-    run: Run, top: int = 5, slot_minutes: int = 5, slow_factor: float = 3.0, alarm_factor: float = 3.0
+    run: Run, top: int = 5, slot_minutes: int = 5, slow_factor: float = 3.0, alarm_factor: float = 2.5
 ) -> DataFrame:
-    """The ``top`` explanations of each incident, best first.
+    """The ``top`` explanations of each incident; ``rank_no`` 1 is the best.
 
     ``cause`` lists the dimensions that a row pins down, or is ``site`` for all traffic; the other
-    dimensions are null. ``explained_share`` is the row's part of the incident's excess hits.
+    dimensions are null. ``explained_share`` compares the row's excess hits with the site's.
     """
     cells = materialize(_cells(run, slot_minutes, slow_factor), "incident-cells")
-    slices = _slices(cells, lookup_table(_incident_slots(cells, alarm_factor), "incident-slots"))
-    slices = materialize(slices.withColumn("excess", F.col("hits") - F.col("expected")), "incident-slices")
-    incident = ["kind", "first_slot", "last_slot"]
-    whole = slices.where(F.size("named") == 0).select(*incident, F.col("excess").alias("incident_excess"))
-    best_first = Window.partitionBy(incident).orderBy(F.desc("score"), "named", *DIMENSIONS)
+    leaves = _against_calm_times(cells, lookup_table(_incident_slots(cells, alarm_factor), "incident-slots"))
+    slices = _slices(leaves, _INCIDENT, len(DIMENSIONS), n="sum(n)", hits="sum(hits)", expected="sum(expected)")
+    site = leaves.groupBy(_INCIDENT).agg(F.expr("sum(hits - expected) AS site_excess"))
+    best_first = Window.partitionBy(_INCIDENT).orderBy(F.desc("score"), "slice")
     return (
-        slices.withColumn("score", _evidence() / F.pow(1 + _DIMENSION_COST, F.size("named")))
-        .where(F.col("score") > 0)
+        slices.where("hits > expected")
+        .withColumn("score", _evidence() / F.pow(1 + _DIMENSION_COST, F.size("slice.named")))
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= top)
-        .join(whole, incident)
+        .select("*", "slice.*")
+        .join(site, _INCIDENT)
         .join(script_names(run), "script_id", "left")
         .select(
             "kind",
             slot_start(F.col("first_slot"), slot_minutes).alias("incident_start"),
             slot_start(F.col("last_slot") + 1, slot_minutes).alias("incident_end"),
             "rank_no",
-            F.when(F.size("named") == 0, "site").otherwise(F.array_join("named", "+")).alias("cause"),
+            F.expr("if(size(named) = 0, 'site', array_join(named, '+')) AS cause"),
             "script_name",
             *DIMENSIONS,
-            F.col("n").alias("n_calls"),
-            F.col("hits").alias("n_hit"),
-            F.col("expected").alias("n_expected"),
-            ratio("excess", F.greatest("incident_excess", "excess")).alias("explained_share"),
+            *expressions(n_requests="n", n_hit="hits", n_expected="expected"),
+            F.expr("(hits - expected) / greatest(hits - expected, site_excess) AS explained_share"),
             "score",
         )
     )

@@ -32,10 +32,31 @@ def successful_steps(run: Run) -> DataFrame:
     return run.steps.join(successful_tx(run), run.keys("tx_id"))
 
 
-def with_requests(steps: DataFrame, requests: DataFrame, run: Run, how: str = "inner") -> DataFrame:
+def weighted_successful_steps(run: Run) -> DataFrame:
+    """``successful_steps`` for aggregation: each row stands for ``weight`` pairs of a step and its tx.
+
+    Where keys may repeat, the copies of a tx are counted instead of being paired with every step.
+    """
+    if not run.keys_may_repeat:
+        return successful_steps(run).withColumn("weight", F.lit(1))
+    copies = successful_tx(run).groupBy(run.keys("tx_id", "script_id")).agg(F.count("*").alias("weight"))
+    return run.steps.join(copies, run.keys("tx_id"))
+
+
+def with_requests(steps: DataFrame, requests: DataFrame, run: Run) -> DataFrame:
     """Pair steps with their requests. Columns that both have, such as ``time_active``, are the request's."""
     keys = run.keys("tx_id", "step_id")
-    return steps.drop(*(set(requests.columns) - set(keys))).join(requests, keys, how)
+    return steps.drop(*(set(requests.columns) - set(keys))).join(requests, keys)
+
+
+def with_requests_if_any(steps: DataFrame, requests: DataFrame, run: Run) -> DataFrame:
+    """``with_requests``, and one row padded with nulls for each step that has none.
+
+    This isn't written as an outer join, in which Spark couldn't split the requests of a crowded step.
+    """
+    keys = run.keys("tx_id", "step_id")
+    idle = steps.join(requests.select(keys).distinct(), keys, "left_anti").drop(*(set(requests.columns) - set(keys)))
+    return with_requests(steps, requests, run).unionByName(idle, allowMissingColumns=True)
 
 
 def labelled(steps: DataFrame) -> DataFrame:

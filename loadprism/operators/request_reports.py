@@ -11,10 +11,11 @@ from loadprism.functions import moments
 from loadprism.operators.relations import (
     of_known_scripts,
     script_names,
-    successful_steps,
     successful_tx,
+    weighted_successful_steps,
     with_path,
     with_requests,
+    with_requests_if_any,
 )
 from loadprism.run import Run
 from loadprism.sources.scratch import lookup_table
@@ -29,11 +30,14 @@ PAGE_ORDER = ("script_name", "tx_id", "label", "path", "url", "time_active")
 
 def api_breakdown(run: Run, prefix: str = API_PREFIX, positions: Sequence[int] = API_POSITIONS) -> DataFrame:
     """Response times per step label and API path, in script order and slowest first within a step."""
-    steps = successful_steps(run).where(F.col("step").isin(list(positions)))
+    steps = weighted_successful_steps(run).where(F.col("step").isin(list(positions)))
+    if run.keys_may_repeat:
+        copies = steps.groupBy(run.keys("tx_id", "step_id", "label"))
+        steps = copies.agg(F.min("step").alias("step"), F.sum("weight").alias("weight"))
     return (
         with_requests(steps, with_path(run.requests, prefix), run)
         .groupBy(run.keys("label", "path"))
-        .agg(F.min("step").alias("step_no"), *moments.duration_moments(), *moments.size_moments())
+        .agg(F.min("step").alias("step_no"), *moments.row_moments("weight"))
         .select(*run.keys("label", "path", "step_no"), *moments.request_statistics())
         .orderBy(*run.keys("step_no"), F.desc_nulls_last("avg_ms"), "label", "path")
     )
@@ -59,7 +63,7 @@ def page_breakdown(run: Run) -> DataFrame:
     steps = run.steps.join(examples, run.keys("tx_id"))
     requests = run.requests.join(examples, run.keys("tx_id"), "left_semi")
     return (
-        with_requests(steps, requests, run, "left")
+        with_requests_if_any(steps, requests, run)
         .join(script_names(run), run.keys("script_id"))
         .select(run.keys("label", "path", "url", "tx_id", "time_active", "script_id", "script_name"))
         .orderBy(run.keys(*PAGE_ORDER))
@@ -71,4 +75,4 @@ def request_details(run: Run) -> DataFrame:
     named_tx = successful_tx(run).join(script_names(run), run.keys("script_id"), "left")
     steps = run.steps.join(named_tx, run.keys("tx_id"))
     of_step = run.keys("script_id", "script_name", "tx_id", "step_id", "step", "label")
-    return with_requests(steps, run.requests, run, "left").select(*of_step, "path", "url", "time_active", "bytes")
+    return with_requests_if_any(steps, run.requests, run).select(*of_step, "path", "url", "time_active", "bytes")

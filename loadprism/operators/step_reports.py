@@ -19,7 +19,7 @@ from loadprism.operators.percentiles import (
     strict_percentile,
     strict_percentiles_s,
 )
-from loadprism.operators.relations import labelled, script_names, successful_steps
+from loadprism.operators.relations import labelled, script_names, successful_steps, weighted_successful_steps
 from loadprism.run import Run
 
 
@@ -32,9 +32,9 @@ def step_labels(run: Run) -> DataFrame:
 def step_summary(run: Run) -> DataFrame:
     """Duration and size statistics per label, in script order. A tx's script needn't be known."""
     return (
-        successful_steps(run)
+        weighted_successful_steps(run)
         .groupBy(run.keys("label"))
-        .agg(F.min("step").alias("step_no"), *moments.duration_moments(), *moments.size_moments())
+        .agg(F.min("step").alias("step_no"), *moments.row_moments("weight"))
         .select(*run.keys("label", "step_no"), *moments.step_statistics())
         .orderBy(run.keys("step_no", "label"))
     )
@@ -43,9 +43,9 @@ def step_summary(run: Run) -> DataFrame:
 def _moments_by_script(run: Run) -> DataFrame:
     """Moments per known script and label. Scripts are joined last, when a hot one has shrunk."""
     return (
-        successful_steps(run)
+        weighted_successful_steps(run)
         .groupBy(run.keys("script_id", "label"))
-        .agg(*moments.duration_moments(), *moments.size_moments())
+        .agg(*moments.row_moments("weight"))
         .join(script_names(run), run.keys("script_id"))
     )
 
@@ -98,11 +98,8 @@ def overall_report(run: Run) -> DataFrame:
 
 def overall_report_ignore_case(run: Run) -> DataFrame:
     """The main report with labels merged by their lower case, ``label_key``."""
-
-    def open_table(name: str) -> DataFrame:
-        return run.steps.withColumn("label", F.lower("label")) if name == "step" else run.table(name)
-
-    return overall_report(Run(open_table, run.scope, run.schemas)).withColumnRenamed("label", "label_key")
+    lowered = run.transformed(lambda name, rows: rows.withColumn("label", F.lower("label")) if name == "step" else rows)
+    return overall_report(lowered).withColumnRenamed("label", "label_key")
 
 
 def successful_step_percentiles(run: Run, percents: Sequence[float] = (50, 85, 90, 95, 99)) -> DataFrame:

@@ -50,10 +50,10 @@ def sample_run(run: Run, sample_name: str, store: RunStore, per_stratum: int = 2
     drawn = materialize(_draw(run, per_stratum, seed), "drawn-tx")
     lookup = broadcast_if_small(drawn)
 
-    def open_table(name: str) -> DataFrame:
-        return run.table(name).join(lookup, "script_id" if name == "scripts" else "tx_id", "left_semi")
+    def drawn_rows(name: str, table: DataFrame) -> DataFrame:
+        return table.join(lookup, "script_id" if name == "scripts" else "tx_id", "left_semi")
 
-    store.save_run(sample_name, Run(open_table, schemas=run.schemas))
+    store.save_run(sample_name, run.transformed(drawn_rows))
     sample = store.run(sample_name, schemas=run.schemas)
     return (
         drawn.join(sample.steps.groupBy("tx_id").agg(F.count("*").alias("n_steps")), "tx_id", "left")

@@ -40,7 +40,7 @@ class StepTotals:
         new_steps = (
             steps.dropna(subset="tx_id")
             .groupBy(F.col("tx_id").alias("waits_for"), "label")
-            .agg(*moments.duration_moments(), *moments.size_moments())
+            .agg(*moments.row_moments())
         )
         new_steps, _ = run_together(
             self.spark,

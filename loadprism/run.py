@@ -82,7 +82,8 @@ class Run:
 
     ``scope`` names columns of all four tables that tell several runs apart. The reports add them to
     every join and grouping, so one plan reports on any number of runs without mixing them.
-    ``schemas`` overrides the declared columns, for instance where ids are text.
+    ``schemas`` overrides the declared columns, for instance where ids are text. ``keys_may_repeat``
+    changes no result: it makes the reports count copies before joining, as rows from dumps need.
     """
 
     def __init__(
@@ -90,15 +91,17 @@ class Run:
         open_table: Callable[[str], DataFrame],
         scope: tuple[str, ...] = (),
         schemas: Mapping[str, T.StructType] = SCHEMAS,
+        keys_may_repeat: bool = False,
     ):
         self.scope = scope
         self.schemas = schemas
+        self.keys_may_repeat = keys_may_repeat
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, scripts: DataFrame, tx: DataFrame, steps: DataFrame, requests: DataFrame, **options) -> Run:
-        """A run made of four DataFrames; ``options`` are ``scope`` and ``schemas``."""
+        """A run made of four DataFrames; ``options`` are those of the class."""
         tables = dict(zip(SCHEMAS, (scripts, tx, steps, requests)))
         return cls(tables.__getitem__, **options).validated()
 
@@ -133,14 +136,18 @@ class Run:
             self.table(name)
         return self
 
+    def transformed(self, change: Callable[[str, DataFrame], DataFrame]) -> Run:
+        """This run with ``change(name, table)`` in place of each table."""
+        return Run(lambda name: change(name, self.table(name)), self.scope, self.schemas, self.keys_may_repeat)
+
     def collated(self, collation: str) -> Run:
         """This run with its text compared under a Spark collation, such as ``UTF8_LCASE``."""
 
-        def open_table(name: str) -> DataFrame:
+        def collate(name: str, table: DataFrame) -> DataFrame:
             texts = [field.name for field in self.schemas[name] if isinstance(field.dataType, T.StringType)]
-            return self.table(name).withColumns({text: F.collate(text, collation) for text in texts})
+            return table.withColumns({text: F.collate(text, collation) for text in texts})
 
-        return Run(open_table, self.scope, self.schemas)
+        return self.transformed(collate)
 
 
 def single_run(analysis: Callable) -> Callable:

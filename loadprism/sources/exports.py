@@ -82,13 +82,16 @@ class ExportFolder:
 
     def read(self, section: Section, numbered: bool = False) -> DataFrame:
         """A section of every run's newest export, typed. ``numbered`` adds each row's place as ``row_no``."""
-        contents = self._log.read(_CONTENTS, "run_name string, section string", self._log.committed())
+        exports = list(self._log.committed())
+        contents = self._log.read(_CONTENTS, "run_name string, section string", exports)
         newest = (
             contents.where(F.col("section") == section.name)
             .groupBy(F.lower("run_name"))
             .agg(F.max_by("run_name", "version").alias("run"), F.max("version").alias("export"))
         )
-        rows = self._scan(section)
+        if len(exports) > 1:
+            exports = [row.export for row in newest.select("export").distinct().collect()]
+        rows = self._scan(section).where(F.col("export").isin(exports))
         if numbered:
             rows = number_rows(with_splits(rows), "row_no", {"run": F.col("run"), "export": F.col("export")})
         # Spark reads an empty partition value back as null.

@@ -48,6 +48,10 @@ class KeyedTable:
         """The rows of the latest version: at least those that the last upsert changed."""
         return self._history(self._live_versions()[-1:]).drop("version")
 
+    def unused_folders(self) -> list[str]:
+        """The versions before the last whole one, for a retention job to remove while no job is writing."""
+        return self.versions.folders_except(self._live_versions())
+
     def _live_versions(self) -> list[int]:
         committed = self.versions.committed()
         start = max((version for version, tag in committed.items() if tag == _WHOLE), default=0)

@@ -6,7 +6,6 @@ size where it would otherwise guess.
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 from itertools import accumulate
@@ -20,6 +19,9 @@ from loadprism.sources import files
 #: The largest lookup table, in bytes of Parquet, that is sent to every executor.
 BROADCAST_LIMIT = 32 * 2**20
 
+# The folder that this process has made for itself in each shared folder.
+_own_folders: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -30,16 +32,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = f"{_shared_folder(spark).rstrip('/')}/loadprism-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage. What is put there lasts until the application exits."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        folder = f"{shared.rstrip('/')}/loadprism-{uuid.uuid4().hex}"
+        files.create_temporary_folder(spark, folder)
+        _own_folders[shared] = folder
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadprism.concurrency import run_together
 from loadprism.operators.result_tables import RESULT_SCHEMAS
@@ -116,9 +117,9 @@ class RunStore:
         """One table of one run."""
         return self._tables(run_name, [table_name])[table_name]
 
-    def run(self, run_name: str, **options) -> Run:
-        """A completely loaded run; ``options`` are those of ``Run``."""
-        return Run(self._tables(run_name, list(SCHEMAS)).__getitem__, **options)
+    def run(self, run_name: str, schemas: Mapping[str, StructType] = SCHEMAS) -> Run:
+        """A completely loaded run."""
+        return Run(self._tables(run_name, list(SCHEMAS)).__getitem__, schemas=schemas, keys_may_repeat=True)
 
     def table_of_runs(self, runs: DataFrame, table_name: str) -> DataFrame:
         """A standard table of those runs that have it, with a ``run_name`` column."""
@@ -126,7 +127,11 @@ class RunStore:
 
     def runs(self, runs: DataFrame) -> Run:
         """The completely loaded ones among ``runs``, scoped by ``run_name``."""
-        return Run(self._tables_of_runs(runs, list(SCHEMAS)).__getitem__, scope=("run_name",))
+        return Run(self._tables_of_runs(runs, list(SCHEMAS)).__getitem__, scope=("run_name",), keys_may_repeat=True)
+
+    def unused_folders(self) -> list[str]:
+        """The versions that hold nothing current, for a retention job to remove while no job is writing."""
+        return self.versions.folders_except(row.version for row in self._current().select("version").distinct().collect())
 
     def _write(self, rows: DataFrame, folder: str, *split_by: str) -> None:
         rows.withColumn("run", F.lower("run_name")).drop("run_name").write.partitionBy(*split_by, "run").parquet(folder)

@@ -54,6 +54,11 @@ class Versions:
             reader = reader.option("basePath", self.root)
         return reader.parquet(*present).drop("dataset")
 
+    def folders_except(self, needed: Iterable[int]) -> list[str]:
+        """The folders of all other versions, whether they were superseded or never committed."""
+        unused = {version for version, _, _ in self._markers()} - set(needed)
+        return [folder for folder in map(self.folder, sorted(unused)) if files.exists(self.spark, folder)]
+
     def _markers(self) -> list[tuple[int, str, str]]:
         names = files.names_in(self.spark, f"{self.root}/_markers")
         parts = (name.split("-", 2) for name in names if name[0].isdigit())
