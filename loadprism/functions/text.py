@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ID_SEGMENT = r"(?<![^/])(?:[0-9]++|[0-9a-fA-F]{16,}+)(?![^/])"
+_ID_SEGMENT = r"/(?:[0-9]++|[0-9a-fA-F]{16,}+)(?![^/])"
 _AUTHORITY = r"\A[A-Za-z]++://([^/?#]*+)"
 _PORT = r":[0-9]++\z"
 
 
 def endpoint(path: Column | str) -> Column:
     """The path with each numeric or long hexadecimal segment replaced by ``{id}``."""
-    return F.regexp_replace(path, _ID_SEGMENT, "{id}")
+    # A borrowed leading slash lets the pattern start with a literal, which is much faster to search for.
+    return F.substr(F.regexp_replace(F.concat(F.lit("/"), path), _ID_SEGMENT, "/{id}"), F.lit(2))
 
 
 def authority(url: Column | str) -> Column:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from loadprism.functions.clock import slot_of
 from loadprism.functions.moments import ratio
-from loadprism.functions.outcomes import succeeded
-from loadprism.operators.relations import dated, labelled
+from loadprism.functions.outcomes import failed, succeeded
+from loadprism.functions.sql import expressions
+from loadprism.operators.relations import labelled
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import lookup_table, materialize
+from loadprism.sources.tables import stacked
 
 #: Curves are ``a + b * (load / peak load) ** power``: from steady growth to a sharp knee.
 _POWERS = [1, 2, 3, 4]
@@ -27,19 +29,17 @@ _LOAD_BANDS = 5
 
 def _cells(run: Run, slot_minutes: int) -> DataFrame:
     """Sums per label and slot: the steps at which a tx failed, and log durations in successful tx."""
-    last_steps = run.steps.groupBy("tx_id").agg(F.max("step_id").alias("last_step_id"))
-    outcomes = run.tx.select("tx_id", succeeded().alias("succeeded")).join(last_steps, "tx_id")
-    log_ms = F.when(F.col("succeeded"), F.log("time_active"))
+    steps = run.steps.withColumn("slot", slot_of("start_time", slot_minutes))
+    log_ms = F.when(succeeded(), F.log("time_active")).alias("y")
+    last_steps = steps.groupBy("tx_id").agg(F.max_by(F.struct("label", "slot"), "step_id").alias("last"))
+    failures = last_steps.join(run.tx.where(failed()), "tx_id").select("last.*", F.lit(1).alias("failure"))
     return (
-        dated(run.steps)
-        .join(outcomes, "tx_id", "left")
-        .groupBy("label", slot_of("start_time", slot_minutes).alias("slot"))
+        stacked(steps.join(run.tx, "tx_id", "left").select("label", "slot", "step_id", log_ms), failures)
+        .dropna(subset="slot")
+        .groupBy("label", "slot")
         .agg(
-            F.count("*").alias("n"),
-            F.count_if(~F.col("succeeded") & (F.col("step_id") == F.col("last_step_id"))).alias("n_failed"),
-            F.count(log_ms).alias("n_timed"),
-            F.sum(log_ms).alias("log_ms"),
-            F.sum(log_ms * log_ms).alias("log_ms_squared"),
+            *expressions(n="count(step_id)", n_failed="count(failure)"),
+            *expressions(n_timed="count(y)", log_ms="sum(y)", log_ms_squared="sum(y * y)"),
         )
     )
 
@@ -59,17 +59,16 @@ def _calm_slots(cells: DataFrame, slot_minutes: int) -> DataFrame:
 
 
 def _curve(n: str, sum_y: str, sum_squares: str) -> Column:
-    """An aggregate: the least-squares curve for one ``power``, flat unless it rises significantly."""
-    x = F.pow("relative_load", "power")
-    count, total_x, total_y = F.sum(n), F.sum(F.col(n) * x), F.sum(sum_y).cast("double")
-    spread_x = F.sum(F.col(n) * x * x) - ratio(total_x * total_x, count)
-    covariation = F.sum(F.col(sum_y) * x) - ratio(total_x * total_y, count)
-    slope = F.when(spread_x > 1e-9 * count, covariation / spread_x)
-    residual = F.sum(sum_squares) - ratio(total_y * total_y, count) - slope * covariation
-    rises = (slope > 1e-9) & (slope * covariation * (count - 2) > _SIGNIFICANCE**2 * residual)
-    rise = F.when(rises, slope).otherwise(0.0)
-    idle = ratio(total_y - rise * total_x, count)
-    return F.struct(residual.alias("residual"), "power", idle.alias("idle"), rise.alias("rise"))
+    """An aggregate: the least-squares line of y on ``x``, flat unless it rises significantly."""
+    count, total_x, total_y = f"nullif(sum({n}), 0)", f"sum({n} * x)", f"double(sum({sum_y}))"
+    spread_x = f"(sum({n} * x * x) - {total_x} * {total_x} / {count})"
+    covariation = f"(sum({sum_y} * x) - {total_x} * {total_y} / {count})"
+    slope = f"if({spread_x} > 1e-9 * {count}, {covariation} / {spread_x}, NULL)"
+    residual = f"(sum({sum_squares}) - {total_y} * {total_y} / {count} - {slope} * {covariation})"
+    is_significant = f"{slope} * {covariation} * ({count} - 2) > {_SIGNIFICANCE**2} * {residual}"
+    rise = f"if({slope} > 1e-9 AND {is_significant}, {slope}, 0)"
+    idle = f"({total_y} - {rise} * {total_x}) / {count}"
+    return F.struct(*expressions(residual=residual, power="power", idle=idle, rise=rise))
 
 
 def _load_after(curve: str, increase: Column) -> Column:
@@ -93,6 +92,7 @@ def capacity_forecast(
         labelled(cells)
         .join(lookup_table(_calm_slots(cells, slot_minutes), "calm-slots"), "slot")
         .withColumn("power", F.explode(F.lit(_POWERS)))
+        .withColumn("x", F.pow("relative_load", "power"))
         .groupBy("label", "peak_load", "power")
         .agg(
             F.sum("n").alias("n_steps"),
@@ -117,4 +117,5 @@ def capacity_forecast(
     )
     capacity = F.least("latency_limit", "failure_limit")
     limited_by = F.when(capacity == F.col("latency_limit"), "latency").when(capacity.isNotNull(), "failures")
-    return limits.withColumns({"capacity": capacity, "limited_by": limited_by, "headroom": capacity / F.col("peak_load")})
+    headroom = capacity / F.col("peak_load")
+    return limits.withColumns({"capacity": capacity, "limited_by": limited_by, "headroom": headroom})

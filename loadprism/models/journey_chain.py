@@ -94,17 +94,16 @@ def journey_success_chance(run: Run, max_moves_per_task: int = 200_000, toleranc
         total(F.when(~repeats, F.col("n"))).alias("n_leaving"),
     )
     labels = materialize(labels, "labels")
-    leaving = F.col("n_leaving")
     onward = moves.where(F.col("label") != F.col("next_label"))
     threshold = _busy_threshold(onward, max_moves_per_task)
     onward = onward.join(broadcast_if_small(labels), "label").select(
-        "label", "next_label", (F.col("n") / leaving).alias("share"), (F.col("n") >= threshold).alias("is_busy")
+        "label", "next_label", *expressions(share="n / n_leaving", is_busy=f"n >= {threshold}")
     )
 
     def arriving(values: DataFrame) -> DataFrame:
         return broadcast_if_small(values).withColumnRenamed("label", "next_label")
 
-    under_way = labels.select("label", F.col("n_successes") / leaving, F.col("n_steps") / leaving).toDF("label", *_UNKNOWNS)
+    under_way = labels.selectExpr("label", "n_successes / n_leaving", "n_steps / n_leaving").toDF("label", *_UNKNOWNS)
     sweeps = []
     while True:
         busy = onward.where("is_busy").join(arriving(under_way), "next_label", "left")

@@ -28,10 +28,11 @@ def _log_duration() -> Column:
 
 def _first_steps(run: Run, cutoff: datetime) -> DataFrame:
     first = F.min_by(F.struct("step_id", "label", "time_active"), "step_id").alias("first")
+    trains = (F.col("start_time") < cutoff).alias("trains")
     return (
         dated(run.tx)
         .join(run.steps.groupBy("tx_id").agg(first), "tx_id")
-        .select("tx_id", "script_id", "first.*", failed().alias("failed"), (F.col("start_time") < cutoff).alias("trains"))
+        .select("tx_id", "script_id", "first.*", failed().alias("failed"), trains)
     )
 
 
@@ -74,7 +75,10 @@ def _examples(run: Run, cutoff: datetime, api_prefix: str) -> DataFrame:
     )
     # Hashing needs no vocabulary, and passes over nulls and gives unseen values no weight.
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=[*_CATEGORIES, *numbers], categoricalCols=_CATEGORIES, outputCol="features"
+        numFeatures=_HASHED_FEATURES,
+        inputCols=[*_CATEGORIES, *numbers],
+        categoricalCols=_CATEGORIES,
+        outputCol="features",
     )
     return hasher.transform(materialize(examples, "failure-examples"))
 

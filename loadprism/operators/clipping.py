@@ -46,8 +46,9 @@ def _clipping_in_task(deviations: int) -> Callable[[pd.DataFrame], pd.DataFrame]
             while (n * values[high] - total) ** 2 > deviations**2 * spread:
                 high -= 1
             if (low, high) == before:
-                return pd.DataFrame([(label, n_start, n, passes, values[low], values[high], total / n, spread**0.5 / n)])
+                break
             passes += 1
+        return pd.DataFrame([(label, n_start, n, passes, values[low], values[high], total / n, spread**0.5 / n)])
 
     return clip
 

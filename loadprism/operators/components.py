@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadprism.functions.sql import expressions
 from loadprism.sources.scratch import broadcast_if_small, materialize
 
 
-def _edge(high: Column | str, low: Column | str) -> Column:
-    return F.struct(F.greatest(high, low).alias("high"), F.least(high, low).alias("low"))
-
-
 def _nodes(edges: DataFrame) -> DataFrame:
     """Each node's ``lowest`` smaller neighbour, and whether the node ``fits_star`` as its centre or a leaf."""
-    ends = F.array(
-        F.struct(F.col("high").alias("node"), F.col("low").alias("smaller")),
-        F.struct(F.col("low").alias("node"), F.lit(None).alias("smaller")),
+    return (
+        edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+        .groupBy("node")
+        .agg(*expressions(lowest="min(smaller)", fits_star="count(smaller) = 0 OR count(*) = 1"))
     )
-    fits_star = (F.count("smaller") == 0) | (F.count("*") == 1)
-    return edges.select(F.inline(ends)).groupBy("node").agg(F.min("smaller").alias("lowest"), fits_star.alias("fits_star"))
+
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to its lowest one."""
+    joined = edges.join(broadcast_if_small(nodes), F.col("low") == F.col("node"))
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to its lowest one."""
+    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+    return joined.selectExpr("stack(2, high, lowest, low, lowest) AS (high, low)")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,15 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014). They never add edges and
     shorten long chains geometrically. Each pass is written out, so a lost executor costs one pass.
     """
-    is_proper = F.col("high") != F.col("low")
-    edges = links.select(_edge(*links.columns).alias("edge")).select("edge.*")
+    edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize(edges.where(is_proper).distinct(), "edges")
+        edges = materialize(edges.where("high != low").distinct(), "edges")
         nodes = materialize(_nodes(edges), "nodes")
-        if nodes.where(~F.col("fits_star")).isEmpty():
-            return nodes.select("node", F.coalesce("lowest", "node").alias("component"))
-        large_star = edges.join(broadcast_if_small(nodes), F.col("low") == F.col("node")).select(
-            "high", F.coalesce("lowest", "low").alias("low")
-        )
-        lowest = large_star.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges = large_star.join(lowest, "high").select(F.inline(F.array(_edge("high", "lowest"), _edge("low", "lowest"))))
+        if nodes.where("NOT fits_star").isEmpty():
+            return nodes.selectExpr("node", "coalesce(lowest, node) AS component")
+        edges = _small_star(_large_star(edges, nodes))

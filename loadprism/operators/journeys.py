@@ -17,6 +17,7 @@ from loadprism.operators.percentiles import (
 )
 from loadprism.operators.relations import of_known_scripts, script_names, successful_tx, timed
 from loadprism.run import Run, single_run
+from loadprism.sources.tables import stacked
 
 
 def _outcomes(run: Run) -> DataFrame:
@@ -67,17 +68,18 @@ def latency_rollup(run: Run) -> DataFrame:
     keys = ["grain", "script_id", "label"]
     steps = timed(run.steps)
     tx = of_known_scripts(successful_tx(run), run)
-    used = steps.join(tx, "tx_id")
-
-    bins = _at_grains(histogram(used, ["script_id", "label"]), "script_label", "script", "label", "run")
+    bins = histogram(steps.join(tx, "tx_id"), ["script_id", "label"])
+    bins = _at_grains(bins, "script_label", "script", "label", "run")
     ranked = with_ranks(bins.groupBy(*keys, "time_active").agg(F.sum("n").alias("n")), keys)
-    tx_per_label = used.groupBy("script_id", "label").agg(F.count_distinct("tx_id").alias("n_tx"))
-    tx_per_script = used.groupBy("script_id", F.lit(None).alias("label")).agg(F.count_distinct("tx_id").alias("n_tx"))
-    tx_counts = _at_grains(tx_per_label, "script_label", "label").union(_at_grains(tx_per_script, "script", "run"))
+
+    visits = steps.select("tx_id", "label").distinct()
+    per_label = visits.join(tx, "tx_id").groupBy("script_id", "label").count()
+    per_script = visits.select("tx_id").distinct().join(tx, "tx_id").groupBy("script_id").count()
+    per_script = per_script.withColumn("label", F.lit(None))
     return (
-        ranked.unionByName(tx_counts, allowMissingColumns=True)
+        stacked(ranked, _at_grains(per_label, "script_label", "label"), _at_grains(per_script, "script", "run"))
         .groupBy(keys)
-        .agg(*moments.histogram_moments(), F.sum("n_tx").alias("n_tx"), strict_percentile(95).alias("p95_ms"))
+        .agg(*moments.histogram_moments(), F.sum("count").alias("n_tx"), strict_percentile(95).alias("p95_ms"))
         .select(*keys, "n", "n_tx", moments.mean_ms().alias("avg_ms"), "max_ms", "p95_ms")
     )
 

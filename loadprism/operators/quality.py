@@ -36,7 +36,7 @@ def offending_rows(run: Run) -> DataFrame:
     scripts, tx, steps, requests = run.scripts, run.tx, run.steps, run.requests
     success, label = F.col("success"), F.col("label")
     bad_time = F.col("time_active").isNull() | (F.col("time_active") < 0)
-    copies = requests.groupBy([requests[f"`{name}`"] for name in requests.columns]).agg((F.count("*") - 1).alias("occurrences"))
+    copies = requests.groupBy([f"`{name}`" for name in requests.columns]).agg((F.count("*") - 1).alias("occurrences"))
     found = {
         "script_never_ran": _unmatched(scripts, tx.select("script_id").distinct(), "script_id"),
         "tx_unknown_script": _unmatched(tx, scripts, "script_id"),

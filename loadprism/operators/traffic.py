@@ -59,7 +59,7 @@ def path_prefix_rollup(run: Run) -> DataFrame:
     return (
         with_path(run.requests)
         .withColumn("path", tidy_path)
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("path") - F.length(F.replace("path", F.lit("/"))))))
+        .withColumn("depth", F.expr("explode(sequence(0, length(path) - length(replace(path, '/'))))"))
         .groupBy(prefix.alias("prefix"), "depth")
         .agg(
             F.count("*").alias("n_requests"),

@@ -1,4 +1,4 @@
-"""Jobs that store or export something. Each writes to a scratch folder and returns its output, read back."""
+"""Stored tables and exports. A job here writes to a scratch folder and returns its output, read back."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprism.operators import request_reports
+from loadprism.operators import request_reports, result_tables
 from loadprism.operators.result_tables import API_BREAKDOWN, RESULT, with_report_names
 from loadprism.plans import curation, incremental, publish, results
 from loadprism.queries import sql_parts as sql
@@ -63,6 +63,25 @@ SELECT section, label, script_id, * EXCLUDE (section, label, script_id) FROM (
     UNION ALL BY NAME SELECT 'breakdown' AS section, * FROM ({PAGE_BREAKDOWN_SQL}))"""
 
 
+def result_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ``store_result_table`` would store, under their stored column names."""
+    return result_tables.result_table(read_run(spark, data_dir))
+
+
+_AS_STORED = ", ".join(f'{name} AS "{stored}"' for name, stored in result_tables.RESULT_COLUMNS.items())
+
+RESULT_TABLE_SQL = f"SELECT {_AS_STORED} FROM ({_ZEROED_RESULT})"
+
+
+def api_breakdown_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ``store_api_breakdown`` would store, under their stored column names."""
+    return result_tables.api_breakdown_table(read_run(spark, data_dir))
+
+
+API_BREAKDOWN_TABLE_SQL = f"""
+SELECT * RENAME (avg_bytes AS AvgBytes) FROM (SELECT {STORED_API_COLUMNS} FROM ({API_BREAKDOWN_SQL}))"""
+
+
 def store_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the run's ``Result`` table with statistics and percentiles per label."""
     store, name = scratch_store(spark), run_name_of_folder(data_dir)
@@ -153,4 +172,5 @@ GROUP BY label"""
 
 def sample_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store up to 20 whole tx per script and outcome as a run of their own; return them with weights."""
-    return curation.sample_run(read_run(spark, data_dir), f"{run_name_of_folder(data_dir)}_sample", scratch_store(spark))
+    sample_name = f"{run_name_of_folder(data_dir)}_sample"
+    return curation.sample_run(read_run(spark, data_dir), sample_name, scratch_store(spark))

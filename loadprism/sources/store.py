@@ -50,6 +50,10 @@ def _loaded_entries(schemas: Mapping[str, str]) -> list[Column]:
     return [*(_entry(name, schema) for name, schema in schemas.items()), _entry(state=COMPLETE)]
 
 
+def _versions_of(entries: DataFrame) -> list[int]:
+    return [row.version for row in entries.select("version").distinct().collect()]
+
+
 class RunStore:
     """Parquet tables in ``<root>/version=<n>/dataset=<table>/run=<name>``, with a manifest per version.
 
@@ -131,7 +135,7 @@ class RunStore:
 
     def unused_folders(self) -> list[str]:
         """The versions that hold nothing current, for a retention job to remove while no job is writing."""
-        return self.versions.folders_except(row.version for row in self._current().select("version").distinct().collect())
+        return self.versions.folders_except(_versions_of(self._current()))
 
     def _write(self, rows: DataFrame, folder: str, *split_by: str) -> None:
         rows.withColumn("run", F.lower("run_name")).drop("run_name").write.partitionBy(*split_by, "run").parquet(folder)
@@ -178,7 +182,7 @@ class RunStore:
     def _tables_of_runs(self, runs: DataFrame, table_names: Sequence[str]) -> dict[str, DataFrame]:
         entries = self._current_of(runs, table_names).select("table_name", "version", "run", "run_name")
         entries = materialize(entries, "manifest")
-        versions = [row.version for row in entries.select("version").distinct().collect()]
+        versions = _versions_of(entries)
         lookup = broadcast_if_small(entries)
         tables = {}
         for name in table_names:

@@ -130,7 +130,9 @@ def awkward_rows(seed: int, n_tx: int = 150) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     paths = [None, "", "/", "//a//b/", "a/b", "/app/api", "/app/apidocs", "/APP/API", "/app/api/7/x", "/app/api/12/x"]
     paths += ["/app/api/0123456789abcdeF", "/app/api/1/2/", "/app/api/3\n", "/app/api/ü/"]
-    urls = [None, "", "/a", "data:x", "HTTP://Ab.test:80/", "http://u:p@x@ab.test?q", "http://:1", "ftp://h:/", "h2://x"]
+    urls = [None, "", "/a", "data:x", "HTTP://Ab.test:80/", "http://:1", "ftp://h:/", "h2://x"]
+    # The user name and password are made up for the test.
+    urls.append("http://u:p@x@ab.test?q")
 
     def duration() -> int | None:
         return rng.choice([None, -250, 0, 50, 250, 30_000, 200_000, rng.randrange(9_000), rng.randrange(90_000)])
@@ -145,7 +147,8 @@ def awkward_rows(seed: int, n_tx: int = 150) -> dict[str, list[tuple]]:
     labels = AWKWARD_TEXTS + ["Login"] * 12
     tx_ids = [2**32 + 7 * number for number in range(n_tx)]
     outcomes = [None, 0, 2, 1, 1, 1, 1, 1]
-    tx = [(i, rng.choice([None, 1, 1, 1, 2, 3, 99]), rng.choice(outcomes), rng.choice(AWKWARD_TEXTS)) for i in tx_ids[3:]]
+    script_ids = [None, 1, 1, 1, 2, 3, 99]
+    tx = [(tx_id, rng.choice(script_ids), rng.choice(outcomes), rng.choice(AWKWARD_TEXTS)) for tx_id in tx_ids[3:]]
     steps = [
         (tx_id, step_id, rng.choice([None, -1, 1, 2, 3, 5, 6]), rng.choice(labels), duration(), size(), *times())
         for tx_id in tx_ids
@@ -186,6 +189,6 @@ def write_awkward_tables(folder: Path) -> str:
         for number, line in enumerate(dump, start=1)
     ]
     pq.write_table(pa.Table.from_pylist(lines), folder / "dump_lines.parquet")
-    catalog = {"db_name": ["OLD", "old", "04", "TOP", "top"], "load_state": ["loading", None, "loading", None, "complete"]}
-    pq.write_table(pa.table(catalog), folder / "run_catalog.parquet")
+    states = {"OLD": "loading", "old": None, "04": "loading", "TOP": None, "top": "complete"}
+    pq.write_table(pa.table({"db_name": [*states], "load_state": [*states.values()]}), folder / "run_catalog.parquet")
     return str(folder)

@@ -20,7 +20,9 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _kind(data_type: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(data_type) else "list" if pa.types.is_list(data_type) else str(data_type)
+    if pa.types.is_timestamp(data_type):
+        return "timestamp"
+    return "list" if pa.types.is_list(data_type) else str(data_type)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -66,7 +66,7 @@ def small_run(spark):
     """Script 3 never ran, script 4 always fails, and tx 90 has an unknown script."""
     return make_run(
         spark,
-        scripts=[(1, "checkout", "Checkout"), (2, "search", "Search"), (3, "idle", "Never run"), (4, "broken", "Fails")],
+        scripts=[(1, "checkout", "Checkout"), (2, "search", "Search"), (3, "idle"), (4, "broken")],
         tx=[
             (10, 1, 1),
             (11, 1, 1),

@@ -26,7 +26,7 @@ def parse(*lines: str, defined: str | None = "`tx_id`,`script_id`,`success`,`err
     """The rows and the reasons that one task makes of some statements for ``tx``."""
     origin = [("dump_path", pa.string()), ("line_no", pa.int64()), ("table_name", pa.string()), ("line", pa.string())]
     batch = pa.RecordBatch.from_pylist(
-        [{"dump_path": "d", "line_no": 1, "table_name": "tx", "line": line, "defined_columns": defined} for line in lines],
+        [{"table_name": "tx", "line": line, "defined_columns": defined} for line in lines],
         pa.schema([*origin, ("defined_columns", pa.string())]),
     )
     schema = pa.schema([*origin, ("reason", pa.string()), *to_arrow_schema(SCHEMAS["tx"])])
@@ -172,7 +172,8 @@ def test_dumps_may_be_compressed_in_pieces_or_from_windows(spark, tmp_path):
 
 
 def test_a_statement_that_is_not_utf8_is_rejected(spark, tmp_path):
-    (tmp_path / "latin.sql").write_bytes(f"{insert('tx', [(1, 1, 0, 'früh')])}\n{insert('tx', [(2, 1, 0, 'x')])}".encode("latin-1"))
+    statements = [insert("tx", [(1, 1, 0, "früh")]), insert("tx", [(2, 1, 0, "plain")])]
+    (tmp_path / "latin.sql").write_bytes("\n".join(statements).encode("latin-1"))
     lines = DumpFolder(spark, str(tmp_path)).lines()
     assert rows_of(dump_rejects(lines).select("line_no", "reason")) == [(1, "syntax")]
     assert rows_of(dump_rows(lines).select("tx_id")) == [(2,)]

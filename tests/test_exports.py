@@ -29,7 +29,7 @@ def files_of(root: Path, run: str, export: int, section: str) -> list[list[list[
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_text_survives(spark, tmp_path, file_format):
-    rows = [("a ü/b", text, place) for place, text in enumerate([*AWKWARD_TEXTS, "x" * 100_000])] + [("a ü/b", None, None)]
+    rows = [("a ü/b", text, place) for place, text in [*enumerate([*AWKWARD_TEXTS, "x" * 100_000]), (None, None)]]
     exports = ExportFolder(spark, str(tmp_path), file_format)
     exports.write(named(spark, "a ü/b"), {NOTES: notes(spark, rows * 2)})
     assert sorted_rows(exports.read(NOTES)) == sorted_rows(rows * 2)
@@ -59,10 +59,11 @@ def test_a_new_export_replaces_only_its_own_run(spark, tmp_path):
 
 def test_a_report_has_three_sections_under_display_headers(spark, small_run, tmp_path):
     publish.publish_run_report(small_run, "nightly", ExportFolder(spark, str(tmp_path)))
-    (overall,), (errors,), (breakdown,) = (files_of(tmp_path, "nightly", 1, part.name) for part in publish.REPORT_SECTIONS)
+    overall, errors, breakdown = (files_of(tmp_path, "nightly", 1, part.name)[0] for part in publish.REPORT_SECTIONS)
     assert ",".join(overall[0]) == "Steps,ScriptName,Count,Min,Max,Avg,Std Dev,Avg Bytes,85th,90th,95th"
     assert ",".join(overall[3]) == "Login,checkout,3,1.0,3.0,2.0,0.8,200.3,9.0,0.0,0.0"
-    assert errors[:2] == [["Error Message", "Error Count", "Script ID", "Script Name"], ["HTTP 500", "1", "4", "broken"]]
+    assert errors[0] == ["Error Message", "Error Count", "Script ID", "Script Name"]
+    assert errors[1] == ["HTTP 500", "1", "4", "broken"]
     assert breakdown[0] == ["Step", "Path", "URL", "Transaction", "Time Active", "Script ID", "Script Name"]
     assert [record[0] for record in breakdown[1:]] == ["Cart", "Login", "Login", "Pay", "Find", "Login"]
 
@@ -79,7 +80,8 @@ def test_dumps_become_reports_and_a_stored_run_is_reported_without_a_reload(spar
 
     overall = exports.read(publish.OVERALL).select("run_name", "label", "n", "avg_s")
     assert sorted_rows(overall) == [("one", "Login", 1, 1.0), ("two", "Login", 1, 3.0)]
-    assert sorted_rows(exports.read(publish.BREAKDOWN).select("run_name", "time_active")) == [("one", 500), ("two", 1500)]
+    breakdown = exports.read(publish.BREAKDOWN).select("run_name", "time_active")
+    assert sorted_rows(breakdown) == [("one", 500), ("two", 1500)]
     assert ("failing", "Timeout", 1, 1, "shop") in rows_of(exports.read(publish.ERRORS))
     assert files_of(output / "reports", "failing", 2, "overall") == [[list(publish.OVERALL.headers.values())]]
 
@@ -87,7 +89,8 @@ def test_dumps_become_reports_and_a_stored_run_is_reported_without_a_reload(spar
 def test_filling_result_tables_again_replaces_only_those_runs(spark, tmp_path):
     store, exports = publish.open_output(spark, str(tmp_path))
     one = {"one.sql": simple_dump("Login", 1000)}
-    results.dump_to_result_tables(write_dumps(tmp_path / "a", one | {"two.sql": simple_dump("Pay", 400)}), store, exports)
+    both = one | {"two.sql": simple_dump("Pay", 400)}
+    results.dump_to_result_tables(write_dumps(tmp_path / "a", both), store, exports)
     results.dump_to_result_tables(write_dumps(tmp_path / "b", one), store, exports, prefix="/elsewhere")
 
     assert rows_of(store.table("one", RESULT)) == [("Login", 1, 1.0, 1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 10.0)]

@@ -42,7 +42,8 @@ def test_clipping(spark, max_bins_per_task):
     run = run_of_durations(spark, series | {"untimed": [None]})
     found = rows_of(clipped_step_summary(run, max_bins_per_task=max_bins_per_task))
     assert len(found) == len(series)
-    assert {row[0]: row[1:] for row in found} == {name: pytest.approx(clipped(values)) for name, values in series.items()}
+    expected = {label: pytest.approx(clipped(values)) for label, values in series.items()}
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_components_of_long_shuffled_chains(spark):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadprism import Run, read_run
+from loadprism import read_run
 from loadprism.models.capacity import capacity_forecast
 from loadprism.models.incidents import incident_root_causes
 from loadprism.models.latency_modes import latency_modes
@@ -51,8 +51,8 @@ def test_duration_model_beats_the_label_median_on_held_out_steps(spark, large_da
 )
 def test_predictions_cover_awkward_rows_and_never_see_held_out_outcomes(spark, model, table, outcome, prediction):
     run, cutoff = make_run(spark, *awkward_rows(seed=3).values()), at(minutes=30)
-    altered = run.table(table).withColumn(outcome, F.col(outcome) * F.when(F.col("start_time") >= cutoff, 3).otherwise(1))
-    altered_run = Run(lambda name: altered if name == table else run.table(name))
+    altered = F.col(outcome) * F.when(F.col("start_time") >= cutoff, 3).otherwise(1)
+    altered_run = run.transformed(lambda name, rows: rows.withColumn(outcome, altered) if name == table else rows)
 
     before, after = (sorted(row[prediction] for row in model(each, cutoff).collect()) for each in (run, altered_run))
 
@@ -76,7 +76,8 @@ def test_path_clusters_are_tight_and_settled(spark, data_dir):
 def test_few_distinct_profiles_each_get_a_cluster(spark):
     profiles = {"/a": (1, 1), "/b": (1, 1), "/c": (50, 0), "/d": (0, 0), "/negative": (-1, 5), "/unsized": (5, None)}
     run = make_run(spark, requests=[(1, 1, path, "u", *profile) for path, profile in profiles.items()])
-    assert dict(rows_of(path_profile_clusters(run).select("path", "cluster_no"))) == {"/a": 1, "/b": 1, "/c": 2, "/d": 0}
+    clusters = path_profile_clusters(run).select("path", "cluster_no")
+    assert dict(rows_of(clusters)) == {"/a": 1, "/b": 1, "/c": 2, "/d": 0}
     assert path_profile_clusters(make_run(spark)).isEmpty()
 
 

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from loadprism import read_run
+from loadprism import Run, read_run
 from loadprism.models.journey_chain import observed_moves
 from loadprism.operators.diagnosis import step_network_time
+from loadprism.operators.request_reports import api_breakdown
 from loadprism.operators.skew import crowded_groups
+from loadprism.operators.step_reports import overall_report
 from loadprism.queries import journeys, reports, requests, timelines
 from loadprism.sources.scratch import broadcast_if_small, materialize
 from tests.builders import at, awkward_rows, make_run, rows_of, sorted_rows
@@ -52,7 +54,8 @@ def test_api_filters_reach_the_scans_and_urls_stay_unread(spark, data_dir, plan_
 
 
 def test_percentiles_never_sort_a_whole_label_by_duration(spark, data_dir, plan_of):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(reports.overall_report(spark, data_dir)))
+    plan = plan_of(reports.overall_report(spark, data_dir))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("time_active_band" in window for window in windows)
 
 
@@ -79,6 +82,14 @@ def test_overlapping_requests_count_once_in_a_crowded_step_too(spark):
         assert rows_of(step_network_time(run, max_step_requests)) == [(1, 1, "A", 8, 140_120, 110_010, -109_510, 13)]
 
 
+def test_counting_repeated_keys_equals_joining_every_copy(spark):
+    tables = {name: rows + rows[::2] + rows[::3] for name, rows in awkward_rows(seed=6, n_tx=40).items()}
+    joined = make_run(spark, *tables.values())
+    counted = Run(joined.table, keys_may_repeat=True)
+    for report in (overall_report, api_breakdown):
+        assert rows_of(report(counted)) == rows_of(report(joined))
+
+
 def test_the_paths_for_crowded_groups_change_no_result(spark):
     tables = awkward_rows(seed=5)
     tables["step"] += [(tables["tx"][0][0], 30_000 * place, 1, f"Poll {place % 3}") for place in range(1, 40)]

@@ -14,7 +14,8 @@ from tests.builders import at, make_run, run_of_durations, sorted_rows
 
 def test_step_percentiles_are_observed_values_of_nearly_the_right_rank(spark):
     rng = random.Random(5)
-    series = {"wide": [int(rng.lognormvariate(7, 1)) - 300 for _ in range(30_000)], "constant": [7] * 40, None: [3, None]}
+    wide = [int(rng.lognormvariate(7, 1)) - 300 for _ in range(30_000)]
+    series = {"wide": wide, "constant": [7] * 40, None: [3, None]}
     estimates = sketches.approx_step_percentiles(run_of_durations(spark, series)).collect()
     assert len(estimates) == len(series)
     for label, n, *values in estimates:
@@ -27,7 +28,8 @@ def test_step_percentiles_are_observed_values_of_nearly_the_right_rank(spark):
 
 def test_hourly_summaries_merge_to_within_one_percent(spark):
     rng = random.Random(6)
-    durations = {"/wide": [int(rng.lognormvariate(6, 3)) for _ in range(20_000)], "/zero": [0] * 19 + [1], "/one": [2**62]}
+    wide = [int(rng.lognormvariate(6, 3)) for _ in range(20_000)]
+    durations = {"/wide": wide, "/zero": [0] * 19 + [1], "/one": [2**62]}
     hours = [None, at(minutes=0), at(minutes=59), at(minutes=60)]
     requests = [
         (1, 1, path, "u", value, 0, 200, hours[place % 4])
@@ -37,7 +39,7 @@ def test_hourly_summaries_merge_to_within_one_percent(spark):
     summaries = sketches.hourly_path_summaries(make_run(spark, requests=requests))
     merged = sketches.merged_path_percentiles(summaries).collect()
 
-    assert {row.path: (row.n, row.n_hours) for row in merged} == {"/wide": (20_000, 3), "/zero": (20, 3), "/one": (1, 1)}
+    assert sorted(row[:3] for row in merged) == [("/one", 1, 1), ("/wide", 20_000, 3), ("/zero", 20, 3)]
     assert max(len(row.buckets) for row in summaries.collect()) < 1000
     for path, n, _, *estimates in merged:
         true = [sorted(durations[path])[math.ceil(n * percent / 100) - 1] for percent in (85, 90, 95)]

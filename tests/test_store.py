@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from loadprism.operators.result_tables import API_BREAKDOWN, RESULT
 from loadprism.plans import curation, ingest, results
@@ -38,7 +37,8 @@ def test_each_dump_is_loaded_once_unless_its_name_is_taken(spark, store, tmp_pat
         ("a/theirs.sql", "theirs", "refused", 0, 0, 0, 0),
         ("b/new.SQL", "new", "duplicate", 0, 0, 0, 0),
     ]
-    assert dict(rows_of(store.catalog())) == {"DONE": "complete", "halted": "complete", "New": "complete", "theirs": None}
+    states = dict(rows_of(store.catalog()))
+    assert states == {"DONE": "complete", "halted": "complete", "New": "complete", "theirs": None}
     assert rows_of(store.run("NEW").steps) == [(1, 1, 1, "a/New.sql", 100, 10)]
     assert rows_of(store.table("new", "rejects")) == [("a/New.sql", 5, "tx", "syntax", "INSERT INTO `tx` VALUES (1,")]
     assert store.table("new", RESULT).isEmpty() and store.table("new", API_BREAKDOWN).isEmpty()
@@ -82,6 +82,7 @@ def test_append_and_replace_touch_only_their_own_run(spark, store):
     store.save_table("a", "numbers", spark.range(0), "replace")
     assert store.table("a", "numbers").isEmpty()
     assert rows_of(store.table("b", "numbers")) == [(0,)]
+    assert store.unused_folders() == [store.versions.folder(1), store.versions.folder(3)]
 
 
 def test_mistaken_calls_are_refused(spark, store):
@@ -98,14 +99,15 @@ def test_mistaken_calls_are_refused(spark, store):
 
 def test_a_failed_write_leaves_the_old_table(spark, store):
     store.save_table("a", "numbers", spark.range(1), "replace")
-    failing = spark.range(0, 9, 1, 3).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('lost')) AS id")
     with pytest.raises(JOB_FAILURE):
         store.save_table("a", "numbers", failing, "replace")
     assert rows_of(store.table("a", "numbers")) == [(0,)]
 
 
 def test_updating_percentiles_changes_nothing_else(spark, store, small_run):
-    rows = [("Login", 7, 1.0, 1.0, 1.0), ("Login", 8, None, None, None), ("Gone", 9, 2.0, 2.0, 2.0), (None, 1, *[None] * 3)]
+    rows = [("Login", 7, 1.0, 1.0, 1.0), ("Login", 8, None, None, None)]
+    rows += [("Gone", 9, 2.0, 2.0, 2.0), (None, 1, None, None, None)]
     schema = "Steps string, Count bigint, `85th` double, `90th` double, `95th` double"
     store.save_table("a", RESULT, make_table(spark, schema, rows), "replace")
     expected = sorted_rows([("Login", 7, 9.0, 0.0, 0.0), ("Login", 8, 9.0, 0.0, 0.0), *rows[2:]])
@@ -115,7 +117,7 @@ def test_updating_percentiles_changes_nothing_else(spark, store, small_run):
 
 
 def test_validation_stores_the_offending_rows(small_run, store):
-    summary = {row.check_name: (row.n_rows, row.n_bad) for row in curation.validate_run(small_run, "a", store).collect()}
+    summary = {row[0]: row[1:] for row in rows_of(curation.validate_run(small_run, "a", store))}
     assert (len(summary), summary["step_bad_time"], summary["object_repeated"]) == (10, (12, 2), (8, 0))
     offenders = store.table("a", curation.OFFENDERS).where("check_name != 'step_bad_time'")
     assert sorted_rows(offenders.select("check_name", "script_id", "tx_id")) == [
@@ -164,4 +166,5 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
         expected |= changes
         assert sorted_rows(table.read()) == sorted_rows(expected.items())
     assert all("version=5" in path for path in table.read().inputFiles())
+    assert len(table.unused_folders()) == 4
     assert rows_of(table.read(matching=make_table(spark, "key string", [("b",)]))) == [("b", 2)]

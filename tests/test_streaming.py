@@ -66,7 +66,8 @@ def test_step_monitor_ends_with_the_batch_summary(replay, whole_run):
 def test_percentile_monitor_ends_with_the_batch_percentiles(replay, whole_run):
     live = replay(monitors.percentile_monitor)
     assert sorted_rows(live.drop("n_steps")) == sorted_rows(label_percentiles(whole_run))
-    assert dict(rows_of(live.select("label", "n_steps"))) == Counter(row[3] for row in ROWS["step"] if row[3] is not None)
+    labels = [row[3] for row in ROWS["step"] if row[3] is not None]
+    assert dict(rows_of(live.select("label", "n_steps"))) == Counter(labels)
 
 
 def test_error_monitor_counts_each_tx_once(replay):
@@ -77,9 +78,8 @@ def test_error_monitor_counts_each_tx_once(replay):
 
 
 def test_api_monitor_lets_late_rows_correct_their_window(replay):
-    expected = Counter(
-        (row[7].timestamp() // 300 * 300, row[2]) for row in ROWS["object"] if row[7] and (row[2] or "").startswith("/app/api")
-    )
+    calls = [(row[7], row[2]) for row in ROWS["object"] if (row[2] or "").startswith("/app/api")]
+    expected = Counter((start.timestamp() // 300 * 300, path) for start, path in calls if start)
     windows = replay(monitors.api_monitor).collect()
     assert len(windows) == len(expected)
     assert {(row.window_start.timestamp(), row.path): row.n_requests for row in windows} == expected
