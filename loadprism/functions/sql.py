@@ -13,3 +13,8 @@ from pyspark.sql import functions as F
 def expressions(**sql: str) -> list[Column]:
     """One named column per keyword."""
     return [F.expr(f"{text} AS {name}") for name, text in sql.items()]
+
+
+def quoted(text: str) -> str:
+    """Any text as a SQL literal. Dollar signs are escaped too, lest Spark substitute a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\u0027").replace("$", "\\u0024") + "'"

@@ -6,13 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadprism.operators.request_reports import API_POSITIONS, API_PREFIX, api_breakdown
 from loadprism.operators.step_reports import step_summary, with_percentiles
-from loadprism.run import Run
-
-RESULT = "Result"
-API_BREAKDOWN = "api_breakdown"
+from loadprism.run import API_BREAKDOWN, RESULT, RESULT_SCHEMAS, Run
 
 #: The stored column for each report column, in stored order.
 RESULT_COLUMNS = {
@@ -38,32 +36,22 @@ API_BREAKDOWN_COLUMNS = {
 }
 
 
-def _stored_type(report_column: str) -> str:
-    return {"label": "string", "path": "string", "n": "bigint"}.get(report_column, "double")
-
-
-def _schema(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{stored}` {_stored_type(name)}" for name, stored in columns.items())
-
-
-RESULT_SCHEMAS = {RESULT: _schema(RESULT_COLUMNS), API_BREAKDOWN: _schema(API_BREAKDOWN_COLUMNS)}
-
-
-def _stored_layout(report: DataFrame, run: Run, columns: Mapping[str, str]) -> DataFrame:
-    stored = [F.col(name).cast(_stored_type(name)).alias(alias) for name, alias in columns.items()]
-    return report.select(*run.scope, *stored).fillna(0, list(columns.values()))
+def _stored_layout(report: DataFrame, run: Run, table_name: str, columns: Mapping[str, str]) -> DataFrame:
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(RESULT_SCHEMAS[table_name])}
+    casts = [f"CAST({name} AS {types[stored]}) AS `{stored}`" for name, stored in columns.items()]
+    return report.selectExpr(*run.scope, *casts).fillna(0, list(columns.values()))
 
 
 def result_table(run: Run) -> DataFrame:
     """The rows of ``Result``: statistics and percentiles per label of successful steps."""
-    return _stored_layout(with_percentiles(step_summary(run), run), run, RESULT_COLUMNS)
+    return _stored_layout(with_percentiles(step_summary(run), run), run, RESULT, RESULT_COLUMNS)
 
 
 def api_breakdown_table(
     run: Run, prefix: str = API_PREFIX, positions: Sequence[int] = API_POSITIONS
 ) -> DataFrame:
     """The rows of ``api_breakdown``: response times per step label and API path."""
-    return _stored_layout(api_breakdown(run, prefix, positions), run, API_BREAKDOWN_COLUMNS)
+    return _stored_layout(api_breakdown(run, prefix, positions), run, API_BREAKDOWN, API_BREAKDOWN_COLUMNS)
 
 
 def with_report_names(result: DataFrame) -> DataFrame:

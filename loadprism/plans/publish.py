@@ -58,19 +58,21 @@ BREAKDOWN = Section(
 REPORT_SECTIONS = {OVERALL: overall_report, ERRORS: error_summary, BREAKDOWN: page_breakdown}
 
 
+def _sections(run: Run) -> dict[Section, DataFrame]:
+    run.validated()
+    return {section: report(run) for section, report in REPORT_SECTIONS.items()}
+
+
 @single_run
 def publish_run_report(run: Run, run_name: str, exports: ExportFolder) -> None:
     """Export the full report of one run, in place of its earlier export."""
-    run.validated()
-    name = F.lit(run_name)
-    sections = {section: report(run).withColumn("run_name", name) for section, report in REPORT_SECTIONS.items()}
+    sections = {section: rows.withColumn("run_name", F.lit(run_name)) for section, rows in _sections(run).items()}
     exports.write(named(exports.spark, run_name), sections)
 
 
 def publish_stored_runs(store: RunStore, runs: DataFrame, exports: ExportFolder) -> None:
     """Export the full report of each of ``runs``, with one plan per section for all of them."""
-    stored = store.runs(runs)
-    exports.write(runs, {section: report(stored) for section, report in REPORT_SECTIONS.items()})
+    exports.write(runs, _sections(store.runs(runs)))
 
 
 def open_output(spark: SparkSession, output_folder: str) -> tuple[RunStore, ExportFolder]:

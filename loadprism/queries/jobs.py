@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.operators import request_reports, result_tables
-from loadprism.operators.result_tables import API_BREAKDOWN, RESULT, with_report_names
+from loadprism.operators.result_tables import with_report_names
 from loadprism.plans import curation, incremental, publish, results
 from loadprism.queries import sql_parts as sql
 from loadprism.queries.reports import (
@@ -19,6 +19,7 @@ from loadprism.queries.reports import (
     PAGE_BREAKDOWN_SQL,
     STEP_SUMMARY_SQL,
 )
+from loadprism.run import API_BREAKDOWN, RESULT
 from loadprism.sources.exports import ExportFolder
 from loadprism.sources.scratch import scratch_folder
 from loadprism.sources.store import RunStore

@@ -44,6 +44,24 @@ ALL_COLUMNS = T.StructType(
     )
 )
 
+#: The two result tables that every stored run has.
+RESULT = "Result"
+API_BREAKDOWN = "api_breakdown"
+RESULT_SCHEMAS = {
+    RESULT: (
+        "`Steps` string, `Count` bigint, `Min` double, `Max` double, `85th` double, `90th` double, `95th` double, "
+        "`Avg` double, `Std_Dev` double, `Avg_Bytes` double"
+    ),
+    API_BREAKDOWN: (
+        "`steps` string, `uri` string, `avg_resp_time` double, `min_resp_time` double, `max_resp_time` double, "
+        "`std_devi_time` double, `AvgBytes` double"
+    ),
+}
+
+#: The table in which a dump's unsound statements are quarantined.
+REJECTS = "rejects"
+REJECTS_SCHEMA = "`dump_path` string, `line_no` bigint, `table_name` string, `reason` string, `line` string"
+
 
 class SchemaError(ValueError):
     """A table lacks a needed column or holds it in an unusable type."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.functions.moments import total
-from loadprism.run import ALL_COLUMNS, SCHEMAS
-from loadprism.sources.dump_rows import ORIGIN_SCHEMA, REJECTS, REJECTS_SCHEMA, dump_datasets
+from loadprism.run import ALL_COLUMNS, REJECTS, REJECTS_SCHEMA, SCHEMAS
+from loadprism.sources.dump_rows import ORIGIN_SCHEMA, dump_datasets
 from loadprism.sources.tables import schema_text, stacked
 from loadprism.sources.versions import Versions
 

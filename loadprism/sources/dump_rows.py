@@ -21,15 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadprism.run import ALL_COLUMNS, SCHEMAS
+from loadprism.run import ALL_COLUMNS, REJECTS, SCHEMAS
 from loadprism.sources import insert_lines
 from loadprism.sources.dump_definitions import with_defined_columns
 from loadprism.sources.tables import schema_text
 
-#: The dataset that unsound statements are quarantined in, beside the four run tables.
-REJECTS = "rejects"
-REJECTS_SCHEMA = "dump_path string, line_no bigint, table_name string, reason string, line string"
-
 #: Where a row came from.
 ORIGIN_SCHEMA = "dump_path string, line_no bigint, tuple_no int, table_name string"
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.concurrency import run_together
+from loadprism.functions.sql import quoted
 from loadprism.sources import files
 from loadprism.sources.numbering import number_rows, with_splits
 from loadprism.sources.scratch import materialize
@@ -60,22 +61,14 @@ class ExportFolder:
 
     def write(self, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
         """Export each of ``runs``, even one without rows. All DataFrames have a ``run_name`` column."""
-        computed = run_together(
-            self.spark, *(functools.partial(materialize, rows, section.name) for section, rows in sections.items())
-        )
+        # Writes to one root must take turns, so the sections are first computed side by side.
+        jobs = [functools.partial(materialize, rows, section.name) for section, rows in sections.items()]
+        computed = dict(zip(sections, run_together(self.spark, *jobs)))
         export = self._log.begin()
-        empty_sections = []
-        for section, rows in zip(sections, computed):
-            shown = [F.col(name).alias(header) for name, header in section.headers.items()]
-            name = F.lit(section.name).alias("section")
-            ordered = rows.orderBy("run_name", *section.order).select("run_name", name, *shown)
-            self._writer(ordered, export).save(self.root, self.file_format, **_CSV_OPTIONS)
-            header_line = F.lit(",".join(section.headers.values())).alias("header_line")
-            without_rows = runs.join(rows.select("run_name").distinct(), "run_name", "left_anti")
-            empty_sections.append(without_rows.select("run_name", name, header_line))
+        for section, rows in computed.items():
+            self._write_rows(export, section, rows)
         if self.file_format == "csv":
-            # With another separator, the finished header line is written as it is.
-            self._writer(stacked(*empty_sections), export).csv(self.root, sep="\t")
+            self._write_bare_headers(export, runs, computed)
         contents = runs.select("run_name", F.explode(F.lit([section.name for section in sections])).alias("section"))
         contents.write.parquet(self._log.folder(export, _CONTENTS))
         self._log.commit(export)
@@ -99,6 +92,23 @@ class ExportFolder:
         values = [F.col(header).alias(name) for name, header in section.headers.items()]
         return current.select(F.col("run").alias("run_name"), *(["row_no"] if numbered else []), *values)
 
+    def _write_rows(self, export: int, section: Section, rows: DataFrame) -> None:
+        shown = [f"{name} AS `{header}`" for name, header in section.headers.items()]
+        rows = rows.orderBy("run_name", *section.order)
+        rows = rows.selectExpr("run_name", f"{quoted(section.name)} AS section", *shown)
+        self._writer(rows, export).save(self.root, self.file_format, **_CSV_OPTIONS)
+
+    def _write_bare_headers(self, export: int, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
+        """Give each section that a run has no rows for a file with just the headers."""
+        header_lines = [
+            runs.select("run_name")
+            .join(rows.select("run_name").distinct(), "run_name", "left_anti")
+            .withColumns({"section": F.lit(section.name), "line": F.lit(",".join(section.headers.values()))})
+            for section, rows in sections.items()
+        ]
+        # With another separator, the finished line is written as it is.
+        self._writer(stacked(*header_lines), export).csv(self.root, sep="\t")
+
     def _writer(self, rows: DataFrame, export: int) -> DataFrameWriter:
         placed = rows.withColumnRenamed("run_name", "run").withColumn("export", F.lit(export))
         return placed.write.partitionBy("run", "export", "section").mode("append")

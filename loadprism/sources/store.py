@@ -6,15 +6,13 @@ import functools
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadprism.concurrency import run_together
-from loadprism.operators.result_tables import RESULT_SCHEMAS
-from loadprism.run import SCHEMAS, Run, SchemaError
-from loadprism.sources.dump_rows import REJECTS, REJECTS_SCHEMA
-from loadprism.sources.scratch import broadcast_if_small, materialize
+from loadprism.functions.sql import quoted
+from loadprism.run import REJECTS, REJECTS_SCHEMA, RESULT_SCHEMAS, SCHEMAS, Run, SchemaError
 from loadprism.sources.tables import schema_text
 from loadprism.sources.versions import Versions
 
@@ -31,31 +29,20 @@ STANDARD_TABLES = {
 # Each version lists what it changed: one entry per run and table, or per run and load state.
 _MANIFEST = "run-manifest"
 _MANIFEST_SCHEMA = "db_name string, table_name string, table_schema string, appends boolean, load_state string"
+_COMPLETE_ENTRY = f"NULL, NULL, false, '{COMPLETE}'"
 
 
 def named(spark: SparkSession, run_name: str) -> DataFrame:
     """A list of runs that holds just this one."""
-    return spark.range(0, 1, 1, 1).select(F.lit(run_name).alias("run_name"))
+    return spark.sql(f"VALUES ({quoted(run_name)}) AS runs(run_name)")
 
 
-def _entry(
-    table_name: str | None = None, schema: str | None = None, appends: bool = False, state: str | None = None
-) -> Column:
-    texts = {"table_name": table_name, "table_schema": schema, "load_state": state}
-    fields = [F.lit(text).cast("string").alias(name) for name, text in texts.items()]
-    return F.struct(*fields, F.lit(appends).alias("appends"))
-
-
-def _loaded_entries(schemas: Mapping[str, str]) -> list[Column]:
-    return [*(_entry(name, schema) for name, schema in schemas.items()), _entry(state=COMPLETE)]
-
-
-def _versions_of(entries: DataFrame) -> list[int]:
-    return [row.version for row in entries.select("version").distinct().collect()]
+def _table_entry(table_name: str, schema: str, appends: bool = False) -> str:
+    return f"{quoted(table_name)}, {quoted(schema)}, {appends}, string(NULL)"
 
 
 class RunStore:
-    """Parquet tables in ``<root>/version=<n>/dataset=<table>/run=<name>``, with a manifest per version.
+    """Parquet tables in ``<root>/version=<n>/dataset=<table>/run_name=<name>``, with a manifest per version.
 
     Run names match ignoring case. The methods that end in ``runs`` take a DataFrame of ``run_name``
     and rows with that column, and handle any number of runs in one Spark job.
@@ -67,12 +54,11 @@ class RunStore:
 
     def catalog(self) -> DataFrame:
         """The ``db_name`` and ``load_state`` of every name that is taken."""
-        return self._current().where(F.col("table_name").isNull()).select("db_name", "load_state")
+        return self._current().where("table_name IS NULL").select("db_name", "load_state")
 
     def register(self, catalog: DataFrame) -> None:
         """Record rows of ``db_name`` and ``load_state``. A null state reserves a name for someone else."""
-        entries = catalog.select("db_name", "load_state", F.lit(False).alias("appends"))
-        self._commit_entries(self.versions.begin(), entries)
+        self._commit_manifest(self.versions.begin(), catalog.selectExpr("db_name", "load_state", "false AS appends"))
 
     def load_runs(self, runs: DataFrame, rows: DataFrame) -> None:
         """Store whole runs from rows whose column ``dataset`` names their table.
@@ -80,22 +66,21 @@ class RunStore:
         The runs show as loading until everything is written. They then become complete at once, with
         empty result tables and without anything that an earlier attempt left.
         """
-        self.register(runs.select(F.col("run_name").alias("db_name"), F.lit(LOADING).alias("load_state")))
+        self.register(runs.selectExpr("run_name AS db_name", f"'{LOADING}' AS load_state"))
         version = self.versions.begin()
         self._write(rows, self.versions.folder(version), "dataset")
-        self._commit(version, runs, _loaded_entries(STANDARD_TABLES))
+        self._commit_loaded(version, runs, STANDARD_TABLES)
 
     def save_run(self, run_name: str, run: Run) -> None:
         """Store a run's four tables with all their columns, in place of any run of that name."""
-        tables = {name: run.table(name) for name in SCHEMAS}
+        schemas = {name: schema_text(run.table(name).schema) for name in SCHEMAS}
         version = self.versions.begin()
 
         def write(name: str) -> None:
-            self._write(tables[name].withColumn("run_name", F.lit(run_name)), self.versions.folder(version, name))
+            self._write(run.table(name).withColumn("run_name", F.lit(run_name)), self.versions.folder(version, name))
 
-        run_together(self.spark, *(functools.partial(write, name) for name in tables))
-        schemas = STANDARD_TABLES | {name: schema_text(table.schema) for name, table in tables.items()}
-        self._commit(version, named(self.spark, run_name), _loaded_entries(schemas))
+        run_together(self.spark, *(functools.partial(write, name) for name in SCHEMAS))
+        self._commit_loaded(version, named(self.spark, run_name), STANDARD_TABLES | schemas)
 
     def save_table(self, run_name: str, table_name: str, rows: DataFrame, mode: str) -> None:
         """``append`` to a run's table or ``replace`` it; either creates it if it is absent."""
@@ -109,84 +94,74 @@ class RunStore:
         if not re.fullmatch(r"\w+", table_name, re.ASCII):
             raise ValueError(f"{table_name!r} is not a valid table name")
         schema = schema_text(rows.drop("run_name").schema)
-        if mode == "append":
-            stored = self._current_of(runs, [table_name]).where(F.col("table_schema") != schema).first()
-            if stored:
-                raise SchemaError(f"table {table_name} has columns {stored.table_schema}, not {schema}")
+        for entry in self._entries(runs) if mode == "append" else ():
+            if entry.table_name == table_name and entry.table_schema != schema:
+                raise SchemaError(f"table {table_name} has columns {entry.table_schema}, not {schema}")
         version = self.versions.begin()
         self._write(rows, self.versions.folder(version, table_name))
-        self._commit(version, runs, [_entry(table_name, schema, appends=mode == "append")])
+        self._commit(version, runs, [_table_entry(table_name, schema, appends=mode == "append")])
 
     def table(self, run_name: str, table_name: str) -> DataFrame:
         """One table of one run."""
-        return self._tables(run_name, [table_name])[table_name]
+        return self._tables_of_one(run_name, [table_name])[table_name]
 
     def run(self, run_name: str, schemas: Mapping[str, StructType] = SCHEMAS) -> Run:
         """A completely loaded run."""
-        return Run(self._tables(run_name, list(SCHEMAS)).__getitem__, schemas=schemas, keys_may_repeat=True)
+        return Run(self._tables_of_one(run_name, list(SCHEMAS)).__getitem__, schemas=schemas, keys_may_repeat=True)
 
     def table_of_runs(self, runs: DataFrame, table_name: str) -> DataFrame:
-        """A standard table of those runs that have it, with a ``run_name`` column."""
-        return self._tables_of_runs(runs, [table_name])[table_name]
+        """A table of those runs that have it, with a ``run_name`` column."""
+        return self._read(self._entries(runs), table_name)
 
     def runs(self, runs: DataFrame) -> Run:
         """The completely loaded ones among ``runs``, scoped by ``run_name``."""
-        return Run(self._tables_of_runs(runs, list(SCHEMAS)).__getitem__, scope=("run_name",), keys_may_repeat=True)
+        return Run(functools.partial(self._read, self._entries(runs)), scope=("run_name",), keys_may_repeat=True)
 
     def unused_folders(self) -> list[str]:
         """The versions that hold nothing current, for a retention job to remove while no job is writing."""
-        return self.versions.folders_except(_versions_of(self._current()))
+        in_use = self._current().select("version").distinct().collect()
+        return self.versions.folders_except(row.version for row in in_use)
 
     def _write(self, rows: DataFrame, folder: str, *split_by: str) -> None:
-        rows.withColumn("run", F.lower("run_name")).drop("run_name").write.partitionBy(*split_by, "run").parquet(folder)
+        rows.write.partitionBy(*split_by, "run_name").parquet(folder)
+
+    def _commit_loaded(self, version: int, runs: DataFrame, schemas: Mapping[str, str]) -> None:
+        self._commit(version, runs, [*(_table_entry(*table) for table in schemas.items()), _COMPLETE_ENTRY])
 
-    def _commit(self, version: int, runs: DataFrame, entries: Sequence[Column]) -> None:
-        self._commit_entries(version, runs.select(F.col("run_name").alias("db_name"), F.inline(F.array(*entries))))
+    def _commit(self, version: int, runs: DataFrame, entries: Sequence[str]) -> None:
+        rows = f"stack({len(entries)}, {', '.join(entries)}) AS (table_name, table_schema, appends, load_state)"
+        self._commit_manifest(version, runs.selectExpr("run_name AS db_name", rows))
 
-    def _commit_entries(self, version: int, entries: DataFrame) -> None:
-        entries.write.parquet(self.versions.folder(version, _MANIFEST))
+    def _commit_manifest(self, version: int, manifest: DataFrame) -> None:
+        manifest.write.parquet(self.versions.folder(version, _MANIFEST))
         self.versions.commit(version)
 
     def _current(self) -> DataFrame:
         """The manifest entries that no later version has replaced."""
         entries = self.versions.read(_MANIFEST, _MANIFEST_SCHEMA, self.versions.committed())
-        replacing_version = F.when(F.col("appends"), 0).otherwise(F.col("version"))
-        return (
-            entries.withColumn("run", F.lower("db_name"))
-            .withColumn("since", F.max(replacing_version).over(Window.partitionBy("run", "table_name")))
-            .where(F.col("version") >= F.col("since"))
-        )
-
-    def _current_of(self, runs: DataFrame, table_names: Sequence[str]) -> DataFrame:
-        wanted = runs.select("run_name", F.lower("run_name").alias("run"))
-        return self._current().where(F.col("table_name").isin(table_names)).join(wanted, "run")
-
-    def _read(self, table_name: str, schema: str, versions: Sequence[int]) -> DataFrame:
-        # Spark reads an empty partition value back as null.
-        return self.versions.read(table_name, f"{schema}, run string", versions).fillna("", ["run"])
-
-    def _tables(self, run_name: str, table_names: Sequence[str]) -> dict[str, DataFrame]:
-        is_run = F.col("run") == F.lower(F.lit(run_name))
-        entries = self._current().where(is_run).collect()
+        since = F.expr("max(if(appends, 0, version))").over(Window.partitionBy(F.lower("db_name"), "table_name"))
+        return entries.withColumn("since", since).where("version >= since")
+
+    def _entries(self, runs: DataFrame) -> list[Row]:
+        """The current entries of some runs: one per folder, which Spark must list to plan a scan anyway."""
+        return self._current().join(runs.select("run_name"), F.lower("db_name") == F.lower("run_name")).collect()
+
+    def _read(self, entries: Sequence[Row], table_name: str) -> DataFrame:
+        parts = [entry for entry in entries if entry.table_name == table_name]
+        schema = parts[0].table_schema if parts else STANDARD_TABLES[table_name]
+        rows = self.versions.read(table_name, f"{schema}, run_name string", {part.version for part in parts})
+        folders = ", ".join(quoted(f"{part.version}/{part.db_name}") for part in parts)
+        # Spark reads an empty partition value back as null. The condition prunes whole folders.
+        rows = rows.fillna("", ["run_name"]).where(f"concat(version, '/', run_name) IN ({folders or 'NULL'})")
+        respelled = {part.db_name: part.run_name for part in parts if part.db_name != part.run_name}
+        if respelled:
+            rows = rows.replace(respelled, subset=["run_name"])
+        return rows.selectExpr("run_name", "* EXCEPT (run_name, version)")
+
+    def _tables_of_one(self, run_name: str, table_names: Sequence[str]) -> dict[str, DataFrame]:
+        entries = self._entries(named(self.spark, run_name))
         if any(entry.load_state == LOADING for entry in entries):
             raise LookupError(f"run {run_name!r} is not completely loaded")
-        tables = {}
-        for name in table_names:
-            parts = [entry for entry in entries if entry.table_name == name]
-            if not parts:
-                raise LookupError(f"the store has no table {name} of run {run_name!r}")
-            rows = self._read(name, parts[0].table_schema, [part.version for part in parts])
-            tables[name] = rows.where(is_run).drop("run", "version")
-        return tables
-
-    def _tables_of_runs(self, runs: DataFrame, table_names: Sequence[str]) -> dict[str, DataFrame]:
-        entries = self._current_of(runs, table_names).select("table_name", "version", "run", "run_name")
-        entries = materialize(entries, "manifest")
-        versions = _versions_of(entries)
-        lookup = broadcast_if_small(entries)
-        tables = {}
-        for name in table_names:
-            rows = self._read(name, STANDARD_TABLES[name], versions)
-            current = rows.join(lookup.where(F.col("table_name") == name).drop("table_name"), ["version", "run"])
-            tables[name] = current.select("run_name", *rows.drop("version", "run").columns)
-        return tables
+        if missing := set(table_names) - {entry.table_name for entry in entries}:
+            raise LookupError(f"the store has no table {min(missing)} of run {run_name!r}")
+        return {name: self._read(entries, name).drop("run_name") for name in table_names}

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from loadprism import cli
-from loadprism.operators.result_tables import API_BREAKDOWN, RESULT
 from loadprism.plans import publish, results
+from loadprism.run import API_BREAKDOWN, RESULT
 from loadprism.sources.exports import ExportFolder, Section
 from loadprism.sources.store import named
 from tests.builders import AWKWARD_TEXTS, make_table, rows_of, simple_dump, sorted_rows, write_dumps

@@ -6,9 +6,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from loadprism.operators.result_tables import API_BREAKDOWN, RESULT
 from loadprism.plans import curation, ingest, results
-from loadprism.run import SCHEMAS, Run, SchemaError
+from loadprism.run import API_BREAKDOWN, RESULT, SCHEMAS, Run, SchemaError
 from loadprism.sources.dump_files import DumpFolder, DumpTable
 from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.store import RunStore
@@ -85,6 +84,15 @@ def test_append_and_replace_touch_only_their_own_run(spark, store):
     assert store.unused_folders() == [store.versions.folder(1), store.versions.folder(3)]
 
 
+def test_runs_may_have_any_name(spark, store):
+    names = ["", "007", "7", "it's \\ ${system:user.dir}", "a=b/ü 💳%41", "NULL"]
+    rows = make_table(spark, "run_name string, size int", [(name, len(name)) for name in names])
+    store.save_table_of_runs(rows, "sizes", rows, "replace")
+    wanted = [name.upper() for name in names if name != "7"]
+    found = store.table_of_runs(make_table(spark, "run_name string", zip(wanted)), "sizes")
+    assert sorted_rows(found) == sorted_rows((name, len(name)) for name in wanted)
+
+
 def test_mistaken_calls_are_refused(spark, store):
     store.save_table("a", "numbers", spark.range(1), "replace")
     with pytest.raises(SchemaError, match="has columns"):
