@@ -12,6 +12,7 @@ from loadprism.operators.request_reports import API_POSITIONS, API_PREFIX
 from loadprism.plans import curation, ingest, publish, results
 from loadprism.session import build_session
 from loadprism.sources.database import Database
+from loadprism.sources.dump_definitions import dump_schema_check
 from loadprism.sources.dump_files import DumpFolder
 from loadprism.streaming.dumps import dump_monitor
 
@@ -32,6 +33,12 @@ def _results(spark: SparkSession, options: argparse.Namespace) -> None:
     results.dump_to_result_tables(options.dumps, store, exports, options.api_prefix, options.positions)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Without loading, show the needed columns that dumps don't declare usably."""
+    checks = dump_schema_check(DumpFolder(spark, options.dumps).lines())
+    checks.where("status != 'ok'").orderBy(checks.columns).show(_ROWS_SHOWN, truncate=False)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new dumps and show what was done with each file."""
     store, _ = publish.open_output(spark, options.output)
@@ -75,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     fill = command("results", _results, "dumps", "output")
     fill.add_argument("--api-prefix", default=API_PREFIX)
     fill.add_argument("--positions", type=int, nargs="+", default=API_POSITIONS)
+    command("check", _check, "dumps")
     command("ingest", _ingest, "dumps", "output")
     command("import", _import, "jdbc_url", "run", "output")
     command("validate", _validate, "run", "output")

@@ -100,6 +100,7 @@ def step_funnel(run: Run) -> DataFrame:
             F.count_if(F.col("is_furthest") & F.col("failed")).alias("n_failed_here"),
         )
     )
+    # However hot a script is, its window holds one row per position.
     here_or_further = Window.partitionBy("script_id").orderBy(F.desc("step_no"))
     reached = by_position.withColumn("n_reached", F.sum("n_reached").over(here_or_further))
     return reached.withColumn("drop_rate", ratio("n_failed_here", "n_reached"))

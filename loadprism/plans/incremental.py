@@ -80,8 +80,15 @@ class StepTotals:
         """The statistics as the step reports show them."""
         return self._totals().select("label", *moments.step_statistics())
 
+    def unused_folders(self) -> list[str]:
+        """Superseded versions, for a retention job to remove while no batch is being merged."""
+        return self._versions.folders_except(self._latest()) + self._outcomes.unused_folders()
+
+    def _latest(self) -> list[int]:
+        return list(self._versions.committed())[-1:]
+
     def _stored(self) -> DataFrame:
-        return self._versions.read("moments", _SCHEMA, list(self._versions.committed())[-1:]).drop("version")
+        return self._versions.read("moments", _SCHEMA, self._latest()).drop("version")
 
     def _totals(self) -> DataFrame:
         return self._stored().where(F.col("waits_for").isNull())

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadprism.operators import history
+from loadprism.plans.ingest import quarantine_rejects
 from loadprism.run import ALL_COLUMNS, SCHEMAS
-from loadprism.sources import dump_definitions, dump_rows
-from loadprism.sources.scratch import materialize
+from loadprism.sources import dump_definitions
+from loadprism.sources.dump_files import DumpTable
+from loadprism.sources.scratch import scratch_folder
 from loadprism.sources.tables import read_table
 
 _NEEDED = ", ".join(
@@ -89,7 +91,7 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statements that can't be loaded to a quarantine table, and return it."""
-    return materialize(dump_rows.dump_rejects(read_dump_lines(spark, data_dir)), "quarantine")
+    return quarantine_rejects(DumpTable(read_dump_lines(spark, data_dir)), scratch_folder(spark, "quarantine"))
 
 
 DUMP_REJECTS_SQL = f"WITH {PARSED_DUMPS} SELECT * FROM statements WHERE reason IS NOT NULL"

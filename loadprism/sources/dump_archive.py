@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.functions.moments import total
@@ -12,6 +12,12 @@ from loadprism.sources.tables import schema_text, stacked
 from loadprism.sources.versions import Versions
 
 
+def _folder_name(dump_path: Column) -> Column:
+    """A readable name for each dump that stays short however long its path is."""
+    file_name = F.substring(F.substring_index(dump_path, "/", -1), 1, 40)
+    return F.concat_ws("-", file_name, F.hex(F.xxhash64(dump_path)))
+
+
 class DumpArchive:
     """Unlike the run store, the archive knows no run names: every path is loaded on its own."""
 
@@ -23,15 +29,16 @@ class DumpArchive:
         if str(delivery_no) in self._versions.committed().values():
             return
         version = self._versions.begin()
-        dump_datasets(lines).write.partitionBy("dataset", "dump_path").parquet(self._versions.folder(version))
+        rows = dump_datasets(lines).withColumn("dump", _folder_name(F.col("dump_path")))
+        rows.write.partitionBy("dataset", "dump").parquet(self._versions.folder(version))
         self._versions.commit(version, str(delivery_no))
 
-    def table(self, name: str) -> DataFrame:
-        """``scripts``, ``tx``, ``step`` or ``object``; a filter on ``dump_path`` reads only that dump."""
-        return self._read(name, f"{ORIGIN_SCHEMA}, {schema_text(SCHEMAS[name])}")
+    def table(self, name: str, dump_path: str | None = None) -> DataFrame:
+        """``scripts``, ``tx``, ``step`` or ``object``, of one dump or of all."""
+        return self._read(name, f"{ORIGIN_SCHEMA}, {schema_text(SCHEMAS[name])}", dump_path)
 
-    def rejects(self) -> DataFrame:
-        return self._read(REJECTS, REJECTS_SCHEMA)
+    def rejects(self, dump_path: str | None = None) -> DataFrame:
+        return self._read(REJECTS, REJECTS_SCHEMA, dump_path)
 
     def rows(self) -> DataFrame:
         """All four tables side by side; the columns that a row's table lacks are null."""
@@ -51,6 +58,8 @@ class DumpArchive:
             )
         )
 
-    def _read(self, dataset: str, schema: str) -> DataFrame:
-        rows = self._versions.read(dataset, schema, self._versions.committed())
-        return rows.select("dump_path", *rows.drop("dump_path", "version").columns)
+    def _read(self, dataset: str, schema: str, dump_path: str | None) -> DataFrame:
+        rows = self._versions.read(dataset, f"{schema}, dump string", self._versions.committed())
+        if dump_path is not None:
+            rows = rows.where((F.col("dump") == _folder_name(F.lit(dump_path))) & (F.col("dump_path") == dump_path))
+        return rows.drop("dump")

@@ -21,7 +21,7 @@ def _unescaped(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DumpFolder:
-    """Dumps as UTF-8 text files, plain or compressed, anywhere below a folder.
+    """Dumps as UTF-8 text files anywhere below a folder.
 
     A dump's path is its file's path within the folder. A dump too large to ship whole may instead
     come in pieces, in name order, in a subfolder ``dump_path=<percent-escaped path>``. Empty files
@@ -46,7 +46,7 @@ class DumpFolder:
 
     def arrivals(self, **options: str) -> DataFrame:
         """The text of new dumps as a stream; pass each micro-batch to ``numbered``."""
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, **options)
+        reader = self.spark.readStream.options(**(_TEXT_OPTIONS | files.ANY_FILE_AGE | options))
         return with_splits(reader.text(files.literal(self.folder)))
 
     def numbered(self, text: DataFrame) -> DataFrame:

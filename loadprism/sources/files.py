@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import SparkSession
 
+#: Options for file streams. By default they skip, without a word, files a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -38,7 +42,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joined in the JVM, because fetching the paths one by one would cost several calls each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    return [posixpath.basename(path) for path in listing.split("\n") if path]
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -47,12 +47,12 @@ class Versions:
 
     def read(self, dataset: str, schema: str, versions: Iterable[int]) -> DataFrame:
         """The rows of a dataset in these versions, with a ``version`` column."""
-        folders = [self.folder(version, dataset) for version in versions]
-        present = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
+        numbers = "{" + ",".join(map(str, versions)) + "}"
+        pattern = f"{files.literal(self.root)}/version={numbers}/dataset={dataset}"
         reader = self.spark.read.schema(f"{schema}, version int, dataset string")
-        if present:
-            reader = reader.option("basePath", self.root)
-        return reader.parquet(*present).drop("dataset")
+        if not files.any_match(self.spark, pattern):
+            return reader.parquet().drop("dataset")
+        return reader.option("basePath", self.root).parquet(pattern).drop("dataset")
 
     def folders_except(self, needed: Iterable[int]) -> list[str]:
         """The folders of all other versions, whether they were superseded or never committed."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadprism.run import COLLECTOR_COLUMNS, SCHEMAS, Run
+from loadprism.sources import files
 from loadprism.sources.tables import PARQUET_NAMES
 
 
@@ -23,7 +24,8 @@ def read_feeds(spark: SparkSession, folder: str, scripts: DataFrame, **options:
         if name == "scripts":
             return scripts
         schema = StructType([*SCHEMAS[name], *COLLECTOR_COLUMNS[name]])
-        return spark.readStream.schema(schema).options(**options).parquet(f"{folder}/{PARQUET_NAMES[name]}")
+        reader = spark.readStream.schema(schema).options(**(files.ANY_FILE_AGE | options))
+        return reader.parquet(f"{files.literal(folder)}/{PARQUET_NAMES[name]}")
 
     return Run(open_table)
 

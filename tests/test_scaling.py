@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from loadprism import Run, read_run
 from loadprism.models.journey_chain import observed_moves
@@ -13,6 +14,7 @@ from loadprism.operators.request_reports import api_breakdown
 from loadprism.operators.skew import crowded_groups
 from loadprism.operators.step_reports import overall_report
 from loadprism.queries import journeys, reports, requests, timelines
+from loadprism.sources.catalog import read_catalog_run, save_to_catalog
 from loadprism.sources.scratch import broadcast_if_small, materialize
 from tests.builders import at, awkward_rows, make_run, rows_of, sorted_rows
 
@@ -68,6 +70,16 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, data_dir, plan_of):
     assert "Broadcast" not in plan_of(run.steps.join(broadcast_if_small(spark.range(5).toDF("tx_id")), "tx_id"))
 
 
+def test_a_run_in_the_catalog_joins_without_a_shuffle(spark, small_run, plan_of, setting):
+    setting("spark.sql.requireAllClusterKeysForCoPartition", False)
+    save_to_catalog(small_run, "nightly", buckets=2)
+    report = api_breakdown(read_catalog_run(spark, "nightly"))
+    assert "hashpartitioning(tx_id" not in plan_of(report)
+    assert rows_of(report) == rows_of(api_breakdown(small_run))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_to_catalog(small_run, "NIGHTLY", buckets=2)
+
+
 def test_only_oversized_groups_count_as_crowded(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     assert crowded_groups(rows, ["key"]) is None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import os
 import random
 from collections import Counter
 
@@ -98,12 +99,13 @@ def test_tx_monitor_assembles_rows_from_any_batches(replay):
         assert record.last_label == (steps[-1][3] if steps else None)
 
 
-def test_dump_monitor_loads_each_dump_exactly_once(spark, tmp_path):
+def test_dump_monitor_loads_each_dump_exactly_once_however_old(spark, tmp_path):
     # The cut-off statement is made up for the test.
     drop = write_dumps(tmp_path / "drop", {"a/run.sql": [*simple_dump("A", 100), "INSERT INTO `step` VALUES ("]})
     monitor = dump_monitor(DumpFolder(spark, drop), str(tmp_path / "monitor"))
     crash_after_storing(monitor)
     write_dumps(tmp_path / "drop", {"b/RUN.sql": simple_dump("B", 300)})
+    os.utime(tmp_path / "drop" / "b" / "RUN.sql", (1e9, 1e9))
     monitor.catch_up()
 
     assert sorted_rows(monitor.read().where("table_name = 'step'")) == [
@@ -112,6 +114,7 @@ def test_dump_monitor_loads_each_dump_exactly_once(spark, tmp_path):
     ]
     archive = DumpArchive(spark, str(tmp_path / "monitor" / "archive"))
     assert rows_of(archive.rejects().select("dump_path", "line_no", "reason")) == [("a/run.sql", 5, "syntax")]
+    assert rows_of(archive.table("step", "b/RUN.sql").select("label")) == [("B",)]
 
 
 def test_steps_wait_for_their_tx_and_a_repeated_batch_counts_once(spark, tmp_path):
