@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
 
 from pyspark.sql import SparkSession
@@ -42,10 +41,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    # Joined in the JVM, because fetching the paths one by one would cost several calls each.
+    # Fetched as one text, "{path,path}", because each path on its own would cost several calls to the JVM.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-    return [posixpath.basename(path) for path in listing.split("\n") if path]
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return f",{listing}".split(f",{paths[0].getParent()}/")[1:] if listing else []
 
 
 def size_of(spark: SparkSession, path: str) -> int:
