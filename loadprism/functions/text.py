@@ -47,3 +47,19 @@ def run_name_of(dump_path: Column | str) -> Column:
     """A dump's file name without its four-character extension."""
     file_name = F.substring_index(dump_path, "/", -1)
     return F.left(file_name, F.length(file_name) - len(".sql"))
+
+
+def to_folder_name(text: Column | str) -> Column:
+    """Any text as a partition value in plain ASCII, which survives every file system and locale.
+
+    Letters, digits, spaces and ``._-`` stay; each other byte becomes a tilde and two hexadecimal digits.
+    """
+    name = F.url_encode(text)
+    for old, new in (("*", "%2A"), ("%", "~"), ("+", " ")):
+        name = F.replace(name, F.lit(old), F.lit(new))
+    return name
+
+
+def from_folder_name(value: Column | str) -> Column:
+    """The inverse of ``to_folder_name``. Spark reads an empty partition value back as null."""
+    return F.url_decode(F.replace(F.coalesce(value, F.lit("")), F.lit("~"), F.lit("%")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.functions.moments import total
+from loadprism.functions.text import to_folder_name
 from loadprism.run import ALL_COLUMNS, REJECTS, REJECTS_SCHEMA, SCHEMAS
 from loadprism.sources.dump_rows import ORIGIN_SCHEMA, dump_datasets
 from loadprism.sources.tables import schema_text, stacked
@@ -14,7 +15,7 @@ from loadprism.sources.versions import Versions
 
 def _folder_name(dump_path: Column) -> Column:
     """A readable name for each dump that stays short however long its path is."""
-    file_name = F.substring(F.substring_index(dump_path, "/", -1), 1, 40)
+    file_name = F.substring(to_folder_name(F.substring_index(dump_path, "/", -1)), 1, 100)
     return F.concat_ws("-", file_name, F.hex(F.xxhash64(dump_path)))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadprism.functions.text import from_folder_name
 from loadprism.sources import files
 from loadprism.sources.numbering import number_rows, with_splits
 from loadprism.sources.scratch import lookup_table
@@ -24,13 +26,17 @@ class DumpFolder:
     """Dumps as UTF-8 text files anywhere below a folder.
 
     A dump's path is its file's path within the folder. A dump too large to ship whole may instead
-    come in pieces, in name order, in a subfolder ``dump_path=<percent-escaped path>``. Empty files
-    and names that start with a dot or an underscore, as uploads in progress do, are passed over.
+    come in pieces, in name order, in a subfolder ``dump_path=<to_folder_name(path)>``. Empty
+    files and names that start with a dot or an underscore, as uploads in progress do, are passed over.
     """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        if files.hides_non_ascii_names(self.spark, self.folder):
+            warnings.warn("dumps with non-ASCII names will be missed; start Spark with LC_ALL=C.UTF-8", stacklevel=3)
+
     def paths(self) -> DataFrame:
         return self._files().select("dump_path").distinct()
 
@@ -65,7 +71,7 @@ class DumpFolder:
         path = _unescaped(F.regexp_replace(file_uri, r"\A[^:]+:(//[^/]*)?", ""))
         relative = F.substr(path, F.lit(len(root) + 1))
         pieces_of = F.regexp_extract(relative, r"(?:\A|/)dump_path=([^/]+)/[^/]+\z", 1)
-        return F.when(pieces_of == "", relative).otherwise(_unescaped(pieces_of))
+        return F.when(pieces_of == "", relative).otherwise(from_folder_name(pieces_of))
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.concurrency import run_together
-from loadprism.functions.sql import quoted
+from loadprism.functions.text import from_folder_name, to_folder_name
 from loadprism.sources import files
 from loadprism.sources.numbering import number_rows, with_splits
 from loadprism.sources.scratch import materialize
@@ -28,6 +28,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _CONTENTS = "contents"
+_FOLDERS = ["run", "export", "section"]
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,10 @@ class Section:
         return {name: header for name, _, header in self.columns}
 
 
+def _placed(rows: DataFrame, export: int, section: Section) -> DataFrame:
+    return rows.withColumns(dict(zip(_FOLDERS, [to_folder_name("run_name"), F.lit(export), F.lit(section.name)])))
+
+
 class ExportFolder:
     """Exports in ``<root>/run=<name>/export=<n>/section=<name>``.
 
@@ -80,45 +85,36 @@ class ExportFolder:
         newest = (
             contents.where(F.col("section") == section.name)
             .groupBy(F.lower("run_name"))
-            .agg(F.max_by("run_name", "version").alias("run"), F.max("version").alias("export"))
+            .agg(F.max_by("run_name", "version").alias("run_name"), F.max("version").alias("export"))
         )
         if len(exports) > 1:
             exports = [row.export for row in newest.select("export").distinct().collect()]
-        rows = self._scan(section).where(F.col("export").isin(exports))
+        rows = self._scan(section, exports)
         if numbered:
             rows = number_rows(with_splits(rows), "row_no", {"run": F.col("run"), "export": F.col("export")})
-        # Spark reads an empty partition value back as null.
-        current = rows.fillna("", ["run"]).join(newest, ["run", "export"], "left_semi")
+        current = rows.withColumn("run_name", from_folder_name("run")).join(newest, ["run_name", "export"], "left_semi")
         values = [F.col(header).alias(name) for name, header in section.headers.items()]
-        return current.select(F.col("run").alias("run_name"), *(["row_no"] if numbered else []), *values)
+        return current.select("run_name", *(["row_no"] if numbered else []), *values)
 
     def _write_rows(self, export: int, section: Section, rows: DataFrame) -> None:
         shown = [f"{name} AS `{header}`" for name, header in section.headers.items()]
-        rows = rows.orderBy("run_name", *section.order)
-        rows = rows.selectExpr("run_name", f"{quoted(section.name)} AS section", *shown)
-        self._writer(rows, export).save(self.root, self.file_format, **_CSV_OPTIONS)
+        ordered = _placed(rows, export, section).orderBy("run", *section.order).selectExpr(*_FOLDERS, *shown)
+        ordered.write.save(self.root, self.file_format, "append", _FOLDERS, **_CSV_OPTIONS)
 
     def _write_bare_headers(self, export: int, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
         """Give each section that a run has no rows for a file with just the headers."""
-        header_lines = [
-            runs.select("run_name")
-            .join(rows.select("run_name").distinct(), "run_name", "left_anti")
-            .withColumns({"section": F.lit(section.name), "line": F.lit(",".join(section.headers.values()))})
-            for section, rows in sections.items()
-        ]
+        header_lines = []
+        for section, rows in sections.items():
+            without_rows = runs.join(rows.select("run_name").distinct(), "run_name", "left_anti")
+            line = F.lit(",".join(section.headers.values())).alias("line")
+            header_lines.append(_placed(without_rows, export, section).select(*_FOLDERS, line))
         # With another separator, the finished line is written as it is.
-        self._writer(stacked(*header_lines), export).csv(self.root, sep="\t")
-
-    def _writer(self, rows: DataFrame, export: int) -> DataFrameWriter:
-        placed = rows.withColumnRenamed("run_name", "run").withColumn("export", F.lit(export))
-        return placed.write.partitionBy("run", "export", "section").mode("append")
+        stacked(*header_lines).write.save(self.root, "csv", "append", _FOLDERS, sep="\t")
 
-    def _scan(self, section: Section) -> DataFrame:
+    def _scan(self, section: Section, exports: Iterable[int]) -> DataFrame:
         columns = ", ".join(f"`{header}` {data_type}" for _, data_type, header in section.columns)
-        reader = self.spark.read.schema(f"{columns}, run string, export int, section string")
-        pattern = f"{files.literal(self.root)}/run=*/export=*/section={section.name}"
-        if not files.any_match(self.spark, pattern):
-            return reader.load([], self.file_format)
+        schema = f"{columns}, run string, export int, section string"
+        pattern = f"{files.literal(self.root)}/run=*/export={files.one_of(exports)}/section={section.name}"
         # By default Spark reads quoted empty text as null too; a marker that no text equals stops that.
-        options = {**_CSV_OPTIONS, "nullValue": uuid.uuid4().hex, "basePath": self.root}
-        return reader.load(pattern, self.file_format, **options)
+        options = {**_CSV_OPTIONS, "format": self.file_format, "nullValue": uuid.uuid4().hex}
+        return files.scan(self.spark, self.root, files.glob(self.spark, pattern), schema, **options)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Options for file streams. By default they skip, without a word, files a week older than the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -31,20 +32,35 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+def one_of(numbers: Iterable[int]) -> str:
+    """A pattern that matches any of the numbers."""
+    return "{" + ",".join(map(str, numbers)) + "}"
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in a folder; none if it doesn't exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern."""
+    file_system, location = _resolve(spark, pattern)
+    statuses = file_system.globStatus(location)
+    if not statuses:
         return []
     # Fetched as one text, "{path,path}", because each path on its own would cost several calls to the JVM.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-    return f",{listing}".split(f",{paths[0].getParent()}/")[1:] if listing else []
+    return re.split(f",(?={re.escape(listing.partition(':')[0])}:/)", listing)
+
+
+def scan(spark: SparkSession, root: str, folders: Sequence[str], schema: str, **options: str) -> DataFrame:
+    """Some partition folders below ``root``, or none, as one table; Parquet unless ``format`` says otherwise."""
+    if not folders:
+        return spark.read.schema(schema).parquet()
+    return spark.read.load([*map(literal, folders)], schema=schema, basePath=root, **({"format": "parquet"} | options))
+
+
+def hides_non_ascii_names(spark: SparkSession, folder: str) -> bool:
+    """Whether the JVM can't see such files there, as on a local disk under the POSIX locale."""
+    file_system, _ = _resolve(spark, folder)
+    is_local = file_system.getUri().getScheme() == "file"
+    return is_local and spark._jvm.System.getProperty("sun.jnu.encoding") in ("ANSI_X3.4-1968", "US-ASCII")
 
 
 def size_of(spark: SparkSession, path: str) -> int:

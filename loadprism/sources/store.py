@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from loadprism.concurrency import run_together
 from loadprism.functions.sql import quoted
+from loadprism.functions.text import from_folder_name, to_folder_name
 from loadprism.run import REJECTS, REJECTS_SCHEMA, RESULT_SCHEMAS, SCHEMAS, Run, SchemaError
 from loadprism.sources.tables import schema_text
 from loadprism.sources.versions import Versions
@@ -42,7 +43,7 @@ def _table_entry(table_name: str, schema: str, appends: bool = False) -> str:
 
 
 class RunStore:
-    """Parquet tables in ``<root>/version=<n>/dataset=<table>/run_name=<name>``, with a manifest per version.
+    """Parquet tables in ``<root>/version=<n>/dataset=<table>/run=<name>``, with a manifest per version.
 
     Run names match ignoring case. The methods that end in ``runs`` take a DataFrame of ``run_name``
     and rows with that column, and handle any number of runs in one Spark job.
@@ -123,7 +124,8 @@ class RunStore:
         return self.versions.folders_except(row.version for row in in_use)
 
     def _write(self, rows: DataFrame, folder: str, *split_by: str) -> None:
-        rows.write.partitionBy(*split_by, "run_name").parquet(folder)
+        placed = rows.withColumn("run", to_folder_name("run_name")).drop("run_name")
+        placed.write.partitionBy(*split_by, "run").parquet(folder)
 
     def _commit_loaded(self, version: int, runs: DataFrame, schemas: Mapping[str, str]) -> None:
         self._commit(version, runs, [*(_table_entry(*table) for table in schemas.items()), _COMPLETE_ENTRY])
@@ -149,14 +151,15 @@ class RunStore:
     def _read(self, entries: Sequence[Row], table_name: str) -> DataFrame:
         parts = [entry for entry in entries if entry.table_name == table_name]
         schema = parts[0].table_schema if parts else STANDARD_TABLES[table_name]
-        rows = self.versions.read(table_name, f"{schema}, run_name string", {part.version for part in parts})
+        rows = self.versions.read(table_name, f"{schema}, run string", {part.version for part in parts})
         folders = ", ".join(quoted(f"{part.version}/{part.db_name}") for part in parts)
-        # Spark reads an empty partition value back as null. The condition prunes whole folders.
-        rows = rows.fillna("", ["run_name"]).where(f"concat(version, '/', run_name) IN ({folders or 'NULL'})")
+        # The condition is on partition values alone, so it prunes whole folders.
+        rows = rows.withColumn("run_name", from_folder_name("run"))
+        rows = rows.where(f"concat(version, '/', run_name) IN ({folders or 'NULL'})")
         respelled = {part.db_name: part.run_name for part in parts if part.db_name != part.run_name}
         if respelled:
             rows = rows.replace(respelled, subset=["run_name"])
-        return rows.selectExpr("run_name", "* EXCEPT (run_name, version)")
+        return rows.selectExpr("run_name", "* EXCEPT (run_name, run, version)")
 
     def _tables_of_one(self, run_name: str, table_names: Sequence[str]) -> dict[str, DataFrame]:
         entries = self._entries(named(self.spark, run_name))

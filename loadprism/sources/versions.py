@@ -7,6 +7,7 @@ everything as it was. One job at a time should write to a root; any number may r
 
 from __future__ import annotations
 
+import posixpath
 import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -47,12 +48,9 @@ class Versions:
 
     def read(self, dataset: str, schema: str, versions: Iterable[int]) -> DataFrame:
         """The rows of a dataset in these versions, with a ``version`` column."""
-        numbers = "{" + ",".join(map(str, versions)) + "}"
-        pattern = f"{files.literal(self.root)}/version={numbers}/dataset={dataset}"
-        reader = self.spark.read.schema(f"{schema}, version int, dataset string")
-        if not files.any_match(self.spark, pattern):
-            return reader.parquet().drop("dataset")
-        return reader.option("basePath", self.root).parquet(pattern).drop("dataset")
+        pattern = f"{files.literal(self.root)}/version={files.one_of(versions)}/dataset={dataset}"
+        folders = files.glob(self.spark, pattern)
+        return files.scan(self.spark, self.root, folders, f"{schema}, version int, dataset string").drop("dataset")
 
     def folders_except(self, needed: Iterable[int]) -> list[str]:
         """The folders of all other versions, whether they were superseded or never committed."""
@@ -60,6 +58,6 @@ class Versions:
         return [folder for folder in map(self.folder, sorted(unused)) if files.exists(self.spark, folder)]
 
     def _markers(self) -> list[tuple[int, str, str]]:
-        names = files.names_in(self.spark, f"{self.root}/_markers")
-        parts = (name.split("-", 2) for name in names if name[0].isdigit())
+        paths = files.glob(self.spark, f"{files.literal(self.root)}/_markers/[0-9]*")
+        parts = (posixpath.basename(path).split("-", 2) for path in paths)
         return sorted((int(version), state, tag) for version, state, tag in parts)

@@ -162,7 +162,7 @@ def test_numbering_fails_rather_than_lose_rows_when_splits_change(spark, tmp_pat
 
 
 def test_dumps_may_be_compressed_in_pieces_or_from_windows(spark, tmp_path):
-    write_dumps(tmp_path, {"dump_path=a%2Fb.sql/part-0": ["one", "two"], "dump_path=a%2Fb.sql/part-1": ["three"]})
+    write_dumps(tmp_path, {"dump_path=a~2Fb.sql/part-0": ["one", "two"], "dump_path=a~2Fb.sql/part-1": ["three"]})
     (tmp_path / "packed.sql.gz").write_bytes(gzip.compress(b"one\ntwo"))
     (tmp_path / "windows.sql").write_bytes(b"\xef\xbb\xbfone\r\ntwo\r\n")
     (tmp_path / ".uploading.sql").write_bytes(b"half")
