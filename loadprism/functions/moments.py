@@ -17,12 +17,20 @@ MS_PER_SECOND = 1000
 
 MOMENTS_SCHEMA = (
     "n bigint, min_ms bigint, max_ms bigint, sum_ms decimal(38,0), sum_squares decimal(38,0), "
-    "n_sized bigint, sum_bytes decimal(38,0)"
+    "rough_squares double, n_sized bigint, sum_bytes decimal(38,0)"
 )
 
-_DEVIATION_TIMES_N = "sqrt(n * sum_squares - sum_ms * sum_ms)"
 _LOW_BITS = 20
 
+# A duration beyond 2 ** 50 ms is garbage whose square may not fit. It must not stop a report, so the
+# deviation of a group that holds one is taken in floating point.
+_EXACT_RANGE = f"BETWEEN {-(2**50)} AND {2**50}"
+_DEVIATION_TIMES_N = f"""sqrt(coalesce(
+    CASE WHEN min_ms = max_ms THEN 0
+         WHEN min_ms {_EXACT_RANGE} AND max_ms {_EXACT_RANGE}
+         THEN try_multiply(n, sum_squares) - try_multiply(sum_ms, sum_ms) END,
+    greatest(n * rough_squares - pow(sum_ms, 2), 0)))"""
+
 
 def wide(sql: str) -> str:
     """SQL for an integer with 38 digits of room, for products that outgrow 64 bits."""
@@ -52,7 +60,8 @@ def row_moments(weight: str = "1") -> list[Column]:
         min_ms="min(time_active)",
         max_ms="max(time_active)",
         sum_ms=_wide_sum("time_active", weight),
-        sum_squares=_wide_sum_of_squares("time_active", weight),
+        sum_squares=_wide_sum_of_squares(f"if(time_active {_EXACT_RANGE}, time_active, 0)", weight),
+        rough_squares=f"sum(double(time_active) * time_active * {weight})",
         n_sized=f"sum(if(bytes IS NULL, 0, {weight}))",
         sum_bytes=_wide_sum("bytes", weight),
     )
@@ -66,12 +75,13 @@ def histogram_moments(count: str = "n") -> list[Column]:
         max_ms="max(time_active)",
         sum_ms=f"sum({wide('time_active')} * {count})",
         sum_squares=f"sum({wide('time_active')} * time_active * {count})",
+        rough_squares=f"sum(double(time_active) * time_active * {count})",
     )
 
 
 def merged_moments() -> list[Column]:
     """Aggregates that combine the results of ``row_moments``."""
-    sums = {name: f"sum({name})" for name in ("sum_ms", "sum_squares", "n_sized", "sum_bytes")}
+    sums = {name: f"sum({name})" for name in ("sum_ms", "sum_squares", "rough_squares", "n_sized", "sum_bytes")}
     return expressions(n="sum(n)", min_ms="min(min_ms)", max_ms="max(max_ms)", **sums)
 
 

@@ -21,6 +21,9 @@ from loadprism.sources.tables import stacked
 
 _UNKNOWNS = ["success_chance", "expected_moves"]
 
+#: The labels of the busiest moves, up to this many, are solved as a dense matrix.
+_HUBS = 256
+
 
 @single_run
 def observed_moves(run: Run, max_tx_steps: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -54,18 +57,31 @@ def _busy_threshold(moves: DataFrame, max_moves: int) -> int:
 
 def _spreading_in_task(tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Sum what each label gains over walks of any length along the given moves."""
-    unknowns = list(_UNKNOWNS)
+
+    def all_walks(one_move: np.ndarray) -> np.ndarray:
+        """``I + Q + Q ** 2 + ...`` by repeated squaring, which settles even a million-fold polling loop."""
+        walks, power = np.eye(len(one_move)), one_move
+        while power.max() > tolerance:
+            walks, power = walks + walks @ power, power @ power
+        return walks
 
     def spread(moves: pd.DataFrame) -> pd.DataFrame:
-        codes, labels = pd.factorize(pd.concat([moves["label"], moves["next_label"]]))
-        source, target = codes.reshape(2, -1)
-        share = moves["share"].to_numpy()
+        moves = moves.sort_values("n", ascending=False)
+        codes, labels = pd.factorize(moves[["label", "next_label"]].to_numpy().ravel())
+        source, target, share = codes[::2], codes[1::2], moves["share"].to_numpy()
+        n_hubs = min(len(labels), _HUBS)
+        joins_hubs = (source < n_hubs) & (target < n_hubs)
+        among_hubs = np.zeros((n_hubs, n_hubs))
+        among_hubs[source[joins_hubs], target[joins_hubs]] = share[joins_hubs]
+        among_hubs = all_walks(among_hubs)
+
         gains = pd.DataFrame({"label": labels})
-        for name in unknowns:
+        for name in _UNKNOWNS:
             gain, arriving = np.zeros(len(labels)), moves[name].fillna(0.0).to_numpy()
             while arriving.max() > tolerance:
                 step = np.bincount(source, share * arriving, len(labels))
-                gain, arriving = gain + step, step[target]
+                step[:n_hubs] = among_hubs @ step[:n_hubs]
+                gain, arriving = gain + step, np.where(joins_hubs, 0.0, step[target])
             gains[name] = gain
         return gains
 
@@ -98,7 +114,7 @@ def journey_success_chance(run: Run, max_moves_per_task: int = 200_000, toleranc
     onward = moves.where(F.col("label") != F.col("next_label"))
     threshold = _busy_threshold(onward, max_moves_per_task)
     onward = onward.join(broadcast_if_small(labels), "label").select(
-        "label", "next_label", *expressions(share="n / n_leaving", is_busy=f"n >= {threshold}")
+        "label", "next_label", "n", *expressions(share="n / n_leaving", is_busy=f"n >= {threshold}")
     )
 
     def arriving(values: DataFrame) -> DataFrame:

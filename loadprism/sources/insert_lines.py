@@ -35,16 +35,23 @@ _OUTSIDE_QUOTES = _byte_map(
 )
 
 
+def _escaping_backslashes(text: np.ndarray) -> np.ndarray:
+    """The positions of the backslashes that start an escape: of several in a row, every second one."""
+    backslashes = np.flatnonzero(text == ord("\\"))
+    starts_streak = np.diff(backslashes, prepend=-2) > 1
+    streak_start = np.maximum.accumulate(np.where(starts_streak, backslashes, 0))
+    return backslashes[(backslashes - streak_start) % 2 == 0]
+
+
 def _marked(values: pa.Array) -> bytes:
     """Well-formed value lists joined up, with their text decoded and their punctuation turned into marks."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), "")[0]
     text = np.frombuffer(joined.as_buffer(), np.uint8).copy()
-    backslashes = np.flatnonzero(text == ord("\\"))
-    row_starts = np.maximum.accumulate(np.where(np.diff(backslashes, prepend=-2) > 1, backslashes, 0))
-    escapes = backslashes[(backslashes - row_starts) % 2 == 0]
+    escapes = _escaping_backslashes(text)
     is_quote = text == ord("'")
     is_quote[escapes + 1] = False
-    text[escapes], text[escapes + 1] = ord(_DROP), _AFTER_BACKSLASH[text[escapes + 1]]
+    text[escapes] = ord(_DROP)
+    text[escapes + 1] = _AFTER_BACKSLASH[text[escapes + 1]]
 
     # Quotes alternately open and close text. One that reopens it at once is a quote within the text.
     openings = np.flatnonzero(is_quote)[::2]
@@ -78,6 +85,32 @@ def _typed(fields: pa.Array, data_type: pa.DataType) -> tuple[pa.Array, np.ndarr
     return values, np.asarray(pc.and_(values.is_null(), text.is_valid()))
 
 
+def _column_lists(statements: pa.RecordBatch) -> pa.Array:
+    """The text of each statement's own column list, else of its definition's; null without either."""
+    listed = pc.struct_field(pc.extract_regex(statements["line"], _HEAD), "listed")
+    return pc.if_else(pc.equal(listed, ""), statements["defined_columns"], listed)
+
+
+def _layouts(table_names: pa.Array, column_lists: pa.Array) -> tuple[np.ndarray, list[tuple[str, list[str]]]]:
+    """Each statement's index into the batch's few distinct layouts, and those as table and column names."""
+    encoded = pc.binary_join_element_wise(table_names, column_lists.fill_null(""), " ").dictionary_encode()
+    layouts = [(text.split(" ")[0], re.findall("`([^`]*)`", text)) for text in encoded.dictionary.to_pylist()]
+    return encoded.indices.to_numpy(), layouts
+
+
+def _fields_at(tuples: pa.ListArray, places: np.ndarray) -> pa.Array:
+    """One field of each tuple; null where its place lies outside the tuple."""
+    is_absent = (places < 0) | (places >= tuples.value_lengths().to_numpy())
+    return tuples.values.take(pa.array(tuples.offsets.to_numpy()[:-1] + places, mask=is_absent))
+
+
+def _output(schema: pa.Schema, source: pa.RecordBatch, **added: pa.Array) -> pa.RecordBatch:
+    """The columns of ``source`` and the added ones under ``schema``; the rest are null."""
+    given = dict(zip(source.column_names, source.columns)) | added
+    arrays = [given[field.name] if field.name in given else pa.nulls(len(source), field.type) for field in schema]
+    return pa.record_batch(arrays, schema)
+
+
 def parse_batch(
     statements: pa.RecordBatch, schema: pa.Schema, needed: Mapping[str, Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
@@ -85,43 +118,28 @@ def parse_batch(
 
     ``needed`` lists the columns of ``schema`` that each table fills.
     """
-    lines = statements["line"]
-    has_form = np.asarray(pc.match_substring_regex(lines, _STATEMENT))
-    line_of_tuple, tuples = _tuples(lines.filter(has_form))
-    owner = np.flatnonzero(has_form)[line_of_tuple]
-
-    listed = pc.struct_field(pc.extract_regex(lines, _HEAD), "listed")
-    columns = pc.if_else(pc.equal(listed, ""), statements["defined_columns"], listed)
-    encoded = pc.binary_join_element_wise(statements["table_name"], columns.fill_null(""), " ").dictionary_encode()
-    layouts = [(text.split(" ")[0], re.findall("`([^`]*)`", text)) for text in encoded.dictionary.to_pylist()]
-    layout_of_tuple = encoded.indices.to_numpy()[owner]
-    widths = np.array([len(names) for _, names in layouts], int)
-    has_width = tuples.value_lengths().to_numpy() == widths[layout_of_tuple]
-
-    values, has_bad_value = {}, np.zeros(len(owner), bool)
-    for name in set().union(*needed.values()):
+    has_form = np.asarray(pc.match_substring_regex(statements["line"], _STATEMENT))
+    line_of_tuple, tuples = _tuples(statements["line"].filter(has_form))
+    statement_of_tuple = np.flatnonzero(has_form)[line_of_tuple]
+    column_lists = _column_lists(statements)
+    layout_of_statement, layouts = _layouts(statements["table_name"], column_lists)
+    layout_of_tuple = layout_of_statement[statement_of_tuple]
+
+    # Reasons are assigned from the last to the first, which wins.
+    reason = np.full(len(statements), "", object)
+    values = {}
+    for name in {name for table, names in layouts for name in names if name in needed[table]}:
         places = [names.index(name) if name in names and name in needed[table] else -1 for table, names in layouts]
-        if max(places, default=-1) < 0:
-            continue
-        place = np.array(places)[layout_of_tuple]
-        positions = pa.array(tuples.offsets.to_numpy()[:-1] + place, mask=(place < 0) | ~has_width)
-        values[name], is_bad = _typed(tuples.values.take(positions), schema.field(name).type)
-        has_bad_value |= is_bad
-
-    # Assigned from the last reason to the first, which wins.
-    reason = np.full(len(lines), "", object)
-    reason[owner[has_bad_value]] = "bad_value"
-    reason[owner[~has_width]] = "field_count"
-    reason[np.asarray(columns.is_null())] = "no_columns"
+        values[name], is_bad = _typed(_fields_at(tuples, np.array(places)[layout_of_tuple]), schema.field(name).type)
+        reason[statement_of_tuple[is_bad]] = "bad_value"
+    widths = np.array([len(names) for _, names in layouts], int)[layout_of_tuple]
+    reason[statement_of_tuple[tuples.value_lengths().to_numpy() != widths]] = "field_count"
+    reason[np.asarray(column_lists.is_null())] = "no_columns"
     reason[~has_form] = "syntax"
     is_sound = reason == ""
 
-    def output(source: pa.RecordBatch, **added: pa.Array) -> pa.RecordBatch:
-        given = dict(zip(source.column_names, source.columns)) | added
-        arrays = [given[field.name] if field.name in given else pa.nulls(len(source), field.type) for field in schema]
-        return pa.record_batch(arrays, schema)
-
-    tuple_no = pa.array(np.arange(len(owner)) - np.searchsorted(owner, owner) + 1, pa.int32())
-    origins = statements.select(["dump_path", "line_no", "table_name"]).take(owner)
-    yield output(origins, tuple_no=tuple_no, **values).filter(is_sound[owner])
-    yield output(statements, reason=pa.array(reason, pa.string())).filter(~is_sound)
+    first_tuple = np.searchsorted(statement_of_tuple, statement_of_tuple)
+    tuple_no = pa.array(np.arange(len(tuples)) - first_tuple + 1, pa.int32())
+    origins = statements.select(["dump_path", "line_no", "table_name"]).take(statement_of_tuple)
+    yield _output(schema, origins, tuple_no=tuple_no, **values).filter(is_sound[statement_of_tuple])
+    yield _output(schema, statements, reason=pa.array(reason, pa.string())).filter(~is_sound)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadprism.sources import files
 
 #: The largest lookup table, in bytes of Parquet, that is sent to every executor.
-BROADCAST_LIMIT = 32 * 2**20
+BROADCAST_LIMIT = 16 * 2**20
 
 # The folder that this process has made for itself in each shared folder.
 _own_folders: dict[str, str] = {}

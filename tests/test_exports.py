@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from loadprism import cli
 from loadprism.plans import publish, results
 from loadprism.run import API_BREAKDOWN, RESULT
 from loadprism.sources.exports import ExportFolder, Section
@@ -68,12 +67,11 @@ def test_a_report_has_three_sections_under_display_headers(spark, small_run, tmp
     assert [record[0] for record in breakdown[1:]] == ["Cart", "Login", "Login", "Pay", "Find", "Login"]
 
 
-def test_dumps_become_reports_and_a_stored_run_is_reported_without_a_reload(spark, tmp_path, setting):
+def test_dumps_become_reports_and_a_stored_run_is_reported_without_a_reload(spark, tmp_path):
     dumps = {"one.sql": simple_dump("Login", 1000), "sub/two.sql": simple_dump("Login", 3000)}
     drop = write_dumps(tmp_path / "drop", dumps | {"failing.sql": simple_dump("Login", 9000, success=0)})
     output = tmp_path / "output"
-    setting("spark.sql.session.timeZone", "UTC")
-    cli.main(["report", drop, str(output)])
+    publish.dump_to_report(spark, drop, str(output))
     write_dumps(tmp_path / "drop", {"one.sql": simple_dump("Changed since", 5000)})
 
     exports = publish.dump_to_report(spark, drop, str(output))

@@ -77,24 +77,35 @@ def test_error_families_equal_comparing_every_pair(spark):
     )
 
 
-@pytest.mark.parametrize("max_moves_per_task", [200_000, 4])
-def test_success_chance_solves_the_chain(spark, max_moves_per_task):
-    journeys = [(["Home", "List", "List", None, "Home", "Pay"], 1)] * 900 + [(["Home", "List"], 0)] * 100
-    journeys += [(["Home", "Item 1", "Item 2", "List", "Pay"], 1), (["List", "Trap", "Pit", "Trap", "Trap"], None)]
+def assert_chain_is_solved(spark, journeys: list[tuple[list, int | None]], **options) -> dict:
     tx = [(tx_id, 1, success) for tx_id, (_, success) in enumerate(journeys)]
     steps = [(tx_id, place, 1, label) for tx_id, (path, _) in enumerate(journeys) for place, label in enumerate(path)]
     run = make_run(spark, tx=tx, steps=[*steps, (-1, 1, 1, "Orphan")])
 
-    labels = sorted({step[3] for step in steps} - {None})
+    labels = {label: number for number, label in enumerate({step[3] for step in steps} - {None})}
     moves, ends = np.zeros((len(labels), len(labels))), np.zeros((len(labels), 2))
     for path, success in journeys:
-        visited = [labels.index(label) for label in path if label]
+        visited = [labels[label] for label in path if label]
         for move in itertools.pairwise(visited):
             moves[move] += 1
         ends[visited[-1], 0 if success == 1 else 1] += 1
     n_steps = moves.sum(axis=1) + ends.sum(axis=1)
     solution = np.linalg.solve(np.diag(n_steps) - moves, np.column_stack([ends[:, 0], n_steps]))
 
-    found = {row[0]: row[1:] for row in rows_of(journey_success_chance(run, max_moves_per_task))}
+    found = {row[0]: row[1:] for row in rows_of(journey_success_chance(run, **options))}
     assert found == {label: pytest.approx((n, *x), rel=1e-10) for label, n, x in zip(labels, n_steps, solution)}
+    return found
+
+
+@pytest.mark.parametrize("max_moves_per_task", [200_000, 4])
+def test_success_chance_solves_the_chain(spark, max_moves_per_task):
+    journeys = [(["Home", "List", "List", None, "Home", "Pay"], 1)] * 900 + [(["Home", "List"], 0)] * 100
+    journeys += [(["Home", "Item 1", "Item 2", "List", "Pay"], 1), (["List", "Trap", "Pit", "Trap", "Trap"], None)]
+    found = assert_chain_is_solved(spark, journeys, max_moves_per_task=max_moves_per_task)
     assert found["Trap"][1] == found["Pit"][1] == 0.0
+
+
+def test_success_chance_copes_with_a_long_polling_loop_among_many_labels(spark):
+    journeys = [(["Home", f"Item {number}", f"Item {number // 2}", "Home"], number % 2) for number in range(600)]
+    found = assert_chain_is_solved(spark, [*journeys, (["Home", *["Ask", "Wait"] * 50_000, "Home"], 1)])
+    assert found["Ask"][2] > 100_000

@@ -99,6 +99,13 @@ def test_statistics_round_their_exact_value_half_away_from_zero(spark):
     assert str(report["near zero"].avg_s) == "0.0"
 
 
+def test_a_garbage_duration_does_not_stop_the_report(spark):
+    run = run_of_durations(spark, {"mixed": [-(2**63), 2**63 - 1], "constant": [2**63 - 1] * 3})
+    constant, mixed = step_reports.overall_report(run).collect()
+    assert (constant.avg_s, constant.stddev_s) == (pytest.approx(2**63 / 1000), 0.0)
+    assert (mixed.avg_s, mixed.stddev_s) == (0.0, pytest.approx(2**63 / 1000))
+
+
 def test_sizes_may_add_up_beyond_64_bits(spark):
     run = make_run(spark, tx=[(1, 1, 1)], steps=[(1, number, 1, "Big", 1, 2**62) for number in range(4)])
     assert step_reports.step_summary(run).first().avg_bytes == 2.0**62
