@@ -48,17 +48,18 @@ def test_each_dump_is_loaded_once_unless_its_name_is_taken(spark, store, tmp_pat
 
 
 def test_a_stopped_load_is_invisible_and_a_restart_doubles_nothing(spark, store, monkeypatch):
-    first = {"first.sql": simple_dump("A", 100)}
-    ingest.ingest_dumps(DumpTable(dump_lines(spark, first)), store)
-    first_files = store.run("first").steps.inputFiles()
-    both = DumpTable(dump_lines(spark, first | {"second.sql": simple_dump("B", 300)}))
+    both = DumpTable(dump_lines(spark, {"first.sql": simple_dump("A", 100), "second.sql": simple_dump("B", 300)}))
+    commit = store._commit
 
-    def stop(*_):
-        raise InterruptedError
+    def stop_before_second(version, runs, entries):
+        if runs.first().run_name == "second":
+            raise InterruptedError
+        commit(version, runs, entries)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "_commit", stop)
-        ingest.ingest_dumps(both, store)
+        patch.setattr(store, "_commit", stop_before_second)
+        ingest.ingest_dumps(both, store, runs_per_commit=1)
+    first_files = store.run("first").steps.inputFiles()
     assert dict(rows_of(store.catalog())) == {"first": "complete", "second": "loading"}
     with pytest.raises(LookupError, match="not completely loaded"):
         store.run("second")
