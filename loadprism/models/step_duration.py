@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadprism.functions.moments import or_zero
@@ -35,11 +35,11 @@ def _examples(run: Run, cutoff: datetime) -> DataFrame:
     )
 
 
-def _network_ms(serial_share):
+def _network_ms(serial_share: Column | float) -> Column:
     return F.col("slowest_ms") + F.col("other_ms") * serial_share
 
 
-def _best_fit():
+def _best_fit() -> Column:
     """An aggregate: the serial share that leaves the narrowest middle half of residuals, and their median."""
     fits = []
     for share in _SERIAL_SHARES:

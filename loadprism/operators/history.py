@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions import moments
@@ -24,7 +24,7 @@ def _for_own_and_next_dump(facts: DataFrame, lines: DataFrame) -> DataFrame:
     suite = Window.partitionBy("suite").orderBy("dump_path")
     own = F.col("dump_path")
 
-    def use(dump_path, base_path, is_own: bool):
+    def use(dump_path: Column, base_path: Column, is_own: bool) -> Column:
         return F.struct(dump_path.alias("dump_path"), base_path.alias("base_path"), F.lit(is_own).alias("is_own"))
 
     uses = F.array(use(own, F.lag(own).over(suite), True), use(F.lead(own).over(suite), own, False))

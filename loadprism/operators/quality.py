@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadprism.functions.moments import total
 from loadprism.run import Run, single_run
+from loadprism.sources.scratch import lookup_table
 from loadprism.sources.tables import stacked
 
 #: The checks on each table.
@@ -21,10 +19,12 @@ CHECKS = {
 }
 
 
-def _unmatched(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows without a partner. Null keys never match, so they bypass the shuffle instead of piling up."""
-    lacks_key = functools.reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    return rows.where(~lacks_key).join(others, list(keys), "left_anti").unionByName(rows.where(lacks_key))
+def _orphan_requests(requests: DataFrame, steps: DataFrame) -> DataFrame:
+    """The requests without a step. Their keys are found first, so the wide rows needn't be shuffled."""
+    keys = ["tx_id", "step_id"]
+    missing_steps = requests.select(keys).dropna().distinct().join(steps, keys, "left_anti")
+    dangling = requests.join(lookup_table(missing_steps, "missing-steps"), keys, "left_semi")
+    return dangling.unionByName(requests.where("tx_id IS NULL OR step_id IS NULL"))
 
 
 @single_run
@@ -38,14 +38,14 @@ def offending_rows(run: Run) -> DataFrame:
     bad_time = F.col("time_active").isNull() | (F.col("time_active") < 0)
     copies = requests.groupBy([f"`{name}`" for name in requests.columns]).agg((F.count("*") - 1).alias("occurrences"))
     found = {
-        "script_never_ran": _unmatched(scripts, tx.select("script_id").distinct(), "script_id"),
-        "tx_unknown_script": _unmatched(tx, scripts, "script_id"),
+        "script_never_ran": scripts.join(tx.select("script_id").distinct(), "script_id", "left_anti"),
+        "tx_unknown_script": tx.join(scripts, "script_id", "left_anti"),
         "tx_bad_success": tx.where(success.isNull() | ~success.isin(0, 1)),
-        "tx_without_steps": _unmatched(tx, steps.select("tx_id").distinct(), "tx_id"),
-        "step_orphan": _unmatched(steps, tx, "tx_id"),
+        "tx_without_steps": tx.join(steps.select("tx_id").distinct(), "tx_id", "left_anti"),
+        "step_orphan": steps.join(tx, "tx_id", "left_anti"),
         "step_no_label": steps.where(label.isNull() | (label == "")),
         "step_bad_time": steps.where(bad_time),
-        "object_orphan": _unmatched(requests, steps, "tx_id", "step_id"),
+        "object_orphan": _orphan_requests(requests, steps),
         "object_bad_time": requests.where(bad_time),
         "object_repeated": copies.where(F.col("occurrences") > 0),
     }

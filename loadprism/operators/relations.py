@@ -32,15 +32,17 @@ def successful_steps(run: Run) -> DataFrame:
     return run.steps.join(successful_tx(run), run.keys("tx_id"))
 
 
-def weighted_successful_steps(run: Run) -> DataFrame:
-    """``successful_steps`` for aggregation: each row stands for ``weight`` pairs of a step and its tx.
+def weighted_successes(steps: DataFrame, run: Run) -> DataFrame:
+    """The given steps of successful tx, for aggregation: each counts ``weight`` times, once per copy of its tx.
 
     Where keys may repeat, the copies of a tx are counted instead of being paired with every step.
     """
-    if not run.keys_may_repeat:
-        return successful_steps(run).withColumn("weight", F.lit(1))
-    copies = successful_tx(run).groupBy(run.keys("tx_id", "script_id")).agg(F.count("*").alias("weight"))
-    return run.steps.join(copies, run.keys("tx_id"))
+    tx = successful_tx(run)
+    if run.keys_may_repeat:
+        tx = tx.groupBy(tx.columns).agg(F.count("*").alias("weight"))
+    else:
+        tx = tx.withColumn("weight", F.lit(1))
+    return steps.join(tx, run.keys("tx_id"))
 
 
 def with_requests(steps: DataFrame, requests: DataFrame, run: Run) -> DataFrame:

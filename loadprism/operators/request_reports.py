@@ -12,7 +12,7 @@ from loadprism.operators.relations import (
     of_known_scripts,
     script_names,
     successful_tx,
-    weighted_successful_steps,
+    weighted_successes,
     with_path,
     with_requests,
     with_requests_if_any,
@@ -30,14 +30,14 @@ PAGE_ORDER = ("script_name", "tx_id", "label", "path", "url", "time_active")
 
 def api_breakdown(run: Run, prefix: str = API_PREFIX, positions: Sequence[int] = API_POSITIONS) -> DataFrame:
     """Response times per step label and API path, in script order and slowest first within a step."""
-    steps = weighted_successful_steps(run).where(F.col("step").isin(list(positions)))
+    steps = run.steps.where(F.col("step").isin(list(positions))).withColumn("copies", F.lit(1))
     if run.keys_may_repeat:
-        copies = steps.groupBy(run.keys("tx_id", "step_id", "label"))
-        steps = copies.agg(F.min("step").alias("step"), F.sum("weight").alias("weight"))
+        same_step = steps.groupBy(run.keys("tx_id", "step_id", "label"))
+        steps = same_step.agg(F.min("step").alias("step"), F.count("*").alias("copies"))
     return (
-        with_requests(steps, with_path(run.requests, prefix), run)
+        with_requests(weighted_successes(steps, run), with_path(run.requests, prefix), run)
         .groupBy(run.keys("label", "path"))
-        .agg(F.min("step").alias("step_no"), *moments.row_moments("weight"))
+        .agg(F.min("step").alias("step_no"), *moments.row_moments("copies * weight"))
         .select(*run.keys("label", "path", "step_no"), *moments.request_statistics())
         .orderBy(*run.keys("step_no"), F.desc_nulls_last("avg_ms"), "label", "path")
     )

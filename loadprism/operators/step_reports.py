@@ -19,20 +19,20 @@ from loadprism.operators.percentiles import (
     strict_percentile,
     strict_percentiles_s,
 )
-from loadprism.operators.relations import labelled, script_names, successful_steps, weighted_successful_steps
+from loadprism.operators.relations import labelled, script_names, successful_steps, weighted_successes
 from loadprism.run import Run
 
 
 def step_labels(run: Run) -> DataFrame:
     """The labels seen in a successful tx, in script order; ``step_no`` is a label's lowest position."""
-    labels = successful_steps(run).groupBy(run.keys("label")).agg(F.min("step").alias("step_no"))
+    labels = weighted_successes(run.steps, run).groupBy(run.keys("label")).agg(F.min("step").alias("step_no"))
     return labels.orderBy(run.keys("step_no", "label"))
 
 
 def step_summary(run: Run) -> DataFrame:
     """Duration and size statistics per label, in script order. A tx's script needn't be known."""
     return (
-        weighted_successful_steps(run)
+        weighted_successes(run.steps, run)
         .groupBy(run.keys("label"))
         .agg(F.min("step").alias("step_no"), *moments.row_moments("weight"))
         .select(*run.keys("label", "step_no"), *moments.step_statistics())
@@ -43,7 +43,7 @@ def step_summary(run: Run) -> DataFrame:
 def _moments_by_script(run: Run) -> DataFrame:
     """Moments per known script and label. Scripts are joined last, when a hot one has shrunk."""
     return (
-        weighted_successful_steps(run)
+        weighted_successes(run.steps, run)
         .groupBy(run.keys("script_id", "label"))
         .agg(*moments.row_moments("weight"))
         .join(script_names(run), run.keys("script_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions import moments
@@ -21,7 +21,7 @@ _MICROS_PER_MS = 1000
 _MICROS_PER_MINUTE = 60_000_000
 
 
-def _by_minute(rows: DataFrame):
+def _by_minute(rows: DataFrame) -> GroupedData:
     return dated(rows).groupBy(slot_of("start_time").alias("minute"))
 
 

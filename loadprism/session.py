@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Dumps and exports write a few folders per task; open writers spare them a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task meets hundreds of labels; by default, sketches of more than 128 make it sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Live monitors accept rows however late, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
