@@ -119,6 +119,6 @@ def merge_logged_batches(run: Run, batch_ends: Sequence[datetime], totals: StepT
     """
     logged_at = F.col("logged_at")
     for batch_no, (start, end) in enumerate(pairwise([None, *batch_ends, None]), start=1):
-        is_late_enough = F.lit(True) if start is None else logged_at >= start
-        in_batch = is_late_enough | logged_at.isNull() if end is None else is_late_enough & (logged_at < end)
+        from_start = (logged_at >= start) if start else F.lit(True)
+        in_batch = (from_start & (logged_at < end)) if end else (from_start | logged_at.isNull())
         totals.merge(batch_no, run.tx.where(in_batch), run.steps.where(in_batch))

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split the partition of a hot tx or label even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Dumps and exports write a few folders per task; open writers spare them a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A task meets hundreds of labels; by default, sketches of more than 128 make it sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Live monitors accept rows however late, so their state belongs on disk.
@@ -25,6 +23,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("loadprism")

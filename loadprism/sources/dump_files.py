@@ -23,7 +23,7 @@ def _unescaped(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DumpFolder:
-    """Dumps as UTF-8 text files anywhere below a folder.
+    """Dumps as UTF-8 text files anywhere below a folder. ``folder`` may also name a single dump.
 
     A dump's path is its file's path within the folder. A dump too large to ship whole may instead
     come in pieces, in name order, in a subfolder ``dump_path=<to_folder_name(path)>``. Empty
@@ -71,7 +71,11 @@ class DumpFolder:
         path = _unescaped(F.regexp_replace(file_uri, r"\A[^:]+:(//[^/]*)?", ""))
         relative = F.substr(path, F.lit(len(root) + 1))
         pieces_of = F.regexp_extract(relative, r"(?:\A|/)dump_path=([^/]+)/[^/]+\z", 1)
-        return F.when(pieces_of == "", relative).otherwise(from_folder_name(pieces_of))
+        return (
+            F.when(pieces_of != "", from_folder_name(pieces_of))
+            .when(relative != "", relative)
+            .otherwise(F.substring_index(path, "/", -1))
+        )
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,18 @@ def _placed(rows: DataFrame, export: int, section: Section) -> DataFrame:
     return rows.withColumns(dict(zip(_FOLDERS, [to_folder_name("run_name"), F.lit(export), F.lit(section.name)])))
 
 
+@contextlib.contextmanager
+def _one_writer_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """A task that runs out of concurrent writers sorts its remaining rows by folder, and loses their order."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    allowed = spark.conf.get(setting)
+    with contextlib.ExitStack() as restore:
+        if int(allowed) > 0:
+            spark.conf.set(setting, 0)
+            restore.callback(spark.conf.set, setting, allowed)
+        yield
+
+
 class ExportFolder:
     """Exports in ``<root>/run=<name>/export=<n>/section=<name>``.
 
@@ -99,7 +112,8 @@ class ExportFolder:
     def _write_rows(self, export: int, section: Section, rows: DataFrame) -> None:
         shown = [f"{name} AS `{header}`" for name, header in section.headers.items()]
         ordered = _placed(rows, export, section).orderBy("run", *section.order).selectExpr(*_FOLDERS, *shown)
-        ordered.write.save(self.root, self.file_format, "append", _FOLDERS, **_CSV_OPTIONS)
+        with _one_writer_at_a_time(self.spark):
+            ordered.write.save(self.root, self.file_format, "append", _FOLDERS, **_CSV_OPTIONS)
 
     def _write_bare_headers(self, export: int, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
         """Give each section that a run has no rows for a file with just the headers."""

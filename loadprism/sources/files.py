@@ -13,7 +13,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadprism.session import is_local
 from loadprism.sources.scratch import lookup_table
 
 _SPLIT = ["file_uri", "split_start"]
@@ -22,22 +23,24 @@ def with_splits(scan: DataFrame) -> DataFrame:
 def _pin_split_size(spark: SparkSession) -> None:
     """By default Spark sizes splits by the cores it has just then, which a lost executor would change."""
     setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
+    if not is_local(spark) and spark.conf.get(setting, None) is None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
 def number_rows(rows: DataFrame, name: str, series: Mapping[str, Column]) -> DataFrame:
     """Add the column ``name``: each row's place, from 1, in its series of files.
 
-    ``rows`` comes straight from ``with_splits``. Files with equal values of ``series`` continue each
-    other in name order. A first pass counts the rows of each split; the second adds the split's
-    offset to each row's place in it, so the rows themselves are neither sorted nor shuffled.
+    ``rows`` comes straight from ``with_splits``. ``series`` holds partition columns or expressions of
+    ``file_uri``; files that agree in them continue each other in name order. A first pass counts the
+    rows of each split, and the second adds the split's offset to each row's place in it, so the rows
+    themselves are neither sorted nor shuffled.
     """
     _pin_split_size(rows.sparkSession)
     located = rows.withColumn("scan_id", F.monotonically_increasing_id())
     in_order = Window.partitionBy(*series).orderBy(F.length("file_uri"), *_SPLIT)
+    partition_columns = [column for column in series if column in rows.columns]
     splits = (
-        located.groupBy(*_SPLIT, *(column for column in series if column in rows.columns))
+        located.groupBy(*_SPLIT, *partition_columns)
         .agg(F.count("*").alias("split_rows"), F.min("scan_id").alias("first_id"))
         .withColumns(dict(series))
         .withColumn("rows_before", F.sum("split_rows").over(in_order) - F.col("split_rows"))

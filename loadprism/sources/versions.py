@@ -50,6 +50,8 @@ class Versions:
         """The rows of a dataset in these versions, with a ``version`` column."""
         pattern = f"{files.literal(self.root)}/version={files.one_of(versions)}/dataset={dataset}"
         folders = files.glob(self.spark, pattern)
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}, version int>>)) LIMIT 0")
         return files.scan(self.spark, self.root, folders, f"{schema}, version int, dataset string").drop("dataset")
 
     def folders_except(self, needed: Iterable[int]) -> list[str]:

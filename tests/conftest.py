@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            # Sorts spill early, as they would on a large run.
+            "spark.shuffle.spill.numElementsForceSpillThreshold": "25000",
             "spark.ui.showConsoleProgress": "false",
             # An offset of 5:45 exposes any time slot that leans on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import itertools
+import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -16,7 +19,7 @@ from loadprism.sources.dump_definitions import dump_schema_check
 from loadprism.sources.dump_files import DumpFolder
 from loadprism.sources.dump_rows import dump_rejects, dump_rows
 from loadprism.sources.insert_lines import parse_batch
-from tests.builders import definition, dump_lines, insert, make_table, rows_of, sorted_rows, write_dumps
+from tests.builders import AWKWARD_TEXTS, definition, dump_lines, insert, make_table, rows_of, sorted_rows, write_dumps
 
 TX_COLUMNS = SCHEMAS["tx"].names
 TX_DEFINITION = definition("tx", "tx_id bigint", "script_id bigint", "success tinyint(1)", "err_msg text")
@@ -104,6 +107,44 @@ def test_any_rows_survive_a_dump(statements):
     assert parse(*(insert("tx", rows) for rows in statements)) == ([row for rows in statements for row in rows], [])
 
 
+def read_one_by_one(values: str) -> list[tuple] | str:
+    """The rows of a value list, or the reason against it, from a plain left-to-right reader."""
+    tokens = re.findall(r"(?s)'(?:[^'\\]|\\.|'')*+'|-?[0-9]+(?:\.[0-9]+)?|NULL|[^ ]", values)
+    shape = "".join("f" if len(token) > 1 or token.isdigit() else token if token in "(),;" else "?" for token in tokens)
+    if not re.fullmatch(r"\(f(,f)*\)(,\(f(,f)*\))*;", shape):
+        return "syntax"
+    if shape.replace("(f,f,f,f)", "").strip(",;"):
+        return "field_count"
+    controls = dict(zip("nrtb0Z", "\n\r\t\b\0\x1a"))
+    fields = []
+    for token in (token for token, kind in zip(tokens, shape) if kind == "f"):
+        text = re.sub(r"(?s)\\.|''", lambda escape: controls.get(escape[0][1], escape[0][1]), token[1:-1])
+        fields.append(text if token[0] == "'" else None if token == "NULL" else token)
+    for place, (field, bits) in enumerate(zip(fields, itertools.cycle([63, 63, 31, None]))):
+        if bits and field is not None:
+            if not re.fullmatch("-?[0-9]+", field) or not -(2**bits) <= int(field) < 2**bits:
+                return "bad_value"
+            fields[place] = int(field)
+    return [tuple(fields[start : start + 4]) for start in range(0, len(fields), 4)]
+
+
+def test_damaged_statements_fare_as_with_a_plain_reader():
+    rng, value_lists = random.Random(13), []
+    for _ in range(5000):
+        rows = [(rng.choice([1, None, "7", 2**63 - 1]), -5, 1, rng.choice(AWKWARD_TEXTS))] * rng.randint(1, 2)
+        text = list(insert("tx", rows).partition("VALUES")[2])
+        for place in rng.sample(range(len(text)), rng.randint(0, 2)):
+            text[place : place + rng.randint(0, 1)] = rng.choice([*"'\\, )(;9.-Nü", "", ",1", "''", "\\\\"])
+        value_lists.append("".join(text))
+    outcomes = [read_one_by_one(values) for values in value_lists]
+
+    rows, reasons = parse(*(f"INSERT INTO `tx` VALUES{values}" for values in value_lists))
+
+    assert rows == [row for outcome in outcomes if isinstance(outcome, list) for row in outcome]
+    assert reasons == [outcome for outcome in outcomes if isinstance(outcome, str)]
+    assert set(reasons) == {"syntax", "field_count", "bad_value"}
+
+
 def test_a_statement_uses_the_nearest_earlier_definition_in_its_own_file(spark):
     statement, gap = "INSERT INTO `tx` VALUES (1,2);", ["-- filler"] * 1200
     forwards, backwards = definition("tx", "tx_id int", "script_id int"), definition("tx", "script_id int", "tx_id int")
@@ -152,6 +193,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, setting):
     assert sorted_rows(folder.lines()) == numbered(dumps)
     assert sorted_rows(folder.lines(only=folder.paths())) == numbered(dumps)
     assert folder.lines(only=make_table(spark, "dump_path string", [("small.sql",)])).count() == 2
+    assert rows_of(DumpFolder(spark, f"{folder.folder}/small.sql").paths()) == [("small.sql",)]
 
 
 def test_numbering_fails_rather_than_lose_rows_when_splits_change(spark, tmp_path, setting):

@@ -47,6 +47,16 @@ def test_rows_keep_their_order_across_part_files(spark, tmp_path, setting):
     assert len(read_back) == len(rows) and all(row.row_no == row.place for row in read_back)
 
 
+def test_rows_keep_their_order_when_a_task_writes_many_runs_and_spills(spark, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", 1)
+    setting("spark.sql.maxConcurrentOutputFileWriters", 8)
+    runs = spark.range(30).selectExpr("string(id) AS run_name")
+    rows = spark.range(300_000).selectExpr("string(id % 30) AS run_name", "'x' AS note", "10000 - id DIV 30 AS place")
+    exports = ExportFolder(spark, str(tmp_path))
+    exports.write(runs, {NOTES: rows})
+    assert exports.read(NOTES, numbered=True).where("row_no = place").count() == 300_000
+
+
 def test_a_new_export_replaces_only_its_own_run(spark, tmp_path):
     exports = ExportFolder(spark, str(tmp_path))
     assert exports.read(NOTES).isEmpty()

@@ -21,8 +21,33 @@ from tests.builders import at, awkward_rows, make_run, rows_of, run_of_durations
 from tests.comparison import open_duckdb
 
 
-def test_failure_model_ranks_and_calibrates_held_out_tx(spark, large_data_dir):
-    scored = tx_failure_model(read_run(spark, large_data_dir), TRAINING_END).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def planted_run(spark):
+    """Tx mostly fail after a server error, and a step takes its slowest request plus its label's overhead."""
+    rng = random.Random(14)
+    overheads = {"Home": 200, "Report": 4000, None: 900}
+    tx, steps, requests = [], [], []
+    for tx_id in range(1500):
+        start, label, is_troubled = at(seconds=30 * tx_id), rng.choice(list(overheads)), rng.random() < 0.15
+        durations = [rng.randrange(1, 5000) for _ in range(rng.randrange(4))]
+        statuses = [503 if is_troubled else 200, 200, None]
+        tx.append((tx_id, rng.choice([1, 2, None]), int(rng.random() > (0.9 if is_troubled else 0.03)), None, start))
+        steps.append((tx_id, 1, 1, label, max(durations, default=0) + overheads[label], None, start))
+        requests += [(tx_id, 1, "/app/api/x", None, ms, None, status) for ms, status in zip(durations, statuses)]
+    return make_run(spark, tx=tx, steps=steps, requests=[*requests, (1400, 1, None, None, -1), (None, None)])
+
+
+def test_duration_model_recovers_planted_overheads(planted_run):
+    predictions = step_duration_model(planted_run, TRAINING_END).collect()
+    held_out_successes = planted_run.tx.where((F.col("success") == 1) & (F.col("start_time") >= TRAINING_END))
+    assert sorted(row.tx_id for row in predictions) == sorted(row.tx_id for row in held_out_successes.collect()) != []
+    assert all(row.predicted_ms == row.time_active for row in predictions)
+
+
+@pytest.mark.parametrize("is_planted", [True, False])
+def test_failure_model_ranks_and_calibrates_held_out_tx(spark, large_data_dir, planted_run, is_planted):
+    run = planted_run if is_planted else read_run(spark, large_data_dir)
+    scored = tx_failure_model(run, TRAINING_END).toArrow().to_pandas()
     n_failed = scored.failed.sum()
     wins = scored.fail_chance.rank()[scored.failed].sum() - n_failed * (n_failed + 1) / 2
     assert wins / n_failed / (len(scored) - n_failed) >= 0.70
@@ -73,6 +98,18 @@ def test_path_clusters_are_tight_and_settled(spark, data_dir):
     assert own.sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_planted_kinds_of_path_become_the_clusters_from_fast_to_slow(spark):
+    rng = random.Random(15)
+    kinds = [(5, 100), (40, 10**7), (300, 10), (3000, 10**5), (60_000, 10**10)]
+    requests = [
+        (1, 1, f"/{kind}/{number}", "u", int(ms * rng.uniform(1, 1.5)), int(size * rng.uniform(1, 1.5)))
+        for kind, (ms, size) in enumerate(kinds)
+        for number in range(40)
+    ]
+    paths = path_profile_clusters(make_run(spark, requests=[*requests, (1, 1, None, "u", 5, 5)])).collect()
+    assert len(paths) == 200 and all(row.path.startswith(f"/{row.cluster_no}/") for row in paths)
+
+
 def test_few_distinct_profiles_each_get_a_cluster(spark):
     profiles = {"/a": (1, 1), "/b": (1, 1), "/c": (50, 0), "/d": (0, 0), "/negative": (-1, 5), "/unsized": (5, None)}
     run = make_run(spark, requests=[(1, 1, path, "u", *profile) for path, profile in profiles.items()])

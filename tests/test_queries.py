@@ -21,6 +21,29 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (estimates.approx_step_percentiles, ["label"]),
+        (estimates.merged_path_percentiles, ["path"]),
+        (estimates.approx_distinct_urls, ["script_id"]),
+        (estimates.clipped_step_summary, ["label"]),
+        (estimates.error_families, ["err_msg"]),
+        (estimates.journey_success_chance, ["label"]),
+        (estimates.tx_failure_model, ["tx_id"]),
+        (estimates.step_duration_model, ["tx_id", "step_id"]),
+        (estimates.path_profile_clusters, ["path"]),
+        (estimates.latency_modes, ["label"]),
+        (estimates.capacity_forecast, ["label"]),
+        (estimates.incident_root_causes, ["kind", "incident_start", "rank_no"]),
+        (jobs.sample_run, ["script_id", "successful", "sample_no"]),
+    ],
+)
+def test_a_query_without_sql_gives_one_row_per_key(spark, data_dir, query, key):
+    keys = [tuple(row[name] for name in key) for row in query(spark, data_dir).collect()]
+    assert 0 < len(keys) == len(set(keys))
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_on_a_realistic_run(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,7 +16,7 @@ from loadprism.operators.skew import crowded_groups
 from loadprism.operators.step_reports import overall_report
 from loadprism.queries import journeys, reports, requests, timelines
 from loadprism.sources.catalog import read_catalog_run, save_to_catalog
-from loadprism.sources.scratch import broadcast_if_small, materialize
+from loadprism.sources.scratch import broadcast_if_small, materialize, scratch_folder
 from tests.builders import at, awkward_rows, make_run, rows_of, sorted_rows
 
 
@@ -70,6 +71,12 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, data_dir, plan_of):
     assert "Broadcast" not in plan_of(run.steps.join(broadcast_if_small(spark.range(5).toDF("tx_id")), "tx_id"))
 
 
+def test_a_cluster_never_falls_back_on_a_local_scratch_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "anything")
+
+
 def test_a_run_in_the_catalog_joins_without_a_shuffle(spark, small_run, plan_of, setting):
     setting("spark.sql.requireAllClusterKeysForCoPartition", False)
     save_to_catalog(small_run, "nightly", buckets=2)
