@@ -76,12 +76,17 @@ def _is_usable(found: T.DataType, needed: T.DataType) -> bool:
 
 
 def conform(table: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-    """Give the needed columns their declared types and keep any others.
+    """Give the needed columns their declared types and keep any others; times without a zone are UTC.
 
     Raises one ``SchemaError`` that names every missing or mistyped column.
     """
     found = {field.name: field.dataType for field in table.schema}
-    problems, casts = [], {}
+    problems = []
+    casts = {
+        time: F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time}))")
+        for time in COLLECTOR_COLUMNS[name].names
+        if found.get(time) == T.TimestampNTZType()
+    }
     for field in schema:
         if field.name not in found:
             problems.append(f"column {field.name} is missing")

@@ -42,7 +42,8 @@ def _parsed(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFra
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from insert_lines.parse_batch(batch, arrow_schema, needed)
+            for statements in insert_lines.in_slices(batch):
+                yield from insert_lines.parse_batch(statements, arrow_schema, needed)
 
     return with_defined_columns(inserts.dropna(subset="table_name"), lines).mapInArrow(parse, schema)
 

@@ -111,6 +111,13 @@ def _output(schema: pa.Schema, source: pa.RecordBatch, **added: pa.Array) -> pa.
     return pa.record_batch(arrays, schema)
 
 
+def in_slices(statements: pa.RecordBatch, slice_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of whole lines. Parsing needs about ten times the memory of its input."""
+    slice_of_line = np.cumsum(pc.binary_length(statements["line"]).to_numpy()) // slice_bytes
+    _, starts, lengths = np.unique(slice_of_line, return_index=True, return_counts=True)
+    return map(statements.slice, starts, lengths)
+
+
 def parse_batch(
     statements: pa.RecordBatch, schema: pa.Schema, needed: Mapping[str, Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:

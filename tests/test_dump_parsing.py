@@ -163,8 +163,9 @@ def test_a_statement_uses_the_nearest_earlier_definition_in_its_own_file(spark):
 
 def test_megabyte_lines_load_whole(spark):
     rows = [(number, 1, 1, "it's (a), test") for number in range(40_000)] + [(-1, 1, 1, "\\'" * 300_000)]
-    loaded = dump_rows(dump_lines(spark, {"big.sql": [insert("tx", rows)]}))
-    assert rows_of(loaded.select("tuple_no", *TX_COLUMNS)) == [(place, *row) for place, row in enumerate(rows, start=1)]
+    loaded = dump_rows(dump_lines(spark, {"big.sql": [insert("tx", rows)] * 3}).coalesce(1))
+    expected = [(line_no, place, *row) for line_no in (1, 2, 3) for place, row in enumerate(rows, start=1)]
+    assert rows_of(loaded.select("line_no", "tuple_no", *TX_COLUMNS)) == expected
 
 
 def test_schema_check_judges_the_last_definition(spark):

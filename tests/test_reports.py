@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadprism.operators import error_reports, request_reports, result_tables, step_reports, traffic
 from loadprism.run import SCHEMAS, Run, SchemaError
-from tests.builders import make_run, make_table, rows_of, run_of_durations, sorted_rows
+from tests.builders import at, make_run, make_table, rows_of, run_of_durations, sorted_rows
 
 
 def test_step_summary_keeps_unknown_scripts_and_is_in_step_order(small_run):
@@ -146,6 +146,11 @@ def test_flags_and_narrow_integers_are_widened_and_extra_columns_kept(spark):
     assert dict(Run(lambda _: tx).tx.dtypes)["success"] == "int"
 
 
+def test_times_without_a_zone_are_taken_as_utc(small_run):
+    tx = small_run.tx.withColumn("start_time", F.expr("TIMESTAMP_NTZ '2025-03-11 20:00:00.000007'"))
+    assert Run(lambda _: tx).tx.toArrow()["start_time"][0].as_py() == at(microseconds=7)
+
+
 def test_an_analysis_of_one_run_refuses_several(small_run):
     runs = Run(lambda name: small_run.table(name).withColumn("run_name", F.lit("a")), scope=("run_name",))
     with pytest.raises(ValueError, match="one run at a time"):
