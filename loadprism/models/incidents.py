@@ -122,6 +122,12 @@ def _against_calm_times(cells: DataFrame, incident_slots: DataFrame) -> DataFram
     )
 
 
+def _simplest(slices: DataFrame) -> DataFrame:
+    """Of slices that hold the same traffic, such as an endpoint with and without its only host, the shortest."""
+    same_traffic = slices.groupBy(*_INCIDENT, "n", "hits", F.round("expected", 9))
+    return same_traffic.agg(*expressions(expected="max(expected)", slice="min_by(slice, (size(slice.named), slice))"))
+
+
 @single_run
 def incident_root_causes(
     run: Run, top: int = 5, slot_minutes: int = 5, slow_factor: float = 3.0, alarm_factor: float = 2.5
@@ -137,7 +143,7 @@ def incident_root_causes(
     site = leaves.groupBy(_INCIDENT).agg(F.expr("sum(hits - expected) AS site_excess"))
     best_first = Window.partitionBy(_INCIDENT).orderBy(F.desc("score"), "slice")
     return (
-        slices.where("hits > expected")
+        _simplest(slices.where("hits > expected"))
         .withColumn("score", _evidence() / F.pow(1 + _DIMENSION_COST, F.size("slice.named")))
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= top)
