@@ -23,8 +23,8 @@ from loadprism.llm.page_tree import HEADINGS, Node, parse_page
 
 _ARTICLE_BONUS = 8
 
-#: A container with this many links, which make up this share of its text, is a menu wherever it stands.
-_MENU_LINKS, _MENU_SHARE = 2, 0.75
+#: One of these containers is a menu or an advert, wherever it stands, if links make up this share of its text.
+_CONTAINERS, _MENU_SHARE = {"div", "dl", "ol", "section", "table", "ul"}, 0.7
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -51,7 +51,8 @@ def _measure(nodes: list[Node]) -> None:
     """Sum the counts up the tree, then the densities of each node's children."""
     for node in nodes[:0:-1]:
         if node.is_furniture:
-            node.link_chars = node.chars
+            node.link_chars = node.furniture_chars = node.chars
+        node.parent.furniture_chars += node.furniture_chars
         node.parent.link_chars += node.link_chars
         node.parent.tags += node.tags + (node.parts is None)
         node.parent.links += node.links
@@ -94,13 +95,14 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
     for node in nodes[:0:-1]:
         if node in headed:
             headed.add(node.parent)
-    scope = next((node for node in path if node.tag == "article" or node in headed and node.tag != "h1"), nodes[0])
-    reached, on_path, roots = {scope}, set(path), {path[0]}
+    wholes = (node for node in path if node.tag == "article" or node in headed and node.tag not in ("h1", "section"))
+    scope = next(wholes, nodes[0])
+    reached, around_core, roots = {scope}, set(path[:-1]), {path[0]}
     for node in nodes[1:]:
         if node.parent not in reached:
             continue
         # Headings and paragraphs right beside the core belong to it, however short they are.
-        if node.tag == "h1" or node.parent in on_path and (node.tag in HEADINGS or node.tag == "p") and scope.parent:
+        if node.tag == "h1" or node.parent in around_core and (node.tag in HEADINGS or node.tag == "p"):
             roots.add(node)
         if node.density >= threshold:
             roots.add(densest[node])
@@ -110,8 +112,8 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
 
 
 def _is_menu(node: Node) -> bool:
-    is_container = node.parts is None and node.tag != "p" and node.tag not in HEADINGS
-    return is_container and node.links >= _MENU_LINKS and node.link_chars >= _MENU_SHARE * node.chars
+    own_chars = node.chars - node.furniture_chars
+    return node.tag in _CONTAINERS and node.link_chars - node.furniture_chars >= _MENU_SHARE * own_chars
 
 
 def main_text(html: str) -> str:

@@ -33,6 +33,8 @@ _FURNITURE_WORDS = _names(
     " contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
     " pagination popup promo related replies share sidebar social sponsor sponsored subscribe"
 )
+#: Words that show a header to be the article's own, as in ``post-header``.
+_ARTICLE_WORDS = _names("article content entry post story")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -51,6 +53,7 @@ class Node:
     has_headline: bool = False
     chars: int = 0
     link_chars: int = 0
+    furniture_chars: int = 0
     tags: int = 0
     links: int = 0
     density: float = 0.0
@@ -67,11 +70,11 @@ class _Open(NamedTuple):
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    marks = {tag} & _FURNITURE
-    for name in attributes.keys() & {"class", "id", "role"}:
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(attributes[name] or "")))
+    names = " ".join(attributes[name] or "" for name in attributes.keys() & {"class", "id", "role"})
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    marks = {tag} & _FURNITURE | words & _FURNITURE_WORDS
     # An article's own header holds its headline.
-    return bool(marks - {"header"} if in_article else marks)
+    return bool(marks - {"header"} if in_article or words & _ARTICLE_WORDS else marks)
 
 
 class _TreeBuilder(HTMLParser):
