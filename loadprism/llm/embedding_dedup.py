@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadprism.llm.batches import matrix, mixed
-from loadprism.llm.linkage import merged_roots, search_buckets, with_component_id
+from loadprism.llm.linkage import merged_roots, search_buckets, with_components
 from loadprism.sources.scratch import materialize
 
 _HAS_DIRECTION = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -132,7 +132,7 @@ def embedding_components(
     check = functools.partial(_check_cells, threshold=threshold)
     found = materialize(search_buckets(entries, check, "node long, root long, partners long", tile_rows), "links")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    classes = with_component_id(nodes, found.select("node", "root")).join(partners, "node", "left")
+    classes = with_components(nodes, found.select("node", "root")).join(partners, "node", "left")
     linked = classes.selectExpr("vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id")
     return (
         rows.join(materialize(linked.where("n_links > 0"), "linked-vectors"), "vector", "left")

@@ -64,9 +64,11 @@ def merged_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     return roots
 
 
-def with_component_id(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id``: the lowest ``first_id`` among the nodes that each ``node`` reaches, itself included."""
+def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add, of all nodes that a ``node`` reaches, the lowest (``component``) and the lowest ``first_id``."""
     members = connected_components(links)
     lowest = members.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("lowest_id"))
     named = members.join(lookup_table(lowest, "components"), "component")
-    return nodes.join(named, "node", "left").selectExpr(*nodes.columns, "coalesce(lowest_id, first_id) AS component_id")
+    return nodes.join(named, "node", "left").selectExpr(
+        *nodes.columns, "coalesce(component, node) AS component", "coalesce(lowest_id, first_id) AS component_id"
+    )

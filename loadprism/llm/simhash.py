@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadprism.llm.batches import map_texts, matrix, mixed
 from loadprism.llm.corpus import boxed, row_key, text_of, unboxed, without
-from loadprism.llm.linkage import merged_roots, search_buckets, with_component_id
+from loadprism.llm.linkage import merged_roots, search_buckets, with_components
 from loadprism.sources.scratch import lookup_table, materialize
 
 _HASH_SEED = 42
@@ -104,14 +104,14 @@ def simhash_components(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and no such link is missed. Equal ones
     are searched once, however many documents share them. Empty texts all have fingerprint zero and so form
-    one component. ``component_id`` is null only if all ids of a component are.
+    one component. ``component``, the lowest fingerprint, tells components apart even where ids are null or repeated.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
     nodes = materialize(distinct, "distinct-fingerprints")
-    components = with_component_id(nodes, pivot_links(nodes, max_distance, pivots, tile_rows))
-    by_fingerprint = lookup_table(components.selectExpr("node AS fingerprint", "component_id"), "classes")
-    return prints.join(by_fingerprint, "fingerprint", "left").select(*prints.columns, "component_id")
+    components = with_components(nodes, pivot_links(nodes, max_distance, pivots, tile_rows))
+    classes = lookup_table(components.selectExpr("node AS fingerprint", "component", "component_id"), "classes")
+    return prints.join(classes, "fingerprint", "left").select(*prints.columns, "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
@@ -120,8 +120,8 @@ def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     Rows with the same id and text can't be told apart by key, so those that win are thinned to one separately.
     """
     key = row_key("text")
-    members = materialize(components.groupBy("component_id", "row_key").count(), "members")
-    winners = members.groupBy("component_id").agg(F.min(F.struct("row_key", "count")).alias("best")).select("best.*")
+    members = materialize(components.groupBy("component", "row_key").count(), "members")
+    winners = members.groupBy("component").agg(F.min(F.struct("row_key", "count")).alias("best")).select("best.*")
     winners = materialize(winners, "winners")
     repeated = boxed(docs, key).join(lookup_table(winners.where("count > 1"), "repeated"), "row_key", "left_semi")
     unique = without(docs, key, members.join(winners.where("count = 1"), "row_key", "left_anti"))
