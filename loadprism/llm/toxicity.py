@@ -44,7 +44,7 @@ _KNOWN_INSULTS = (
 #: The strength, as a log likelihood ratio, of a threat and of an insult that wasn't learned.
 _USUAL_STRENGTH = 4.0
 
-#: A stem is the start of a word, of one of these lengths, or a whole word followed by the mark.
+#: A stem is the start of a longer word, of one of these lengths, or a whole word followed by the mark.
 _STEM_LENGTHS = range(3, 11)
 _WHOLE_WORD = "$"
 
@@ -83,7 +83,7 @@ class _ClauseMatcher:
     def _classify(self, token: str) -> tuple[str, float]:
         """A token's class, and its strength should it turn out abusive: that of its longest stem."""
         word = token.lower()
-        for stem in (word + _WHOLE_WORD, *(word[:length] for length in reversed(_STEM_LENGTHS))):
+        for stem in (word + _WHOLE_WORD, *(word[:length] for length in _STEM_LENGTHS[::-1] if length < len(word))):
             if stem in self.model.insults and word not in self.model.cues:
                 return grammar.INSULT, self.model.insults[stem]
         return self.model.cues.get(word.replace("’", "'"), grammar.WORD), _USUAL_STRENGTH
@@ -136,7 +136,7 @@ def _best_stems(uses: DataFrame, min_lift: float, min_significance: float) -> Da
     sums = expressions(toxic="sum(toxic)", clean="sum(clean)")
     n_toxic, n_clean = (total or 1 for total in words.agg(*sums).first())
     share = n_toxic / (n_toxic + n_clean)
-    starts = ", ".join(f"IF(length(word) >= {length}, left(word, {length}), NULL)" for length in _STEM_LENGTHS)
+    starts = ", ".join(f"IF(length(word) > {length}, left(word, {length}), NULL)" for length in _STEM_LENGTHS)
     stemmed = words.selectExpr("*", f"explode(array(word || '{_WHOLE_WORD}', {starts})) AS stem").dropna()
     rate = f"((toxic + {share}D) / (toxic + clean + 1))"
     telling = (
