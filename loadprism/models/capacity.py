@@ -86,8 +86,12 @@ def capacity_forecast(
     Typical (geometric mean) duration and failure rate are each fitted against the load over the run's
     ramps, without its outages. A limit is null where the data shows no rise. ``capacity`` is the lower
     limit and ``headroom`` its ratio to the run's peak load; above 1 it is an extrapolation.
+
+    Every non-null label has a row. Its ``status`` is ``limited``, ``no_rise`` or, with fewer than ``min_steps``
+    dated steps outside outages (``n_steps``), ``too_few_steps``; then nothing is estimated.
     """
     cells = materialize(_cells(run, slot_minutes), "load-cells")
+    has_evidence = F.col("n_steps") >= max(min_steps, 1)
     curves = (
         labelled(cells)
         .join(lookup_table(_calm_slots(cells, slot_minutes), "calm-slots"), "slot")
@@ -99,9 +103,10 @@ def capacity_forecast(
             _curve("n_timed", "log_ms", "log_ms_squared").alias("latency"),
             _curve("n", "n_failed", "n_failed").alias("failures"),
         )
-        .where(F.col("n_steps") >= min_steps)
         .groupBy("label", "n_steps", "peak_load")
-        .agg(F.min("latency").alias("latency"), F.min("failures").alias("failures"))
+        .agg(*(F.min(F.when(has_evidence, F.col(name))).alias(name) for name in ("latency", "failures")))
+        .join(labelled(run.steps).select("label").distinct(), "label", "right")
+        .fillna(0, ["n_steps"])
     )
     idle_failures = F.col("failures.idle")
     limits = curves.select(
@@ -111,11 +116,12 @@ def capacity_forecast(
         F.exp("latency.idle").alias("idle_ms"),
         F.exp(F.col("latency.idle") + F.col("latency.rise")).alias("peak_ms"),
         _load_after("latency", F.lit(math.log(max_slowdown))).alias("latency_limit"),
-        F.greatest(idle_failures, F.lit(0.0)).alias("idle_failure_rate"),
-        F.least(idle_failures + F.col("failures.rise"), F.lit(1.0)).alias("peak_failure_rate"),
+        F.when(has_evidence, F.greatest(idle_failures, F.lit(0.0))).alias("idle_failure_rate"),
+        F.when(has_evidence, F.least(idle_failures + F.col("failures.rise"), F.lit(1.0))).alias("peak_failure_rate"),
         _load_after("failures", max_failure_rate - idle_failures).alias("failure_limit"),
     )
     capacity = F.least("latency_limit", "failure_limit")
     limited_by = F.when(capacity == F.col("latency_limit"), "latency").when(capacity.isNotNull(), "failures")
     headroom = capacity / F.col("peak_load")
-    return limits.withColumns({"capacity": capacity, "limited_by": limited_by, "headroom": headroom})
+    status = F.when(~has_evidence, "too_few_steps").when(capacity.isNull(), "no_rise").otherwise("limited")
+    return limits.withColumns({"capacity": capacity, "limited_by": limited_by, "headroom": headroom, "status": status})

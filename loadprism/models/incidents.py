@@ -124,7 +124,7 @@ def _against_calm_times(cells: DataFrame, incident_slots: DataFrame) -> DataFram
 
 def _simplest(slices: DataFrame) -> DataFrame:
     """Of slices that hold the same traffic, such as an endpoint with and without its only host, the shortest."""
-    same_traffic = slices.groupBy(*_INCIDENT, "n", "hits", F.round("expected", 9))
+    same_traffic = slices.groupBy(*_INCIDENT, "n", "hits", "traffic")
     return same_traffic.agg(*expressions(expected="max(expected)", slice="min_by(slice, (size(slice.named), slice))"))
 
 
@@ -139,7 +139,10 @@ def incident_root_causes(
     """
     cells = materialize(_cells(run, slot_minutes, slow_factor), "incident-cells")
     leaves = _against_calm_times(cells, lookup_table(_incident_slots(cells, alarm_factor), "incident-slots"))
-    slices = _slices(leaves, _INCIDENT, len(DIMENSIONS), n="sum(n)", hits="sum(hits)", expected="sum(expected)")
+    # Slices hold the same traffic if they are made of the same leaves, which a fingerprint of those tells.
+    marked = leaves.withColumn("mark", F.xxhash64(F.to_json(F.struct(*DIMENSIONS))))
+    sums = {name: f"sum({name})" for name in ("n", "hits", "expected")}
+    slices = _slices(marked, _INCIDENT, len(DIMENSIONS), **sums, traffic="bit_xor(mark)")
     site = leaves.groupBy(_INCIDENT).agg(F.expr("sum(hits - expected) AS site_excess"))
     best_first = Window.partitionBy(_INCIDENT).orderBy(F.desc("score"), "slice")
     return (

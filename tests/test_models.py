@@ -168,15 +168,18 @@ def test_capacity_is_extrapolated_from_a_ramp_despite_an_outage(spark):
             tx.append((len(tx), 1, int(rng.random() >= fail_chance)))
             duration = int(1000 * slowdown * rng.lognormvariate(0, 0.1))
             steps.append((len(tx) - 1, 1, 1, label, duration, 0, at(minutes=minute)))
-    steps += [(-1, 1, 1, "Orphan", None, 0, at(minutes=1)), (0, 0, 1, None, -5, 0, None)]
+    steps += [(-1, 1, 1, "Orphan", None, 0, at(minutes=1)), (0, 0, 1, None, -5, 0, None), (-2, 1, 1, "Undated")]
 
     forecast = capacity_forecast(make_run(spark, tx=tx, steps=steps), max_failure_rate=0.2)
-    home, pay, search = forecast.orderBy("label").collect()
+    home, orphan, pay, search, undated = forecast.orderBy("label").collect()
 
     assert (search.limited_by, search.capacity) == ("latency", pytest.approx(300, rel=0.03))
     assert (search.idle_ms, search.headroom) == pytest.approx((1000, 1.5), rel=0.03)
     assert (pay.limited_by, pay.capacity) == ("failures", pytest.approx(250, rel=0.15))
     assert (home.limited_by, home.capacity, home.peak_load) == (None, None, 200)
+    assert (home.status, pay.status) == ("no_rise", "limited")
+    for thin, n_steps in ((orphan, 1), (undated, 0)):
+        assert (thin.n_steps, thin.status) == (n_steps, "too_few_steps") and set(thin[3:-1]) == {None}
 
 
 def test_planted_incidents_are_found_with_their_causes(spark):
@@ -202,3 +205,14 @@ def test_planted_incidents_are_found_with_their_causes(spark):
     assert (error["incident_start"], error["incident_end"]) == (at(minutes=80), at(minutes=90))
     assert (error["cause"], error["script_name"], error["label"]) == ("script_id+label", "checkout", "Pay")
     assert min(error["explained_share"], latency["explained_share"]) > 0.9
+
+
+def test_twin_causes_with_equal_counts_are_both_named(spark):
+    requests = [
+        (tx_id, 1, path, f"https://api.test{path}", 100, 0, 503 if is_hit else 200, at(minutes=tx_id // 10))
+        for tx_id in range(600)
+        for path in ("/a", "/b", "/c")
+        for is_hit in [200 <= tx_id < 300 and path != "/c"]
+    ]
+    causes = incident_root_causes(make_run(spark, requests=requests)).orderBy("rank_no")
+    assert rows_of(causes.select("cause", "endpoint")) == [("site", None), ("endpoint", "/a"), ("endpoint", "/b")]
