@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadprism.functions.moments import total
 from loadprism.functions.outcomes import succeeded
 from loadprism.functions.sql import expressions
 from loadprism.operators.relations import labelled
@@ -17,12 +14,11 @@ from loadprism.operators.running import with_running
 from loadprism.operators.skew import MAX_GROUP_ROWS, crowded_groups
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import broadcast_if_small, materialize
-from loadprism.sources.tables import stacked
 
-_UNKNOWNS = ["success_chance", "expected_moves"]
+_log = logging.getLogger(__name__)
 
-#: The labels of the busiest moves, up to this many, are solved as a dense matrix.
-_HUBS = 256
+#: A label is bypassed once it leads on to at most this many times as many labels as the median one does.
+_MAX_FAN_OUT = 8
 
 
 @single_run
@@ -44,94 +40,59 @@ def observed_moves(run: Run, max_tx_steps: int = MAX_GROUP_ROWS) -> DataFrame:
     )
 
 
-def _busy_threshold(moves: DataFrame, max_moves: int) -> int:
-    """The lowest power of two that the counts of at most ``max_moves`` moves reach."""
-    classes = moves.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
-    taken = 0
-    for bits, count in sorted(classes, reverse=True):
-        taken += count
-        if taken > max_moves:
-            return 2**bits
-    return 1
+def _label_totals(ways: DataFrame) -> DataFrame:
+    """Per label: the ``total`` weight of its ways, its ``fan_out`` to other labels, and whether it ``is_target``."""
+    sides = "stack(2, label, weight, next_label, next_label, double(NULL), string(NULL)) AS (label, weight, onward)"
+    totals = expressions(total="sum(weight)", fan_out="count(onward)", is_target="bool_or(weight IS NULL)")
+    return ways.selectExpr(sides).dropna(subset="label").groupBy("label").agg(*totals)
 
 
-def _spreading_in_task(tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Sum what each label gains over walks of any length along the given moves."""
+def _bypassing(ways: DataFrame, labels: DataFrame, max_fan_out: int, tolerance: float) -> DataFrame:
+    """Replace each way into a label of small fan-out by that label's own ways, and drop the returns this creates.
 
-    def all_walks(one_move: np.ndarray) -> np.ndarray:
-        """``I + Q + Q ** 2 + ...`` by repeated squaring, which settles even a million-fold polling loop."""
-        walks, power = np.eye(len(one_move)), one_move
-        while power.max() > tolerance:
-            walks, power = walks + walks @ power, power @ power
-        return walks
-
-    def spread(moves: pd.DataFrame) -> pd.DataFrame:
-        moves = moves.sort_values("n", ascending=False)
-        codes, labels = pd.factorize(moves[["label", "next_label"]].to_numpy().ravel())
-        source, target, share = codes[::2], codes[1::2], moves["share"].to_numpy()
-        n_hubs = min(len(labels), _HUBS)
-        joins_hubs = (source < n_hubs) & (target < n_hubs)
-        among_hubs = np.zeros((n_hubs, n_hubs))
-        among_hubs[source[joins_hubs], target[joins_hubs]] = share[joins_hubs]
-        among_hubs = all_walks(among_hubs)
-
-        gains = pd.DataFrame({"label": labels})
-        for name in _UNKNOWNS:
-            gain, arriving = np.zeros(len(labels)), moves[name].fillna(0.0).to_numpy()
-            while arriving.max() > tolerance:
-                step = np.bincount(source, share * arriving, len(labels))
-                step[:n_hubs] = among_hubs @ step[:n_hubs]
-                gain, arriving = gain + step, np.where(joins_hubs, 0.0, step[target])
-            gains[name] = gain
-        return gains
-
-    return spread
-
-
-def _summed(values: DataFrame) -> DataFrame:
-    return values.groupBy("label").agg(*(F.sum(name).alias(name) for name in _UNKNOWNS))
+    A label that nothing leads to any more affects no other. It waits until the labels ahead of it are solved.
+    """
+    scaled = expressions(**{name: f"{name} / total" for name in ("weight", "successes", "moves")})
+    shares = ways.join(broadcast_if_small(labels), "label")
+    shares = shares.select("label", "next_label", *scaled, "fan_out", "is_target")
+    own, ahead = shares.alias("own"), shares.where(F.col("fan_out") <= max_fan_out).alias("ahead")
+    return (
+        own.where(f"next_label IS NULL OR weight > {tolerance}")
+        .join(ahead, F.expr("own.next_label = ahead.label AND (own.is_target OR ahead.fan_out = 0)"), "left")
+        .groupBy("own.label", F.expr("if(ahead.label IS NULL, own.next_label, ahead.next_label) AS next_label"))
+        .agg(
+            F.expr("sum(own.weight * coalesce(ahead.weight, 1)) AS weight"),
+            F.expr("sum(own.successes + own.weight * coalesce(ahead.successes, 0)) AS successes"),
+            F.expr("sum(own.moves + own.weight * coalesce(ahead.moves, 0)) AS moves"),
+        )
+        .where("NOT label <=> next_label")
+    )
 
 
 @single_run
-def journey_success_chance(run: Run, max_moves_per_task: int = 200_000, tolerance: float = 1e-12) -> DataFrame:
+def journey_success_chance(run: Run, tolerance: float = 1e-17) -> DataFrame:
     """For a random walk from each label along the observed moves: its chance of success and mean length.
 
-    Both solve ``x = b + Q x``, here by passing ``b`` back along the moves and adding up what arrives.
-    Walks mostly circle among a few busy moves; at most ``max_moves_per_task`` of these are followed to
-    the end within one task. The rare moves, whose number grows with the run, are followed by a Spark
-    join per sweep until less than ``tolerance`` is under way. Nothing is ever subtracted, so a label
-    that can't reach success gets exactly 0.
+    Labels are eliminated in rounds of joins. Each label has weighted *ways* to other labels, and one to the end
+    that carries its running totals of successes and moves. A round lets ways skip the labels of small fan-out,
+    so the many rare labels go first, while the busy ones that lead to them are never multiplied out. Among the
+    busy labels, each round doubles the length of the walks accounted for, so even a long polling loop settles
+    in few rounds. A way is dropped once its chance is below ``tolerance``. Nothing is ever subtracted, so a
+    label that can't reach success gets exactly 0.
     """
     moves = materialize(observed_moves(run), "moves")
-    repeats = F.col("label").eqNullSafe(F.col("next_label"))
-    # Dividing by the moves that leave a label accounts for any number of retries of it.
-    labels = moves.groupBy("label").agg(
-        F.sum("n").alias("n_steps"),
-        F.sum("n_successes").alias("n_successes"),
-        total(F.when(~repeats, F.col("n"))).alias("n_leaving"),
-    )
-    labels = materialize(labels, "labels")
-    onward = moves.where(F.col("label") != F.col("next_label"))
-    threshold = _busy_threshold(onward, max_moves_per_task)
-    onward = onward.join(broadcast_if_small(labels), "label").select(
-        "label", "next_label", "n", *expressions(share="n / n_leaving", is_busy=f"n >= {threshold}")
+    ends = moves.groupBy("label", F.expr("string(NULL) AS next_label")).agg(
+        *expressions(weight="sum(if(next_label IS NULL, n, 0D))", successes="sum(n_successes)", moves="sum(n)")
     )
-
-    def arriving(values: DataFrame) -> DataFrame:
-        return broadcast_if_small(values).withColumnRenamed("label", "next_label")
-
-    under_way = labels.selectExpr("label", "n_successes / n_leaving", "n_steps / n_leaving").toDF("label", *_UNKNOWNS)
-    sweeps = []
+    # Leaving a label's returns to itself out of its total weight accounts for any number of them.
+    ways = ends.union(moves.where("label != next_label").selectExpr("label", "next_label", "n", "0", "0"))
     while True:
-        busy = onward.where("is_busy").join(arriving(under_way), "next_label", "left")
-        gains = busy.groupBy("is_busy").applyInPandas(_spreading_in_task(tolerance / 1000), under_way.schema)
-        sweeps.append(materialize(_summed(under_way.union(gains)), "sweep"))
-        if threshold == 1:
-            break
-        rare = onward.where(~F.col("is_busy")).join(arriving(sweeps[-1]), "next_label")
-        passed_back = rare.withColumns({name: F.col(name) * F.col("share") for name in _UNKNOWNS})
-        under_way = materialize(_summed(passed_back), "under-way")
-        if under_way.where(F.col("expected_moves") > tolerance).isEmpty():
+        labels = materialize(_label_totals(ways), "labels")
+        median_fan_out = "approx_percentile(fan_out, 0.5) FILTER (WHERE is_target)"
+        n_unsolved, median = labels.where("fan_out > 0").selectExpr("count(*)", median_fan_out).first()
+        _log.debug("%d labels are not solved yet", n_unsolved)
+        if not n_unsolved:
             break
-    solution = _summed(stacked(*sweeps)).withColumn("success_chance", F.least("success_chance", F.lit(1.0)))
-    return labels.select("label", "n_steps").join(solution, "label")
+        ways = materialize(_bypassing(ways, labels, _MAX_FAN_OUT * (median or 0), tolerance), "ways")
+    solution = expressions(success_chance="least(successes / weight, 1)", expected_moves="greatest(moves / weight, 1)")
+    return ends.selectExpr("label", "moves AS n_steps").join(ways.select("label", *solution), "label")

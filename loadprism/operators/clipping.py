@@ -1,92 +1,105 @@
-"""Typical step durations, with outliers removed until none is left (sigma clipping)."""
+"""Typical step durations, with outliers removed until none is left (sigma clipping).
+
+Clipping only ever eats into the two ends of a label's histogram. So Spark sums up the whole histogram, and a
+task gets those sums and a fixed number of bins from each end, however hot the label is. It clips round by
+round until the label has settled or an end is used up; then the next pass brings it fresh ends.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import accumulate
+import math
+from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from loadprism.functions import moments
 from loadprism.functions.moments import wide
+from loadprism.functions.sql import expressions
 from loadprism.operators.percentiles import histogram
 from loadprism.operators.relations import successful_steps, timed
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import broadcast_if_small, materialize
 from loadprism.sources.tables import stacked
 
-_SCHEMA = (
-    "label string, n bigint, n_kept bigint, rounds int, min_ms bigint, max_ms bigint, avg_ms double, stddev_ms double"
+#: What a pass finds. Until a label is settled, ``min_ms`` and ``max_ms`` only enclose the durations left.
+_PASS_SCHEMA = (
+    "label string, n bigint, n_kept bigint, rounds int, min_ms bigint, max_ms bigint, avg_ms double, "
+    "stddev_ms double, is_settled boolean"
 )
 
+# Squares are summed by the halves of each duration, so that they stay exact for any 64-bit value.
+_HALF_BITS = 32
+_UPPER, _LOWER = wide(f"shiftright(time_active, {_HALF_BITS})"), wide(f"time_active & {2**_HALF_BITS - 1}")
+
+
+def _clipping_pass(deviations: int) -> Callable:
+    """A task that clips each label in Python's unbounded integers, as far as its ``lows`` and ``highs`` reach."""
+    schema = to_arrow_schema(StructType.fromDDL(_PASS_SCHEMA))
+
+    def clip(label: dict) -> tuple:
+        n, total = label["n"], int(label["total"])
+        squares = sum(int(part) << _HALF_BITS * power for power, part in enumerate(label["squares"]))
+        weights = dict(label["lows"] + label["highs"])
+        lows, highs = sorted(dict(label["lows"]), reverse=True), sorted(dict(label["highs"]))
+        low, high, rounds = lows[-1], highs[-1], 0
+        while lows and highs:
+            spread = n * squares - total**2
+            reach = math.isqrt(deviations**2 * spread)
+            low, high = max(lows[-1], -((reach - total) // n)), min(highs[-1], (total + reach) // n)
+            if (low, high) == (lows[-1], highs[-1]):
+                return n, rounds, low, high, total / n, math.sqrt(spread) / n, True
+            rounds += 1
+            for end in (lows, highs):
+                while end and not low <= end[-1] <= high:
+                    weight = weights[value := end.pop()]
+                    n, total, squares = n - weight, total - weight * value, squares - weight * value**2
+        return None, rounds, low, high, None, None, False
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (label,) = batch.slice(row, 1).to_pylist()
+                yield pa.record_batch([[value] for value in (label["label"], label["n"], *clip(label))], schema)
 
-def _is_within(duration: str, deviations: int) -> Column:
-    """Whether a duration is close enough to the mean, compared in integers. An overflow means it isn't."""
-    distance = f"{wide(duration)} * n - sum_ms"
-    allowed = f"{deviations**2} * (n * sum_squares - sum_ms * sum_ms)"
-    return F.expr(f"(try_multiply({distance}, {distance}) <= {allowed}) IS TRUE")
+    return task
 
 
-def _clipping_in_task(deviations: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """All remaining passes over one label's histogram, on prefix sums in Python's unbounded integers."""
+def _summaries(bins: DataFrame, end_bins: int) -> DataFrame:
+    """One row per label: its exact sums, and the ``end_bins`` lowest and highest durations with their counts."""
 
-    def clip(bins: pd.DataFrame) -> pd.DataFrame:
-        bins = bins.sort_values("time_active")
-        values, weights = bins["time_active"].tolist(), bins["weight"].tolist()
-        sums = [[0, *accumulate(w * v**power for v, w in zip(values, weights))] for power in range(3)]
-        label, n_start, passes = bins.iloc[0][["label", "n_start", "passes"]]
-        low, high = 0, len(values) - 1
-        while True:
-            n, total, squares = (prefix[high + 1] - prefix[low] for prefix in sums)
-            spread, before = n * squares - total**2, (low, high)
-            while (n * values[low] - total) ** 2 > deviations**2 * spread:
-                low += 1
-            while (n * values[high] - total) ** 2 > deviations**2 * spread:
-                high -= 1
-            if (low, high) == before:
-                break
-            passes += 1
-        return pd.DataFrame([(label, n_start, n, passes, values[low], values[high], total / n, spread**0.5 / n)])
+    def end(name: str, order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.expr(order)))
+        outermost = bins.withColumn("place", place).where(F.col("place") <= end_bins)
+        return outermost.groupBy("key").agg(F.expr(f"map_from_entries(collect_list((time_active, n))) AS {name}"))
 
-    return clip
+    parts = (f"{_LOWER} * {_LOWER}", f"2 * {_LOWER} * {_UPPER}", f"{_UPPER} * {_UPPER}")
+    squares = f"array({', '.join(f'sum({part} * n)' for part in parts)})"
+    sums = bins.groupBy("key").agg(*expressions(total=f"sum({wide('time_active')} * n)", squares=squares, n="sum(n)"))
+    ends = end("lows", "time_active").join(end("highs", "~time_active"), "key")
+    return sums.join(ends, "key").selectExpr("key.label", "* EXCEPT (key)")
 
 
 @single_run
-def clipped_step_summary(run: Run, deviations: int = 3, max_bins_per_task: int = 250_000) -> DataFrame:
+def clipped_step_summary(run: Run, deviations: int = 3, end_bins: int = 999) -> DataFrame:
     """Per label, statistics of the successful steps that repeated clipping around the mean leaves.
 
-    ``rounds`` counts the passes that removed something. The work is on histograms. One that fits
-    ``max_bins_per_task`` is finished within a task; a larger one is clipped by Spark, pass by pass,
-    until it fits or has settled.
+    ``rounds`` counts the rounds that removed something. All comparisons are exact, whatever the durations,
+    and ``end_bins`` changes only the number of passes: each takes at least one round.
     """
     # A struct joins even where the label in it is null.
     key = F.struct("label").alias("key")
-    bins = histogram(timed(successful_steps(run)), ["label"]).select(key, "time_active", F.col("n").alias("weight"))
-    bins = materialize(bins, "histogram")
-    remaining = bins.withColumn("n_start", F.lit(None).cast("long"))
-    is_settled = _is_within("min_ms", deviations) & _is_within("max_ms", deviations)
-    fits_task = F.col("n_bins") <= max_bins_per_task
-    is_kept = F.col("time_active").between(F.col("min_ms"), F.col("max_ms"))
-
-    results, passes = [], 0
+    bins = remaining = materialize(histogram(timed(successful_steps(run)), ["label"]).select(key, "*"), "histogram")
+    passes = []
     while True:
-        labels = remaining.groupBy("key").agg(
-            *moments.histogram_moments("weight"),
-            F.count("*").alias("n_bins"),
-            F.coalesce(F.max("n_start"), F.sum("weight")).alias("n_start"),
-            F.lit(passes).alias("passes"),
-        )
-        labels = materialize(labels, "clipped-labels")
-        kept = bins.join(broadcast_if_small(labels), "key").where(is_kept & ~is_settled)
-        small = kept.where(fits_task).select("key.label", "time_active", "weight", "n_start", "passes")
-        finished = small.groupBy("label").applyInPandas(_clipping_in_task(deviations), _SCHEMA)
-        settled = labels.where(is_settled).select(
-            "key.label", "n_start", "n", "passes", "min_ms", "max_ms", moments.mean_ms(), moments.stddev_ms()
-        )
-        results.append(finished.union(settled))
-        if labels.where(~is_settled & ~fits_task).isEmpty():
-            return stacked(*results)
-        remaining = kept.where(~fits_task & _is_within("time_active", deviations))
-        passes += 1
+        clipped = _summaries(remaining, end_bins).mapInArrow(_clipping_pass(deviations), _PASS_SCHEMA)
+        passes.append(materialize(clipped, "clipped-labels"))
+        unsettled = broadcast_if_small(passes[-1]).where("NOT is_settled").select(key, "min_ms", "max_ms")
+        if unsettled.isEmpty():
+            break
+        remaining = bins.join(unsettled, "key").where("time_active BETWEEN min_ms AND max_ms")
+    left = {name: f"max({name}) FILTER (WHERE is_settled)" for name in ("min_ms", "max_ms", "avg_ms", "stddev_ms")}
+    totals = expressions(n="max(n)", n_kept="max(n_kept)", rounds="int(sum(rounds))", **left)
+    return stacked(*passes).groupBy("label").agg(*totals)

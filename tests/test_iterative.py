@@ -1,4 +1,4 @@
-"""The iterative analyses against plain single-machine versions, on each of their execution paths."""
+"""The iterative analyses against plain single-machine versions."""
 
 from __future__ import annotations
 
@@ -29,8 +29,8 @@ def clipped(values: list[int]) -> tuple:
         kept = close
 
 
-@pytest.mark.parametrize("max_bins_per_task", [250_000, 22, 0])
-def test_clipping(spark, max_bins_per_task):
+@pytest.mark.parametrize("end_bins", [999, 3, 1])
+def test_clipping(spark, end_bins):
     rng = random.Random(7)
     series = {
         "peeled": [*range(20)] * 2 + [-(10**4), 10**3, 10**6, 10**8],
@@ -38,9 +38,11 @@ def test_clipping(spark, max_bins_per_task):
         "on the limit": [0] * 9 + [10],
         "past the limit": [0] * 10 + [10],
         "constant": [4] * 30,
+        "garbage": [*range(900, 1000), 10**18, 2**63 - 1, -(2**63)],
+        "all huge": [2**62 + step for step in (*range(12), 10**6)],
     }
     run = run_of_durations(spark, series | {"untimed": [None]})
-    found = rows_of(clipped_step_summary(run, max_bins_per_task=max_bins_per_task))
+    found = rows_of(clipped_step_summary(run, end_bins=end_bins))
     assert len(found) == len(series)
     expected = {label: pytest.approx(clipped(values)) for label, values in series.items()}
     assert {row[0]: row[1:] for row in found} == expected
@@ -77,7 +79,7 @@ def test_error_families_equal_comparing_every_pair(spark):
     )
 
 
-def assert_chain_is_solved(spark, journeys: list[tuple[list, int | None]], **options) -> dict:
+def assert_chain_is_solved(spark, journeys: list[tuple[list, int | None]]) -> dict:
     tx = [(tx_id, 1, success) for tx_id, (_, success) in enumerate(journeys)]
     steps = [(tx_id, place, 1, label) for tx_id, (path, _) in enumerate(journeys) for place, label in enumerate(path)]
     run = make_run(spark, tx=tx, steps=[*steps, (-1, 1, 1, "Orphan")])
@@ -92,16 +94,15 @@ def assert_chain_is_solved(spark, journeys: list[tuple[list, int | None]], **opt
     n_steps = moves.sum(axis=1) + ends.sum(axis=1)
     solution = np.linalg.solve(np.diag(n_steps) - moves, np.column_stack([ends[:, 0], n_steps]))
 
-    found = {row[0]: row[1:] for row in rows_of(journey_success_chance(run, **options))}
+    found = {row[0]: row[1:] for row in rows_of(journey_success_chance(run))}
     assert found == {label: pytest.approx((n, *x), rel=1e-10) for label, n, x in zip(labels, n_steps, solution)}
     return found
 
 
-@pytest.mark.parametrize("max_moves_per_task", [200_000, 4])
-def test_success_chance_solves_the_chain(spark, max_moves_per_task):
+def test_success_chance_solves_the_chain(spark):
     journeys = [(["Home", "List", "List", None, "Home", "Pay"], 1)] * 900 + [(["Home", "List"], 0)] * 100
     journeys += [(["Home", "Item 1", "Item 2", "List", "Pay"], 1), (["List", "Trap", "Pit", "Trap", "Trap"], None)]
-    found = assert_chain_is_solved(spark, journeys, max_moves_per_task=max_moves_per_task)
+    found = assert_chain_is_solved(spark, journeys)
     assert found["Trap"][1] == found["Pit"][1] == 0.0
 
 
@@ -109,3 +110,9 @@ def test_success_chance_copes_with_a_long_polling_loop_among_many_labels(spark):
     journeys = [(["Home", f"Item {number}", f"Item {number // 2}", "Home"], number % 2) for number in range(600)]
     found = assert_chain_is_solved(spark, [*journeys, (["Home", *["Ask", "Wait"] * 50_000, "Home"], 1)])
     assert found["Ask"][2] > 100_000
+
+
+def test_success_chance_copes_with_a_loop_of_odd_length_and_a_tangle(spark):
+    rng = random.Random(10)
+    journeys = [([f"Page {rng.randrange(60)}" for _ in range(8)], number % 2) for number in range(40)]
+    assert_chain_is_solved(spark, [*journeys, (["Page 1", *["Ask", "Wait", "Check"] * 300], 1)])
