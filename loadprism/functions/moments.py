@@ -74,11 +74,16 @@ def histogram_moments(count: str = "n") -> list[Column]:
         min_ms="min(time_active)",
         max_ms="max(time_active)",
         sum_ms=f"sum({wide('time_active')} * {count})",
-        sum_squares=f"sum({wide('time_active')} * time_active * {count})",
+        sum_squares=f"try_sum(try_multiply({wide('time_active')} * time_active, {count}))",
         rough_squares=f"sum(double(time_active) * time_active * {count})",
     )
 
 
+def saturated_sum(sql: str) -> Column:
+    """A sum of integers that stops at the ends of the 64-bit range instead of failing."""
+    return F.expr(f"bigint(least(greatest({_wide_sum(sql, '1')}, {-(2**63)}), {2**63 - 1}))")
+
+
 def merged_moments() -> list[Column]:
     """Aggregates that combine the results of ``row_moments``."""
     sums = {name: f"sum({name})" for name in ("sum_ms", "sum_squares", "rough_squares", "n_sized", "sum_bytes")}

@@ -28,7 +28,7 @@ def _outcomes(run: Run) -> DataFrame:
 @single_run
 def tx_duration_summary(run: Run) -> DataFrame:
     """Statistics and percentiles, in unrounded seconds, of the summed step times of successful tx."""
-    durations = timed(run.steps).groupBy("tx_id").agg(F.sum("time_active").alias("time_active"))
+    durations = timed(run.steps).groupBy("tx_id").agg(moments.saturated_sum("time_active").alias("time_active"))
     return (
         ranked_histogram(durations.join(successful_tx(run), "tx_id"), ["script_id"])
         .groupBy("script_id")

@@ -20,6 +20,9 @@ from loadprism.sources.tables import stacked
 _MICROS_PER_MS = 1000
 _MICROS_PER_MINUTE = 60_000_000
 
+#: A request this long outlasts every timestamp, so a longer one is cut here, before its end can overflow.
+_ENDLESS_MS = 10**15
+
 
 def _by_minute(rows: DataFrame) -> GroupedData:
     return dated(rows).groupBy(slot_of("start_time").alias("minute"))
@@ -54,11 +57,11 @@ def concurrency_timeline(run: Run) -> DataFrame:
     Starts and ends are netted per microsecond and summed up in bands of about a second, so a burst
     spreads over many tasks and a request that spans hours costs no more than any other.
     """
-    start = "unix_micros(start_time)"
+    start, length = "unix_micros(start_time)", f"least(time_active, {_ENDLESS_MS}) * {_MICROS_PER_MS}"
     instants = (
         dated(run.requests)
         .where(F.col("time_active") > 0)
-        .selectExpr(f"posexplode(array({start}, {start} + time_active * {_MICROS_PER_MS})) AS (is_end, instant)")
+        .selectExpr(f"posexplode(array({start}, {start} + {length})) AS (is_end, instant)")
         .groupBy("instant")
         .agg(*expressions(started="sum(1 - is_end)", ended="sum(is_end)"))
     )

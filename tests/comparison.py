@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB computes from the same Parquet tables."""
+"""Comparing a Spark result with given rows, or with what DuckDB computes from the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -41,6 +41,19 @@ def _is_close(actual: object, expected: object) -> bool:
     return actual == expected
 
 
+def _assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.num_rows == expected.num_rows
+    for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
+        assert actual_row == expected_row or all(map(_is_close, actual_row, expected_row)), (actual_row, expected_row)
+
+
+def assert_rows(result: DataFrame, *rows: tuple) -> None:
+    """Exactly these rows, in any order."""
+    actual = result.toArrow()
+    expected = [dict(zip(actual.column_names, row, strict=True)) for row in rows]
+    _assert_same_rows(actual, pa.Table.from_pylist(expected, actual.schema))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, order and types, and the same rows in any order."""
     actual = result.toArrow()
@@ -49,6 +62,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
-    assert actual.num_rows == expected.num_rows
-    for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert actual_row == expected_row or all(map(_is_close, actual_row, expected_row)), (actual_row, expected_row)
+    _assert_same_rows(actual, expected)
