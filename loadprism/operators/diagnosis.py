@@ -120,8 +120,10 @@ def step_network_time(run: Run, max_step_requests: int = MAX_GROUP_ROWS) -> Data
 def failed_tx_breakdown(run: Run) -> DataFrame:
     """For every failed tx, its last step and that step's earliest bad request."""
     failures = run.tx.where(failed()).select("tx_id", "script_id", "err_msg")
-    last_steps = run.steps.groupBy("tx_id").agg(
-        F.max("step_id").alias("step_id"), F.max_by("label", "step_id").alias("label")
+    last_steps = (
+        run.steps.join(failures, "tx_id", "left_semi")
+        .groupBy("tx_id")
+        .agg(F.max("step_id").alias("step_id"), F.max_by("label", "step_id").alias("label"))
     )
     blamed = ["path", "status_code", "time_active"]
     nulls_last = [part for name in ["start_time", *blamed] for part in (F.col(name).isNull(), F.col(name))]

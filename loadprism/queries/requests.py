@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadprism.operators import diagnosis, traffic
+from loadprism.operators import blocking, diagnosis, traffic
 from loadprism.queries import sql_parts as sql
 from loadprism.queries.reports import REPRESENTATIVE_TX_SQL
 from loadprism.sources.tables import read_run
@@ -183,3 +183,25 @@ rates AS (
                / nullif((SELECT count(*) FROM tx) - n_tx, 0) AS other_rate
     FROM counts)
 SELECT *, failure_rate / nullif(other_rate, 0) AS lift FROM rates"""
+
+
+def path_blocking_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each step's waiting time falls to each path, with overlapping requests sharing it."""
+    return blocking.path_blocking_time(read_run(spark, data_dir))
+
+
+PATH_BLOCKING_TIME_SQL = f"""
+WITH used AS (
+    SELECT tx_id, step_id, label, path, epoch_us(o.start_time) // 1000 AS start, start + o.time_active AS finish
+    FROM {sql.SUCCESSFUL_STEPS} JOIN tx_objects o USING (tx_id, step_id)
+    WHERE o.start_time IS NOT NULL AND o.time_active > 0),
+stretches AS (
+    SELECT *, lead(since) OVER (PARTITION BY tx_id, step_id ORDER BY since) - since AS ms
+    FROM (SELECT DISTINCT tx_id, step_id, unnest([start, finish]) AS since FROM used)),
+in_flight AS (
+    SELECT label, path, ms, count(*) AS own, sum(count(*)) OVER (PARTITION BY tx_id, step_id, since) AS everyone
+    FROM used JOIN stretches USING (tx_id, step_id) WHERE start <= since AND since < finish
+    GROUP BY tx_id, step_id, since, ms, label, path)
+SELECT label, path, count(start) AS n_requests, sum(finish - start)::BIGINT AS request_ms,
+       sum(ms * own / everyone) AS shared_ms, coalesce(sum(ms) FILTER (own = everyone), 0)::BIGINT AS sole_ms
+FROM (FROM used UNION ALL BY NAME FROM in_flight) GROUP BY label, path"""
