@@ -6,64 +6,93 @@ import argparse
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadprism.operators.request_reports import API_POSITIONS, API_PREFIX
-from loadprism.plans import curation, ingest, publish, results
+from loadprism.operators.resent_dumps import reconcile_resent_dumps
+from loadprism.plans import curation, ingest, publish, results, suites
+from loadprism.run import SCHEMAS, TEXT_ID_SCHEMAS
 from loadprism.session import build_session
 from loadprism.sources.database import Database
 from loadprism.sources.dump_definitions import dump_schema_check
-from loadprism.sources.dump_files import DumpFolder
+from loadprism.sources.dump_files import NOT_DUMPS, DumpFolder
+from loadprism.sources.dump_format import DumpFormat
+from loadprism.sources.scratch import materialize
 from loadprism.streaming.dumps import dump_monitor
 
-_ROWS_SHOWN = 200
-
 #: The environment variable for each JDBC property, so that no password stands in a process list.
 _CREDENTIALS = {"user": "LOADPRISM_DB_USER", "password": "LOADPRISM_DB_PASSWORD"}
 
 
+def _dumps(spark: SparkSession, options: argparse.Namespace) -> DumpFolder:
+    dump_format = DumpFormat(options.schemas, options.multiline, options.corrections)
+    return DumpFolder(spark, options.dumps, dump_format, options.not_dumps)
+
+
+def _record(rows: DataFrame, options: argparse.Namespace, kind: str, outcome: str) -> None:
+    """Store a whole result below the output folder, and print how many rows had each outcome."""
+    folder = publish.save_record(rows, options.output, kind)
+    for name, count in sorted(rows.groupBy(outcome).count().collect()):
+        print(f"{name}: {count}")
+    print(f"All rows are in {folder}")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new dumps and export each run's overall, error and breakdown sections."""
-    publish.dump_to_report(spark, options.dumps, options.output)
+    publish.dump_to_report(spark, _dumps(spark, options), options.output, options.collation)
 
 
 def _results(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new dumps, fill each run's Result and api_breakdown tables and export Result."""
     store, exports = publish.open_output(spark, options.output)
-    results.dump_to_result_tables(options.dumps, store, exports, options.api_prefix, options.positions)
+    settings = options.api_prefix, options.positions, options.collation
+    actions = results.dump_to_result_tables(_dumps(spark, options), store, exports, *settings)
+    _record(actions, options, "ingests", "action")
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Without loading, show the needed columns that dumps don't declare usably."""
-    checks = dump_schema_check(DumpFolder(spark, options.dumps).lines())
-    checks.where("status != 'ok'").orderBy(checks.columns).show(_ROWS_SHOWN, truncate=False)
+    """Without loading, check that dumps declare the needed columns usably."""
+    dumps = _dumps(spark, options)
+    paths = dumps.paths()
+    _record(dump_schema_check(paths, dumps.text(paths)), options, "checks", "status")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load new dumps and show what was done with each file."""
+    """Load new dumps and record what was done with each file."""
     store, _ = publish.open_output(spark, options.output)
-    actions = ingest.ingest_dumps(DumpFolder(spark, options.dumps), store)
-    ingest.ingest_summary(actions, store).orderBy("dump_path").show(_ROWS_SHOWN, truncate=False)
+    actions = ingest.ingest_dumps(_dumps(spark, options), store)
+    _record(ingest.ingest_summary(actions, store), options, "ingests", "action")
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the dumps of each folder into one run and export its report."""
+    suites.merge_suite_runs(_dumps(spark, options), *publish.open_output(spark, options.output))
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare re-sent dumps, which aren't loaded, with the first dump of their run."""
+    _record(materialize(reconcile_resent_dumps(_dumps(spark, options)), "changes"), options, "changes", "status")
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Import a run from a database and export its report."""
     store, exports = publish.open_output(spark, options.output)
     properties = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
-    run = ingest.import_run_from_database(Database(options.jdbc_url, properties), store, options.run)
-    publish.publish_run_report(run, options.run, exports)
+    database = Database(options.jdbc_url, properties)
+    run = ingest.import_run_from_database(database, store, options.run, schemas=options.schemas)
+    publish.publish_run_report(run.collated(options.collation), options.run, exports)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check a stored run for gaps and bad values."""
     store, _ = publish.open_output(spark, options.output)
-    curation.validate_run(store.run(options.run), options.run, store).orderBy("check_name").show(truncate=False)
+    run = store.run(options.run, options.schemas)
+    curation.validate_run(run, options.run, store).orderBy("check_name").show(truncate=False)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep loading dumps into an archive as they arrive."""
-    monitor = dump_monitor(DumpFolder(spark, options.dumps), options.output)
-    monitor.start(processingTime=options.every).awaitTermination()
+    dump_monitor(_dumps(spark, options), options.output).watch(options.every)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,22 +100,32 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job: Callable, *arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, *arguments: str, reports: bool = False) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job)
+        subparser.set_defaults(job=job, schemas=SCHEMAS)
+        add = subparser.add_argument
         for argument in arguments:
-            subparser.add_argument(argument)
+            add(argument)
+        add("--text-ids", dest="schemas", action="store_const", const=TEXT_ID_SCHEMAS, help="ids are text")
+        if "dumps" in arguments:
+            add("--multiline", action="store_true", help="statements may run over several lines")
+            add("--corrections", action="store_true", help="apply INSERT IGNORE and REPLACE")
+            add("--not-dumps", default=NOT_DUMPS, help="a regular expression for paths to pass over")
+        if reports:
+            add("--collation", help="how labels, paths and messages compare, such as UTF8_LCASE")
         return subparser
 
-    command("report", _report, "dumps", "output")
-    fill = command("results", _results, "dumps", "output")
+    command("report", _report, "dumps", "output", reports=True)
+    fill = command("results", _results, "dumps", "output", reports=True)
     fill.add_argument("--api-prefix", default=API_PREFIX)
     fill.add_argument("--positions", type=int, nargs="+", default=API_POSITIONS)
-    command("check", _check, "dumps")
+    command("check", _check, "dumps", "output")
     command("ingest", _ingest, "dumps", "output")
-    command("import", _import, "jdbc_url", "run", "output")
+    command("merge", _merge, "dumps", "output")
+    command("reconcile", _reconcile, "dumps", "output")
+    command("import", _import, "jdbc_url", "run", "output", reports=True)
     command("validate", _validate, "run", "output")
-    command("watch", _watch, "dumps", "output").add_argument("--every", default="1 minute")
+    command("watch", _watch, "dumps", "output").add_argument("--every", type=int, default=60, help="seconds")
     return parser
 
 

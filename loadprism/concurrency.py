@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,8 +14,9 @@ def run_together(spark: SparkSession, *actions: Callable) -> list:
     """Submit the actions at once and return their results in order.
 
     The cluster then stays busy during the last tasks of each. All actions end before the first
-    failure is raised, and they keep the caller's job group and scheduler pool.
+    failure is raised, and they keep the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(contextvars.copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadprism.concurrency import run_together
 from loadprism.functions import moments
 from loadprism.operators.relations import (
     of_known_scripts,
@@ -18,7 +19,7 @@ from loadprism.operators.relations import (
     with_requests_if_any,
 )
 from loadprism.run import Run
-from loadprism.sources.scratch import lookup_table
+from loadprism.sources.scratch import lookup_table, materialize
 
 #: Where the site under test keeps its API, and the step positions whose API calls are broken down.
 API_PREFIX = "/app/api"
@@ -57,11 +58,19 @@ def representative_tx(run: Run) -> DataFrame:
 def page_breakdown(run: Run) -> DataFrame:
     """Every step and request of each script's example; a step without requests keeps one row.
 
-    The examples are picked first and filter both large tables as they are scanned.
+    The examples are picked first and filter both large tables, each of which is scanned once.
     """
     examples = lookup_table(of_known_scripts(first_successful_tx(run), run), "examples")
-    steps = run.steps.join(examples, run.keys("tx_id"))
-    requests = run.requests.join(examples, run.keys("tx_id"), "left_semi")
+
+    def of_examples(table: DataFrame, *columns: str) -> DataFrame:
+        rows = table.join(examples, run.keys("tx_id"), "inner" if "script_id" in columns else "left_semi")
+        return materialize(rows.select(run.keys("tx_id", "step_id", *columns)), "example-rows")
+
+    steps, requests = run_together(
+        examples.sparkSession,
+        lambda: of_examples(run.steps, "label", "script_id"),
+        lambda: of_examples(run.requests, "path", "url", "time_active"),
+    )
     return (
         with_requests_if_any(steps, requests, run)
         .join(script_names(run), run.keys("script_id"))

@@ -35,23 +35,31 @@ API_BREAKDOWN_COLUMNS = {
     "avg_bytes": "AvgBytes",
 }
 
+# Stored text is plain, whatever collation the report grouped it by.
+_PLAIN_TEXT = {"string": "string COLLATE UTF8_BINARY"}
 
-def _stored_layout(report: DataFrame, run: Run, table_name: str, columns: Mapping[str, str]) -> DataFrame:
+
+def _stored_layout(report: DataFrame, table_name: str, columns: Mapping[str, str], others: Sequence[str]) -> DataFrame:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(RESULT_SCHEMAS[table_name])}
-    casts = [f"CAST({name} AS {types[stored]}) AS `{stored}`" for name, stored in columns.items()]
-    return report.selectExpr(*run.scope, *casts).fillna(0, list(columns.values()))
+    casts = [f"CAST({name} AS {_PLAIN_TEXT.get(types[to], types[to])}) AS `{to}`" for name, to in columns.items()]
+    return report.selectExpr(*others, *casts).fillna(0, list(columns.values()))
+
+
+def positioned_result_table(run: Run) -> DataFrame:
+    """The rows of ``Result`` with each label's ``step_no``, by which its export is ordered."""
+    return _stored_layout(with_percentiles(step_summary(run), run), RESULT, RESULT_COLUMNS, run.keys("step_no"))
 
 
 def result_table(run: Run) -> DataFrame:
     """The rows of ``Result``: statistics and percentiles per label of successful steps."""
-    return _stored_layout(with_percentiles(step_summary(run), run), run, RESULT, RESULT_COLUMNS)
+    return positioned_result_table(run).drop("step_no")
 
 
 def api_breakdown_table(
     run: Run, prefix: str = API_PREFIX, positions: Sequence[int] = API_POSITIONS
 ) -> DataFrame:
     """The rows of ``api_breakdown``: response times per step label and API path."""
-    return _stored_layout(api_breakdown(run, prefix, positions), run, API_BREAKDOWN, API_BREAKDOWN_COLUMNS)
+    return _stored_layout(api_breakdown(run, prefix, positions), API_BREAKDOWN, API_BREAKDOWN_COLUMNS, run.scope)
 
 
 def with_report_names(result: DataFrame) -> DataFrame:

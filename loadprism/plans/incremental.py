@@ -15,11 +15,24 @@ from loadprism.functions.outcomes import succeeded
 from loadprism.run import Run, single_run
 from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.scratch import broadcast_if_small, materialize
+from loadprism.sources.tables import stacked
 from loadprism.sources.versions import Versions
 
 _SCHEMA = f"waits_for bigint, label string, {moments.MOMENTS_SCHEMA}, first_batch int, last_batch int"
 
 
+def _settled(waiting: DataFrame, outcomes: DataFrame, batch_no: int) -> DataFrame:
+    """Release the rows whose tx has succeeded, drop those whose tx has failed and keep the rest."""
+    entered = F.when(F.col("succeeded"), batch_no)
+    still_waits_for = F.when(F.col("succeeded").isNull(), F.col("waits_for"))
+    return (
+        waiting.join(outcomes, F.col("waits_for") == F.col("tx_id"), "left")
+        .where(~F.col("succeeded").eqNullSafe(False))
+        .withColumns({"waits_for": still_waits_for, "first_batch": entered, "last_batch": entered})
+        .drop("tx_id", "succeeded")
+    )
+
+
 class StepTotals:
     """Stored moments per label over the steps of successful tx.
 
@@ -35,7 +48,7 @@ class StepTotals:
 
     def merge(self, batch_no: int, tx: DataFrame, steps: DataFrame) -> bool:
         """Merge one batch, unless one of that number is in already; tell whether it was merged now."""
-        if str(batch_no) in self._versions.committed().values():
+        if self._versions.has_delivery(str(batch_no)):
             return False
         new_steps = (
             steps.dropna(subset="tx_id")
@@ -47,10 +60,13 @@ class StepTotals:
             lambda: materialize(new_steps, "new-steps"),
             lambda: self._outcomes.upsert(tx.select("tx_id", succeeded().alias("succeeded"))),
         )
-        waiting = self._stored().dropna(subset="waits_for").unionByName(new_steps, allowMissingColumns=True)
+        # Earlier steps can only be waiting for a tx of this batch. Only new steps need older outcomes looked up.
+        stored = self._stored()
+        earlier = _settled(stored.dropna(subset="waits_for"), self._outcomes.last_written(), batch_no)
+        awaited = broadcast_if_small(new_steps).select(F.col("waits_for").alias("tx_id"))
+        arrived = _settled(new_steps, self._outcomes.read(matching=awaited), batch_no)
         merged = (
-            self._totals()
-            .unionByName(self._settled(waiting, batch_no))
+            stacked(stored.where(F.col("waits_for").isNull()), earlier, arrived)
             .groupBy("waits_for", "label")
             .agg(
                 *moments.merged_moments(),
@@ -60,7 +76,7 @@ class StepTotals:
         )
         version = self._versions.begin()
         merged.write.parquet(self._versions.folder(version, "moments"))
-        self._versions.commit(version, str(batch_no))
+        self._versions.commit_delivery(version, str(batch_no))
         return True
 
     def statistics(self) -> DataFrame:
@@ -85,7 +101,7 @@ class StepTotals:
         return self._versions.folders_except(self._latest()) + self._outcomes.unused_folders()
 
     def _latest(self) -> list[int]:
-        return list(self._versions.committed())[-1:]
+        return [latest[0]] if (latest := self._versions.latest()) else []
 
     def _stored(self) -> DataFrame:
         return self._versions.read("moments", _SCHEMA, self._latest()).drop("version")
@@ -93,23 +109,6 @@ class StepTotals:
     def _totals(self) -> DataFrame:
         return self._stored().where(F.col("waits_for").isNull())
 
-    def _settled(self, waiting: DataFrame, batch_no: int) -> DataFrame:
-        """Release the rows whose tx has succeeded, drop those whose tx has failed and keep the rest."""
-        awaited = broadcast_if_small(waiting).select(F.col("waits_for").alias("tx_id"))
-        entered = F.when(F.col("succeeded"), batch_no)
-        return (
-            waiting.join(self._outcomes.read(matching=awaited), F.col("waits_for") == F.col("tx_id"), "left")
-            .where(~F.col("succeeded").eqNullSafe(False))
-            .withColumns(
-                {
-                    "waits_for": F.when(F.col("succeeded").isNull(), F.col("waits_for")),
-                    "first_batch": entered,
-                    "last_batch": entered,
-                }
-            )
-            .drop("tx_id", "succeeded")
-        )
-
 
 @single_run
 def merge_logged_batches(run: Run, batch_ends: Sequence[datetime], totals: StepTotals) -> None:

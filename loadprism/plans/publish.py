@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadprism.concurrency import run_together
 from loadprism.operators.error_reports import error_summary
 from loadprism.operators.request_reports import PAGE_ORDER, page_breakdown
 from loadprism.operators.step_reports import overall_report
 from loadprism.plans.ingest import ingest_dumps, stored_runs
-from loadprism.run import Run, single_run
-from loadprism.sources.dump_files import DumpFolder
-from loadprism.sources.exports import ExportFolder, Section
+from loadprism.run import SCHEMAS, Run, single_run
+from loadprism.sources.dump_files import DumpFolder, Dumps
+from loadprism.sources.exports import CSV_OPTIONS, ExportFolder, Section
 from loadprism.sources.store import RunStore, named
+from loadprism.sources.versions import Versions
 
 # The report's sections: each column's name, type and display header.
 OVERALL = Section(
@@ -70,9 +75,15 @@ def publish_run_report(run: Run, run_name: str, exports: ExportFolder) -> None:
     exports.write(named(exports.spark, run_name), sections)
 
 
-def publish_stored_runs(store: RunStore, runs: DataFrame, exports: ExportFolder) -> None:
+def publish_stored_runs(
+    store: RunStore,
+    runs: DataFrame,
+    exports: ExportFolder,
+    schemas: Mapping[str, StructType] = SCHEMAS,
+    collation: str | None = None,
+) -> None:
     """Export the full report of each of ``runs``, with one plan per section for all of them."""
-    exports.write(runs, _sections(store.runs(runs)))
+    exports.write(runs, _sections(store.runs(runs, schemas).collated(collation)))
 
 
 def open_output(spark: SparkSession, output_folder: str) -> tuple[RunStore, ExportFolder]:
@@ -80,11 +91,29 @@ def open_output(spark: SparkSession, output_folder: str) -> tuple[RunStore, Expo
     return RunStore(spark, f"{output_folder}/runs"), ExportFolder(spark, f"{output_folder}/reports")
 
 
-def dump_to_report(spark: SparkSession, dump_folder: str, output_folder: str) -> ExportFolder:
+def save_record(rows: DataFrame, output_folder: str, kind: str) -> str:
+    """Keep all that a job has found or done as CSV, in a new folder below ``<output>/<kind>``; return that folder."""
+    records = Versions(rows.sparkSession, f"{output_folder}/{kind}")
+    folder = records.folder(records.begin())
+    rows.orderBy(rows.columns).write.options(**CSV_OPTIONS).csv(folder)
+    return folder
+
+
+def dump_to_report(
+    spark: SparkSession, dumps: str | Dumps, output_folder: str, collation: str | None = None
+) -> ExportFolder:
     """Turn each dump in a folder into a stored run and an exported report.
 
-    A run that is stored already isn't loaded again but is still reported on.
+    A run that is stored already isn't loaded again but is still reported on. What was done with each file is
+    recorded below ``<output>/ingests``. For dumps in another format, such as with text ids, pass a ``DumpFolder``
+    instead of its path. With the ``collation`` ``UTF8_LCASE``, labels and messages group as in a case-blind database.
     """
+    dumps = DumpFolder(spark, dumps) if isinstance(dumps, str) else dumps
     store, exports = open_output(spark, output_folder)
-    publish_stored_runs(store, stored_runs(ingest_dumps(DumpFolder(spark, dump_folder), store)), exports)
+    actions = ingest_dumps(dumps, store)
+    run_together(
+        spark,
+        lambda: save_record(actions, output_folder, "ingests"),
+        lambda: publish_stored_runs(store, stored_runs(actions), exports, dumps.dump_format.schemas, collation),
+    )
     return exports

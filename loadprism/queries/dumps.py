@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadprism.operators import history
+from loadprism.operators import history, resent_dumps
+from loadprism.plans import publish, suites
 from loadprism.plans.ingest import quarantine_rejects
-from loadprism.run import ALL_COLUMNS, SCHEMAS
+from loadprism.run import SCHEMAS, all_columns
 from loadprism.sources import dump_definitions
 from loadprism.sources.dump_files import DumpTable
 from loadprism.sources.scratch import scratch_folder
@@ -18,11 +19,12 @@ _NEEDED = ", ".join(
     for field in schema
 )
 _FIELD = r"(?:NULL|-?[0-9]+(?:\.[0-9]+)?|''(?:[^''\\]|\\.|'''')*'')"
-_TUPLE = rf"\( *{_FIELD} *(?:, *{_FIELD} *)*\)"
-_HEAD = r"INSERT INTO `[^`]*` *(\( *`[^`]*` *(?:, *`[^`]*` *)*\))? *VALUES"
+_GAP = r"[ \n]*"
+_TUPLE = rf"\({_GAP}{_FIELD}{_GAP}(?:,{_GAP}{_FIELD}{_GAP})*\)"
+_HEAD = rf"INSERT INTO `[^`]*`{_GAP}(\({_GAP}`[^`]*`{_GAP}(?:,{_GAP}`[^`]*`{_GAP})*\))?{_GAP}VALUES"
 _PIVOT = ", ".join(
     f"any_value(content) FILTER (column_name = '{field.name}')::{field.dataType.simpleString()} AS {field.name}"
-    for field in ALL_COLUMNS
+    for field in all_columns()
 )
 
 #: Common table expressions: the dumps' ``definitions``, judged ``statements`` and ``loaded`` rows.
@@ -44,7 +46,7 @@ definitions AS (
     GROUP BY ALL),
 inserts AS (
     SELECT *, regexp_extract(line, '^INSERT INTO `([^`]*)`', 1) AS table_name,
-           regexp_full_match(line, '(?s){_HEAD} *{_TUPLE} *(?:, *{_TUPLE} *)*; *') AS has_form,
+           regexp_full_match(line, '(?s){_HEAD}{_GAP}{_TUPLE}{_GAP}(?:,{_GAP}{_TUPLE}{_GAP})*; *') AS has_form,
            regexp_extract_all(regexp_extract(line, '^{_HEAD}', 1), '`([^`]*)`', 1) AS listed
     FROM dump_lines WHERE regexp_matches(line, '^INSERT INTO `({"|".join(SCHEMAS)})`')),
 tuples AS (
@@ -99,7 +101,8 @@ DUMP_REJECTS_SQL = f"WITH {PARSED_DUMPS} SELECT * FROM statements WHERE reason I
 
 def dump_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dump declares the columns that the reports need, with usable types."""
-    return dump_definitions.dump_schema_check(read_dump_lines(spark, data_dir))
+    dumps = DumpTable(read_dump_lines(spark, data_dir))
+    return dump_definitions.dump_schema_check(dumps.paths(), dumps.text())
 
 
 DUMP_SCHEMA_CHECK_SQL = f"""
@@ -154,3 +157,57 @@ SELECT dump_path, err_msg, coalesce(own.n, 0) AS error_count, coalesce(inherited
                          WHERE e.suite = own.suite AND e.err_msg = own.err_msg AND e.dump_path < own.dump_path)
             THEN 'back' ELSE 'new' END AS status
 FROM errors own FULL JOIN inherited USING (dump_path, err_msg)"""
+
+
+def reconcile_resent_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-sent dump adds, removes or changes against the dump that was loaded for its run."""
+    return resent_dumps.reconcile_resent_dumps(DumpTable(read_dump_lines(spark, data_dir)))
+
+
+RECONCILE_RESENT_DUMPS_SQL = f"""
+WITH {PARSED_DUMPS},
+pairs AS (
+    SELECT dump_path, min(dump_path) OVER (PARTITION BY lower(left(string_split(dump_path, '/')[-1], -4))) AS base_path
+    FROM (SELECT DISTINCT dump_path FROM dump_lines) QUALIFY dump_path != base_path),
+base AS (SELECT p.*, l.* EXCLUDE (dump_path, line_no, tuple_no) FROM pairs p JOIN loaded l ON l.dump_path = base_path),
+resent AS (SELECT p.*, l.* EXCLUDE (dump_path, line_no, tuple_no) FROM pairs p JOIN loaded l USING (dump_path)),
+sides AS (
+    SELECT 'base' AS side, * FROM base UNION ALL SELECT 'resent', * FROM resent
+    UNION ALL SELECT 'same', * FROM (FROM base INTERSECT ALL FROM resent)),
+counted AS (
+    SELECT dump_path, base_path, table_name, if(table_name = 'scripts', script_id, NULL) AS script_id, tx_id, step_id,
+           count(*) FILTER (side = 'base') AS n_base, count(*) FILTER (side = 'resent') AS n_resent,
+           count(*) FILTER (side = 'same') AS n_same
+    FROM sides GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT * EXCLUDE (n_base, n_resent, n_same),
+       CASE WHEN n_base = 0 THEN 'added' WHEN n_resent = 0 THEN 'removed' ELSE 'changed' END AS status,
+       n_base, n_resent, n_same
+FROM counted WHERE n_base != n_same OR n_resent != n_same"""
+
+
+def merge_suite_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dumps of each folder as one run with ids of its own and export its report; return the stored rows."""
+    store, exports = publish.open_output(spark, scratch_folder(spark, "output"))
+    runs = suites.merge_suite_runs(DumpTable(read_dump_lines(spark, data_dir)), store, exports)
+    return suites.stored_suite_rows(store, runs)
+
+
+MERGE_SUITE_RUNS_SQL = f"""
+WITH {PARSED_DUMPS}, {_SUITES},
+numbered AS (
+    SELECT suite, l.*,
+           dense_rank() OVER (PARTITION BY suite, script_id IS NULL ORDER BY dump_path, script_id) AS script_no,
+           dense_rank() OVER (PARTITION BY suite, tx_id IS NULL ORDER BY dump_path, tx_id) AS tx_no
+    FROM loaded l JOIN suites USING (dump_path)),
+firsts AS (
+    SELECT * FROM numbered WHERE table_name = 'scripts' AND script_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY dump_path, script_id ORDER BY line_no, tuple_no) = 1),
+merged AS (
+    SELECT *, if(script_name IS NULL, script_no, first(script_no) OVER (
+        PARTITION BY suite, script_name ORDER BY dump_path, line_no, tuple_no)) AS merged_no
+    FROM firsts)
+SELECT n.* EXCLUDE (script_no, tx_no) REPLACE (
+    if(n.script_id IS NULL, NULL, coalesce(merged_no, n.script_no)) AS script_id,
+    if(n.tx_id IS NULL, NULL, n.tx_no) AS tx_id)
+FROM numbered n LEFT JOIN merged m ON m.dump_path = n.dump_path AND m.script_id = n.script_id
+WHERE n.table_name != 'scripts' OR n.line_no = m.line_no AND n.tuple_no = m.tuple_no AND merged_no = n.script_no"""

@@ -19,7 +19,7 @@ from loadprism.queries.reports import (
     PAGE_BREAKDOWN_SQL,
     STEP_SUMMARY_SQL,
 )
-from loadprism.run import API_BREAKDOWN, RESULT
+from loadprism.run import API_BREAKDOWN, ID_COLUMNS, RESULT
 from loadprism.sources.exports import ExportFolder
 from loadprism.sources.scratch import scratch_folder
 from loadprism.sources.store import RunStore
@@ -48,13 +48,19 @@ def scratch_store(spark: SparkSession) -> RunStore:
     return RunStore(spark, scratch_folder(spark, "runs"))
 
 
+def exported_sections(exports: ExportFolder, id_type: str = "bigint") -> DataFrame:
+    """The rows of all three sections of a single run's report, side by side."""
+    sections = (section.retyped(ID_COLUMNS, id_type) for section in publish.REPORT_SECTIONS)
+    rows = stacked(*(exports.read(section).withColumn("section", F.lit(section.name)) for section in sections))
+    leading = ["section", "label", "script_id"]
+    return rows.select(*leading, *rows.drop("run_name", *leading).columns)
+
+
 def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the overall, error and breakdown sections as CSV; return the rows of all three."""
     exports = ExportFolder(spark, scratch_folder(spark, "reports"))
     publish.publish_run_report(read_run(spark, data_dir), run_name_of_folder(data_dir), exports)
-    rows = stacked(*(exports.read(part).withColumn("section", F.lit(part.name)) for part in publish.REPORT_SECTIONS))
-    leading = ["section", "label", "script_id"]
-    return rows.select(*leading, *rows.drop("run_name", *leading).columns)
+    return exported_sections(exports)
 
 
 PUBLISH_RUN_REPORT_SQL = f"""
@@ -108,7 +114,7 @@ def export_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run, store, name = read_run(spark, data_dir), scratch_store(spark), run_name_of_folder(data_dir)
     exports = ExportFolder(spark, scratch_folder(spark, "reports"))
     results.store_result_table(run, name, store)
-    results.export_result_table(run, name, store, exports)
+    results.export_result_table(name, store, exports)
     return exports.read(results.RESULT_SECTION, numbered=True).drop("run_name")
 
 

@@ -36,13 +36,16 @@ COLLECTOR_COLUMNS = {
     "object": _struct(status_code=_INT, start_time=_TIME, logged_at=_TIME),
 }
 
-#: Each column of ``SCHEMAS`` once, measures last, for rows of several tables side by side.
-ALL_COLUMNS = T.StructType(
-    sorted(
-        {field.name: field for schema in SCHEMAS.values() for field in schema}.values(),
-        key=lambda field: field.name in ("time_active", "bytes"),
-    )
-)
+ID_COLUMNS = ("script_id", "tx_id", "step_id")
+
+#: ``SCHEMAS`` for exporters whose ids are text. Ids are only ever compared and ordered, by code point.
+TEXT_ID_SCHEMAS = {
+    name: _struct(**{field.name: _TEXT if field.name in ID_COLUMNS else field.dataType for field in schema})
+    for name, schema in SCHEMAS.items()
+}
+
+#: The text that reports group and filter by.
+_COMPARED_TEXT = ("label", "path", "url", "err_msg")
 
 #: The two result tables that every stored run has.
 RESULT = "Result"
@@ -63,6 +66,12 @@ REJECTS = "rejects"
 REJECTS_SCHEMA = "`dump_path` string, `line_no` bigint, `table_name` string, `reason` string, `line` string"
 
 
+def all_columns(schemas: Mapping[str, T.StructType] = SCHEMAS) -> T.StructType:
+    """Each column once, measures last, for rows of several tables side by side."""
+    fields = {field.name: field for schema in schemas.values() for field in schema}
+    return T.StructType(sorted(fields.values(), key=lambda field: field.name in ("time_active", "bytes")))
+
+
 class SchemaError(ValueError):
     """A table lacks a needed column or holds it in an unusable type."""
 
@@ -163,14 +172,14 @@ class Run:
         """This run with ``change(name, table)`` in place of each table."""
         return Run(lambda name: change(name, self.table(name)), self.scope, self.schemas, self.keys_may_repeat)
 
-    def collated(self, collation: str) -> Run:
-        """This run with its text compared under a Spark collation, such as ``UTF8_LCASE``."""
+    def collated(self, collation: str | None) -> Run:
+        """This run with labels, paths, URLs and messages compared under a Spark collation, such as ``UTF8_LCASE``."""
 
         def collate(name: str, table: DataFrame) -> DataFrame:
-            texts = [field.name for field in self.schemas[name] if isinstance(field.dataType, T.StringType)]
-            return table.withColumns({text: F.collate(text, collation) for text in texts})
+            texts = [text for text in _COMPARED_TEXT if text in self.schemas[name].names]
+            return table.withColumns({text: F.col(text).cast(T.StringType(collation)) for text in texts})
 
-        return self.transformed(collate)
+        return self.transformed(collate) if collation else self
 
 
 def single_run(analysis: Callable) -> Callable:

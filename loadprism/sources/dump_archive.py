@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadprism.functions.moments import total
 from loadprism.functions.text import to_folder_name
-from loadprism.run import ALL_COLUMNS, REJECTS, REJECTS_SCHEMA, SCHEMAS
-from loadprism.sources.dump_rows import ORIGIN_SCHEMA, dump_datasets
+from loadprism.run import REJECTS, REJECTS_SCHEMA, SCHEMAS, all_columns
+from loadprism.sources.dump_format import DumpFormat, DumpText
+from loadprism.sources.dump_rows import dump_datasets
 from loadprism.sources.tables import schema_text, stacked
 from loadprism.sources.versions import Versions
 
@@ -19,33 +23,47 @@ def _folder_name(dump_path: Column) -> Column:
     return F.concat_ws("-", file_name, F.hex(F.xxhash64(dump_path)))
 
 
+def _digest(delivery: str) -> str:
+    return hashlib.sha256(delivery.encode()).hexdigest()
+
+
 class DumpArchive:
     """Unlike the run store, the archive knows no run names: every path is loaded on its own."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, dump_format: DumpFormat = DumpFormat()):
+        self.dump_format = dump_format
         self._versions = Versions(spark, root)
 
-    def append(self, lines: DataFrame, delivery_no: int = 0) -> None:
-        """Parse whole dumps and add all their rows and rejects at once, unless that delivery is in already."""
-        if str(delivery_no) in self._versions.committed().values():
-            return
+    def has(self, delivery: str) -> bool:
+        return self._versions.has_delivery(_digest(delivery))
+
+    def append(self, text: DumpText, delivery: str) -> bool:
+        """Parse whole dumps and add all their rows and rejects at once; tell whether that was done now.
+
+        ``delivery`` names these dumps, so that a repeat after a stop adds nothing. Other dumps need another name.
+        """
+        if text.dump_format != self.dump_format:
+            raise ValueError("the dumps are not in the format of the archive")
+        if self.has(delivery):
+            return False
         version = self._versions.begin()
-        rows = dump_datasets(lines).withColumn("dump", _folder_name(F.col("dump_path")))
+        rows = dump_datasets(text).withColumn("dump", _folder_name(F.col("dump_path")))
         rows.write.partitionBy("dataset", "dump").parquet(self._versions.folder(version))
-        self._versions.commit(version, str(delivery_no))
+        self._versions.commit_delivery(version, _digest(delivery))
+        return True
 
     def table(self, name: str, dump_path: str | None = None) -> DataFrame:
         """``scripts``, ``tx``, ``step`` or ``object``, of one dump or of all."""
-        return self._read(name, f"{ORIGIN_SCHEMA}, {schema_text(SCHEMAS[name])}", dump_path)
+        schema = f"{self.dump_format.origin_schema}, {schema_text(self.dump_format.schemas[name])}"
+        return self._read(name, schema, dump_path)
 
     def rejects(self, dump_path: str | None = None) -> DataFrame:
         return self._read(REJECTS, REJECTS_SCHEMA, dump_path)
 
     def rows(self) -> DataFrame:
         """All four tables side by side; the columns that a row's table lacks are null."""
-        return stacked(*map(self.table, SCHEMAS)).select(
-            "dump_path", "line_no", "tuple_no", "table_name", *ALL_COLUMNS.names
-        )
+        origin = StructType.fromDDL(self.dump_format.origin_schema).names
+        return stacked(*map(self.table, SCHEMAS)).select(*origin, *all_columns().names)
 
     def control_totals(self) -> DataFrame:
         """Per dump and table: the rows stored, the statements rejected and the summed durations."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loadprism.run import SCHEMAS
+from loadprism.sources.dump_format import DumpText
 from loadprism.sources.scratch import lookup_table
 
 _OPENING = r"\ACREATE TABLE `([^`]*+)`"
@@ -20,6 +21,11 @@ _TEXT_TYPE = r"(char|text)\z"
 _LINES_PER_BLOCK = 1000
 
 
+def may_define(line: Column) -> Column:
+    """Whether a line can be part of a definition."""
+    return ~line.startswith("INSERT") & line.rlike(rf"\A(?:{_OPENING}|{_DECLARATION}|{_CLOSING})")
+
+
 def table_definitions(lines: DataFrame) -> DataFrame:
     """One row per definition of a run table, with its ``names`` and ``types`` in column order.
 
@@ -37,7 +43,7 @@ def table_definitions(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("dump_path").orderBy("line_no")
     of_table = Window.partitionBy("dump_path", "table_name").orderBy("defined_at")
     return (
-        lines.where(~line.startswith("INSERT") & (declares | line.rlike(_OPENING) | line.rlike(_CLOSING)))
+        lines.where(may_define(line))
         .select(
             "dump_path",
             F.when(declares, column).alias("column"),
@@ -84,17 +90,17 @@ def with_defined_columns(statements: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def dump_schema_check(lines: DataFrame) -> DataFrame:
-    """For each dump and needed column, whether the dump's last definition declares it usably.
+def dump_schema_check(paths: DataFrame, text: DumpText) -> DataFrame:
+    """For each listed dump and needed column, whether the dump's last definition declares it usably.
 
     ``status`` is ``ok``, ``wrong_type``, ``missing`` or, without the table, ``no_definition``.
     """
     needed = [
         f"struct('{table}', '{field.name}', {isinstance(field.dataType, StringType)})"
-        for table, schema in SCHEMAS.items()
+        for table, schema in text.dump_format.schemas.items()
         for field in schema
     ]
-    last_definitions = table_definitions(lines).where(F.col("redefined_at").isNull())
+    last_definitions = table_definitions(text.outline).where(F.col("redefined_at").isNull())
     column_no = F.nullif(F.array_position("names", F.col("column_name")), F.lit(0)).cast("int")
     sql_type = F.element_at("types", column_no)
     suits = F.when(F.col("is_text"), sql_type.rlike(_TEXT_TYPE)).otherwise(sql_type.isin(_INTEGER_TYPES))
@@ -105,9 +111,7 @@ def dump_schema_check(lines: DataFrame) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        lines.select("dump_path")
-        .distinct()
-        .selectExpr("dump_path", f"inline(array({', '.join(needed)})) AS (table_name, column_name, is_text)")
+        paths.selectExpr("dump_path", f"inline(array({', '.join(needed)})) AS (table_name, column_name, is_text)")
         .join(last_definitions, ["dump_path", "table_name"], "left")
         .withColumns({"column_no": column_no, "sql_type": sql_type, "status": status})
         .select("dump_path", "table_name", "column_name", "column_no", "sql_type", "status")

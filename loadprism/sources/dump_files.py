@@ -1,21 +1,36 @@
-"""Where SQL dumps come from. Each source yields rows of ``dump_path``, ``line_no`` and ``line``."""
+"""Where SQL dumps come from: a folder of text files, or a table of numbered lines."""
 
 from __future__ import annotations
 
-import warnings
+import os
+import posixpath
+import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.functions.text import from_folder_name
 from loadprism.sources import files
-from loadprism.sources.numbering import number_rows, with_splits
+from loadprism.sources.dump_definitions import may_define
+from loadprism.sources.dump_format import DumpFormat, DumpText
+from loadprism.sources.numbering import NumberedScan, with_splits
 from loadprism.sources.scratch import lookup_table
 
+#: Paths of uploads in progress and of writers' own marks: hidden by a dot, or named so by Hadoop.
+NOT_DUMPS = r"(^|/)(\.|_temporary/|_SUCCESS$)|\._COPYING_$"
+
 # Only a line feed ends a line: a bare carriage return may stand inside quoted text.
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
+#: The names of files and folders that Spark's readers skip, whatever their options.
+_SKIPPED_NAME = r"(_[^=/]*|\.[^/]*|[^/]*\._COPYING_)"
+_ALIASES = "viewfs://loadprism-"
+
 
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -26,72 +41,110 @@ class DumpFolder:
     """Dumps as UTF-8 text files anywhere below a folder. ``folder`` may also name a single dump.
 
     A dump's path is its file's path within the folder. A dump too large to ship whole may instead
-    come in pieces, in name order, in a subfolder ``dump_path=<to_folder_name(path)>``. Empty
-    files and names that start with a dot or an underscore, as uploads in progress do, are passed over.
+    come in pieces, in name order, in a subfolder ``dump_path=<to_folder_name(path)>``. Every file is a dump,
+    even an empty one, unless the regular expression ``not_dumps`` is found in its path.
     """
 
     spark: SparkSession
     folder: str
-
-    def __post_init__(self):
-        if files.hides_non_ascii_names(self.spark, self.folder):
-            warnings.warn("dumps with non-ASCII names will be missed; start Spark with LC_ALL=C.UTF-8", stacklevel=3)
+    dump_format: DumpFormat = DumpFormat()
+    not_dumps: str = NOT_DUMPS
+
+    def listing(self) -> DataFrame:
+        """Each ``dump_path`` that is there now, with its ``files`` and whether it is ``passed_over`` as no dump."""
+        self._require_readable_names()
+        found = pa.table({"file": pa.array(files.walk(self.spark, self.folder), pa.string())})
+        relative = self._relative(F.col("file"))
+        passed_over = relative.rlike(self.not_dumps)
+        dump_path = F.when(passed_over, relative).otherwise(self._dump_path(relative))
+        return (
+            self.spark.createDataFrame(found)
+            .groupBy(dump_path.alias("dump_path"), passed_over.alias("passed_over"))
+            .agg(F.collect_list("file").alias("files"))
+        )
 
     def paths(self) -> DataFrame:
-        return self._files().select("dump_path").distinct()
+        """The ``listing`` of the dumps alone."""
+        return self.listing().where("NOT passed_over").drop("passed_over")
 
-    def lines(self, only: DataFrame | None = None) -> DataFrame:
-        """The lines of all dumps, or of those whose ``dump_path`` is in ``only``; no other is opened."""
-        sources = [self.folder]
-        if only is not None:
-            # Names only, and no more of them than Spark lists to plan the scan.
-            wanted = self._files().join(only, "dump_path", "left_semi").select("path")
-            sources = [row.path for row in wanted.collect()]
-        text = self.spark.read.options(**_TEXT_OPTIONS).text([files.literal(path) for path in sources])
-        return self.numbered(with_splits(text))
+    def text(self, only: DataFrame | None = None) -> DumpText:
+        """All dumps, or ``only`` some rows of the listing; the folder is then not listed again."""
+        # Names only, and no more of them than Spark lists to plan the scan.
+        chosen = (self.paths() if only is None else only).select(F.explode("files")).toArrow()[0].to_pylist()
+        return self.numbered(with_splits(self._read(chosen)))
 
     def arrivals(self, **options: str) -> DataFrame:
-        """The text of new dumps as a stream; pass each micro-batch to ``numbered``."""
+        """The raw text of new dumps as a stream, for ``numbered``. It lacks those that ``unwatched`` lists."""
+        self._require_readable_names()
         reader = self.spark.readStream.options(**(_TEXT_OPTIONS | files.ANY_FILE_AGE | options))
-        return with_splits(reader.text(files.literal(self.folder)))
-
-    def numbered(self, text: DataFrame) -> DataFrame:
-        """Turn raw text rows of whole dumps into lines."""
-        raw = F.col("value")
-        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-        numbered = number_rows(text, "line_no", {"dump_path": self._dump_path(F.col("file_uri"))})
-        return numbered.select("dump_path", "line_no", line.alias("line"))
-
-    def _files(self) -> DataFrame:
-        listing = self.spark.read.load(files.literal(self.folder), "binaryFile", recursiveFileLookup=True)
-        return listing.select("path", self._dump_path(F.col("_metadata.file_path")).alias("dump_path"))
-
-    def _dump_path(self, file_uri: Column) -> Column:
-        root = files.absolute(self.spark, self.folder).rstrip("/") + "/"
-        path = _unescaped(F.regexp_replace(file_uri, r"\A[^:]+:(//[^/]*)?", ""))
-        relative = F.substr(path, F.lit(len(root) + 1))
+        text = with_splits(reader.text(files.literal(self.folder)))
+        return text.where(~self._relative(_unescaped(F.col("file_uri"))).rlike(self.not_dumps))
+
+    def unwatched(self) -> DataFrame:
+        """The listing of the dumps whose names hide them from a file stream."""
+        hidden = F.exists("files", lambda file: self._relative(file).rlike(rf"(\A|/){_SKIPPED_NAME}(/|\z)"))
+        return self.paths().where(hidden)
+
+    def numbered(self, raw_text: DataFrame) -> DumpText:
+        """Turn raw text rows of whole dumps into lines. The pass that counts them also picks up the outline."""
+        raw, dump_path = F.col("value"), self._dump_path(self._relative(_unescaped(F.col("file_uri"))))
+        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
+        scan = NumberedScan(raw_text, "line_no", {"dump_path": dump_path}, note=F.when(may_define(raw), F.struct(raw)))
+        lines, outline = (rows.select("dump_path", "line_no", line) for rows in (scan.rows(), scan.notes()))
+        return DumpText(lines, outline, self.dump_format)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        """Read files as text. One that Spark would skip is mounted, for this scan only, under a name that it takes."""
+        mounts, sources, aliases = {}, [], f"{_ALIASES}{uuid.uuid4().hex}"
+        for path in paths:
+            if re.fullmatch(_SKIPPED_NAME, posixpath.basename(path)):
+                # The alias spells out the real path and keeps the extension, which tells the compression.
+                alias = f"/{path.encode().hex()}/dump{re.search(r'([.][a-z0-9]+)?$', path)[0]}"
+                mounts[f"fs.viewfs.mounttable.{posixpath.basename(aliases)}.link.{alias}"] = quote(path, safe=":/@")
+                path = aliases + alias
+            sources.append(files.literal(path))
+        return self.spark.read.options(**_TEXT_OPTIONS, **mounts).text(sources)
+
+    def _relative(self, file: Column) -> Column:
+        """The path within the folder of a file or of its alias."""
+        aliased = F.unhex(F.split_part(file, F.lit("/"), F.lit(4))).cast("string")
+        path = F.regexp_replace(F.when(file.startswith(_ALIASES), aliased).otherwise(file), r"\A[^:]+:(//[^/]*)?", "")
+        relative = F.substr(path, F.lit(len(files.absolute(self.spark, self.folder).rstrip("/")) + 2))
+        return F.coalesce(F.nullif(relative, F.lit("")), F.lit(posixpath.basename(self.folder)))
+
+    @staticmethod
+    def _dump_path(relative: Column) -> Column:
         pieces_of = F.regexp_extract(relative, r"(?:\A|/)dump_path=([^/]+)/[^/]+\z", 1)
-        return (
-            F.when(pieces_of != "", from_folder_name(pieces_of))
-            .when(relative != "", relative)
-            .otherwise(F.substring_index(path, "/", -1))
-        )
+        return F.when(pieces_of != "", from_folder_name(pieces_of)).otherwise(relative)
+
+    def _require_readable_names(self) -> None:
+        if files.hides_non_ascii_names(self.spark, self.folder):
+            for _, folders, names in os.walk(files.absolute(self.spark, self.folder)):
+                if unseen := [name for name in folders + names if not name.isascii()]:
+                    raise OSError(f"Spark cannot see {unseen[0]!r} in this locale; start it with LC_ALL=C.UTF-8")
 
 
 @dataclass(frozen=True)
 class DumpTable:
-    """Dumps that were landed as a table of numbered lines."""
+    """Dumps that were landed as a table of numbered lines, best sorted or partitioned by ``dump_path``."""
 
     table: DataFrame
+    dump_format: DumpFormat = DumpFormat()
+
+    def listing(self) -> DataFrame:
+        return self.paths().withColumn("passed_over", F.lit(False))
 
     def paths(self) -> DataFrame:
         return self.table.select("dump_path").distinct()
 
-    def lines(self, only: DataFrame | None = None) -> DataFrame:
-        """The lines of all dumps, or of those whose ``dump_path`` is in ``only``."""
-        if only is None:
-            return self.table
-        return self.table.join(lookup_table(only.select("dump_path"), "dumps"), "dump_path", "left_semi")
+    def text(self, only: DataFrame | None = None) -> DumpText:
+        """All dumps, or ``only`` some rows of the listing. The range of their paths is pushed down to the scan."""
+        lines = self.table
+        if only is not None:
+            wanted = lookup_table(only.select("dump_path"), "dumps")
+            in_range = F.col("dump_path").between(*wanted.agg(F.min("dump_path"), F.max("dump_path")).first())
+            lines = lines.where(in_range).join(wanted, "dump_path", "left_semi")
+        return DumpText(lines, lines, self.dump_format)
 
 
 Dumps = DumpFolder | DumpTable

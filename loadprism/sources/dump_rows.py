@@ -1,11 +1,11 @@
-"""Typed rows from the ``INSERT`` lines of SQL dumps. The text is matched, never executed.
+"""Typed rows from the ``INSERT`` statements of SQL dumps. The text is matched, never executed.
 
-Each line is one statement and is taken apart where it lies, so one huge dump is parsed by as many
-tasks as it has splits. A statement loads whole or not at all. The ``reason`` for rejecting one is
-the first that applies of:
+Each statement is taken apart where it lies, so one huge dump is parsed by as many tasks as it has
+splits. A statement loads whole or not at all. The ``reason`` for rejecting one is the first that
+applies of:
 
-* ``syntax``: the line isn't a complete ``INSERT INTO `table` [(columns)] VALUES (...), ...;``
-* ``no_columns``: neither the line nor an earlier definition gives the column order
+* ``syntax``: it isn't a complete ``INSERT INTO `table` [(columns)] VALUES (...), ...;``
+* ``no_columns``: neither the statement nor an earlier definition gives the column order
 * ``field_count``: a tuple has too few or too many fields
 * ``bad_value``: an integer column holds something other than NULL or an integer that fits
 """
@@ -21,46 +21,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadprism.run import ALL_COLUMNS, REJECTS, SCHEMAS
+from loadprism.operators.corrections import corrected
+from loadprism.run import REJECTS, SCHEMAS, all_columns
 from loadprism.sources import insert_lines
 from loadprism.sources.dump_definitions import with_defined_columns
+from loadprism.sources.dump_format import DumpText
+from loadprism.sources.dump_statements import whole_statements
 from loadprism.sources.tables import schema_text
 
-#: Where a row came from.
-ORIGIN_SCHEMA = "dump_path string, line_no bigint, tuple_no int, table_name string"
-
 # The helper travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(insert_lines)
 
 
-def _parsed(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
+def _parsed(text: DumpText, tables: Sequence[str] = tuple(SCHEMAS), rejects_only: bool = False) -> DataFrame:
     """A row per tuple of each sound statement, and a row with ``reason`` and ``line`` per unsound one."""
-    cases = " ".join(f"WHEN startswith(line, 'INSERT INTO `{table}`') THEN '{table}'" for table in tables)
-    inserts = lines.selectExpr("dump_path", "line_no", f"CASE {cases} END AS table_name", "line")
-    schema = StructType.fromDDL(f"{ORIGIN_SCHEMA}, {schema_text(ALL_COLUMNS)}, reason string, line string")
-    arrow_schema, needed = to_arrow_schema(schema), {table: SCHEMAS[table].names for table in tables}
+    dump_format = text.dump_format
+    if dump_format.multiline:
+        text = whole_statements(text)
+    openings = {f"{verb} INTO `{table}`": table for verb in dump_format.verbs for table in tables}
+    cases = " ".join(f"WHEN startswith(line, '{opening}') THEN '{table}'" for opening, table in openings.items())
+    statements = text.lines.selectExpr("*", f"CASE {cases} END AS table_name").dropna(subset="table_name")
+    columns = [dump_format.origin_schema, schema_text(all_columns(dump_format.schemas)), "reason string, line string"]
+    if dump_format.corrections:
+        statements = statements.withColumn("verb", F.substring_index("line", " INTO ", 1))
+        columns.append("verb string")
+    schema = StructType.fromDDL(", ".join(columns))
+    arrow_schema, needed = to_arrow_schema(schema), {table: dump_format.schemas[table].names for table in tables}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for statements in insert_lines.in_slices(batch):
-                yield from insert_lines.parse_batch(statements, arrow_schema, needed)
+            for part in insert_lines.in_slices(batch):
+                yield from insert_lines.parse_batch(part, arrow_schema, needed, rejects_only)
 
-    return with_defined_columns(inserts.dropna(subset="table_name"), lines).mapInArrow(parse, schema)
+    rows = with_defined_columns(statements, text.outline).mapInArrow(parse, schema)
+    return corrected(rows) if dump_format.corrections else rows
 
 
 def dump_rows(lines: DataFrame, tables: Sequence[str] = tuple(SCHEMAS)) -> DataFrame:
-    """One row per tuple of a sound statement for ``tables``, with its place in the dump.
+    """One row per tuple of a sound one-line statement for ``tables``, with its place in the dump.
 
     The columns of all four run tables stand side by side; those that a row lacks are null.
     """
-    return _parsed(lines, tables).where("reason IS NULL").drop("reason", "line")
+    return _parsed(DumpText(lines, lines), tables).where("reason IS NULL").drop("reason", "line")
 
 
-def dump_rejects(lines: DataFrame) -> DataFrame:
-    """One row per unsound statement, with its place, its reason and its text."""
-    return _parsed(lines).where("reason IS NOT NULL").select("dump_path", "line_no", "table_name", "reason", "line")
+def dump_rejects(text: DumpText) -> DataFrame:
+    """One row per unsound statement, with its place, its reason and its text. No sound row is built."""
+    return _parsed(text, rejects_only=True).select("dump_path", "line_no", "table_name", "reason", "line")
 
 
-def dump_datasets(lines: DataFrame) -> DataFrame:
-    """``dump_rows`` and ``dump_rejects`` from one parse, told apart by ``dataset``, for a single write."""
-    return _parsed(lines).withColumn("dataset", F.expr(f"if(reason IS NULL, table_name, '{REJECTS}')"))
+def dump_datasets(text: DumpText) -> DataFrame:
+    """The rows and the rejects of dumps in any format from one parse, told apart by ``dataset``, for a single write."""
+    return _parsed(text).withColumn("dataset", F.expr(f"if(reason IS NULL, table_name, '{REJECTS}')"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import functools
+import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +17,11 @@ from pyspark.sql import functions as F
 from loadprism.concurrency import run_together
 from loadprism.functions.text import from_folder_name, to_folder_name
 from loadprism.sources import files
-from loadprism.sources.numbering import number_rows, with_splits
-from loadprism.sources.scratch import materialize
-from loadprism.sources.tables import stacked
+from loadprism.sources.numbering import NumberedScan, with_splits
 from loadprism.sources.versions import Versions
 
 # RFC 4180 quoting. Null is written as nothing and empty text as a pair of quotes.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
@@ -28,8 +29,9 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_CONTENTS = "contents"
-_FOLDERS = ["run", "export", "section"]
+
+#: What Spark calls the folder of an empty partition value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -44,9 +46,10 @@ class Section:
     def headers(self) -> dict[str, str]:
         return {name: header for name, _, header in self.columns}
 
-
-def _placed(rows: DataFrame, export: int, section: Section) -> DataFrame:
-    return rows.withColumns(dict(zip(_FOLDERS, [to_folder_name("run_name"), F.lit(export), F.lit(section.name)])))
+    def retyped(self, names: Collection[str], new_type: str) -> Section:
+        """This section with another type for some columns, as for reading back ids that are text."""
+        columns = ((name, new_type if name in names else old_type, header) for name, old_type, header in self.columns)
+        return replace(self, columns=tuple(columns))
 
 
 @contextlib.contextmanager
@@ -61,12 +64,24 @@ def _one_writer_at_a_time(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _value(folder: str) -> str:
+    """What follows the equals sign in a folder's name."""
+    return folder.rpartition("=")[2]
+
+
+def _run_key(run_folder: str) -> str:
+    """Equal for the folders of run names that match ignoring case."""
+    return unquote(_value(run_folder).replace("~", "%")).lower()
+
+
 class ExportFolder:
     """Exports in ``<root>/run=<name>/export=<n>/section=<name>``.
 
-    A section's part files continue each other in name order, and each starts with the headers. A new
-    export of a run replaces the earlier one once all its sections are written; the earlier files are
-    left for the storage's retention rules.
+    A section's part files continue each other in name order, and each starts with the headers. An export is
+    written below ``_staging``, moved into its run's folder as a whole and then marked by a file ``_COMPLETE``.
+    The export that it replaces moves to ``_replaced`` in the run's folder; nothing is deleted. So the run's
+    folder shows one complete export of each section. Should a job stop in between, or the storage not move
+    folders atomically, the highest export with the mark is the current one.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "csv"):
@@ -75,60 +90,70 @@ class ExportFolder:
         self.spark = spark
         self.root = root
         self.file_format = file_format
-        self._log = Versions(spark, f"{root}/_log")
+        self._staging = Versions(spark, f"{root}/_staging")
 
     def write(self, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
         """Export each of ``runs``, even one without rows. All DataFrames have a ``run_name`` column."""
-        # Writes to one root must take turns, so the sections are first computed side by side.
-        jobs = [functools.partial(materialize, rows, section.name) for section, rows in sections.items()]
-        computed = dict(zip(sections, run_together(self.spark, *jobs)))
-        export = self._log.begin()
-        for section, rows in computed.items():
-            self._write_rows(export, section, rows)
-        if self.file_format == "csv":
-            self._write_bare_headers(export, runs, computed)
-        contents = runs.select("run_name", F.explode(F.lit([section.name for section in sections])).alias("section"))
-        contents.write.parquet(self._log.folder(export, _CONTENTS))
-        self._log.commit(export)
+        export = self._staging.begin()
+        with _one_writer_at_a_time(self.spark):
+            run_together(self.spark, *(functools.partial(self._stage, export, *part) for part in sections.items()))
+        spellings = defaultdict(list)
+        for folder in files.glob(self.spark, f"{files.literal(self.root)}/run=*"):
+            spellings[_run_key(folder)].append(folder)
+        for (name,) in runs.select(to_folder_name("run_name")).distinct().toLocalIterator():
+            run = f"run={name or _EMPTY_NAME}"
+            self._publish(export, run, sections)
+            for folder in spellings.get(_run_key(run), ()):
+                self._retire(folder, export, {section.name for section in sections})
 
     def read(self, section: Section, numbered: bool = False) -> DataFrame:
-        """A section of every run's newest export, typed. ``numbered`` adds each row's place as ``row_no``."""
-        exports = list(self._log.committed())
-        contents = self._log.read(_CONTENTS, "run_name string, section string", exports)
-        newest = (
-            contents.where(F.col("section") == section.name)
-            .groupBy(F.lower("run_name"))
-            .agg(F.max_by("run_name", "version").alias("run_name"), F.max("version").alias("export"))
-        )
-        if len(exports) > 1:
-            exports = [row.export for row in newest.select("export").distinct().collect()]
-        rows = self._scan(section, exports)
-        if numbered:
-            rows = number_rows(with_splits(rows), "row_no", {"run": F.col("run"), "export": F.col("export")})
-        current = rows.withColumn("run_name", from_folder_name("run")).join(newest, ["run_name", "export"], "left_semi")
-        values = [F.col(header).alias(name) for name, header in section.headers.items()]
-        return current.select("run_name", *(["row_no"] if numbered else []), *values)
-
-    def _write_rows(self, export: int, section: Section, rows: DataFrame) -> None:
-        shown = [f"{name} AS `{header}`" for name, header in section.headers.items()]
-        ordered = _placed(rows, export, section).orderBy("run", *section.order).selectExpr(*_FOLDERS, *shown)
-        with _one_writer_at_a_time(self.spark):
-            ordered.write.save(self.root, self.file_format, "append", _FOLDERS, **_CSV_OPTIONS)
-
-    def _write_bare_headers(self, export: int, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
-        """Give each section that a run has no rows for a file with just the headers."""
-        header_lines = []
-        for section, rows in sections.items():
-            without_rows = runs.join(rows.select("run_name").distinct(), "run_name", "left_anti")
-            line = F.lit(",".join(section.headers.values())).alias("line")
-            header_lines.append(_placed(without_rows, export, section).select(*_FOLDERS, line))
-        # With another separator, the finished line is written as it is.
-        stacked(*header_lines).write.save(self.root, "csv", "append", _FOLDERS, sep="\t")
-
-    def _scan(self, section: Section, exports: Iterable[int]) -> DataFrame:
+        """A section of every run's current export, typed. ``numbered`` adds each row's place as ``row_no``."""
         columns = ", ".join(f"`{header}` {data_type}" for _, data_type, header in section.columns)
         schema = f"{columns}, run string, export int, section string"
-        pattern = f"{files.literal(self.root)}/run=*/export={files.one_of(exports)}/section={section.name}"
         # By default Spark reads quoted empty text as null too; a marker that no text equals stops that.
-        options = {**_CSV_OPTIONS, "format": self.file_format, "nullValue": uuid.uuid4().hex}
-        return files.scan(self.spark, self.root, files.glob(self.spark, pattern), schema, **options)
+        options = {**CSV_OPTIONS, "format": self.file_format, "nullValue": uuid.uuid4().hex}
+        rows = files.scan(self.spark, self.root, self._current_folders(section), schema, **options)
+        if numbered:
+            rows = NumberedScan(with_splits(rows), "row_no", {"run": F.col("run")}).rows()
+        values = [F.col(header).alias(name) for name, header in section.headers.items()]
+        return rows.select(from_folder_name("run").alias("run_name"), *(["row_no"] if numbered else []), *values)
+
+    def _stage(self, export: int, section: Section, rows: DataFrame) -> None:
+        folder = self._staging.folder(export, section.name)
+        laid_out(section, rows).write.save(folder, self.file_format, partitionBy="run", **CSV_OPTIONS)
+
+    def _publish(self, export: int, run: str, sections: Collection[Section]) -> None:
+        ready, published = f"{self._staging.folder(export)}/{run}", f"{self.root}/{run}/export={export}"
+        for section in sections:
+            staged, folder = f"{self._staging.folder(export, section.name)}/{run}", f"{ready}/section={section.name}"
+            if files.exists(self.spark, staged):
+                files.move(self.spark, staged, folder)
+            elif self.file_format == "csv":
+                files.create_text(self.spark, f"{folder}/part-00000.csv", ",".join(section.headers.values()) + "\n")
+            else:
+                files.create_marker(self.spark, f"{folder}/_EMPTY")
+        files.move(self.spark, ready, published)
+        files.create_marker(self.spark, f"{published}/_COMPLETE")
+
+    def _retire(self, run_folder: str, export: int, sections: set[str]) -> None:
+        """Move aside the earlier exports that have no section beyond these."""
+        for earlier in files.glob(self.spark, f"{files.literal(run_folder)}/export=*"):
+            own = set(map(_value, files.glob(self.spark, f"{files.literal(earlier)}/section=*")))
+            if int(_value(earlier)) < export and own <= sections:
+                files.move(self.spark, earlier, f"{run_folder}/_replaced/{posixpath.basename(earlier)}")
+
+    def _current_folders(self, section: Section) -> list[str]:
+        def exports_with(name: str) -> set[str]:
+            found = files.glob(self.spark, f"{files.literal(self.root)}/run=*/export=*/{name}")
+            return set(map(posixpath.dirname, found))
+
+        complete = exports_with(f"section={section.name}") & exports_with("_COMPLETE")
+        oldest_first = sorted(complete, key=lambda folder: int(_value(folder)))
+        newest = {_run_key(posixpath.dirname(folder)): folder for folder in oldest_first}
+        return [f"{folder}/section={section.name}" for folder in newest.values()]
+
+
+def laid_out(section: Section, rows: DataFrame) -> DataFrame:
+    """The rows in the section's order and under its headers. This sort replaces any that ``rows`` ends with."""
+    shown = [f"{name} AS `{header}`" for name, header in section.headers.items()]
+    return rows.withColumn("run", to_folder_name("run_name")).orderBy("run", *section.order).selectExpr("run", *shown)

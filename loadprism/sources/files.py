@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import functools
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+@functools.lru_cache(maxsize=32)
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _location(spark: SparkSession, path: str):
+    return _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+
+
+@functools.lru_cache(maxsize=32)
+def _file_system(spark: SparkSession, root: str):
+    return _location(spark, root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    scheme_and_host = re.match(r"([\w+.-]+:(//[^/]*|(?=/)))?", path)[0]
+    return _file_system(spark, f"{scheme_and_host}/"), _location(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,18 +53,29 @@ def one_of(numbers: Iterable[int]) -> str:
     return "{" + ",".join(map(str, numbers)) + "}"
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a pattern."""
-    file_system, location = _resolve(spark, pattern)
-    statuses = file_system.globStatus(location)
+def _paths(spark: SparkSession, statuses) -> list[str]:
     if not statuses:
         return []
     # Fetched as one text, "{path,path}", because each path on its own would cost several calls to the JVM.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     return re.split(f",(?={re.escape(listing.partition(':')[0])}:/)", listing)
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return _paths(spark, file_system.globStatus(location))
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The full path of every file below a folder. Unlike Spark's own listing, it has hidden and empty files too."""
+    file_system, location = _resolve(spark, folder)
+    statuses = file_system.listStatus(location)
+    for path, status in zip(_paths(spark, statuses), statuses):
+        yield from walk(spark, path) if status.isDirectory() else [path]
+
+
 def scan(spark: SparkSession, root: str, folders: Sequence[str], schema: str, **options: str) -> DataFrame:
     """Some partition folders below ``root``, or none, as one table; Parquet unless ``format`` says otherwise."""
     if not folders:
@@ -74,9 +101,31 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that doesn't exist yet and have it removed when the application exits."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that doesn't exist yet, with its folders."""
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise OSError(f"cannot create a new folder at {path}")
-    file_system.deleteOnExit(location)
+    with contextlib.closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that isn't taken yet."""
+    file_system, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_location(spark, path), target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+class TemporaryFolder:
+    """A folder that didn't exist before. It is removed when the application exits, or sooner on request."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _resolve(spark, path)
+        if self._file_system.exists(self._location) or not self._file_system.mkdirs(self._location):
+            raise OSError(f"cannot create a new folder at {path}")
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -15,9 +15,12 @@ import pyarrow.compute as pc
 
 _NAME = r"`[^`]*`"
 _FIELD = r"(?:NULL|-?[0-9]+(?:\.[0-9]+)?|'(?:[^'\\]|\\.|'')*')"
-_TUPLE = rf"\( *{_FIELD} *(?:, *{_FIELD} *)*\)"
-_HEAD = rf"\AINSERT INTO {_NAME} *(?P<listed>\( *{_NAME} *(?:, *{_NAME} *)*\))? *VALUES"
-_STATEMENT = rf"(?s){_HEAD} *{_TUPLE} *(?:, *{_TUPLE} *)*; *\z"
+_GAP = r"[ \n]*"
+_TUPLE = rf"\({_GAP}{_FIELD}{_GAP}(?:,{_GAP}{_FIELD}{_GAP})*\)"
+_NAMES = rf"\({_GAP}{_NAME}{_GAP}(?:,{_GAP}{_NAME}{_GAP})*\)"
+_OPENING = rf"\A(?:INSERT|INSERT IGNORE|REPLACE) INTO {_NAME}{_GAP}"
+_HEAD = rf"{_OPENING}(?P<listed>{_NAMES})?{_GAP}VALUES"
+STATEMENT = rf"(?s){_OPENING}(?:{_NAMES})?{_GAP}VALUES{_GAP}{_TUPLE}{_GAP}(?:,{_GAP}{_TUPLE}{_GAP})*; *\z"
 _INTEGER = r"\A-?0*[0-9]{1,19}\z"
 
 # Marks that cannot clash with any text, because UTF-8 never uses these bytes.
@@ -31,7 +34,8 @@ def _byte_map(replacements: Mapping[bytes, bytes]) -> np.ndarray:
 #: The control characters that a backslash introduces. Any other character after one stands for itself.
 _AFTER_BACKSLASH = _byte_map({b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"0": b"\0", b"Z": b"\x1a"})
 _OUTSIDE_QUOTES = _byte_map(
-    {b",": _COMMA, b")": _CLOSE, b";": _END, b"N": _NULL} | dict.fromkeys([b"U", b"L", b"(", b" ", b"'"], _DROP)
+    {b",": _COMMA, b")": _CLOSE, b";": _END, b"N": _NULL}
+    | dict.fromkeys([b"U", b"L", b"(", b" ", b"\n", b"'"], _DROP)
 )
 
 
@@ -119,13 +123,13 @@ def in_slices(statements: pa.RecordBatch, slice_bytes: int = 2**21) -> Iterator[
 
 
 def parse_batch(
-    statements: pa.RecordBatch, schema: pa.Schema, needed: Mapping[str, Sequence[str]]
+    statements: pa.RecordBatch, schema: pa.Schema, needed: Mapping[str, Sequence[str]], rejects_only: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the rows of the sound statements, then the unsound statements with their reasons.
+    """Yield the rows of the sound statements, unless ``rejects_only``, then the unsound ones with their reasons.
 
     ``needed`` lists the columns of ``schema`` that each table fills.
     """
-    has_form = np.asarray(pc.match_substring_regex(statements["line"], _STATEMENT))
+    has_form = np.asarray(pc.match_substring_regex(statements["line"], STATEMENT))
     line_of_tuple, tuples = _tuples(statements["line"].filter(has_form))
     statement_of_tuple = np.flatnonzero(has_form)[line_of_tuple]
     column_lists = _column_lists(statements)
@@ -145,8 +149,9 @@ def parse_batch(
     reason[~has_form] = "syntax"
     is_sound = reason == ""
 
-    first_tuple = np.searchsorted(statement_of_tuple, statement_of_tuple)
-    tuple_no = pa.array(np.arange(len(tuples)) - first_tuple + 1, pa.int32())
-    origins = statements.select(["dump_path", "line_no", "table_name"]).take(statement_of_tuple)
-    yield _output(schema, origins, tuple_no=tuple_no, **values).filter(is_sound[statement_of_tuple])
+    if not rejects_only:
+        first_tuple = np.searchsorted(statement_of_tuple, statement_of_tuple)
+        tuple_no = pa.array(np.arange(len(tuples)) - first_tuple + 1, pa.int32())
+        origins = statements.drop_columns(["line", "defined_columns"]).take(statement_of_tuple)
+        yield _output(schema, origins, tuple_no=tuple_no, **values).filter(is_sound[statement_of_tuple])
     yield _output(schema, statements, reason=pa.array(reason, pa.string())).filter(~is_sound)

@@ -3,62 +3,80 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadprism.sources.versions import Versions
 
-_WHOLE, _CHANGES = "whole", "changes"
+
+class _Part(NamedTuple):
+    """A live version. It holds ``fan_in ** level`` upserts: all since the version numbered ``since``."""
+
+    version: int
+    level: int
+    since: int
 
 
 class KeyedTable:
     """Rows by key, where the newest row of each key counts.
 
     An upsert writes only the changed rows, and repeating one changes nothing, which makes the table
-    an exactly-once sink for a stream in update mode. After ``max_changes`` upserts the next one
-    writes the whole table, so a reader never opens more than that many versions.
+    an exactly-once sink for a stream in update mode. Whenever ``fan_in`` parts of equal age have piled up,
+    they are merged into one and older parts are left alone. Both the number of parts and the times that
+    a row is rewritten thus grow only with the logarithm of the number of upserts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], max_changes: int = 24):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], fan_in: int = 8):
         self.versions = Versions(spark, root)
         self.schema = schema
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        live = self._live_versions()
+        live, merged, level = self._live_parts(), [], 0
+        while len(peers := [part for part in live if part.level == level]) >= self.fan_in - 1:
+            merged, level = merged + peers, level + 1
         version = self.versions.begin()
-        is_whole = len(live) >= self.max_changes
-        if is_whole:
-            rows = self._newest(self._history(live).unionByName(rows.withColumn("version", F.lit(version))))
+        if merged:
+            rows = self._history(merged).unionByName(rows.withColumn("version", F.lit(version)))
+            rows = self._newest(rows).sortWithinPartitions(self.keys)
         rows.write.parquet(self.versions.folder(version, "rows"))
-        self.versions.commit(version, _WHOLE if is_whole else _CHANGES)
+        self.versions.commit(version, f"{level}_{min((part.since for part in merged), default=version)}")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal a row of ``matching`` in its columns, which are keys."""
-        live = self._live_versions()
+        """The current rows, or only those that equal a row of ``matching`` in its columns, which are keys.
+
+        The range of ``matching``'s first column is pushed down, so the parts that hold other keys aren't read.
+        """
+        live = self._live_parts()
         rows = self._history(live)
         if matching is not None:
+            key = matching.columns[0]
+            rows = rows.where(F.col(key).between(*matching.agg(F.min(key), F.max(key)).first()))
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
         return self._newest(rows) if len(live) > 1 else rows.drop("version")
 
     def last_written(self) -> DataFrame:
         """The rows of the latest version: at least those that the last upsert changed."""
-        return self._history(self._live_versions()[-1:]).drop("version")
+        return self._history(self._live_parts()[:1]).drop("version")
 
     def unused_folders(self) -> list[str]:
-        """The versions before the last whole one, for a retention job to remove while no job is writing."""
-        return self.versions.folders_except(self._live_versions())
-
-    def _live_versions(self) -> list[int]:
-        committed = self.versions.committed()
-        start = max((version for version, tag in committed.items() if tag == _WHOLE), default=0)
-        return [version for version in committed if version >= start]
-
-    def _history(self, versions: Sequence[int]) -> DataFrame:
-        return self.versions.read("rows", self.schema, versions)
+        """The versions that have been merged into others, for a retention job to remove while no job is writing."""
+        return self.versions.folders_except(part.version for part in self._live_parts())
+
+    def _live_parts(self) -> list[_Part]:
+        """Newest first."""
+        parts = []
+        while latest := self.versions.latest(before=parts[-1].since if parts else None):
+            version, tag = latest
+            parts.append(_Part(version, *map(int, tag.split("_"))))
+        return parts
+
+    def _history(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.versions.read("rows", self.schema, (part.version for part in parts))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))

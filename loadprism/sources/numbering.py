@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadprism.session import is_local
-from loadprism.sources.scratch import lookup_table
+from loadprism.sources.scratch import lookup_table, materialize
 
 _SPLIT = ["file_uri", "split_start"]
 
@@ -27,31 +27,45 @@ def _pin_split_size(spark: SparkSession) -> None:
         spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
-def number_rows(rows: DataFrame, name: str, series: Mapping[str, Column]) -> DataFrame:
-    """Add the column ``name``: each row's place, from 1, in its series of files.
+class NumberedScan:
+    """Gives each row its place, from 1, in its series of files, as the column ``name``.
 
     ``rows`` comes straight from ``with_splits``. ``series`` holds partition columns or expressions of
     ``file_uri``; files that agree in them continue each other in name order. A first pass counts the
     rows of each split, and the second adds the split's offset to each row's place in it, so the rows
-    themselves are neither sorted nor shuffled.
+    themselves are neither sorted nor shuffled. ``note`` is a struct that is null for all but a few rows;
+    the first pass keeps it, so that those can be had without another.
     """
-    _pin_split_size(rows.sparkSession)
-    located = rows.withColumn("scan_id", F.monotonically_increasing_id())
-    in_order = Window.partitionBy(*series).orderBy(F.length("file_uri"), *_SPLIT)
-    partition_columns = [column for column in series if column in rows.columns]
-    splits = (
-        located.groupBy(*_SPLIT, *partition_columns)
-        .agg(F.count("*").alias("split_rows"), F.min("scan_id").alias("first_id"))
-        .withColumns(dict(series))
-        .withColumn("rows_before", F.sum("split_rows").over(in_order) - F.col("split_rows"))
-    )
-    place = F.col("scan_id") - F.col("first_id") + 1
-    number = F.when(place.between(1, F.col("split_rows")), F.col("rows_before") + place).otherwise(
-        F.raise_error(F.concat("file_uri", F.lit(" changed or was split anew while it was being read")))
-    )
-    return (
-        located.drop(*series)
-        .join(lookup_table(splits, "splits"), _SPLIT, "left")
-        .withColumn(name, number)
-        .drop(*_SPLIT, "scan_id", "split_rows", "first_id", "rows_before")
-    )
+
+    def __init__(self, rows: DataFrame, name: str, series: Mapping[str, Column], note: Column | None = None):
+        _pin_split_size(rows.sparkSession)
+        self._name, self._series = name, list(series)
+        self._located = rows.withColumn("scan_id", F.monotonically_increasing_id())
+        in_order = Window.partitionBy(*series).orderBy(F.length("file_uri"), *_SPLIT)
+        totals = [F.count("*").alias("split_rows"), F.min("scan_id").alias("first_id")]
+        if note is not None:
+            noted = F.when(note.isNotNull(), F.struct("scan_id", note.alias("note")))
+            totals.append(F.collect_list(noted).alias("notes"))
+        splits = (
+            self._located.groupBy(*_SPLIT, *(column for column in series if column in rows.columns))
+            .agg(*totals)
+            .withColumns(dict(series))
+            .withColumn("rows_before", F.sum("split_rows").over(in_order) - F.col("split_rows"))
+        )
+        self._splits = materialize(splits, "splits")
+
+    def rows(self) -> DataFrame:
+        offsets = lookup_table(self._splits.drop("notes"), "split-offsets")
+        return self._numbered(self._located.drop(*self._series).join(offsets, _SPLIT, "left"))
+
+    def notes(self) -> DataFrame:
+        """The series, the number and the fields of the note, for each row that has one."""
+        noted = self._splits.select("*", F.inline("notes")).select("*", "note.*")
+        return self._numbered(noted.drop("notes", "note"))
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        place = F.col("scan_id") - F.col("first_id") + 1
+        number = F.when(place.between(1, F.col("split_rows")), F.col("rows_before") + place).otherwise(
+            F.raise_error(F.concat("file_uri", F.lit(" changed or was split anew while it was being read")))
+        )
+        return rows.withColumn(self._name, number).drop(*_SPLIT, "scan_id", "split_rows", "first_id", "rows_before")

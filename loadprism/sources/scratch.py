@@ -6,8 +6,11 @@ size where it would otherwise guess.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -23,6 +26,9 @@ BROADCAST_LIMIT = 16 * 2**20
 # The folder that this process has made for itself in each shared folder.
 _own_folders: dict[str, str] = {}
 
+# The folder of the innermost ``scratch_scope``.
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -34,19 +40,31 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage. What is put there lasts until the application exits."""
+    """An unused path in shared storage. What is put there lasts until the application exits or the scope ends."""
     shared = _shared_folder(spark)
     if shared not in _own_folders:
-        folder = f"{shared.rstrip('/')}/loadprism-{uuid.uuid4().hex}"
-        files.create_temporary_folder(spark, folder)
-        _own_folders[shared] = folder
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+        folder = files.TemporaryFolder(spark, f"{shared.rstrip('/')}/loadprism-{uuid.uuid4().hex}")
+        _own_folders[shared] = folder.path
+    return f"{_scope.get() or _own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch tables that were made inside. An application that never exits needs this."""
+    folder = files.TemporaryFolder(spark, scratch_folder(spark, "scope"))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once, now, for a result that is read several times."""
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    # A dictionary would make a repetitive table look far smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 
@@ -62,5 +80,5 @@ def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_LIMIT) -> DataF
 
 
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """The smaller side of a join: materialized, measured and broadcast if its size allows."""
-    return broadcast_if_small(materialize(rows, purpose))
+    """The smaller side of a join: materialized, measured uncompressed and broadcast if its size allows."""
+    return broadcast_if_small(materialize(rows, purpose, compression="none"))

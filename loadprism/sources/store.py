@@ -14,6 +14,7 @@ from loadprism.concurrency import run_together
 from loadprism.functions.sql import quoted
 from loadprism.functions.text import from_folder_name, to_folder_name
 from loadprism.run import REJECTS, REJECTS_SCHEMA, RESULT_SCHEMAS, SCHEMAS, Run, SchemaError
+from loadprism.sources.scratch import broadcast_if_small, materialize
 from loadprism.sources.tables import schema_text
 from loadprism.sources.versions import Versions
 
@@ -42,6 +43,42 @@ def _table_entry(table_name: str, schema: str, appends: bool = False) -> str:
     return f"{quoted(table_name)}, {quoted(schema)}, {appends}, string(NULL)"
 
 
+def _current(entries: DataFrame) -> DataFrame:
+    """The manifest entries that no later version has replaced."""
+    since = F.expr("max(if(appends, 0, version))").over(Window.partitionBy(F.lower("db_name"), "table_name"))
+    return entries.withColumn("since", since).where("version >= since")
+
+
+def _scan(versions: Versions, table_name: str, parts: Sequence[Row], extra: str) -> DataFrame:
+    """A table in the versions of some manifest entries, for all runs, with ``version`` and ``db_name``."""
+    schema = parts[0].table_schema if parts else STANDARD_TABLES[table_name]
+    if any(part.table_schema != schema for part in parts):
+        raise SchemaError(f"table {table_name} doesn't have the same columns in all of these runs")
+    columns = ", ".join(filter(None, [schema, extra, "run string"]))
+    rows = versions.read(table_name, columns, {part.version for part in parts})
+    return rows.withColumn("db_name", from_folder_name("run")).drop("run")
+
+
+class StoredTables:
+    """The current tables of any number of runs. Only their distinct versions and schemas are collected."""
+
+    def __init__(self, versions: Versions, entries: DataFrame):
+        self._versions = versions
+        self._entries = materialize(entries, "manifest-entries")
+        self._parts = self._entries.select("table_name", "table_schema", "version").distinct().collect()
+
+    def schemas(self, table_name: str) -> set[str]:
+        return {part.table_schema for part in self._parts if part.table_name == table_name}
+
+    def read(self, table_name: str, extra: str = "") -> DataFrame:
+        """A table of those runs that have it, with a ``run_name`` column; ``extra`` is as in ``RunStore.table``."""
+        parts = [part for part in self._parts if part.table_name == table_name]
+        rows = _scan(self._versions, table_name, parts, extra)
+        folders = broadcast_if_small(self._entries).where(F.col("table_name") == table_name)
+        current = rows.join(folders.select("version", "db_name", "run_name"), ["version", "db_name"])
+        return current.selectExpr("run_name", "* EXCEPT (run_name, db_name, version)")
+
+
 class RunStore:
     """Parquet tables in ``<root>/version=<n>/dataset=<table>/run=<name>``, with a manifest per version.
 
@@ -55,80 +92,100 @@ class RunStore:
 
     def catalog(self) -> DataFrame:
         """The ``db_name`` and ``load_state`` of every name that is taken."""
-        return self._current().where("table_name IS NULL").select("db_name", "load_state")
+        return _current(self._manifests()).where("table_name IS NULL").select("db_name", "load_state")
 
     def register(self, catalog: DataFrame) -> None:
         """Record rows of ``db_name`` and ``load_state``. A null state reserves a name for someone else."""
         self._commit_manifest(self.versions.begin(), catalog.selectExpr("db_name", "load_state", "false AS appends"))
 
-    def load_runs(self, runs: DataFrame, rows: DataFrame) -> None:
+    def load_runs(self, runs: DataFrame, rows: DataFrame, schemas: Mapping[str, StructType] = SCHEMAS) -> None:
         """Store whole runs from rows whose column ``dataset`` names their table.
 
         The runs show as loading until everything is written. They then become complete at once, with
         empty result tables and without anything that an earlier attempt left.
         """
+        self._refuse_foreign_names(runs)
         self.register(runs.selectExpr("run_name AS db_name", f"'{LOADING}' AS load_state"))
         version = self.versions.begin()
         self._write(rows, self.versions.folder(version), "dataset")
-        self._commit_loaded(version, runs, STANDARD_TABLES)
+        self._commit_loaded(version, runs, schemas)
 
     def save_run(self, run_name: str, run: Run) -> None:
-        """Store a run's four tables with all their columns, in place of any run of that name."""
-        schemas = {name: schema_text(run.table(name).schema) for name in SCHEMAS}
+        """Store a run's four tables with all their columns, in place of any run of that name.
+
+        A name that is reserved for someone else raises ``PermissionError``, as in every method that stores.
+        """
+        self._refuse_foreign_names(named(self.spark, run_name))
+        schemas = {name: run.table(name).schema for name in SCHEMAS}
         version = self.versions.begin()
 
         def write(name: str) -> None:
             self._write(run.table(name).withColumn("run_name", F.lit(run_name)), self.versions.folder(version, name))
 
         run_together(self.spark, *(functools.partial(write, name) for name in SCHEMAS))
-        self._commit_loaded(version, named(self.spark, run_name), STANDARD_TABLES | schemas)
+        self._commit_loaded(version, named(self.spark, run_name), schemas)
+
+    def save_table(self, run_name: str, table_name: str, rows: DataFrame, mode: str, extra: str = "") -> None:
+        """``append`` to a run's table or ``replace`` it; either creates it if it is absent.
 
-    def save_table(self, run_name: str, table_name: str, rows: DataFrame, mode: str) -> None:
-        """``append`` to a run's table or ``replace`` it; either creates it if it is absent."""
+        ``extra`` declares columns of ``rows`` that are kept in the files but aren't part of the table.
+        """
         marked = rows.withColumn("run_name", F.lit(run_name))
-        self.save_table_of_runs(named(self.spark, run_name), table_name, marked, mode)
+        self.save_table_of_runs(named(self.spark, run_name), table_name, marked, mode, extra)
 
-    def save_table_of_runs(self, runs: DataFrame, table_name: str, rows: DataFrame, mode: str) -> None:
+    def save_table_of_runs(self, runs: DataFrame, table_name: str, rows: DataFrame, mode: str, extra: str = "") -> None:
         """``save_table`` for each of ``runs``, with or without rows. Other runs are left alone."""
         if mode not in ("append", "replace"):
             raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
         if not re.fullmatch(r"\w+", table_name, re.ASCII):
             raise ValueError(f"{table_name!r} is not a valid table name")
-        schema = schema_text(rows.drop("run_name").schema)
-        for entry in self._entries(runs) if mode == "append" else ():
-            if entry.table_name == table_name and entry.table_schema != schema:
-                raise SchemaError(f"table {table_name} has columns {entry.table_schema}, not {schema}")
+        self._refuse_foreign_names(runs)
+        schema = schema_text(rows.drop("run_name", *(StructType.fromDDL(extra).names if extra else ())).schema)
+        if mode == "append" and (others := self.tables_of_runs(runs).schemas(table_name) - {schema}):
+            raise SchemaError(f"table {table_name} has columns {min(others)}, not {schema}")
         version = self.versions.begin()
         self._write(rows, self.versions.folder(version, table_name))
         self._commit(version, runs, [_table_entry(table_name, schema, appends=mode == "append")])
 
-    def table(self, run_name: str, table_name: str) -> DataFrame:
-        """One table of one run."""
-        return self._tables_of_one(run_name, [table_name])[table_name]
+    def table(self, run_name: str, table_name: str, extra: str = "") -> DataFrame:
+        """One table of one run. ``extra`` declares further columns to read; they are null where files lack them."""
+        return self._tables_of_one(run_name, [table_name], extra)[table_name]
 
     def run(self, run_name: str, schemas: Mapping[str, StructType] = SCHEMAS) -> Run:
         """A completely loaded run."""
         return Run(self._tables_of_one(run_name, list(SCHEMAS)).__getitem__, schemas=schemas, keys_may_repeat=True)
 
-    def table_of_runs(self, runs: DataFrame, table_name: str) -> DataFrame:
-        """A table of those runs that have it, with a ``run_name`` column."""
-        return self._read(self._entries(runs), table_name)
+    def tables_of_runs(self, runs: DataFrame) -> StoredTables:
+        return StoredTables(self.versions, self._entries(runs))
 
-    def runs(self, runs: DataFrame) -> Run:
+    def runs(self, runs: DataFrame, schemas: Mapping[str, StructType] = SCHEMAS) -> Run:
         """The completely loaded ones among ``runs``, scoped by ``run_name``."""
-        return Run(functools.partial(self._read, self._entries(runs)), scope=("run_name",), keys_may_repeat=True)
+        stored = self.tables_of_runs(runs)
+
+        def open_table(name: str) -> DataFrame:
+            if stored.schemas(name):
+                return stored.read(name)
+            return self.versions.read(name, f"run_name string, {schema_text(schemas[name])}", ()).drop("version")
+
+        return Run(open_table, ("run_name",), schemas, keys_may_repeat=True)
 
     def unused_folders(self) -> list[str]:
         """The versions that hold nothing current, for a retention job to remove while no job is writing."""
-        in_use = self._current().select("version").distinct().collect()
+        in_use = _current(self._manifests()).select("version").distinct().collect()
         return self.versions.folders_except(row.version for row in in_use)
 
     def _write(self, rows: DataFrame, folder: str, *split_by: str) -> None:
         placed = rows.withColumn("run", to_folder_name("run_name")).drop("run_name")
         placed.write.partitionBy(*split_by, "run").parquet(folder)
 
-    def _commit_loaded(self, version: int, runs: DataFrame, schemas: Mapping[str, str]) -> None:
-        self._commit(version, runs, [*(_table_entry(*table) for table in schemas.items()), _COMPLETE_ENTRY])
+    def _refuse_foreign_names(self, runs: DataFrame) -> None:
+        is_foreign = f"table_name IS NULL AND (load_state IN ('{COMPLETE}', '{LOADING}')) IS NOT TRUE"
+        if self.versions.latest() and (foreign := self._entries(runs).where(is_foreign).first()):
+            raise PermissionError(f"the name {foreign.db_name!r} belongs to someone else")
+
+    def _commit_loaded(self, version: int, runs: DataFrame, schemas: Mapping[str, StructType]) -> None:
+        tables = STANDARD_TABLES | {name: schema_text(schema) for name, schema in schemas.items()}
+        self._commit(version, runs, [*(_table_entry(*table) for table in tables.items()), _COMPLETE_ENTRY])
 
     def _commit(self, version: int, runs: DataFrame, entries: Sequence[str]) -> None:
         rows = f"stack({len(entries)}, {', '.join(entries)}) AS (table_name, table_schema, appends, load_state)"
@@ -138,33 +195,22 @@ class RunStore:
         manifest.write.parquet(self.versions.folder(version, _MANIFEST))
         self.versions.commit(version)
 
-    def _current(self) -> DataFrame:
-        """The manifest entries that no later version has replaced."""
-        entries = self.versions.read(_MANIFEST, _MANIFEST_SCHEMA, self.versions.committed())
-        since = F.expr("max(if(appends, 0, version))").over(Window.partitionBy(F.lower("db_name"), "table_name"))
-        return entries.withColumn("since", since).where("version >= since")
-
-    def _entries(self, runs: DataFrame) -> list[Row]:
-        """The current entries of some runs: one per folder, which Spark must list to plan a scan anyway."""
-        return self._current().join(runs.select("run_name"), F.lower("db_name") == F.lower("run_name")).collect()
-
-    def _read(self, entries: Sequence[Row], table_name: str) -> DataFrame:
-        parts = [entry for entry in entries if entry.table_name == table_name]
-        schema = parts[0].table_schema if parts else STANDARD_TABLES[table_name]
-        rows = self.versions.read(table_name, f"{schema}, run string", {part.version for part in parts})
-        folders = ", ".join(quoted(f"{part.version}/{part.db_name}") for part in parts)
-        # The condition is on partition values alone, so it prunes whole folders.
-        rows = rows.withColumn("run_name", from_folder_name("run"))
-        rows = rows.where(f"concat(version, '/', run_name) IN ({folders or 'NULL'})")
-        respelled = {part.db_name: part.run_name for part in parts if part.db_name != part.run_name}
-        if respelled:
-            rows = rows.replace(respelled, subset=["run_name"])
-        return rows.selectExpr("run_name", "* EXCEPT (run_name, run, version)")
-
-    def _tables_of_one(self, run_name: str, table_names: Sequence[str]) -> dict[str, DataFrame]:
-        entries = self._entries(named(self.spark, run_name))
+    def _manifests(self) -> DataFrame:
+        return self.versions.read(_MANIFEST, _MANIFEST_SCHEMA, self.versions.committed())
+
+    def _entries(self, runs: DataFrame) -> DataFrame:
+        """The current manifest entries of some runs, each with the ``run_name`` as the caller spells it."""
+        return _current(self._manifests().join(runs.select("run_name"), F.lower("db_name") == F.lower("run_name")))
+
+    def _tables_of_one(self, run_name: str, table_names: Sequence[str], extra: str = "") -> dict[str, DataFrame]:
+        entries = _current(self._manifests().where(F.lower("db_name") == F.lower(F.lit(run_name)))).collect()
         if any(entry.load_state == LOADING for entry in entries):
             raise LookupError(f"run {run_name!r} is not completely loaded")
-        if missing := set(table_names) - {entry.table_name for entry in entries}:
-            raise LookupError(f"the store has no table {min(missing)} of run {run_name!r}")
-        return {name: self._read(entries, name).drop("run_name") for name in table_names}
+        tables = {}
+        for name in table_names:
+            if not (parts := [entry for entry in entries if entry.table_name == name]):
+                raise LookupError(f"the store has no table {name} of run {run_name!r}")
+            # The condition is on partition values alone, so it prunes whole folders.
+            is_own = F.concat_ws("/", "version", "db_name").isin([f"{part.version}/{part.db_name}" for part in parts])
+            tables[name] = _scan(self.versions, name, parts, extra).where(is_own).drop("version", "db_name")
+        return tables

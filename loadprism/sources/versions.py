@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import threading
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -19,10 +20,13 @@ from loadprism.sources import files
 # Not every file system creates a marker atomically, so threads of one job take turns.
 _CLAIM_LOCK = threading.Lock()
 
+#: Markers are filed in pages of this many versions, so that a long history never has to be listed to go on.
+PAGE_VERSIONS = 16
+
 
 @dataclass(frozen=True)
 class Versions:
-    """The folders ``<root>/version=<n>/dataset=<name>`` and their markers in ``<root>/_markers``."""
+    """The folders ``<root>/version=<n>/dataset=<name>`` and their markers in ``<root>/_markers/<page>``."""
 
     spark: SparkSession
     root: str
@@ -30,8 +34,9 @@ class Versions:
     def begin(self) -> int:
         """Claim a version that no earlier attempt has used."""
         with _CLAIM_LOCK:
-            version = max((version for version, _, _ in self._markers()), default=0) + 1
-            while not files.create_marker(self.spark, f"{self.root}/_markers/{version}-begun-"):
+            page = self._last_page()
+            version = max((version for version, _, _ in self._markers(page)), default=page * PAGE_VERSIONS) + 1
+            while not files.create_marker(self.spark, self._marker(version, "begun")):
                 version += 1
         return version
 
@@ -39,12 +44,30 @@ class Versions:
         return f"{self.root}/version={version}" + (f"/dataset={dataset}" if dataset else "")
 
     def commit(self, version: int, tag: str = "") -> None:
-        """Make a version visible. The tag is a word for ``committed`` to hand back."""
-        files.create_marker(self.spark, f"{self.root}/_markers/{version}-committed-{tag}")
+        """Make a version visible. The tag is a word that ``committed`` and ``latest`` hand back."""
+        files.create_marker(self.spark, self._marker(version, "committed", tag))
+
+    def commit_delivery(self, version: int, delivery: str) -> None:
+        """Commit a version as the one that holds a named delivery."""
+        files.create_marker(self.spark, f"{self.root}/_deliveries/{delivery}/{version}")
+        self.commit(version)
+
+    def has_delivery(self, delivery: str) -> bool:
+        attempts = files.glob(self.spark, files.literal(f"{self.root}/_deliveries/{delivery}") + "/[0-9]*")
+        markers = (self._marker(int(posixpath.basename(path)), "committed") for path in attempts)
+        return any(files.exists(self.spark, marker) for marker in markers)
 
     def committed(self) -> dict[int, str]:
         """The tag of each visible version, oldest first."""
-        return {version: tag for version, state, tag in self._markers() if state == "committed"}
+        return {version: tag for version, state, tag in self._markers("*") if state == "committed"}
+
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """The newest visible version and its tag, of all or of those ``before`` a given one."""
+        for page in range(self._last_page() if before is None else before // PAGE_VERSIONS, -1, -1):
+            for version, state, tag in reversed(self._markers(page)):
+                if state == "committed" and (before is None or version < before):
+                    return version, tag
+        return None
 
     def read(self, dataset: str, schema: str, versions: Iterable[int]) -> DataFrame:
         """The rows of a dataset in these versions, with a ``version`` column."""
@@ -56,10 +79,24 @@ class Versions:
 
     def folders_except(self, needed: Iterable[int]) -> list[str]:
         """The folders of all other versions, whether they were superseded or never committed."""
-        unused = {version for version, _, _ in self._markers()} - set(needed)
+        unused = {version for version, _, _ in self._markers("*")} - set(needed)
         return [folder for folder in map(self.folder, sorted(unused)) if files.exists(self.spark, folder)]
 
-    def _markers(self) -> list[tuple[int, str, str]]:
-        paths = files.glob(self.spark, f"{files.literal(self.root)}/_markers/[0-9]*")
+    def _marker(self, version: int, state: str, tag: str = "") -> str:
+        return f"{self.root}/_markers/{version // PAGE_VERSIONS}/{version}-{state}-{tag}"
+
+    def _last_page(self) -> int:
+        """Pages have no gaps, so the last one is found by doubling and bisecting."""
+
+        def is_absent(page: int) -> bool:
+            return not files.exists(self.spark, f"{self.root}/_markers/{page}")
+
+        absent = 1
+        while not is_absent(absent):
+            absent *= 2
+        return bisect_left(range(absent), True, absent // 2 + 1, key=is_absent) - 1
+
+    def _markers(self, page: int | str) -> list[tuple[int, str, str]]:
+        paths = files.glob(self.spark, f"{files.literal(self.root)}/_markers/{page}/[0-9]*")
         parts = (posixpath.basename(path).split("-", 2) for path in paths)
         return sorted((int(version), state, tag) for version, state, tag in parts)

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadprism.sources.dump_archive import DumpArchive
 from loadprism.sources.dump_files import DumpFolder
+from loadprism.sources.scratch import materialize, scratch_scope
 from loadprism.streaming.feeds import Monitor
 
 
 def dump_monitor(drop: DumpFolder, folder: str, **options: str) -> Monitor:
     """Load each dump exactly once into the ``DumpArchive`` at ``<folder>/archive``.
 
-    A dump must appear whole: upload it under a hidden name, then rename it. ``options`` go to the
-    file source; don't limit the files per trigger if dumps come in pieces, which must share a batch.
+    A dump must appear whole: upload it under a name with a leading dot, then rename it. Spark's file
+    streams can't see names with a leading underscore, so the monitor's sweep loads those dumps. ``options``
+    go to the file source; don't limit the files per trigger if dumps come in pieces, which must share a batch.
     """
-    archive = DumpArchive(drop.spark, f"{folder}/archive")
+    archive = DumpArchive(drop.spark, f"{folder}/archive", drop.dump_format)
 
     def store_batch(text: DataFrame, batch_no: int) -> None:
-        archive.append(drop.numbered(text), batch_no)
+        archive.append(drop.numbered(text), f"batch {batch_no}")
 
-    return Monitor(drop.arrivals(**options), store_batch, archive.control_totals, folder)
+    def sweep() -> None:
+        with scratch_scope(drop.spark):
+            unwatched = materialize(drop.unwatched(), "unwatched-dumps")
+            for (path,) in unwatched.select("dump_path").toLocalIterator():
+                if not archive.has(delivery := f"file {path}"):
+                    archive.append(drop.text(only=unwatched.where(F.col("dump_path") == path)), delivery)
+
+    return Monitor(drop.arrivals(**options), store_batch, archive.control_totals, folder, sweep)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from loadprism.run import COLLECTOR_COLUMNS, SCHEMAS, Run
 from loadprism.sources import files
+from loadprism.sources.scratch import scratch_scope
 from loadprism.sources.tables import PARQUET_NAMES
 
 
@@ -35,17 +36,24 @@ class Monitor:
     """A stream, the idempotent step that stores each of its batches, and a way to ``read`` what is stored.
 
     Progress is checkpointed in ``folder``, so a monitor that is started again goes on where it
-    stopped, without losing or doubling rows.
+    stopped, without losing or doubling rows. A batch's scratch tables are removed when it is stored.
+    ``sweep`` stores whatever has arrived that the stream can't see.
     """
 
     stream: DataFrame
     store_batch: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     folder: str
+    sweep: Callable[[], object] = lambda: None
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start in the background with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.store_batch)
+        """Start the stream in the background with a trigger such as ``processingTime="1 minute"``."""
+
+        def store_batch(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope(self.stream.sparkSession):
+                self.store_batch(batch, batch_no)
+
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(store_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -53,3 +61,10 @@ class Monitor:
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+        self.sweep()
+
+    def watch(self, every_seconds: int) -> None:
+        """Keep processing what arrives until the stream is stopped or fails."""
+        query = self.start(processingTime=f"{every_seconds} seconds")
+        while not query.awaitTermination(every_seconds):
+            self.sweep()

@@ -6,38 +6,50 @@ import pytest
 
 from loadprism import cli
 from loadprism.plans import ingest, publish, results
+from loadprism.run import TEXT_ID_SCHEMAS
+from loadprism.sources.dump_format import DumpFormat
 from tests.builders import simple_dump, write_dumps
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_a_dump_is_checked_loaded_and_validated(tmp_path, capsys):
-    drop, output = write_dumps(tmp_path / "drop", {"nightly.sql": simple_dump("", 100)}), str(tmp_path / "output")
+def test_dumps_are_checked_loaded_compared_and_validated_with_whole_results(tmp_path, capsys):
+    dumps = {f"{number}.sql": [] for number in range(10)}
+    dumps |= {"nightly.sql": simple_dump("", 100), "resent/nightly.sql": simple_dump("", 101)}
+    drop, output = write_dumps(tmp_path / "drop", dumps), str(tmp_path / "output")
 
     def shown(*arguments: str) -> str:
         cli.main(arguments)
         return capsys.readouterr().out.replace(" ", "")
 
-    assert "|nightly.sql|tx|tx_id|NULL|NULL|no_definition|" in shown("check", drop)
-    assert "|nightly.sql|nightly|loaded|1|1|1|1|" in shown("ingest", drop, output)
+    def stored(kind: str) -> list[str]:
+        return [line for path in tmp_path.glob(f"output/{kind}/*/*.csv") for line in path.read_text().splitlines()[1:]]
+
+    assert "no_definition:228" in shown("check", drop, output)
+    assert len(stored("checks")) == 228 and "nightly.sql,tx,tx_id,,,no_definition" in stored("checks")
+    assert "duplicate:1\nloaded:11" in shown("ingest", drop, output)
+    assert len(stored("ingests")) == 12 and "nightly.sql,nightly,loaded,1,1,1,1" in stored("ingests")
+    assert "changed:1" in shown("reconcile", drop, output)
     assert "|step_no_label|1|1|" in shown("validate", "nightly", output)
 
 
 def test_arguments_and_credentials_reach_the_jobs(monkeypatch):
     calls = {}
-    jobs = [(publish, "dump_to_report"), (publish, "publish_run_report")]
+    jobs = [(publish, "dump_to_report"), (publish, "publish_run_report"), (cli, "_record")]
     for module, name in [*jobs, (results, "dump_to_result_tables"), (ingest, "import_run_from_database")]:
-        monkeypatch.setattr(module, name, lambda *arguments, name=name: calls.update({name: arguments}))
+        monkeypatch.setattr(module, name, lambda *arguments, name=name, **_: calls.update({name: arguments}))
     # These credentials are made up for the test.
     monkeypatch.setenv("LOADPRISM_DB_USER", "tester")
     monkeypatch.setenv("LOADPRISM_DB_PASSWORD", "made-up")
 
-    cli.main(["report", "drop", "output"])
+    cli.main(["report", "drop", "output", "--text-ids", "--multiline", "--collation", "UTF8_LCASE"])
     cli.main(["results", "drop", "output", "--api-prefix", "/shop", "--positions", "2", "7"])
     cli.main(["import", "jdbc:example", "nightly", "output"])
 
-    assert calls["dump_to_report"][1:] == ("drop", "output")
-    assert calls["dump_to_result_tables"][3:] == ("/shop", [2, 7])
+    _, dumps, *settings = calls["dump_to_report"]
+    assert (dumps.folder, settings) == ("drop", ["output", "UTF8_LCASE"])
+    assert dumps.dump_format == DumpFormat(TEXT_ID_SCHEMAS, multiline=True)
+    assert calls["dump_to_result_tables"][3:] == ("/shop", [2, 7], None)
     database, _, run_name = calls["import_run_from_database"]
     assert (database.properties, run_name) == ({"user": "tester", "password": "made-up"}, "nightly")
     assert "made-up" not in repr(database)

@@ -16,10 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadprism.run import SCHEMAS
 from loadprism.sources.dump_definitions import dump_schema_check
-from loadprism.sources.dump_files import DumpFolder
+from loadprism.sources.dump_files import DumpFolder, DumpTable
 from loadprism.sources.dump_rows import dump_rejects, dump_rows
 from loadprism.sources.insert_lines import parse_batch
-from tests.builders import AWKWARD_TEXTS, definition, dump_lines, insert, make_table, rows_of, sorted_rows, write_dumps
+from tests.builders import AWKWARD_TEXTS, definition, dump_lines, insert, rows_of, sorted_rows, write_dumps
 
 TX_COLUMNS = SCHEMAS["tx"].names
 TX_DEFINITION = definition("tx", "tx_id bigint", "script_id bigint", "success tinyint(1)", "err_msg text")
@@ -155,7 +155,7 @@ def test_a_statement_uses_the_nearest_earlier_definition_in_its_own_file(spark):
     loaded = dump_rows(lines).orderBy("line_no").select("tx_id", "script_id")
 
     assert rows_of(loaded) == [(1, 2), (1, 2), (2, 1), (1, 2)]
-    assert sorted_rows(dump_rejects(lines)) == [
+    assert sorted_rows(dump_rejects(DumpTable(lines).text())) == [
         ("a.sql", 1, "tx", "no_columns", statement),
         ("b.sql", 1201, "tx", "no_columns", statement),
     ]
@@ -170,7 +170,8 @@ def test_megabyte_lines_load_whole(spark):
 
 def test_schema_check_judges_the_last_definition(spark):
     last = definition("tx", "extra blob", "tx_id VARCHAR(9)", "err_msg MediumText", "success int(1)", "success text")
-    checks = dump_schema_check(dump_lines(spark, {"a.sql": TX_DEFINITION + last}))
+    dumps = DumpTable(dump_lines(spark, {"a.sql": TX_DEFINITION + last}))
+    checks = dump_schema_check(dumps.paths(), dumps.text())
     found = {(row.table_name, row.column_name): tuple(row[3:]) for row in checks.collect()}
     assert len(found) == 19
     assert [found["tx", name] for name in TX_COLUMNS] == [
@@ -191,14 +192,14 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, setting):
     dumps = {"suite/big ü+%41[1].sql": [f"line {n}" * (n % 5) for n in range(900)], "small.sql": ["a\rb", ""]}
     folder = DumpFolder(spark, write_dumps(tmp_path / "drop [x]", dumps))
 
-    assert sorted_rows(folder.lines()) == numbered(dumps)
-    assert sorted_rows(folder.lines(only=folder.paths())) == numbered(dumps)
-    assert folder.lines(only=make_table(spark, "dump_path string", [("small.sql",)])).count() == 2
+    assert sorted_rows(folder.text().lines) == numbered(dumps)
+    assert sorted_rows(folder.text(only=folder.paths()).lines) == numbered(dumps)
+    assert folder.text(only=folder.paths().where("dump_path = 'small.sql'")).lines.count() == 2
     assert rows_of(DumpFolder(spark, f"{folder.folder}/small.sql").paths()) == [("small.sql",)]
 
 
 def test_numbering_fails_rather_than_lose_rows_when_splits_change(spark, tmp_path, setting):
-    lines = DumpFolder(spark, write_dumps(tmp_path, {"a.sql": ["some text"] * 500})).lines()
+    lines = DumpFolder(spark, write_dumps(tmp_path, {"a.sql": ["some text"] * 500})).text().lines
     setting("spark.sql.files.maxPartitionBytes", 2000)
     with pytest.raises(PySparkException, match="split anew"):
         lines.collect()
@@ -209,7 +210,7 @@ def test_dumps_may_be_compressed_in_pieces_or_from_windows(spark, tmp_path):
     (tmp_path / "packed.sql.gz").write_bytes(gzip.compress(b"one\ntwo"))
     (tmp_path / "windows.sql").write_bytes(b"\xef\xbb\xbfone\r\ntwo\r\n")
     (tmp_path / ".uploading.sql").write_bytes(b"half")
-    assert sorted_rows(DumpFolder(spark, str(tmp_path)).lines()) == numbered(
+    assert sorted_rows(DumpFolder(spark, str(tmp_path)).text().lines) == numbered(
         {"a/b.sql": ["one", "two", "three"], "packed.sql.gz": ["one", "two"], "windows.sql": ["one", "two"]}
     )
 
@@ -217,6 +218,6 @@ def test_dumps_may_be_compressed_in_pieces_or_from_windows(spark, tmp_path):
 def test_a_statement_that_is_not_utf8_is_rejected(spark, tmp_path):
     statements = [insert("tx", [(1, 1, 0, "früh")]), insert("tx", [(2, 1, 0, "plain")])]
     (tmp_path / "latin.sql").write_bytes("\n".join(statements).encode("latin-1"))
-    lines = DumpFolder(spark, str(tmp_path)).lines()
-    assert rows_of(dump_rejects(lines).select("line_no", "reason")) == [(1, "syntax")]
-    assert rows_of(dump_rows(lines).select("tx_id")) == [(2,)]
+    text = DumpFolder(spark, str(tmp_path)).text()
+    assert rows_of(dump_rejects(text).select("line_no", "reason")) == [(1, "syntax")]
+    assert rows_of(dump_rows(text.lines).select("tx_id")) == [(2,)]

@@ -6,9 +6,13 @@ import csv
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from loadprism.plans import publish, results
 from loadprism.run import API_BREAKDOWN, RESULT
+from loadprism.sources import files
+from loadprism.sources.dump_files import DumpFolder
 from loadprism.sources.exports import ExportFolder, Section
 from loadprism.sources.store import named
 from tests.builders import AWKWARD_TEXTS, make_table, rows_of, simple_dump, sorted_rows, write_dumps
@@ -66,6 +70,54 @@ def test_a_new_export_replaces_only_its_own_run(spark, tmp_path):
     assert files_of(tmp_path, "a", 3, "notes") == [[["A Note", "Place"]]]
 
 
+def test_someone_who_opens_the_folder_finds_one_complete_current_export(spark, tmp_path, monkeypatch):
+    exports, more = ExportFolder(spark, str(tmp_path)), Section("more", NOTES.columns, NOTES.order)
+
+    def export(run: str, text: str, last_note: str = "note") -> None:
+        rows = notes(spark, [(run, text, 1)]).repartition(1)
+        exports.write(named(spark, run), {NOTES: rows, more: rows.selectExpr("run_name", last_note, "place")})
+
+    def visible() -> list[tuple]:
+        found = sorted(tmp_path.glob("[!_]*/[!_]*/*/*.csv"))
+        assert all((path.parents[1] / "_COMPLETE").exists() for path in found)
+        return [(path.parent.name, path.read_text().split()[-1]) for path in found]
+
+    export("nightly", "first")
+    export("Nightly", "second")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        export("nightly", "stopped", last_note="string(raise_error('lost')) AS note")
+    assert visible() == [("section=more", "second,1"), ("section=notes", "second,1")]
+    assert len(list(tmp_path.glob("run=nightly/_replaced/export=1/*/*.csv"))) == 2
+
+    with monkeypatch.context() as patch:
+        patch.setattr(exports, "_retire", lambda *_: None)
+        export("nightly", "stopped_late")
+    assert rows_of(exports.read(NOTES)) == [("nightly", "stopped_late", 1)]
+    export("nightly", "last")
+    assert visible() == [("section=more", "last,1"), ("section=notes", "last,1")]
+
+
+def test_every_file_is_loaded_or_accounted_for(spark, tmp_path):
+    names = ["_smoke test+%41.sql", "_old/b.sql", "plain.sql", ".upload.sql"]
+    drop = write_dumps(tmp_path / "drop", {name: simple_dump(name, 1000) for name in names} | {"empty.sql": []})
+
+    exports = publish.dump_to_report(spark, drop, str(tmp_path / "output"))
+
+    overall = sorted_rows(exports.read(publish.OVERALL).select("run_name", "label"))
+    assert overall == [("_smoke test+%41", names[0]), ("b", names[1]), ("plain", names[2])]
+    assert files_of(tmp_path / "output/reports", "empty", 1, "overall") == [[list(publish.OVERALL.headers.values())]]
+    (record,) = tmp_path.glob("output/ingests/*/*.csv")
+    assert ".upload.sql,.upload,passed_over" in record.read_text()
+    assert DumpFolder(spark, drop, not_dumps="^_").text().lines.select("dump_path").distinct().count() == 2
+
+
+def test_names_that_the_locale_would_hide_stop_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "hides_non_ascii_names", lambda *_: True)
+    assert DumpFolder(spark, write_dumps(tmp_path, {"plain.sql": []})).paths().count() == 1
+    with pytest.raises(OSError, match="LC_ALL"):
+        DumpFolder(spark, write_dumps(tmp_path, {"früh.sql": []})).paths()
+
+
 def test_a_report_has_three_sections_under_display_headers(spark, small_run, tmp_path):
     publish.publish_run_report(small_run, "nightly", ExportFolder(spark, str(tmp_path)))
     overall, errors, breakdown = (files_of(tmp_path, "nightly", 1, part.name)[0] for part in publish.REPORT_SECTIONS)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from loadprism import Run, read_run
 from loadprism.models.journey_chain import observed_moves
@@ -14,10 +15,15 @@ from loadprism.operators.diagnosis import step_network_time
 from loadprism.operators.request_reports import api_breakdown
 from loadprism.operators.skew import crowded_groups
 from loadprism.operators.step_reports import overall_report
+from loadprism.plans import publish
 from loadprism.queries import journeys, reports, requests, timelines
 from loadprism.sources.catalog import read_catalog_run, save_to_catalog
+from loadprism.sources.dump_files import DumpFolder, DumpTable
+from loadprism.sources.dump_rows import dump_datasets
+from loadprism.sources.exports import laid_out
+from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.scratch import broadcast_if_small, materialize, scratch_folder
-from tests.builders import at, awkward_rows, make_run, rows_of, sorted_rows
+from tests.builders import at, awkward_rows, make_run, rows_of, simple_dump, sorted_rows, write_dumps
 
 
 @pytest.fixture
@@ -62,6 +68,43 @@ def test_percentiles_never_sort_a_whole_label_by_duration(spark, data_dir, plan_
     assert windows and all("time_active_band" in window for window in windows)
 
 
+@pytest.fixture
+def all_plans_of(plan_of, monkeypatch):
+    """The plans of the tables that building a result writes, and that of the result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda result: "".join(plans) + plan_of(result)
+
+
+def test_the_page_breakdown_scans_each_large_table_once(spark, data_dir, all_plans_of):
+    plans = all_plans_of(reports.page_breakdown(spark, data_dir))
+    assert plans.count("tx_objects.parquet") == plans.count("tx_steps.parquet") == 1
+
+
+def test_a_dump_s_text_is_read_twice(spark, tmp_path, all_plans_of):
+    dumps = DumpFolder(spark, write_dumps(tmp_path, {"a.sql": simple_dump("A", 1)}))
+    assert all_plans_of(dump_datasets(dumps.text())).count("FileScan text") == 2
+
+
+def test_an_exported_section_is_sorted_once(small_run, plan_of):
+    for section, report in publish.REPORT_SECTIONS.items():
+        rows = report(small_run).selectExpr("*", "'nightly' AS run_name")
+        assert plan_of(laid_out(section, rows)).count("rangepartitioning") == 1
+
+
+def test_the_key_range_of_a_wave_or_lookup_reaches_the_scan(spark, data_dir, tmp_path, plan_of):
+    dumps = DumpTable(spark.read.parquet(f"{data_dir}/dump_lines.parquet"))
+    assert "LessThanOrEqual(dump_path," in plan_of(dumps.text(only=dumps.paths().limit(2)).lines)
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(100))
+    assert "GreaterThanOrEqual(id,90)" in plan_of(table.read(matching=spark.range(90, 95)))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, data_dir, plan_of):
     run = read_run(spark, data_dir)
     stored = materialize(run.tx, "tx")

@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 
 from loadprism.plans import curation, ingest, results
 from loadprism.run import API_BREAKDOWN, RESULT, SCHEMAS, Run, SchemaError
+from loadprism.sources import files
+from loadprism.sources.dump_archive import DumpArchive
 from loadprism.sources.dump_files import DumpFolder, DumpTable
 from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.store import RunStore
@@ -74,6 +76,36 @@ def test_a_stopped_load_is_invisible_and_a_restart_doubles_nothing(spark, store,
     ]
 
 
+def test_waves_list_the_folder_once_and_open_each_file_in_one_wave(spark, store, tmp_path, monkeypatch):
+    dumps = {f"{number}.sql": simple_dump("A", number) for number in range(5)}
+    folder, listings, waves = DumpFolder(spark, write_dumps(tmp_path / "drop", dumps)), [], []
+    walk, read = files.walk, DumpFolder._read
+    monkeypatch.setattr(files, "walk", lambda *arguments: listings.append(arguments) or walk(*arguments))
+    monkeypatch.setattr(DumpFolder, "_read", lambda own, paths: waves.append(sorted(paths)) or read(own, paths))
+
+    runs = store.runs(ingest.ingest_dumps(folder, store, runs_per_commit=2))
+
+    assert len(listings) == 1
+    assert [[int(path[-5]) for path in wave] for wave in waves] == [[0, 1], [2, 3], [4]]
+    assert sorted_rows(runs.steps.select("run_name", "time_active")) == [(str(number), number) for number in range(5)]
+
+
+def test_someone_else_s_name_is_never_taken_over(spark, store, small_run):
+    store.register(make_table(spark, "db_name string, load_state string", [("hr", None)]))
+    with pytest.raises(PermissionError, match="hr"):
+        store.save_run("HR", small_run)
+    with pytest.raises(PermissionError, match="hr"):
+        store.save_table("Hr", "numbers", spark.range(1), "replace")
+    assert rows_of(store.catalog()) == [("hr", None)]
+
+
+def test_an_archive_keeps_every_delivery_once(spark, tmp_path):
+    archive = DumpArchive(spark, str(tmp_path))
+    one, two = (DumpTable(dump_lines(spark, {f"{label}.sql": simple_dump(label, 100)})).text() for label in "AB")
+    assert [archive.append(*call) for call in ((one, "first"), (two, "second"), (one, "first"))] == [True, True, False]
+    assert sorted_rows(archive.table("step").select("label")) == [("A",), ("B",)]
+
+
 def test_append_and_replace_touch_only_their_own_run(spark, store):
     store.save_table("a", "numbers", spark.range(2), "append")
     store.save_table("b", "numbers", spark.range(1), "append")
@@ -90,7 +122,7 @@ def test_runs_may_have_any_name(spark, store):
     rows = make_table(spark, "run_name string, size int", [(name, len(name)) for name in names])
     store.save_table_of_runs(rows, "sizes", rows, "replace")
     wanted = [name.upper() for name in names if name != "7"]
-    found = store.table_of_runs(make_table(spark, "run_name string", zip(wanted)), "sizes")
+    found = store.tables_of_runs(make_table(spark, "run_name string", zip(wanted))).read("sizes")
     assert sorted_rows(found) == sorted_rows((name, len(name)) for name in wanted)
 
 
@@ -167,13 +199,13 @@ def test_a_sample_keeps_whole_tx_of_every_stratum_whatever_the_row_order(spark,
 
 def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     schema = "key string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     expected = {}
     assert table.read().isEmpty()
     for changes in ({"a": 1, None: 1}, {"b": 2, None: 2}, {"a": 3}, {"a": 3}, {}):
         table.upsert(make_table(spark, schema, changes.items()))
         expected |= changes
         assert sorted_rows(table.read()) == sorted_rows(expected.items())
-    assert all("version=5" in path for path in table.read().inputFiles())
-    assert len(table.unused_folders()) == 4
+    assert table.unused_folders() == [table.versions.folder(version) for version in (1, 2, 3)]
+    assert all("version=4" in path or "version=5" in path for path in table.read().inputFiles())
     assert rows_of(table.read(matching=make_table(spark, "key string", [("b",)]))) == [("b", 2)]

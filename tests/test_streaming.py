@@ -6,6 +6,7 @@ import dataclasses
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadprism.operators.step_reports import label_percentiles, step_summary
 from loadprism.plans.incremental import StepTotals
+from loadprism.sources import files, versions
 from loadprism.sources.dump_archive import DumpArchive
 from loadprism.sources.dump_files import DumpFolder
 from loadprism.sources.tables import PARQUET_NAMES
@@ -104,11 +106,13 @@ def test_dump_monitor_loads_each_dump_exactly_once_however_old(spark, tmp_path):
     drop = write_dumps(tmp_path / "drop", {"a/run.sql": [*simple_dump("A", 100), "INSERT INTO `step` VALUES ("]})
     monitor = dump_monitor(DumpFolder(spark, drop), str(tmp_path / "monitor"))
     crash_after_storing(monitor)
-    write_dumps(tmp_path / "drop", {"b/RUN.sql": simple_dump("B", 300)})
+    write_dumps(tmp_path / "drop", {"b/RUN.sql": simple_dump("B", 300), "_c/_run.sql": simple_dump("C", 500)})
     os.utime(tmp_path / "drop" / "b" / "RUN.sql", (1e9, 1e9))
     monitor.catch_up()
+    monitor.sweep()
 
     assert sorted_rows(monitor.read().where("table_name = 'step'")) == [
+        ("_c/_run.sql", "step", 1, 0, 500),
         ("a/run.sql", "step", 1, 1, 100),
         ("b/RUN.sql", "step", 1, 0, 300),
     ]
@@ -130,3 +134,29 @@ def test_steps_wait_for_their_tx_and_a_repeated_batch_counts_once(spark, tmp_pat
         ("A", 2, 100, 300, 200.0, 100.0, 2, 3),
         (None, 0, None, None, None, None, 3, 3),
     ]
+
+
+def test_a_batch_costs_what_it_brings_however_long_the_test_has_run(spark, whole_run, tmp_path, monkeypatch):
+    """Each batch brings ten tx and the steps of the next ten. Step 2 of every tx comes a batch after it."""
+    n_batches, scratch = 26, Path(spark.conf.get("spark.checkpoint.dir"))
+    for batch in range(n_batches):
+        ids = range(10 * batch, 10 * batch + 10)
+        steps = [(tx_id + 10, 1, 1, "Early", 100) for tx_id in ids] + [(tx_id - 10, 2, 2, "Late", 100) for tx_id in ids]
+        for name, rows in (("tx", [(tx_id, 1, 1) for tx_id in ids]), ("step", steps)):
+            (folder := tmp_path / "feeds" / PARQUET_NAMES[name]).mkdir(parents=True, exist_ok=True)
+            pq.write_table(run_table(name, rows), folder / f"{batch}.parquet")
+            os.utime(folder / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
+    glob, listed, before = files.glob, [], set(scratch.glob("*/*"))
+    monkeypatch.setattr(files, "glob", lambda *arguments: listed.append(len(found := glob(*arguments))) or found)
+    feeds = read_feeds(spark, str(tmp_path / "feeds"), whole_run.scripts, maxFilesPerTrigger="1")
+    monitor = monitors.step_monitor(feeds, str(tmp_path / "monitor"))
+
+    monitor.catch_up()
+
+    assert sorted_rows(monitor.read().select("label", "n")) == [("Early", 250), ("Late", 250)]
+    assert max(listed) <= 2 * versions.PAGE_VERSIONS < 2 * n_batches
+    assert set(scratch.glob("*/*")) == before
+    written = Counter()
+    for path in tmp_path.glob("monitor/table/outcomes/version=*/*/*.parquet"):
+        written[path.parents[1].name] += pq.read_metadata(path).num_rows
+    assert Counter(written.values()) == {10: 23, 80: 3}
