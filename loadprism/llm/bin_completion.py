@@ -15,6 +15,9 @@ from itertools import islice
 
 Filling = tuple[int, ...]
 
+#: The steps per piece for a first look at the whole tree, and for a search over only some of the bins.
+_STEPS_AT_FIRST, _STEPS_PER_ATTEMPT = 8, 100
+
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Bins of lengths: each length, longest first, goes to the fullest bin that has room for it."""
@@ -146,7 +149,28 @@ class _Search:
 def complete_bins(lengths: Sequence[int], capacity: int, steps: int) -> list[list[int]]:
     """Pack all lengths, each from 1 to ``capacity``, into as few bins as ``steps`` steps of search can find.
 
+    In a tree over thousands of bins, the search would never get back to its first choices. So after a short try
+    it turns to the emptiest bins and a few others, and takes twice as many whenever it gains nothing, up to all.
     The result never has more bins than best-fit decreasing, and is optimal unless the steps run out.
     """
-    incumbent = best_fit_decreasing(lengths, capacity)
-    return _Search(lengths, capacity, steps).improve(incumbent, fewest_bins_bound(lengths, capacity))
+    bound, allowed = fewest_bins_bound(lengths, capacity), min(steps, _STEPS_AT_FIRST * len(lengths))
+    bins = _Search(lengths, capacity, allowed).improve(best_fit_decreasing(lengths, capacity), bound)
+    steps, width = steps - allowed, 4
+    # Two pieces that fill a bin are together in some optimal packing.
+    pairs = [content for content in bins if sum(content[:2]) == capacity]
+    bins = [content for content in bins if sum(content[:2]) < capacity]
+    while len(pairs) + len(bins) > bound and steps > 0:
+        bins.sort(key=sum)
+        chosen, others = bins[:width], bins[width:]
+        spread = slice(None, None, max(len(others) // width, 1))
+        chosen += others[spread]
+        del others[spread]
+        pieces = [length for content in chosen for length in content]
+        allowed = min(steps, _STEPS_PER_ATTEMPT * len(pieces)) if others else steps
+        search = _Search(pieces, capacity, allowed)
+        improved = search.improve(chosen, fewest_bins_bound(pieces, capacity))
+        bins, steps = others + improved, steps - allowed + search.steps
+        if not others:
+            break
+        width *= 1 if len(improved) < len(chosen) else 2
+    return pairs + bins
