@@ -6,10 +6,12 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadprism.sources.scratch import lookup_table
+from loadprism.sources.numbering import NumberedScan, with_splits
+from loadprism.sources.scratch import lookup_table, materialize
 
 
 def text_of(column: str = "text") -> Column:
@@ -41,6 +43,20 @@ def without(docs: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     return unboxed(boxed(docs, key).join(lookup_table(rejected.select("row_key"), "rejected"), "row_key", "left_anti"))
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and each row's ``position``, from 1, in the order in which the table was written.
+
+    Spark doesn't read files in name order, so an order is lost with writing unless it is recovered like this.
+    Rows that don't come straight from files are written first, and so keep the order that they have.
+    """
+    texts = docs.select("doc_id", "text")
+    try:
+        texts.metadataColumn("_metadata")
+    except AnalysisException:
+        texts = materialize(texts, "ordered-texts")
+    return NumberedScan(with_splits(texts), "position", {"series": F.lit(0)}).rows().drop("series")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` for at most ``max_examples`` of the ids in ``labels``, drawn by hash.
 

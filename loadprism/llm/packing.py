@@ -2,7 +2,8 @@
 
 Pieces are ranked by length and dealt in turn to groups of bounded size. Every group thus has the corpus's
 own mix of long and short pieces, and packing each on its own, by bin completion, costs only about one
-sequence per group. Only lengths go to those tasks; the token ids stay in the JVM.
+sequence per group. Where the documents have an order to keep, a group is instead a stretch of that order.
+Only lengths go to the groups' tasks; the token ids stay in the JVM.
 """
 
 from __future__ import annotations
@@ -24,15 +25,18 @@ _PLACE = ("sequence_id", "offset")
 #: Pieces of one length are ranked by this many bits of a hash, in bands, so a common length isn't one task.
 _TIE_BITS = 36
 
+#: The bits for a piece's number within its document, where pieces are numbered in the documents' order.
+_PIECE_BITS = 22
 
-def _pack_group(group: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    """Place a group's pieces. A sequence takes the number of its first piece."""
+
+def _pack_group(group: pa.Table, capacity: int, steps: int) -> pa.Table:
+    """Place a group's pieces. A sequence takes the number of its longest piece."""
     pieces = group.sort_by("turn").to_pydict()
     by_length = defaultdict(list)
     for number, length in zip(pieces["piece_no"], pieces["length"]):
         by_length[length].append(number)
     places = []
-    for lengths in complete_bins(pieces["length"], capacity, steps_per_piece * len(group)):
+    for lengths in complete_bins(pieces["length"], capacity, steps):
         sequence_id, offset = by_length[lengths[0]][-1], 0
         for length in lengths:
             places.append({"piece_no": by_length[length].pop(), "sequence_id": sequence_id, "offset": offset})
@@ -40,29 +44,34 @@ def _pack_group(group: pa.Table, capacity: int, steps_per_piece: int) -> pa.Tabl
     return pa.Table.from_pylist(places)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 16_384, steps_per_piece: int = 40) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, order: str | None = None, group_pieces: int = 16_384, steps: int = 600_000
+) -> DataFrame:
     """The whole rows of ``token_pieces`` with their ``sequence_id`` and their ``offset`` in it, gapless from 0.
 
-    No sequence exceeds ``capacity``. ``steps_per_piece`` limits how long the search tries to beat best fit;
-    every piece is placed whatever it is. Which pieces share a sequence depends on the rows alone, but the
-    sequence numbers are arbitrary. A length that is null or outside 1 to ``capacity`` is an error.
+    No sequence exceeds ``capacity``. ``steps`` limits how long each group's search tries to beat best fit; every
+    piece is placed whatever it is. Which pieces share a sequence depends on the rows alone. Sequence numbers are
+    arbitrary, unless ``order`` names a column with each document's own position, below 2 ** 41: then they follow
+    it, group by group. A length that is null or outside 1 to ``capacity`` is an error.
     """
-    tie = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 64 - _TIE_BITS).alias("tie")
-    number = F.monotonically_increasing_id().alias("piece_no")
-    stored = materialize(boxed(pieces, F.col("length").cast("long"), tie, number), "pieces")
+    length = F.col("length").cast("long")
+    if order:
+        number = turn = F.col(order).cast("long") * 2**_PIECE_BITS + F.col("piece")
+    else:
+        number = F.monotonically_increasing_id()
+        turn = F.shiftleft(length, _TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 64 - _TIE_BITS)
+    stored = materialize(boxed(pieces, length, turn.alias("turn"), number.alias("piece_no")), "pieces")
     fits = f"coalesce(length BETWEEN 1 AND {capacity}, false)"
     counts = stored.agg(*expressions(short=f"count_if(length < {capacity})", unfit=f"count_if(NOT {fits})")).first()
     if counts.unfit:
         raise ValueError(f"{counts.unfit} pieces have no length between 1 and {capacity}")
-    is_short = F.col("length") < capacity
-    turns = stored.where(is_short).selectExpr("piece_no", "length", f"shiftleft(length, {_TIE_BITS}) | tie AS turn")
+    is_short, n_groups = F.col("length") < capacity, counts.short // group_pieces + 1
+    dealing = f"DIV {counts.short // n_groups + 1}" if order else f"% {n_groups}"
     places = (
-        with_running(turns, [], "turn", "1", band_bits=(_TIE_BITS - 12, 6, 8))
-        .selectExpr(*turns.columns, f"coalesce(before, 0) % {counts.short // group_pieces + 1} AS group")
+        with_running(stored.where(is_short).drop("row"), [], "turn", "1", band_bits=(_TIE_BITS - 12, 6, 8))
+        .selectExpr("piece_no", "length", "turn", f"coalesce(before, 0) {dealing} AS group")
         .groupBy("group")
-        .applyInArrow(
-            lambda group: _pack_group(group, capacity, steps_per_piece), "piece_no long, sequence_id long, offset long"
-        )
+        .applyInArrow(lambda group: _pack_group(group, capacity, steps), "piece_no long, sequence_id long, offset long")
     )
     shared = stored.where(is_short).join(lookup_table(places, "places"), "piece_no").select("row", *_PLACE)
     alone = stored.where(~is_short).selectExpr("row", "piece_no AS sequence_id", "0L AS offset")

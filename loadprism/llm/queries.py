@@ -38,10 +38,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def checksummed_pieces(docs: DataFrame) -> DataFrame:
+def checksummed_pieces(docs: DataFrame, *carried: str) -> DataFrame:
     """The documents' pieces, with the CRC-32 of their ids."""
-    pieces = token_pieces(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "ids")
+    pieces = token_pieces(docs, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT, keep=("doc_id", *carried))
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "ids", *carried)
 
 
 def quality_log_ratios(spark: SparkSession, data_dir: str) -> np.ndarray:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from loadprism.llm.batches import byte_runs, cut_words, offsets_of, ranges, schema_after, slices
-from loadprism.llm.corpus import read_tokenizer, text_of
+from loadprism.llm.corpus import read_tokenizer, text_of, unboxed
 
 _WORDS_PER_CALL = 128
+_PIECE_COLUMNS = ("piece", "start", "length", "ids")
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 #: First bytes of characters that can be neither white space nor the start of a special token.
@@ -58,7 +60,7 @@ def _token_ids(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np
     return (words.expand(word_ids, starts, lengths) for words in cut)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
+def _pieces(rows: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
     totals = np.diff(bounds) + 1
     n_pieces = -(-totals // capacity)
     owner = np.repeat(np.arange(len(totals)), n_pieces)
@@ -66,12 +68,14 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
     ends = totals[owner] - (n_pieces[owner] - 1 - piece) * capacity
     lengths = np.minimum(ends, capacity)
     content = byte_runs(np.insert(ids, bounds[1:], end_id), 4 * offsets_of(lengths), pa.binary())
-    columns = [doc_ids.take(owner), piece.astype(np.int32), ends - lengths, lengths, content]
-    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+    columns = [rows.take(owner), piece.astype(np.int32), ends - lengths, lengths, content]
+    return pa.record_batch(columns, ["row", *_PIECE_COLUMNS])
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Each document's ids and then ``end_id``, as rows of ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Each document's ids and then ``end_id``, as rows of ``keep``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is one piece unless it exceeds ``capacity``. Then its first piece takes the remainder and all
     others are full. ``start`` counts the document's ids before the piece, and ``ids`` holds the piece as
@@ -85,7 +89,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         for batch in batches:
             tokenizer, parts = tokenizer or _load(description), list(slices(batch))
             for part, (ids, bounds) in zip(parts, _token_ids(tokenizer, [part["text"] for part in parts])):
-                yield _pieces(part["doc_id"], ids, bounds, capacity, end_id)
+                yield _pieces(part["row"], ids, bounds, capacity, end_id)
 
-    texts = docs.select("doc_id", text_of())
-    return texts.mapInArrow(task, schema_after(texts, "piece int, start long, length long, ids binary"))
+    texts = docs.select(F.struct(*keep).alias("row"), text_of())
+    pieces = texts.mapInArrow(task, schema_after(texts, "piece int, start long, length long, ids binary"))
+    return unboxed(pieces, _PIECE_COLUMNS)
