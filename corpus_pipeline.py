@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadprism.llm import importance, mixing, packing, quality_rules, queries, simhash
-from loadprism.sources.scratch import materialize
+from loadprism.llm import corpus, importance, mixing, packing, quality_rules, queries, simhash
+from loadprism.sources import files
+from loadprism.sources.scratch import scratch_folder, scratch_scope
 from loadprism.sources.tables import read_table
 
 
@@ -36,9 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
-    packed = packing.pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
-    return packed.select(*packed.drop("ids").columns, "ids")
+    """One row per piece of a document, with its token ids and its place; sequence numbers follow the mixture."""
+    pieces = queries.checksummed_pieces(corpus.in_stored_order(docs), "position")
+    packed = packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS, order="position")
+    return packed.select(*packed.drop("ids", "position").columns, "ids")
 
 
 STAGES = [
@@ -54,5 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(files.literal(folder))
     return docs
