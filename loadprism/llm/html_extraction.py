@@ -38,12 +38,12 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Pass marks down the tree, except from wrappers like ``with-sidebar`` that hold a headline and most text."""
+    """Pass marks down the tree. Those like ``with-sidebar`` on a headed article or on most of a page don't count."""
     for node in nodes[:0:-1]:
         node.parent.chars += node.chars
         node.parent.has_headline |= node.has_headline
     for node in nodes[1:]:
-        is_wrapper = node.has_headline and 2 * node.chars > nodes[0].chars
+        is_wrapper = node.has_headline and (node.tag in ("article", "main") or 2 * node.chars > nodes[0].chars)
         node.is_furniture = node.parent.is_furniture or node.is_furniture and not is_wrapper
 
 

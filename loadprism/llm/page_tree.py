@@ -38,6 +38,9 @@ _ARTICLE_WORDS = _names("article content entry post story")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+#: A character reference that is far out of range and may have more digits than Python agrees to convert.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -70,7 +73,9 @@ class _Open(NamedTuple):
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    names = " ".join(attributes[name] or "" for name in attributes.keys() & {"class", "id", "role"})
+    # A heading's id usually just repeats its text.
+    telling = {"class", "role"} if tag in HEADINGS else {"class", "id", "role"}
+    names = " ".join(attributes[name] or "" for name in attributes.keys() & telling)
     words = set(map(str.lower, _NAME_WORD.findall(names)))
     marks = {tag} & _FURNITURE | words & _FURNITURE_WORDS
     # An article's own header holds its headline.
@@ -107,7 +112,7 @@ class _TreeBuilder(HTMLParser):
         attributes = dict(attrs)
         is_unseen |= tag in _UNSEEN or "hidden" in attributes
         is_unseen |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        is_furniture = _is_furniture(tag, attributes, block.in_article)
+        is_furniture = block.tag != "pre" and _is_furniture(tag, attributes, block.in_article)
         if tag in _BLOCKS:
             in_article = block.in_article or tag in ("article", "main")
             block = Node(tag, block, None, is_furniture, in_article, has_headline=tag == "h1")
@@ -141,7 +146,7 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Only runs have counts so far."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_NUMBER.sub("\ufffd", html))
     # What the parser still holds back is either text or markup that the page's end cut off.
     if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):
         builder.close()

@@ -40,13 +40,13 @@ def test_an_article_in_two_parts_passes_the_threshold():
 @pytest.mark.parametrize(
     "page",
     [
-        "<header><h1>Site</h1>{links}</header><article><header><h1>Title</h1></header>{body}</article><footer>{chatter}",
+        "<header><h1>Us</h1>{links}</header><article><header><h1>Title</h1></header>{body}</article><footer>{chatter}",
         '<div class="cookieNotice">{chatter}</div><main><h1>Title</h1><div>{body}</div><aside>{chatter}</aside></main>',
         '<article><h1>Title</h1>{body}<section id="comments"><article>{chatter}{chatter}</article></section></article>',
         '<div class="with-sidebar"><div><h1>Title</h1><div>{body}</div></div><div class="sidebar"><p>Hi</div></div>',
         "<form><div>{links}</div><div><div><h1>Title</h1></div><div>{body}</div></div></form>",
         '<article><h1>Title</h1><div class="ad">Buy</div>{body}<form>Mail <button>Go</button></form>{links}</article>',
-        '<article><div><h1>Title</h1>{body}<div class="comments">{chatter}' + "{chatter}" * 5 + "</div></div></article>",
+        '<article><div><h1>Title</h1>{body}<div class="comments">' + "{chatter}" * 6 + "</div></div></article>",
         '<div><h1>Title</h1><div><a href="/offer">Buy one now</a></div>{body}</div><div>{chatter}</div>',
         "<article><h2>Title</h2><div>{body}</div></article><div>{chatter}{chatter}</div>",
         "<table><tr><td>{links}<td><h1>Title</h1>{body}<tr><td><a href=/>Home</a> 2024</table>",
@@ -67,6 +67,9 @@ def test_layouts(page):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c --><p>text<p hidden>no</p>', "text"),
         ('<p>1 < 2 <span style="display: none">no</span><![odd]><img alt="a > b">', "1 < 2"),
         ('<p>cut off <a href="htt', "cut off"),
+        ('<article><h2 id="related-work">a</h2><pre><span class="comment"># b</span></pre></article>', "a\n# b"),
+        ('<article class="tag-social"><h1>a</h1><p>b</article><footer>a much longer footer</footer>', "a\nb"),
+        pytest.param("<p>a&#" + "9" * 5000 + ";", "a\ufffd", id="overlong number"),
         ("no markup, R&D", "no markup, R&D"),
         (f"<nav>{LINKS}</nav><footer>All rights reserved</footer>", ""),
         pytest.param("<div>" * 30_000 + "deep", "deep", id="deep"),
@@ -88,7 +91,7 @@ def test_tag_soup_gives_trimmed_lines(parts):
 
 def test_odd_rows_and_an_empty_table(spark):
     schema = "page_id long, url string, html string"
-    rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>a"), (3, "u", "<p>b"), (3, "u", "<p>b"), (4, "u", BODY * 900)]
+    rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>a"), *[(3, "u", "<p>b")] * 2, (4, "u", BODY * 900)]
     texts = ["", "", "a", "b", "b", "\n".join(PARAGRAPHS * 900)]
     found = extract_main_text(with_clashing_columns(make_table(spark, schema, rows)).selectExpr("*", "1 AS text"))
     assert sorted_rows(found) == sorted_rows((*row[:2], text) for row, text in zip(rows, texts))
