@@ -118,6 +118,8 @@ def cut_words(parts: list[pa.Array], starts_word: Callable[[np.ndarray], np.ndar
         edges = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
         content = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
         is_cut = np.append(starts_word(content), True)
+        # What follows a text's last byte belongs to another text and is no reason to cut.
+        is_cut[edges - edges[0] - 1] = False
         is_cut[edges - edges[0]] = True
         cuts = np.flatnonzero(is_cut)
         words.append(byte_runs(content, cuts, pa.string()))

@@ -24,7 +24,8 @@ def test_shards_equal_walking_the_ring_key_by_key(spark, slack):
     docs = spark.range(3000).toDF("doc_id")
     positions, owners = zip(*sharding.ring_nodes(spark, 7, 3))
     room = sharding.shard_capacities(3000, 7, slack)
-    keys = [(bisect_left(positions, at) % 21, at, key) for key, at in docs.selectExpr("*", "xxhash64(doc_id)").collect()]
+    hashed = docs.selectExpr("doc_id", "xxhash64(doc_id)").collect()
+    keys = [(bisect_left(positions, position) % 21, position, key) for key, position in hashed]
     expected = {}
     for reach in (1, 21):
         for arc, _, key in sorted(keys):
