@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions import moments
@@ -47,10 +47,10 @@ def tx_duration_summary(run: Run) -> DataFrame:
     )
 
 
-def _at_grains(rows: DataFrame, *grains: str) -> DataFrame:
+def _at_grains(rows: DataFrame, grains: Column) -> DataFrame:
     """Each row once per ``grain``, with the keys blanked that the grain doesn't use."""
     grain = F.col("grain")
-    return rows.withColumn("grain", F.explode(F.lit(list(grains)))).withColumns(
+    return rows.withColumn("grain", F.explode(grains)).withColumns(
         {
             "script_id": F.when(grain.isin("script_label", "script"), F.col("script_id")),
             "label": F.when(grain.isin("script_label", "label"), F.col("label")),
@@ -69,15 +69,15 @@ def latency_rollup(run: Run) -> DataFrame:
     steps = timed(run.steps)
     tx = of_known_scripts(successful_tx(run), run)
     bins = histogram(steps.join(tx, "tx_id"), ["script_id", "label"])
-    bins = _at_grains(bins, "script_label", "script", "label", "run")
+    bins = _at_grains(bins, F.lit(["script_label", "script", "label", "run"]))
     ranked = with_ranks(bins.groupBy(*keys, "time_active").agg(F.sum("n").alias("n")), keys)
 
-    visits = steps.select("tx_id", "label").distinct()
-    per_label = visits.join(tx, "tx_id").groupBy("script_id", "label").count()
-    per_script = visits.select("tx_id").distinct().join(tx, "tx_id").groupBy("script_id").count()
-    per_script = per_script.withColumn("label", F.lit(None))
+    with_and_without_label = steps.groupingSets([["tx_id", "label"], ["tx_id"]], "tx_id", "label")
+    visits = with_and_without_label.agg(F.grouping("label").alias("any_label"))
+    visitors = visits.join(tx, "tx_id").groupBy("script_id", "label", "any_label").count()
+    grains = F.expr("if(any_label = 1, array('script', 'run'), array('script_label', 'label'))")
     return (
-        stacked(ranked, _at_grains(per_label, "script_label", "label"), _at_grains(per_script, "script", "run"))
+        stacked(ranked, _at_grains(visitors, grains))
         .groupBy(keys)
         .agg(*moments.histogram_moments(), F.sum("count").alias("n_tx"), strict_percentile(95).alias("p95_ms"))
         .select(*keys, "n", "n_tx", moments.mean_ms().alias("avg_ms"), "max_ms", "p95_ms")
