@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadprism.session import is_local
-from loadprism.sources.scratch import lookup_table, materialize
+from loadprism.sources.scratch import is_small, lookup_table, materialize
 
 _SPLIT = ["file_uri", "split_start"]
 
 
 def with_splits(scan: DataFrame) -> DataFrame:
     """Mark each row of a file scan or file stream with its ``file_uri`` and ``split_start``."""
-    return scan.withColumns(
-        {"file_uri": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
-    )
+    metadata = scan.metadataColumn("_metadata")
+    return scan.withColumns({"file_uri": metadata["file_path"], "split_start": metadata["file_block_start"]})
 
 
 def _pin_split_size(spark: SparkSession) -> None:
@@ -55,7 +54,8 @@ class NumberedScan:
         self._splits = materialize(splits, "splits")
 
     def rows(self) -> DataFrame:
-        offsets = lookup_table(self._splits.drop("notes"), "split-offsets")
+        offsets = self._splits.drop("notes")
+        offsets = F.broadcast(offsets) if is_small(self._splits) else lookup_table(offsets, "split-offsets")
         return self._numbered(self._located.drop(*self._series).join(offsets, _SPLIT, "left"))
 
     def notes(self) -> DataFrame:

@@ -68,15 +68,20 @@ def materialize(rows: DataFrame, purpose: str, compression: str = "snappy") -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 
+def is_small(stored: DataFrame, limit: int = BROADCAST_LIMIT) -> bool:
+    """Whether a materialized table's files are within the limit."""
+    uris = stored.inputFiles()
+    sizes = (files.size_of(stored.sparkSession, unquote(uri)) for uri in uris)
+    return bool(uris) and all(size <= limit for size in accumulate(sizes))
+
+
 def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Mark a materialized table for broadcast if its files are within the limit.
 
     The other side of its join then isn't shuffled at all. A larger table takes an ordinary shuffle
     join, whose hot keys adaptive execution splits.
     """
-    uris = stored.inputFiles()
-    sizes = (files.size_of(stored.sparkSession, unquote(uri)) for uri in uris)
-    return F.broadcast(stored) if uris and all(size <= limit for size in accumulate(sizes)) else stored
+    return F.broadcast(stored) if is_small(stored, limit) else stored
 
 
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:

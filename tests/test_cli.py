@@ -33,11 +33,11 @@ def test_dumps_are_checked_loaded_compared_and_validated_with_whole_results(tmp_
     assert "|step_no_label|1|1|" in shown("validate", "nightly", output)
 
 
-def test_arguments_and_credentials_reach_the_jobs(monkeypatch):
+def test_arguments_and_credentials_reach_the_jobs(monkeypatch, small_run):
     calls = {}
     jobs = [(publish, "dump_to_report"), (publish, "publish_run_report"), (cli, "_record")]
     for module, name in [*jobs, (results, "dump_to_result_tables"), (ingest, "import_run_from_database")]:
-        monkeypatch.setattr(module, name, lambda *arguments, name=name, **_: calls.update({name: arguments}))
+        monkeypatch.setattr(module, name, lambda *given, name=name, **_: calls.update({name: given}) or small_run)
     # These credentials are made up for the test.
     monkeypatch.setenv("LOADPRISM_DB_USER", "tester")
     monkeypatch.setenv("LOADPRISM_DB_PASSWORD", "made-up")

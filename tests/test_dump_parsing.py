@@ -195,7 +195,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, setting):
     assert sorted_rows(folder.text().lines) == numbered(dumps)
     assert sorted_rows(folder.text(only=folder.paths()).lines) == numbered(dumps)
     assert folder.text(only=folder.paths().where("dump_path = 'small.sql'")).lines.count() == 2
-    assert rows_of(DumpFolder(spark, f"{folder.folder}/small.sql").paths()) == [("small.sql",)]
+    assert rows_of(DumpFolder(spark, f"{folder.folder}/small.sql").paths().drop("files")) == [("small.sql",)]
 
 
 def test_numbering_fails_rather_than_lose_rows_when_splits_change(spark, tmp_path, setting):
