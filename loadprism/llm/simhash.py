@@ -6,6 +6,7 @@ rows differ anywhere by more than the limit, and only the survivors are compared
 
 The table is too large for one task. It is partitioned so that close fingerprints always share a part:
 if they differ in at most ``r`` bits, then of ``m`` blocks of bits they agree in at least ``m - r``.
+A part that a crowd of near copies overfills is partitioned again in the same way, by its remaining bits.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ from loadprism.llm.batches import map_texts, matrix, mixed
 from loadprism.llm.corpus import boxed, row_key, text_of, unboxed, without
 from loadprism.llm.linkage import merged_roots, search_buckets, with_components
 from loadprism.sources.scratch import lookup_table, materialize
+from loadprism.sources.tables import stacked
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 
+#: A part of more tiles than this is partitioned again, at most so many times; what is left is searched in tiles.
+_MAX_TILES, _MAX_REFINEMENTS = 8, 3
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
@@ -53,6 +58,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return map_texts(docs.select("doc_id", row_key("text"), text_of()), compute, "fingerprint long")
 
 
+def _widened(mask: int, blocks: int, max_distance: int) -> list[int]:
+    """The mask with each choice of all but ``max_distance`` of the blocks that its other bits are dealt into."""
+    free_bits = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    block_bits = [sum(free_bits[block::blocks]) for block in range(blocks)]
+    masks = (mask + sum(chosen) for chosen in combinations(block_bits, blocks - max_distance))
+    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
+
+
 def partition_masks(n_fingerprints: int, max_distance: int, part_rows: int) -> list[int]:
     """Bit masks, of which at least one hides all differences of any two fingerprints within ``max_distance``.
 
@@ -62,9 +75,23 @@ def partition_masks(n_fingerprints: int, max_distance: int, part_rows: int) -> l
     blocks = max_distance + 1
     while blocks < 2 * max_distance and n_fingerprints >> 64 * (blocks - max_distance) // blocks > part_rows:
         blocks += 1
-    block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(block_bits, blocks - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return _widened(0, blocks, max_distance)
+
+
+def _partitioned(table: DataFrame, masks: list[int], max_distance: int, max_rows: int) -> DataFrame:
+    """Each row of the table once for every part, or ``bucket``, that it belongs to."""
+    in_bucket = ("node", "distances", "mask", "xxhash64(mask, node & mask) AS bucket")
+    entries, settled = table.withColumn("mask", F.explode(F.lit(masks).cast("array<long>"))).selectExpr(*in_bucket), []
+    for _ in range(_MAX_REFINEMENTS):
+        overfull = lookup_table(entries.groupBy("bucket", "mask").count().where(F.col("count") > max_rows), "parts")
+        if not (masks := [row.mask for row in overfull.select("mask").distinct().collect()]):
+            break
+        wider = pa.table({"mask": masks, "wider": [_widened(mask, max_distance + 1, max_distance) for mask in masks]})
+        settled.append(entries.join(overfull, "bucket", "left_anti"))
+        crowd = entries.join(overfull, "bucket", "left_semi")
+        crowd = crowd.join(F.broadcast(table.sparkSession.createDataFrame(wider)), "mask")
+        entries = crowd.withColumn("mask", F.explode("wider")).selectExpr(*in_bucket)
+    return stacked(entries, *settled).drop("mask")
 
 
 def _search_table(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
@@ -89,10 +116,9 @@ def pivot_links(nodes: DataFrame, max_distance: int, pivots: int, tile_rows: int
     """Links that connect the distinct fingerprints in ``node`` just as all pairs within ``max_distance`` would."""
     references = mixed(np.arange(1, pivots + 1, dtype=np.uint64)).view(np.int64)
     distances = ", ".join(f"tinyint(bit_count(node ^ {pivot}L))" for pivot in references)
-    masks = partition_masks(nodes.count(), max_distance, tile_rows // 8)
-    parts = ", ".join(f"xxhash64({number}, node & {mask}L)" for number, mask in enumerate(masks))
     table = nodes.selectExpr("node", f"array({distances}) AS distances")
-    entries = table.selectExpr("*", f"explode(array({parts})) AS bucket")
+    masks = partition_masks(nodes.count(), max_distance, tile_rows // 8)
+    entries = _partitioned(table, masks, max_distance, _MAX_TILES * tile_rows).selectExpr("*", "int(NULL) AS clique")
     search = functools.partial(_search_table, max_distance=max_distance)
     return search_buckets(entries, search, "node long, root long", tile_rows)
 

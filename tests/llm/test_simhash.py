@@ -32,14 +32,14 @@ def test_some_mask_hides_any_few_differences(n_fingerprints, bits):
     assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
-@pytest.mark.parametrize("tile_rows", [2048, 16])
+@pytest.mark.parametrize("tile_rows", [2048, 16, 2])
 def test_links_connect_what_all_close_pairs_connect(spark, tile_rows):
     rng, prints = random.Random(1), set()
     for _ in range(30):
         walker = rng.getrandbits(64)
         for _ in range(20):
             prints.add(walker := walker ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(3, 6))))
-    # One dense group, whose buckets are cut into tiles.
+    # One dense group, whose parts are cut into tiles or partitioned again.
     prints |= {walker ^ rng.getrandbits(18) for _ in range(300)}
     nodes = [value - 2**63 for value in prints]
     links = rows_of(simhash.pivot_links(make_table(spark, "node long", zip(nodes)), 4, 24, tile_rows))
@@ -75,6 +75,7 @@ def test_an_empty_table(spark):
 def test_the_query_equals_a_comparison_of_all_pairs(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").collect()
     prints = {row.doc_id: slow_fingerprint(row.text) for row in docs}
-    lowest = lowest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) < 5])
+    close = [(one, other) for one, other in combinations(prints, 2) if distance(prints[one], prints[other]) <= 4]
+    lowest = lowest_reachable(prints, close)
     expected = [(doc_id, f"{value:016x}", lowest[doc_id]) for doc_id, value in prints.items()]
     assert sorted_rows(queries.simhash_duplicates(spark, data_dir)) == sorted_rows(expected)
