@@ -19,12 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadprism.functions.sql import expressions
 from loadprism.llm.batches import matrix, mixed
 from loadprism.llm.linkage import merged_roots, search_buckets, with_components
 from loadprism.sources.scratch import materialize
 
 _HAS_DIRECTION = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 
+#: Crowds of near copies are looked for among this many vectors. It also bounds the table of their sizes.
+_CROWD_SAMPLE = 1024
+
 
 class HashTables(NamedTuple):
     """How vectors are hashed: the slot ``width``, the ``projections`` per table and the number of ``tables``."""
@@ -75,21 +79,50 @@ def _bucket_keys(vectors: pa.Array, plan: HashTables) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), plan.tables).cast(pa.list_(pa.int64()))
 
 
-def _with_buckets(vectors: DataFrame, plan: HashTables) -> DataFrame:
+def _crowd_centres(nodes: DataFrame, n_nodes: int, threshold: float, tile_rows: int) -> list[np.ndarray]:
+    """The mean directions of the groups of near copies that, judging by a sample, fill more than two tiles."""
+    if n_nodes <= 2 * tile_rows:
+        return []
+    sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(_CROWD_SAMPLE).toArrow()[0].combine_chunks()
+    dimensions, centres = pc.list_value_length(sample).to_numpy(), []
+    too_few = max(2 * tile_rows * len(sample) / n_nodes, 1)
+    for dimension in np.unique(dimensions):
+        units = _unit_rows(matrix(sample.filter(dimensions == dimension)))
+        close = units @ units.T >= threshold
+        while (members := close[close.sum(axis=1).argmax()].copy()).sum() > too_few:
+            centres.append(_unit_rows(units[members].mean(axis=0, keepdims=True))[0])
+            close[:, members] = False
+    return centres
+
+
+def _cliques(vectors: pa.Array, centres: list[np.ndarray], threshold: float) -> pa.Array:
+    """The centre, if any, that a vector is within half the threshold's angle of. All such vectors link each other."""
+    dimensions, cliques = pc.list_value_length(vectors).to_numpy(), np.full(len(vectors), -1, np.int32)
+    for number, centre in enumerate(centres):
+        if len(rows := np.flatnonzero((dimensions == len(centre)) & (cliques < 0))):
+            cosines = _unit_rows(matrix(vectors.take(rows))) @ centre
+            cliques[rows[cosines > math.sqrt((1 + threshold) / 2) + 1e-9]] = number
+    return pa.array(cliques, mask=cliques < 0)
+
+
+def _hashed(vectors: DataFrame, plan: HashTables, centres: list[np.ndarray], threshold: float) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("buckets", _bucket_keys(batch["vector"], plan))
+            batch = batch.append_column("buckets", _bucket_keys(batch["vector"], plan))
+            yield batch.append_column("clique", _cliques(batch["vector"], centres, threshold))
 
-    return vectors.mapInArrow(task, vectors.selectExpr("*", "CAST(NULL AS array<long>) AS buckets").schema)
+    added = ("CAST(NULL AS array<long>) AS buckets", "int(NULL) AS clique")
+    return vectors.mapInArrow(task, vectors.selectExpr("*", *added).schema)
 
 
 def _check_cells(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """Per linked entry, a ``root`` that it is connected to and the ``partners`` found for it here.
 
-    A pair counts in the first table where it meets, so partners can be summed without listing pairs.
+    A pair counts in the first table where it meets, so partners can be summed without listing pairs. Pairs
+    within a clique are left to the clique's own count.
     """
     cells, sides, nodes, copies = (batch[name].to_numpy() for name in ("cell", "side", "node", "copies"))
-    vectors, earlier = batch["vector"], batch["earlier_buckets"]
+    vectors, earlier, cliques = batch["vector"], batch["earlier_buckets"], batch["clique"].fill_null(-1).to_numpy()
     roots, partners = np.arange(len(batch)), np.zeros(len(batch), np.int64)
     for start, end in pairwise([0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(batch)]):
         if end - start == 1:
@@ -97,6 +130,7 @@ def _check_cells(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
         units = _unit_rows(matrix(vectors[start:end]))
         left, right = np.nonzero(units @ units.T >= threshold)
         once = sides[start + left] < sides[start + right] if sides[start] else left < right
+        once &= (cliques[start + left] < 0) | (cliques[start + left] != cliques[start + right])
         if not once.any():
             continue
         left, right = left[once], right[once]
@@ -119,18 +153,25 @@ def embedding_components(
     links lead to, and ``kept`` marks the rows with that id. Equal vectors always link and are hashed once.
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing, and neither
-    do vectors of different dimensions. Counting the links among ``g`` distinct vectors that are all close
-    takes ``g ** 2`` products; they are spread over the cluster in tiles of ``tile_rows``.
+    do vectors of different dimensions.
+
+    Crowded buckets are checked in tiles of ``tile_rows``. The core of a large group of near copies isn't
+    checked pair by pair at all: its members' exact cosines to its centre prove that they all link.
     """
     rows = embeddings.selectExpr("vec_id", "embedding AS vector")
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.where(_HAS_DIRECTION).withColumn("node", F.monotonically_increasing_id()), "vectors")
-    hashed = materialize(_with_buckets(nodes, plan or plan_tables(nodes.count(), threshold)), "hashed-vectors")
+    n_nodes = nodes.count()
+    centres = _crowd_centres(nodes, n_nodes, threshold, tile_rows)
+    hashed = materialize(_hashed(nodes, plan or plan_tables(n_nodes, threshold), centres, threshold), "hashed-vectors")
     entries = hashed.selectExpr("*", "posexplode(buckets) AS (table_no, bucket)").selectExpr(
-        "bucket", "node", "copies", "vector", "slice(buckets, 1, table_no) AS earlier_buckets"
+        "bucket", "node", "clique", "copies", "vector", "slice(buckets, 1, table_no) AS earlier_buckets"
     )
     check = functools.partial(_check_cells, threshold=threshold)
-    found = materialize(search_buckets(entries, check, "node long, root long, partners long", tile_rows), "links")
+    checked = search_buckets(entries, check, "node long, root long, partners long", tile_rows)
+    cliques = hashed.dropna(subset="clique").groupBy("clique").agg(*expressions(root="min(node)", size="sum(copies)"))
+    proven = hashed.join(F.broadcast(cliques), "clique").selectExpr("node", "root", "size - copies AS partners")
+    found = materialize(checked.union(proven), "links")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = with_components(nodes, found.select("node", "root")).join(partners, "node", "left")
     linked = classes.selectExpr("vector", "copies - 1 + coalesce(partners, 0) AS n_links", "component_id")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadprism.functions.sql import expressions
 from loadprism.operators.components import connected_components
 from loadprism.sources.scratch import lookup_table
 
@@ -26,6 +27,19 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _crowded_buckets(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """For each bucket beyond one tile: its largest clique, ``crowd``, and the tiles for that and for the rest."""
+    sizes = entries.groupBy("bucket", "clique").agg(F.count("*").alias("n"))
+    in_clique = "if(clique IS NULL, 0, n)"
+    tiles = expressions(crowd_tiles=f"ceil(crowd_size / {tile_rows})", tiles=f"ceil((size - crowd_size) / {tile_rows})")
+    return (
+        sizes.groupBy("bucket")
+        .agg(*expressions(size="sum(n)", crowd=f"max_by(clique, {in_clique})", crowd_size=f"max({in_clique})"))
+        .where(F.col("size") > tile_rows)
+        .select("bucket", "crowd", *tiles)
+    )
+
+
 def search_buckets(
     entries: DataFrame, search: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, tile_rows: int
 ) -> DataFrame:
@@ -35,12 +49,18 @@ def search_buckets(
     that size, and each tile and each two tiles form a cell, so a crowded bucket spreads over the cluster and
     loses no pair. ``side`` is 0 within a single tile and otherwise -1 or 1, by tile. ``search`` gets batches
     of whole cells, sorted by cell.
+
+    Entries with the same ``clique``, which may be null, are known to be linked and needn't meet. A bucket's
+    largest clique gets tiles of its own, which are paired only with those of the rest.
     """
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where("tiles > 1")
+    in_crowd = "(clique = crowd) IS TRUE"
+    tile = f"if({in_crowd}, tiles + pmod(xxhash64(node), crowd_tiles), pmod(xxhash64(node), tiles))"
+    last_partner = f"tiles - 1 + if({in_crowd}, 0, crowd_tiles)"
     cells = (
-        entries.join(lookup_table(crowded, "crowded-buckets"), "bucket", "left")
-        .fillna({"tiles": 1})
-        .selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner")
+        entries.join(lookup_table(_crowded_buckets(entries, tile_rows), "crowded-buckets"), "bucket", "left")
+        .fillna({"tiles": 1, "crowd_tiles": 0})
+        .where("tiles > 0")
+        .selectExpr("*", f"{tile} AS tile", f"explode(sequence(0, {last_partner})) AS partner")
         .selectExpr(
             "xxhash64(bucket, least(tile, partner), greatest(tile, partner)) AS cell",
             "tinyint(sign(tile - partner)) AS side",
