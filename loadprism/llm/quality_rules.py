@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadprism.functions.sql import expressions
@@ -129,20 +129,9 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
 
 def _quartiles(sketches: DataFrame) -> DataFrame:
     """``q1``, ``q3`` and ``n_docs`` per ``scope`` and ``rule``, of all sketches in the scope merged."""
-    whole = Window.partitionBy("scope", "rule")
-    return (
-        sketches.groupBy("scope", "rule", F.expr(f"coalesce(pow({_BUCKET_GROWTH}, bucket), 0) AS rate"))
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"share": F.sum("n").over(whole.orderBy("rate")) / F.sum("n").over(whole)})
-        .groupBy("scope", "rule")
-        .agg(
-            *expressions(
-                q1="min(rate) FILTER (WHERE share >= 0.25)",
-                q3="min(rate) FILTER (WHERE share >= 0.75)",
-                n_docs="sum(n)",
-            )
-        )
-    )
+    quartiles = f"percentile(coalesce(pow({_BUCKET_GROWTH}, bucket), 0), array(0.25, 0.75), n)"
+    merged = sketches.groupBy("scope", "rule").agg(*expressions(quartiles=quartiles, n_docs="sum(n)"))
+    return merged.selectExpr("scope", "rule", "quartiles[0] AS q1", "quartiles[1] AS q3", "n_docs")
 
 
 def adaptive_limits(
