@@ -112,12 +112,13 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def resample(
-    docs: DataFrame, log_ratios: np.ndarray, k: int | None = None, min_log_weight: float = -12.0, seed: int = 0
+    docs: DataFrame, log_ratios: np.ndarray, k: int | None = None, min_log_weight: float = -64.0, seed: int = 0
 ) -> DataFrame:
     """Weigh every document and draw ``k`` of them; one row per document, with ``kept`` for those drawn.
 
     To filter rather than to select, leave ``k`` out. It is then the number of documents that could plausibly
-    be target text, with a weight of ``min_log_weight`` or more, so a corpus without junk loses nothing.
+    be target text, with a weight of ``min_log_weight`` or more, so a corpus without junk loses nothing. The
+    default is half a nat per word of a passage, which a short text with a few addresses or figures stays within.
     """
     weights = materialize(importance_weights(docs, log_ratios), "importance")
     return gumbel_top_k(weights, weights.where(F.col("log_weight") >= min_log_weight).count() if k is None else k, seed)

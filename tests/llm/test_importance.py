@@ -69,6 +69,7 @@ def test_empty_tables(spark, corpus):
 
 
 def test_the_query_agrees_with_the_labels(spark, data_dir):
-    judged = queries.resampled_documents(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    judged = queries.resampled_documents(spark, data_dir).join(labels, "doc_id")
     shares = judged.toPandas().groupby("quality")["kept"].mean()
     assert shares[1] > 0.99 and shares[0] < 0.1
