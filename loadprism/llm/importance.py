@@ -107,7 +107,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     uniform = f"(shiftrightunsigned(xxhash64({seed}, row_key), 12) + 0.5D) / {2**52}"
     drawn = weights.selectExpr("*", f"log_weight - ln(-ln({uniform})) AS priority")
     ordered = drawn.selectExpr("*", f"bigint(-priority * {2**40}) AS place")
-    ranked = with_running(ordered, [], "place", "1", band_bits=(28, 12))
+    ranked = with_running(ordered, [], "place", "1", band_bits=(28, 6, 6))
     return ranked.selectExpr(*drawn.columns, "coalesce(before, 0) + 1 AS rank").selectExpr("*", f"rank <= {k} AS kept")
 
 
