@@ -2,62 +2,22 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
-from loadprism.llm.batches import byte_runs, cut_words, offsets_of, ranges, schema_after, slices
+from loadprism.llm.batches import byte_runs, offsets_of, ranges, schema_after, slices
 from loadprism.llm.corpus import read_tokenizer, text_of, unboxed
+from loadprism.llm.text_encoder import TextEncoder, merge_ranks
 
-_WORDS_PER_CALL = 128
 _PIECE_COLUMNS = ("piece", "start", "length", "ids")
 
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-#: First bytes of characters that can be neither white space nor the start of a special token.
-_OPENS_WORD = _IS_LETTER | np.isin(np.arange(256), [*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-
-
-def _starts_word(content: np.ndarray) -> np.ndarray:
-    """Places where byte-level BPE splits whatever stands around: a space before a word, a stop or comma after one."""
-    is_stop = (content == ord(".")) | (content == ord(","))
-    return (content == ord(" ")) & np.roll(_OPENS_WORD[content], -1) | is_stop & np.roll(_IS_LETTER[content], 1)
-
-
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, each encoded on its own."""
-    splitter = tokenizer.pre_tokenizer
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    are_specials_apart = all(
-        token.content.startswith("<") and not (token.lstrip or token.rstrip or set(token.content) & set(" .,"))
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return is_byte_level and not splitter.add_prefix_space and tokenizer.normalizer is None and are_specials_apart
-
-
-def _load(description: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(description)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _token_ids(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each array of texts, all their ids and where each text's ids start. Distinct words are encoded once."""
-    cut = cut_words(parts, _starts_word if _splits_at_words(tokenizer) else lambda content: content < 0)
-    vocabulary = cut[0].vocabulary
-    ids, lengths = [np.empty(0, "<u4")], np.zeros(len(vocabulary), np.int64)
-    for first in range(0, len(vocabulary), _WORDS_PER_CALL):
-        words = vocabulary[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        lengths[first : first + len(words)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-    word_ids, starts = np.concatenate(ids), offsets_of(lengths)
-    return (words.expand(word_ids, starts, lengths) for words in cut)
+#: So many slices of text share a vocabulary. More would encode fewer words twice, but take more memory.
+_SLICES_AT_ONCE = 8
 
 
 def _pieces(rows: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -83,12 +43,13 @@ def token_pieces(
     ``tokenizers`` library; no special tokens are added, but their strings in a text count as such.
     """
     description = read_tokenizer(tokenizer_path)
+    ranks = merge_ranks(description)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer, parts = tokenizer or _load(description), list(slices(batch))
-            for part, (ids, bounds) in zip(parts, _token_ids(tokenizer, [part["text"] for part in parts])):
+        encoder, pending = None, (part for batch in batches for part in slices(batch))
+        while parts := list(islice(pending, _SLICES_AT_ONCE)):
+            encoder = encoder or TextEncoder(description, ranks)
+            for part, (ids, bounds) in zip(parts, encoder.encode([part["text"] for part in parts])):
                 yield _pieces(part["row"], ids, bounds, capacity, end_id)
 
     texts = docs.select(F.struct(*keep).alias("row"), text_of())
