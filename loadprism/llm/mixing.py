@@ -14,7 +14,7 @@ import heapq
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadprism.functions.sql import expressions
@@ -30,24 +30,32 @@ OTHER_SOURCES = None
 _ADDED = ("epoch", "block", "release", "deadline", "slot", "position")
 
 
+def _amount(size: str | None) -> Column:
+    """What a row counts for, as ``amount``: its value in the column ``size``, and 1 if that is null, lower or absent."""
+    one = F.lit(1).cast("long")
+    return (F.greatest(F.col(size).cast("long"), one) if size else one).alias("amount")
+
+
 def capped_weights(
-    docs: DataFrame, max_ratio: float = 1.0, max_sources: int = 256, parts: int = 2**14
+    docs: DataFrame, max_ratio: float = 1.0, max_sources: int = 256, parts: int = 2**14, size: str | None = None
 ) -> dict[str | None, int]:
     """Weights that follow the sources' sizes but count none as more than ``max_ratio`` times the mean size.
 
     A dominant source is thereby thinned while the others are used up. The weights add up to about ``parts``.
     Sources beyond the ``max_sources`` largest, and those too small for whole parts to measure, are pooled.
+    Sources are measured in documents, or by the column ``size``.
     """
-    n_docs = docs.count()
-    largest = docs.where("source IS NOT NULL").groupBy("source").agg(F.count("*").alias("n"))
+    amounts = docs.select("source", _amount(size))
+    total = amounts.agg(F.sum("amount")).first()[0] or 0
+    largest = amounts.where("source IS NOT NULL").groupBy("source").agg(F.sum("amount").alias("n"))
     sizes = dict(largest.orderBy(F.desc("n"), "source").limit(max_sources).collect())
-    pooled, least = n_docs - sum(sizes.values()), 8 * n_docs / parts
+    pooled, least = total - sum(sizes.values()), 8 * total / parts
     while sizes and (0 < pooled < least or min(sizes.values()) < least):
         pooled += sizes.popitem()[1]
     if pooled:
         sizes[OTHER_SOURCES] = pooled
-    capped = {source: min(size, max_ratio * n_docs / len(sizes)) for source, size in sizes.items()}
-    return {source: max(1, int(parts * size / sum(capped.values()))) for source, size in capped.items()}
+    capped = {source: min(own, max_ratio * total / len(sizes)) for source, own in sizes.items()}
+    return {source: max(1, int(parts * own / sum(capped.values()))) for source, own in capped.items()}
 
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -87,7 +95,12 @@ def _of_stream(values: Mapping[int, int]) -> str:
 
 
 def schedule_sources(
-    docs: DataFrame, weights: Mapping[str | None, int], block_docs: int = 4, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Mapping[str | None, int],
+    block_size: int = 4,
+    epochs: int = 1,
+    seed: int = 0,
+    size: str | None = None,
 ) -> DataFrame:
     """Every whole row, once per ``epoch``, with its ``block``, that block's ``release``, ``deadline`` and ``slot``,
     and its own ``position`` in the mixture.
@@ -96,25 +109,29 @@ def schedule_sources(
     source has been used ``epochs`` times and is due again. Rows after that end, and rows of sources without
     weight, have a null ``slot`` and ``position``. A source without documents gives its share to the others.
     A source's last block may be short, which leaves a gap in the positions. Rows with equal ids are neighbours.
+
+    If ``size`` names a column of token or byte counts, then shares, blocks and positions are all in that unit,
+    and a size that is null or below 1 counts as 1. Documents stay whole: each stands where its first unit is
+    due and uses up the blocks that it reaches into, so a source can be ahead by the rest of one document.
     """
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()) or min(block_docs, epochs) < 1:
-        raise ValueError("weights must be whole and not negative, and block_docs and epochs positive")
+    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()) or min(block_size, epochs) < 1:
+        raise ValueError("weights must be whole and not negative, and block_size and epochs positive")
     if sum(weights.values()) > MAX_PERIOD:
         raise ValueError(f"weights may add up to {MAX_PERIOD} at most")
     sources = [OTHER_SOURCES, *sorted(source for source in weights if source is not OTHER_SOURCES)]
     named = F.array(*map(F.lit, sources[1:])).cast("array<string>")
     stream = F.coalesce(F.array_position(named, F.col("source")), F.lit(0)).cast("int").alias("stream")
-    shuffled = boxed(docs, stream, F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    sizes = dict(sorted(shuffled.groupBy("stream").count().collect()))
+    shuffled = boxed(docs, stream, _amount(size), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    sizes = dict(sorted(shuffled.groupBy("stream").sum("amount").collect()))
     parts = {stream: weight for stream in sizes if (weight := weights.get(sources[stream]))}
-    timetable, end = _timetable(parts, {stream: -(-size * epochs // block_docs) for stream, size in sizes.items()})
+    timetable, end = _timetable(parts, {stream: -(-total * epochs // block_size) for stream, total in sizes.items()})
     period = sum(parts.values())
     slot = f"block div weight * {period} + period_slot"
     scheduled = (
-        with_running(shuffled, ["stream"], "draw", "1", band_bits=(48, 8))
+        with_running(shuffled, ["stream"], "draw", "amount", band_bits=(48, 8))
         .selectExpr("*", f"{_of_stream(parts)} AS weight", f"explode(sequence(0, {epochs - 1})) AS epoch")
         .selectExpr("*", f"epoch * {_of_stream(sizes)} + coalesce(before, 0) AS rank")
-        .selectExpr("*", f"rank div {block_docs} AS block", f"rank div {block_docs} % weight AS turn")
+        .selectExpr("*", f"rank div {block_size} AS block", f"rank div {block_size} % weight AS turn")
         .join(F.broadcast(docs.sparkSession.createDataFrame(timetable)), ["stream", "turn"], "left")
         .select(
             "*",
@@ -124,14 +141,20 @@ def schedule_sources(
                 slot=f"IF({slot} < {end}, {slot}, NULL)",
             ),
         )
-        .selectExpr("*", f"slot * {block_docs} + rank % {block_docs} AS position")
+        .selectExpr("*", f"slot * {block_size} + rank % {block_size} AS position")
     )
     return unboxed(scheduled, _ADDED)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, int], block_docs: int = 4, epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Mapping[str | None, int],
+    block_size: int = 4,
+    epochs: int = 1,
+    seed: int = 0,
+    size: str | None = None,
 ) -> DataFrame:
     """The mixture itself: the rows that ``schedule_sources`` places, in their order and with their own columns."""
-    scheduled = schedule_sources(boxed(docs, F.col("doc_id"), F.col("source")), weights, block_docs, epochs, seed)
+    rows = boxed(docs, F.col("doc_id"), F.col("source"), _amount(size))
+    scheduled = schedule_sources(rows, weights, block_size, epochs, seed, size="amount")
     return unboxed(scheduled.where("position IS NOT NULL").orderBy("position"))

@@ -44,17 +44,17 @@ def test_the_schedule_equals_earliest_deadline_first_slot_by_slot(spark):
             break
         expected += [(source, done[source], release, deadline, slot, 3 * slot + place) for place in range(3)]
         done[source] += 1
-    scheduled = mixing.schedule_sources(sources(spark, a=900, b=63, c=180, unwanted=5), weights, block_docs=3)
+    scheduled = mixing.schedule_sources(sources(spark, a=900, b=63, c=180, unwanted=5), weights, block_size=3)
     placed = scheduled.dropna().orderBy("position").select("source", "block", "release", "deadline", "slot", "position")
     assert rows_of(placed) == expected and scheduled.count() == 1148
 
 
 def test_a_small_source_is_repeated_and_an_absent_one_gives_way(spark):
     docs, weights = sources(spark, big=100, small=5), {"big": 1, "small": 1, "absent": 9}
-    mixed = rows_of(mixing.mix_sources(docs, weights, block_docs=1, epochs=3))
+    mixed = rows_of(mixing.mix_sources(docs, weights, block_size=1, epochs=3))
     assert [source for _, source in mixed] == ["big", "small"] * 15 + ["big"]
     assert {(source, uses) for (_, source), uses in Counter(mixed).items()} == {("big", 1), ("small", 3)}
-    assert rows_of(mixing.mix_sources(docs.repartition(5), weights, block_docs=1, epochs=3)) == mixed
+    assert rows_of(mixing.mix_sources(docs.repartition(5), weights, block_size=1, epochs=3)) == mixed
 
 
 def test_capped_weights_thin_the_dominant_source_and_pool_the_tail(spark):
@@ -63,10 +63,31 @@ def test_capped_weights_thin_the_dominant_source_and_pool_the_tail(spark):
     assert set(mixing.capped_weights(docs, parts=550)) == {"big", "b", "c", "d", None}
 
 
+def test_shares_can_be_counted_in_tokens(spark):
+    rows = [(doc_id, "chat", 5 + doc_id % 11) for doc_id in range(3000)]
+    rows += [(doc_id, "books", 150 + doc_id % 101) for doc_id in range(3000, 3300)]
+    docs, weights = make_table(spark, "doc_id long, source string, tokens int", rows), {"chat": 1, "books": 3}
+    scheduled = mixing.schedule_sources(docs, weights, block_size=100, size="tokens").dropna().orderBy("position")
+    placed, taken = rows_of(scheduled.select(*docs.columns, "position")), Counter()
+    for _, source, tokens, position in placed:
+        assert abs(taken[source] - position * weights[source] / 4) < 100
+        taken[source] += tokens
+    assert taken["books"] == sum(tokens for _, _, tokens in rows[3000:])
+    assert taken["books"] / taken["chat"] == pytest.approx(3, rel=0.01)
+    assert rows_of(mixing.mix_sources(docs, weights, block_size=100, size="tokens")) == [row[:3] for row in placed]
+
+
+def test_a_missing_or_impossible_size_counts_as_one(spark):
+    rows = [(1, "a", None), (2, "a", 0), (3, "a", -7), (4, "b", 1), (5, "b", 8)]
+    docs = make_table(spark, "doc_id long, source string, amount long", rows)
+    assert mixing.capped_weights(docs, max_ratio=2, parts=120, size="amount") == {"a": 30, "b": 90}
+    assert sorted_rows(mixing.mix_sources(docs, {"a": 1, "b": 3}, block_size=1, size="amount")) == sorted_rows(rows)
+
+
 def test_odd_rows(spark):
     docs, weights = odd_documents(spark), Counter(row[3] for row in odd_rows())
-    assert sorted_rows(mixing.mix_sources(docs, weights, block_docs=1)) == sorted_rows(docs)
-    positions = mixing.schedule_sources(docs, weights, block_docs=1).select("position").collect()
+    assert sorted_rows(mixing.mix_sources(docs, weights, block_size=1)) == sorted_rows(docs)
+    positions = mixing.schedule_sources(docs, weights, block_size=1).select("position").collect()
     assert sorted(row.position for row in positions) == list(range(len(odd_rows())))
 
 
