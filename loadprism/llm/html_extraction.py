@@ -11,6 +11,7 @@ link text, and a sum inside ``<article>`` or ``<main>`` counts for more.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -26,6 +27,13 @@ _ARTICLE_BONUS = 8
 #: One of these containers is a menu or an advert, wherever it stands, if links make up this share of its text.
 _CONTAINERS, _MENU_SHARE = {"div", "dl", "ol", "section", "table", "ul"}, 0.7
 
+#: Headings, in English, German, French and Spanish, that announce reader comments or teasers, with or without a count.
+_AFTERWORD = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|you (?:may|might) also like|(?:leser)?kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 def composite_density(node: Node, page_link_share: float) -> float:
     """Characters per tag, scaled by how far text outweighs link text and tags outweigh links."""
@@ -37,6 +45,32 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(plainness, math.log(linkage + math.e))
 
 
+def _mark_afterwords(nodes: list[Node]) -> None:
+    """Mark as furniture each box that follows some paragraph and opens with a heading such as "12 comments".
+
+    A box that holds the headline is spared, and so is one inside an article, which may have a section of that name.
+    """
+    opening: dict[Node, Node] = {}
+    headlined = set()
+    for node in nodes[:0:-1]:
+        if node.chars or node in opening:
+            opening[node.parent] = opening.get(node, node)
+        if node.tag == "h1" or node in headlined:
+            headlined.add(node.parent)
+    announcing = {run for run in set(opening.values()) if _announces_afterword(run)}
+    in_article, has_passed_text = set(), False
+    for node in nodes[1:]:
+        if node.tag == "article" or node.parent in in_article:
+            in_article.add(node)
+        elif has_passed_text and node.tag in ("div", "section") and node not in headlined:
+            node.is_furniture |= opening.get(node) in announcing
+        has_passed_text |= node.parent.tag == "p" and node.chars > node.link_chars
+
+
+def _announces_afterword(run: Node) -> bool:
+    return run.parent.tag in HEADINGS and bool(_AFTERWORD.fullmatch(" ".join("".join(filter(None, run.parts)).split())))
+
+
 def _settle_furniture(nodes: list[Node]) -> None:
     """Pass marks down the tree. Those like ``with-sidebar`` on a headed article or on most of a page don't count."""
     for node in nodes[:0:-1]:
@@ -119,6 +153,7 @@ def _is_menu(node: Node) -> bool:
 def main_text(html: str) -> str:
     """The main text of one page, one line per block."""
     nodes = parse_page(html)
+    _mark_afterwords(nodes)
     _settle_furniture(nodes)
     _measure(nodes)
     content, lines = _content_roots(nodes), []

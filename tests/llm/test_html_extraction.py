@@ -58,6 +58,25 @@ def test_layouts(page):
     assert main_text(page.format(links=LINKS, body=BODY, chatter=CHATTER)).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("heading", ["<b>12</b> Comments", "Leave a\n reply", "Kommentare (3)", "Related stories:"])
+def test_unmarked_comments_are_known_by_their_heading_even_if_longer_than_the_article(heading):
+    page = f"<div>{LINKS}</div><div>{BODY}</div><div> <div><h3>{heading}</h3></div>{CHATTER * 6}</div>"
+    assert main_text(page).split("\n") == PARAGRAPHS
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><p>Lead</p><section><h2>Comments</h2>{body}</section></article>",
+        "<div><h2>Comments</h2>{body}</div>",
+        "<p>Welcome</p><div><h4>3 comments</h4><h1>Title</h1>{body}</div>",
+        "<div><p>Lead</p><section><h2>Comments in source code</h2>{body}</section></div>",
+    ],
+)
+def test_a_text_about_comments_stays(page):
+    assert main_text(page.format(body=BODY)).split("\n")[-4:] == PARAGRAPHS
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
