@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,6 +29,9 @@ _HAS_DIRECTION = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector,
 #: Crowds of near copies are looked for among this many vectors. It also bounds the table of their sizes.
 _CROWD_SAMPLE = 1024
 
+#: Pairs of a cell's rows, as their left and their right row numbers.
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 class HashTables(NamedTuple):
     """How vectors are hashed: the slot ``width``, the ``projections`` per table and the number of ``tables``."""
@@ -39,16 +42,29 @@ class HashTables(NamedTuple):
     seed: int = 0
 
 
+class _Table(NamedTuple):
+    """The hashes of one table: ``directions`` in units of the slot width, and ``shifts`` of the slots' borders."""
+
+    directions: np.ndarray
+    shifts: np.ndarray
+    salts: np.ndarray
+
+    def buckets(self, units: np.ndarray) -> np.ndarray:
+        slots = np.floor(units @ self.directions + self.shifts).astype(np.int64)
+        return mixed(slots.view(np.uint64) + self.salts).sum(axis=1)
+
+
 def collision_chance(distance: float, width: float) -> float:
     """The chance that one hash puts two points at this distance in the same slot."""
     ratio = width / distance
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
-def plan_tables(n_vectors: int, threshold: float, recall: float = 0.98, strangers: int = 128) -> HashTables:
+def plan_tables(n_vectors: int, threshold: float, recall: float = 0.98, strangers: int = 512) -> HashTables:
     """Tables in which a vector meets about ``strangers`` unrelated ones each, and a partner with chance ``recall``.
 
-    That recall holds for pairs right at the threshold, at any size; closer pairs are found more surely.
+    That recall holds for pairs right at the threshold, at any size; closer pairs are found more surely. Fuller
+    buckets need fewer tables, and shuffling a vector for one more table costs as much as hundreds of cosines.
     """
     radius = max(math.sqrt(2 - 2 * threshold), 1e-3)
     width = 4 * radius
@@ -64,28 +80,37 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
+def _draw_tables(plan: HashTables, dimension: int) -> list[_Table]:
+    """The same tables in every task. Each dimension has directions and buckets of its own."""
+    randoms = (np.random.default_rng((plan.seed, dimension, table)) for table in range(plan.tables))
+    return [
+        _Table(
+            random.standard_normal((dimension, plan.projections)) / plan.width,
+            random.random(plan.projections),
+            random.integers(2**64, size=plan.projections, dtype=np.uint64),
+        )
+        for random in randoms
+    ]
+
+
 def _bucket_keys(vectors: pa.Array, plan: HashTables) -> pa.Array:
-    """Each vector's bucket in every table. Each dimension has directions and buckets of its own."""
+    """Each vector's bucket in every table."""
     dimensions = pc.list_value_length(vectors).to_numpy()
     keys = np.empty((len(vectors), plan.tables), np.uint64)
     for dimension in np.unique(dimensions).tolist():
         units = _unit_rows(matrix(vectors.filter(dimensions == dimension)))
-        for table in range(plan.tables):
-            random = np.random.default_rng((plan.seed, dimension, table))
-            along = units @ random.standard_normal((dimension, plan.projections))
-            slots = np.floor(along / plan.width + random.random(plan.projections)).astype(np.int64)
-            salts = random.integers(2**64, size=plan.projections, dtype=np.uint64)
-            keys[dimensions == dimension, table] = mixed(slots.view(np.uint64) + salts).sum(axis=1)
+        for number, table in enumerate(_draw_tables(plan, dimension)):
+            keys[dimensions == dimension, number] = table.buckets(units)
     return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), plan.tables).cast(pa.list_(pa.int64()))
 
 
 def _crowd_centres(nodes: DataFrame, n_nodes: int, threshold: float, tile_rows: int) -> list[np.ndarray]:
-    """The mean directions of the groups of near copies that, judging by a sample, fill more than two tiles."""
-    if n_nodes <= 2 * tile_rows:
+    """The mean directions of the groups of near copies that, judging by a sample, fill more than a tile."""
+    if n_nodes <= tile_rows:
         return []
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(_CROWD_SAMPLE).toArrow()[0].combine_chunks()
     dimensions, centres = pc.list_value_length(sample).to_numpy(), []
-    too_few = max(2 * tile_rows * len(sample) / n_nodes, 1)
+    too_few = max(tile_rows * len(sample) / n_nodes, 1)
     for dimension in np.unique(dimensions):
         units = _unit_rows(matrix(sample.filter(dimensions == dimension)))
         close = units @ units.T >= threshold
@@ -115,28 +140,54 @@ def _hashed(vectors: DataFrame, plan: HashTables, centres: list[np.ndarray], thr
     return vectors.mapInArrow(task, vectors.selectExpr("*", *added).schema)
 
 
-def _check_cells(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+def _close_pairs(units: np.ndarray, sides: np.ndarray, cliques: np.ndarray, threshold: float) -> _Pairs:
+    """A cell's pairs at or above the threshold, but for those within a clique or within one of two tiles."""
+    if sides[0]:
+        lefts, rights = np.flatnonzero(sides < 0), np.flatnonzero(sides > 0)
+        close = units[lefts] @ units[rights].T >= threshold
+    else:
+        lefts = rights = np.arange(len(units))
+        close = np.triu(units @ units.T >= threshold, 1)
+    rows, columns = np.divmod(np.flatnonzero(close), len(rights))
+    left, right = lefts[rows], rights[columns]
+    unproven = (cliques[left] < 0) | (cliques[left] != cliques[right])
+    return left[unproven], right[unproven]
+
+
+def _unmet_pairs(units: np.ndarray, pairs: _Pairs, earlier: Sequence[_Table]) -> _Pairs:
+    """The pairs that share a bucket in none of the ``earlier`` tables.
+
+    Their vectors are hashed again. Sending the earlier buckets along would shuffle the square of the number of tables.
+    """
+    left, right = pairs
+    for table in earlier:
+        if not len(left):
+            break
+        is_paired, buckets = np.zeros(len(units), bool), np.zeros(len(units), np.uint64)
+        is_paired[left] = is_paired[right] = True
+        buckets[is_paired] = table.buckets(units[is_paired])
+        unmet = buckets[left] != buckets[right]
+        left, right = left[unmet], right[unmet]
+    return left, right
+
+
+def _check_cells(batch: pa.RecordBatch, plan: HashTables, threshold: float) -> pa.RecordBatch:
     """Per linked entry, a ``root`` that it is connected to and the ``partners`` found for it here.
 
     A pair counts in the first table where it meets, so partners can be summed without listing pairs. Pairs
     within a clique are left to the clique's own count.
     """
-    cells, sides, nodes, copies = (batch[name].to_numpy() for name in ("cell", "side", "node", "copies"))
-    vectors, earlier, cliques = batch["vector"], batch["earlier_buckets"], batch["clique"].fill_null(-1).to_numpy()
+    names = ("cell", "side", "table_no", "node", "copies")
+    cells, sides, table_nos, nodes, copies = (batch[name].to_numpy() for name in names)
+    vectors, cliques = batch["vector"], batch["clique"].fill_null(-1).to_numpy()
+    tables = functools.cache(functools.partial(_draw_tables, plan))
     roots, partners = np.arange(len(batch)), np.zeros(len(batch), np.int64)
     for start, end in pairwise([0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(batch)]):
         if end - start == 1:
             continue
         units = _unit_rows(matrix(vectors[start:end]))
-        left, right = np.nonzero(units @ units.T >= threshold)
-        once = sides[start + left] < sides[start + right] if sides[start] else left < right
-        once &= (cliques[start + left] < 0) | (cliques[start + left] != cliques[start + right])
-        if not once.any():
-            continue
-        left, right = left[once], right[once]
-        for buckets in matrix(earlier[start:end]).T:
-            unmet = buckets[left] != buckets[right]
-            left, right = left[unmet], right[unmet]
+        pairs = _close_pairs(units, sides[start:end], cliques[start:end], threshold)
+        left, right = _unmet_pairs(units, pairs, tables(units.shape[1])[: table_nos[start]])
         np.add.at(partners, start + left, copies[start + right])
         np.add.at(partners, start + right, copies[start + left])
         roots[start:end] = start + merged_roots(np.arange(end - start), left, right)
@@ -144,7 +195,7 @@ def _check_cells(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 
 
 def embedding_components(
-    embeddings: DataFrame, threshold: float = 0.9, plan: HashTables | None = None, tile_rows: int = 1024
+    embeddings: DataFrame, threshold: float = 0.9, plan: HashTables | None = None, tile_rows: int = 2048
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -162,12 +213,10 @@ def embedding_components(
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.where(_HAS_DIRECTION).withColumn("node", F.monotonically_increasing_id()), "vectors")
     n_nodes = nodes.count()
-    centres = _crowd_centres(nodes, n_nodes, threshold, tile_rows)
-    hashed = materialize(_hashed(nodes, plan or plan_tables(n_nodes, threshold), centres, threshold), "hashed-vectors")
-    entries = hashed.selectExpr("*", "posexplode(buckets) AS (table_no, bucket)").selectExpr(
-        "bucket", "node", "clique", "copies", "vector", "slice(buckets, 1, table_no) AS earlier_buckets"
-    )
-    check = functools.partial(_check_cells, threshold=threshold)
+    plan, centres = plan or plan_tables(n_nodes, threshold), _crowd_centres(nodes, n_nodes, threshold, tile_rows)
+    hashed = materialize(_hashed(nodes, plan, centres, threshold), "hashed-vectors")
+    entries = hashed.selectExpr("posexplode(buckets) AS (table_no, bucket)", "node", "clique", "copies", "vector")
+    check = functools.partial(_check_cells, plan=plan, threshold=threshold)
     checked = search_buckets(entries, check, "node long, root long, partners long", tile_rows)
     cliques = hashed.dropna(subset="clique").groupBy("clique").agg(*expressions(root="min(node)", size="sum(copies)"))
     proven = hashed.join(F.broadcast(cliques), "clique").selectExpr("node", "root", "size - copies AS partners")
