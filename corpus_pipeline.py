@@ -13,6 +13,7 @@ from loadprism.llm import corpus, importance, mixing, packing, quality_rules, qu
 from loadprism.sources import files
 from loadprism.sources.scratch import scratch_folder, scratch_scope
 from loadprism.sources.tables import read_table
+from loadprism.sources.versions import Versions
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +53,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
+def run_in(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Apply all stages to ``documents`` and keep each result, as Parquet, below the shared folder ``work_dir``.
+
+    A stage that an earlier call has finished there isn't run again, so a stopped job loses one stage at most.
+    What it left half written is neither read nor removed. Give each corpus a ``work_dir`` of its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(files.literal(folder))
+        attempts = Versions(spark, f"{work_dir}/{name}")
+        if finished := attempts.latest():
+            version, _ = finished
+        else:
+            version = attempts.begin()
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(attempts.folder(version))
+            attempts.commit(version)
+        docs = spark.read.parquet(files.literal(attempts.folder(version)))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
+    return run_in(spark, sf_dir, scratch_folder(spark, "pipeline"))
