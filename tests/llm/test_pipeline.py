@@ -40,6 +40,27 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, folder):
     assert (pieces["ids"].map(len) == 4 * pieces["length"]).all()
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        return docs.where("doc_id < 5" if calls.count("second") > 1 else "assert_true(doc_id < 5, 'stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_in(spark, folder, str(tmp_path))
+    for _ in range(2):
+        docs = corpus_pipeline.run_in(spark, folder, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source"]
+        assert sorted(row.doc_id for row in docs.collect()) == list(range(5))
+    assert calls == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_filtering_stage_returns_odd_rows_unchanged(spark, folder, name, stage):
     docs = odd_documents(spark)
