@@ -83,10 +83,15 @@ def scan(spark: SparkSession, root: str, folders: Sequence[str], schema: str, **
     return spark.read.load([*map(literal, folders)], schema=schema, basePath=root, **({"format": "parquet"} | options))
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether the path belongs to the machine's own file tree, which may or may not be a shared mount."""
+    file_system, _ = _resolve(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def hides_non_ascii_names(spark: SparkSession, folder: str) -> bool:
     """Whether the JVM can't see such files there, as on a local disk under the POSIX locale."""
-    file_system, _ = _resolve(spark, folder)
-    is_local = file_system.getUri().getScheme() == "file"
+    is_local = is_on_local_disk(spark, folder)
     return is_local and spark._jvm.System.getProperty("sun.jnu.encoding") in ("ANSI_X3.4-1968", "US-ASCII")
 
 

@@ -7,6 +7,7 @@ size where it would otherwise guess.
 from __future__ import annotations
 
 import contextlib
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from loadprism.session import is_local
 from loadprism.sources import files
 
+_log = logging.getLogger(__name__)
+
 #: The largest lookup table, in bytes of Parquet, that is sent to every executor.
 BROADCAST_LIMIT = 16 * 2**20
 
@@ -43,6 +46,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in shared storage. What is put there lasts until the application exits or the scope ends."""
     shared = _shared_folder(spark)
     if shared not in _own_folders:
+        if not is_local(spark) and files.is_on_local_disk(spark, shared):
+            _log.warning("%s is a local path; unless every machine mounts it, scratch tables will lose rows", shared)
         folder = files.TemporaryFolder(spark, f"{shared.rstrip('/')}/loadprism-{uuid.uuid4().hex}")
         _own_folders[shared] = folder.path
     return f"{_scope.get() or _own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
