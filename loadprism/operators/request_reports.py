@@ -18,6 +18,7 @@ from loadprism.operators.relations import (
     with_requests,
     with_requests_if_any,
 )
+from loadprism.operators.skew import MAX_GROUP_ROWS, crowded_groups
 from loadprism.run import Run
 from loadprism.sources.scratch import lookup_table, materialize
 
@@ -79,9 +80,17 @@ def page_breakdown(run: Run) -> DataFrame:
     )
 
 
-def request_details(run: Run) -> DataFrame:
-    """All steps and requests of successful tx as one flat table; a step without requests keeps one row."""
+def request_details(run: Run, max_step_requests: int = MAX_GROUP_ROWS) -> DataFrame:
+    """All steps and requests of successful tx as one flat table; a step without requests keeps one row.
+
+    The requests' keys are counted first. One outer join then reads each table once, unless a step has well over
+    ``max_step_requests``: then the same rows come from joins that Spark can split.
+    """
     named_tx = successful_tx(run).join(script_names(run), run.keys("script_id"), "left")
     steps = run.steps.join(named_tx, run.keys("tx_id"))
     of_step = run.keys("script_id", "script_name", "tx_id", "step_id", "step", "label")
-    return with_requests_if_any(steps, run.requests, run).select(*of_step, "path", "url", "time_active", "bytes")
+    if crowded_groups(run.requests, run.keys("tx_id", "step_id"), max_step_requests) is None:
+        details = with_requests(steps, run.requests, run, "left")
+    else:
+        details = with_requests_if_any(steps, run.requests, run)
+    return details.select(*of_step, "path", "url", "time_active", "bytes")

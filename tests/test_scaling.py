@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from loadprism import Run, read_run
 from loadprism.models.journey_chain import observed_moves
 from loadprism.operators.diagnosis import step_network_time
-from loadprism.operators.request_reports import api_breakdown
+from loadprism.operators.request_reports import api_breakdown, request_details
 from loadprism.operators.skew import crowded_groups
 from loadprism.operators.step_reports import overall_report
 from loadprism.plans import publish
@@ -120,6 +120,24 @@ def test_a_cluster_never_falls_back_on_a_local_scratch_folder():
         scratch_folder(cluster, "anything")
 
 
+def test_a_cluster_is_warned_once_of_a_scratch_folder_on_local_disk(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr("loadprism.sources.scratch._shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr("loadprism.sources.scratch.is_local", lambda spark: False)
+    assert scratch_folder(spark, "one") != scratch_folder(spark, "two")
+    assert caplog.text.count("is a local path") == 1
+
+
+def test_request_details_are_one_outer_join_unless_a_step_is_crowded(spark, data_dir, plan_of):
+    run = read_run(spark, data_dir)
+    assert plan_of(request_details(run)).count("FileScan") == 4
+    assert "LeftAnti" in plan_of(request_details(run, max_step_requests=0))
+
+
+def test_request_details_are_the_same_for_crowded_steps(small_run):
+    details = sorted_rows(request_details(small_run))
+    assert len(details) == 10 and details == sorted_rows(request_details(small_run, max_step_requests=0))
+
+
 def test_a_run_in_the_catalog_joins_without_a_shuffle(spark, small_run, plan_of, setting):
     setting("spark.sql.requireAllClusterKeysForCoPartition", False)
     save_to_catalog(small_run, "nightly", buckets=2)
