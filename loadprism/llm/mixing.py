@@ -31,7 +31,7 @@ _ADDED = ("epoch", "block", "release", "deadline", "slot", "position")
 
 
 def _amount(size: str | None) -> Column:
-    """What a row counts for, as ``amount``: its value in the column ``size``, and 1 if that is null, lower or absent."""
+    """What a row counts for, as ``amount``: its value in the column ``size``, if any, and at least 1."""
     one = F.lit(1).cast("long")
     return (F.greatest(F.col(size).cast("long"), one) if size else one).alias("amount")
 
