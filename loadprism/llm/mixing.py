@@ -11,6 +11,7 @@ worked out in order; each document finds its slot from its rank in its source by
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -30,6 +31,14 @@ OTHER_SOURCES = None
 _ADDED = ("epoch", "block", "release", "deadline", "slot", "position")
 
 
+class CappedWeights(dict[str | None, int]):
+    """Weights with a ``cap``: the most that one source, pooled or not, gives to the mixture per epoch."""
+
+    def __init__(self, weights: Mapping[str | None, int], cap: int):
+        super().__init__(weights)
+        self.cap = cap
+
+
 def _amount(size: str | None) -> Column:
     """What a row counts for, as ``amount``: its value in the column ``size``, if any, and at least 1."""
     one = F.lit(1).cast("long")
@@ -38,24 +47,29 @@ def _amount(size: str | None) -> Column:
 
 def capped_weights(
     docs: DataFrame, max_ratio: float = 1.0, max_sources: int = 256, parts: int = 2**14, size: str | None = None
-) -> dict[str | None, int]:
+) -> CappedWeights:
     """Weights that follow the sources' sizes but count none as more than ``max_ratio`` times the mean size.
 
-    A dominant source is thereby thinned while the others are used up. The weights add up to about ``parts``.
-    Sources beyond the ``max_sources`` largest, and those too small for whole parts to measure, are pooled.
-    Sources are measured in documents, or by the column ``size``.
+    A source above that cap is thinned to it, and all others are kept whole. The weights add up to about ``parts``.
+    Sources beyond the ``max_sources`` largest, and those too small for whole parts to measure, are pooled. The pool
+    weighs as much as its members' capped sizes together, so pooling doesn't change what a source keeps.
+    Sources are measured in documents, or by the column ``size``; schedule them in the same unit.
     """
-    amounts = docs.select("source", _amount(size))
-    total = amounts.agg(F.sum("amount")).first()[0] or 0
-    largest = amounts.where("source IS NOT NULL").groupBy("source").agg(F.sum("amount").alias("n"))
-    sizes = dict(largest.orderBy(F.desc("n"), "source").limit(max_sources).collect())
-    pooled, least = total - sum(sizes.values()), 8 * total / parts
+    by_source = docs.select("source", _amount(size)).groupBy("source").agg(F.sum("amount").alias("n"))
+    total, n_sources = by_source.agg(F.sum("n"), F.count("*")).first()
+    if not n_sources:
+        return CappedWeights({}, 0)
+    cap = math.ceil(min(total, max_ratio * total / n_sources))
+    capped = by_source.withColumn("capped", F.least("n", F.lit(cap)))
+    capped_total = capped.agg(F.sum("capped")).first()[0]
+    largest = capped.where("source IS NOT NULL").orderBy(F.desc("n"), "source").limit(max_sources)
+    sizes = {row.source: row.capped for row in largest.collect()}
+    pooled, least = capped_total - sum(sizes.values()), 8 * capped_total / parts
     while sizes and (0 < pooled < least or min(sizes.values()) < least):
         pooled += sizes.popitem()[1]
     if pooled:
         sizes[OTHER_SOURCES] = pooled
-    capped = {source: min(own, max_ratio * total / len(sizes)) for source, own in sizes.items()}
-    return {source: max(1, int(parts * own / sum(capped.values()))) for source, own in capped.items()}
+    return CappedWeights({source: max(1, parts * own // capped_total) for source, own in sizes.items()}, cap)
 
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -94,6 +108,33 @@ def _of_stream(values: Mapping[int, int]) -> str:
     return f"get(array({listed}), stream)"
 
 
+def _ranked(shuffled: DataFrame, key: str, epochs: int) -> DataFrame:
+    """Each row once per ``epoch``, with its ``own_rank`` among the rows of its ``key`` and their ``own_size``."""
+    return (
+        with_running(shuffled, [key], "draw", "amount", band_bits=(48, 8))
+        .selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
+        .selectExpr("*", "epoch * overall + coalesce(before, 0) AS own_rank", "overall AS own_size")
+        .drop("before", "overall")
+    )
+
+
+def _interleaved(pool: DataFrame, cap: int, epochs: int, seed: int) -> DataFrame:
+    """The pool's rows with their ``rank`` in it: sources advance in proportion, and rows above the cap come last.
+
+    Each source has a phase of its own, so that the many that hold only a document or two are spread out too.
+    """
+    quota = f"least(own_size, {cap}) * {epochs}"
+    phase = f"shiftrightunsigned(xxhash64({seed}, source), 11) / pow(2, 53)"
+    used = f"(own_rank + {phase} * least(amount, {quota} - own_rank)) / ({quota})"
+    progress = f"IF(own_rank < {quota}, bigint(({used} - 1) * pow(2, 62)), shiftrightunsigned(draw, 1))"
+    rows = _ranked(pool, "source", epochs).selectExpr("*", f"{progress} AS progress")
+    return (
+        with_running(rows, ["stream"], "progress", "amount", band_bits=(48, 8))
+        .selectExpr("*", "coalesce(before, 0) AS rank")
+        .drop("progress", "before", "overall")
+    )
+
+
 def schedule_sources(
     docs: DataFrame,
     weights: Mapping[str | None, int],
@@ -108,7 +149,11 @@ def schedule_sources(
     ``weights`` gives each source its whole parts of the mixture, counted in documents. The mixture ends when a
     source has been used ``epochs`` times and is due again. Rows after that end, and rows of sources without
     weight, have a null ``slot`` and ``position``. A source without documents gives its share to the others.
-    A source's last block may be short, which leaves a gap in the positions. Rows with equal ids are neighbours.
+    A source's last block may be short, which leaves a gap in the positions. Rows with equal ids follow each
+    other in their source.
+
+    With ``CappedWeights``, the mixture instead goes on until every source has given all it has, up to the cap.
+    Their weights are rounded, so some sources finish a little early and leave their later slots empty.
 
     If ``size`` names a column of token or byte counts, then shares, blocks and positions are all in that unit,
     and a size that is null or below 1 counts as 1. Documents stay whole: each stands where its first unit is
@@ -121,16 +166,21 @@ def schedule_sources(
     sources = [OTHER_SOURCES, *sorted(source for source in weights if source is not OTHER_SOURCES)]
     named = F.array(*map(F.lit, sources[1:])).cast("array<string>")
     stream = F.coalesce(F.array_position(named, F.col("source")), F.lit(0)).cast("int").alias("stream")
-    shuffled = boxed(docs, stream, _amount(size), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    shuffled = boxed(docs, F.col("source"), stream, _amount(size), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
     sizes = dict(sorted(shuffled.groupBy("stream").sum("amount").collect()))
     parts = {stream: weight for stream in sizes if (weight := weights.get(sources[stream]))}
     timetable, end = _timetable(parts, {stream: -(-total * epochs // block_size) for stream, total in sizes.items()})
     period = sum(parts.values())
     slot = f"block div weight * {period} + period_slot"
+    is_capped = isinstance(weights, CappedWeights)
+    is_placed = f"own_rank < {weights.cap * epochs}" if is_capped else f"{slot} < {end}"
+    has_capped_pool = is_capped and 0 in parts
+    ranked = _ranked(shuffled.where("stream > 0") if has_capped_pool else shuffled, "stream", epochs)
+    ranked = ranked.selectExpr("*", "own_rank AS rank")
+    if has_capped_pool:
+        ranked = ranked.unionByName(_interleaved(shuffled.where("stream = 0"), weights.cap, epochs, seed))
     scheduled = (
-        with_running(shuffled, ["stream"], "draw", "amount", band_bits=(48, 8))
-        .selectExpr("*", f"{_of_stream(parts)} AS weight", f"explode(sequence(0, {epochs - 1})) AS epoch")
-        .selectExpr("*", f"epoch * {_of_stream(sizes)} + coalesce(before, 0) AS rank")
+        ranked.selectExpr("*", f"{_of_stream(parts)} AS weight")
         .selectExpr("*", f"rank div {block_size} AS block", f"rank div {block_size} % weight AS turn")
         .join(F.broadcast(docs.sparkSession.createDataFrame(timetable)), ["stream", "turn"], "left")
         .select(
@@ -138,7 +188,7 @@ def schedule_sources(
             *expressions(
                 release=f"block * {period} div weight",
                 deadline=f"((block + 1) * {period} + weight - 1) div weight",
-                slot=f"IF({slot} < {end}, {slot}, NULL)",
+                slot=f"IF({is_placed}, {slot}, NULL)",
             ),
         )
         .selectExpr("*", f"slot * {block_size} + rank % {block_size} AS position")

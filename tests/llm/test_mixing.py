@@ -59,10 +59,29 @@ def test_a_small_source_is_repeated_and_an_absent_one_gives_way(spark):
 
 def test_capped_weights_thin_the_dominant_source_and_pool_the_tail(spark):
     docs = sources(spark, big=700, b=100, c=100, d=60, e=39, f=1)
-    assert mixing.capped_weights(docs, max_sources=3, parts=550) == {"big": 250, "b": 100, "c": 100, None: 100}
+    assert mixing.capped_weights(docs, max_sources=3, parts=550) == {"big": 196, "b": 117, "c": 117, None: 117}
     assert set(mixing.capped_weights(docs, parts=550)) == {"big", "b", "c", "d", None}
 
 
+def test_a_thousand_equal_sources_are_all_kept_whole(spark):
+    docs = sources(spark, **{f"s{number}": 20 for number in range(1000)})
+    kept = Counter(row.source for row in mixing.mix_sources(docs, mixing.capped_weights(docs)).collect())
+    assert Counter(kept.values()) == {20: 1000}
+
+
+@pytest.mark.parametrize(("epochs", "tokens"), [(1, 1), (2, 7)])
+def test_pooled_sources_are_capped_one_by_one_and_interleaved_in_proportion(spark, epochs, tokens):
+    docs = sources(spark, named=300, large=200, unknown=200, a=50, b=30, c=15, d=4, e=1)
+    docs = docs.selectExpr("doc_id", "nullif(source, 'unknown') AS source", f"{tokens} AS tokens")
+    weights = mixing.capped_weights(docs, max_sources=1, size="tokens")
+    scheduled = mixing.schedule_sources(docs, weights, epochs=epochs, size="tokens").orderBy("position").collect()
+    placed = [row for row in scheduled if row.position is not None]
+    pool = {"large": 100, None: 100, "a": 50, "b": 30, "c": 15, "d": 4, "e": 1}
+    assert len(scheduled) == 800 * epochs and len({row.position for row in placed}) == len(placed)
+    assert Counter(row.source for row in placed) == {name: n * epochs for name, n in (pool | {"named": 100}).items()}
+    assert largest_deviation([row.source for row in placed if row.source in pool], pool) < 2
+
+
 def test_shares_can_be_counted_in_tokens(spark):
     rows = [(doc_id, "chat", 5 + doc_id % 11) for doc_id in range(3000)]
     rows += [(doc_id, "books", 150 + doc_id % 101) for doc_id in range(3000, 3300)]
