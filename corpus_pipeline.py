@@ -33,7 +33,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out dominant sources and interleave what is left. Rows without a source are mixed in as one more."""
+    """Interleave the sources, each giving at most a quarter of the input, or the mean source's size if that is more.
+
+    Sources within that cap are kept whole. Rows without a source are mixed in as one more.
+    """
     return mixing.mix_sources(docs, mixing.capped_weights(docs))
 
 

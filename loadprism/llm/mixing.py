@@ -46,11 +46,17 @@ def _amount(size: str | None) -> Column:
 
 
 def capped_weights(
-    docs: DataFrame, max_ratio: float = 1.0, max_sources: int = 256, parts: int = 2**14, size: str | None = None
+    docs: DataFrame,
+    max_ratio: float = 1.0,
+    max_sources: int = 256,
+    parts: int = 2**14,
+    size: str | None = None,
+    max_share: float = 0.25,
 ) -> CappedWeights:
-    """Weights that follow the sources' sizes but count none as more than ``max_ratio`` times the mean size.
+    """Weights that follow the sources' sizes but count none as more than ``max_share`` of the input.
 
-    A source above that cap is thinned to it, and all others are kept whole. The weights add up to about ``parts``.
+    Where sources are so few that ``max_ratio`` times their mean size is more, that is the cap instead.
+    A source above the cap is thinned to it, and all others are kept whole. The weights add up to about ``parts``.
     Sources beyond the ``max_sources`` largest, and those too small for whole parts to measure, are pooled. The pool
     weighs as much as its members' capped sizes together, so pooling doesn't change what a source keeps.
     Sources are measured in documents, or by the column ``size``; schedule them in the same unit.
@@ -59,7 +65,7 @@ def capped_weights(
     total, n_sources = by_source.agg(F.sum("n"), F.count("*")).first()
     if not n_sources:
         return CappedWeights({}, 0)
-    cap = math.ceil(min(total, max_ratio * total / n_sources))
+    cap = math.ceil(min(total, max(max_share * total, max_ratio * total / n_sources)))
     capped = by_source.withColumn("capped", F.least("n", F.lit(cap)))
     capped_total = capped.agg(F.sum("capped")).first()[0]
     largest = capped.where("source IS NOT NULL").orderBy(F.desc("n"), "source").limit(max_sources)

@@ -59,10 +59,19 @@ def test_a_small_source_is_repeated_and_an_absent_one_gives_way(spark):
 
 def test_capped_weights_thin_the_dominant_source_and_pool_the_tail(spark):
     docs = sources(spark, big=700, b=100, c=100, d=60, e=39, f=1)
-    assert mixing.capped_weights(docs, max_sources=3, parts=550) == {"big": 196, "b": 117, "c": 117, None: 117}
+    assert mixing.capped_weights(docs, max_sources=3, parts=550) == {"big": 250, "b": 100, "c": 100, None: 100}
+    at_the_mean = mixing.capped_weights(docs, max_sources=3, parts=550, max_share=0)
+    assert at_the_mean == {"big": 196, "b": 117, "c": 117, None: 117}
     assert set(mixing.capped_weights(docs, parts=550)) == {"big", "b", "c", "d", None}
 
 
+@pytest.mark.parametrize("n_tiny", [10, 100])
+def test_tiny_sources_do_not_lower_the_cap(spark, n_tiny):
+    docs = sources(spark, big=450, b=250, c=200, **{f"s{number}": 100 // n_tiny for number in range(n_tiny)})
+    kept = Counter(row.source for row in mixing.mix_sources(docs, mixing.capped_weights(docs)).collect())
+    assert (kept["big"], kept["b"], kept["c"], kept.total()) == (250, 250, 200, 800)
+
+
 def test_a_thousand_equal_sources_are_all_kept_whole(spark):
     docs = sources(spark, **{f"s{number}": 20 for number in range(1000)})
     kept = Counter(row.source for row in mixing.mix_sources(docs, mixing.capped_weights(docs)).collect())
@@ -73,7 +82,7 @@ def test_a_thousand_equal_sources_are_all_kept_whole(spark):
 def test_pooled_sources_are_capped_one_by_one_and_interleaved_in_proportion(spark, epochs, tokens):
     docs = sources(spark, named=300, large=200, unknown=200, a=50, b=30, c=15, d=4, e=1)
     docs = docs.selectExpr("doc_id", "nullif(source, 'unknown') AS source", f"{tokens} AS tokens")
-    weights = mixing.capped_weights(docs, max_sources=1, size="tokens")
+    weights = mixing.capped_weights(docs, max_sources=1, size="tokens", max_share=0)
     scheduled = mixing.schedule_sources(docs, weights, epochs=epochs, size="tokens").orderBy("position").collect()
     placed = [row for row in scheduled if row.position is not None]
     pool = {"large": 100, None: 100, "a": 50, "b": 30, "c": 15, "d": 4, "e": 1}
