@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadprism.concurrency import run_together
 from loadprism.functions.moments import total
+from loadprism.operators.skew import grouped_in_portions
 from loadprism.run import Run, single_run
 from loadprism.sources.scratch import lookup_table
 from loadprism.sources.tables import stacked
@@ -19,12 +21,25 @@ CHECKS = {
 }
 
 
-def _orphan_requests(requests: DataFrame, steps: DataFrame) -> DataFrame:
-    """The requests without a step. Their keys are found first, so the wide rows needn't be shuffled."""
-    keys = ["tx_id", "step_id"]
-    missing_steps = requests.select(keys).dropna().distinct().join(steps, keys, "left_anti")
-    dangling = requests.join(lookup_table(missing_steps, "missing-steps"), keys, "left_semi")
-    return dangling.unionByName(requests.where("tx_id IS NULL OR step_id IS NULL"))
+def _unmatched(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that match none of ``others``. Their keys are found first, so the wide rows needn't be shuffled."""
+    both = stacked(rows.selectExpr(*keys, "false AS is_known"), others.selectExpr(*keys, "true AS is_known")).dropna()
+    missing = grouped_in_portions(both, keys, F.bool_or("is_known").alias("is_known")).where("NOT is_known")
+    dangling = rows.join(lookup_table(missing.select(keys), "missing-keys"), keys, "left_semi")
+    return dangling.unionByName(rows.where(" OR ".join(f"{key} IS NULL" for key in keys)))
+
+
+def _repeated_requests(requests: DataFrame) -> DataFrame:
+    """Each request that has copies, equal in all columns, with the number of extra ones as ``occurrences``.
+
+    A hash of the ids and measures rules out the rows that can have no copy. Only the rest are compared whole.
+    """
+    digest = F.xxhash64("tx_id", "step_id", "time_active", "bytes")
+    counts = grouped_in_portions(requests.select(digest.alias("digest")), ["digest"], F.count("*").alias("n"))
+    shared = lookup_table(counts.where("n > 1").select("digest"), "shared-digests")
+    suspects = requests.select(digest.alias("digest"), F.struct("*").alias("row")).join(shared, "digest", "left_semi")
+    copies = suspects.select("row.*").groupBy([f"`{name}`" for name in requests.columns])
+    return copies.agg((F.count("*") - 1).alias("occurrences")).where(F.col("occurrences") > 0)
 
 
 @single_run
@@ -36,18 +51,24 @@ def offending_rows(run: Run) -> DataFrame:
     scripts, tx, steps, requests = run.scripts, run.tx, run.steps, run.requests
     success, label = F.col("success"), F.col("label")
     bad_time = F.col("time_active").isNull() | (F.col("time_active") < 0)
-    copies = requests.groupBy([f"`{name}`" for name in requests.columns]).agg((F.count("*") - 1).alias("occurrences"))
+    idle_tx, orphan_steps, orphan_requests, repeated_requests = run_together(
+        requests.sparkSession,
+        lambda: _unmatched(tx, steps, ["tx_id"]),
+        lambda: _unmatched(steps, tx, ["tx_id"]),
+        lambda: _unmatched(requests, steps, ["tx_id", "step_id"]),
+        lambda: _repeated_requests(requests),
+    )
     found = {
         "script_never_ran": scripts.join(tx.select("script_id").distinct(), "script_id", "left_anti"),
         "tx_unknown_script": tx.join(scripts, "script_id", "left_anti"),
         "tx_bad_success": tx.where(success.isNull() | ~success.isin(0, 1)),
-        "tx_without_steps": tx.join(steps.select("tx_id").distinct(), "tx_id", "left_anti"),
-        "step_orphan": steps.join(tx, "tx_id", "left_anti"),
+        "tx_without_steps": idle_tx,
+        "step_orphan": orphan_steps,
         "step_no_label": steps.where(label.isNull() | (label == "")),
         "step_bad_time": steps.where(bad_time),
-        "object_orphan": _orphan_requests(requests, steps),
+        "object_orphan": orphan_requests,
         "object_bad_time": requests.where(bad_time),
-        "object_repeated": copies.where(F.col("occurrences") > 0),
+        "object_repeated": repeated_requests,
     }
     listed = [
         found[check].select(

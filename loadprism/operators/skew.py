@@ -1,4 +1,4 @@
-"""Finding out cheaply whether any group is too large for one task."""
+"""Finding out cheaply whether any group, or the number of groups, is too large for one task."""
 
 from __future__ import annotations
 
@@ -10,9 +10,21 @@ from pyspark.sql import functions as F
 #: A group of up to this many rows is never worth splitting.
 MAX_GROUP_ROWS = 100_000
 
+#: How many narrow rows one task is given to group.
+ROWS_PER_TASK = 500_000
+
 _BUCKETS = 2**14
 
 
+def _size_and_crowding(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[int, Column | None]:
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    size = sum(counts["count"])
+    limit = 2 * size // _BUCKETS + max_rows
+    crowded = [number for number, count in zip(counts["bucket"], counts["count"]) if count > limit]
+    return size, bucket.isin(crowded) if crowded else None
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> Column | None:
     """A condition on ``keys`` that holds for every oversized group, or ``None`` if there is none.
 
@@ -20,8 +32,16 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GRO
     would be wasteful. Only a fixed number of hash buckets is counted and fetched. A bucket is crowded
     if it exceeds twice the mean by ``max_rows``, so a few small groups match the condition too.
     """
-    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
-    counts = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    limit = 2 * sum(counts["count"]) // _BUCKETS + max_rows
-    crowded = [number for number, count in zip(counts["bucket"], counts["count"]) if count > limit]
-    return bucket.isin(crowded) if crowded else None
+    return _size_and_crowding(rows, keys, max_rows)[1]
+
+
+def grouped_in_portions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(keys).agg(*aggregates)`` where most groups are tiny, with more tasks for more rows.
+
+    Spark combines rows before it shuffles them, for which a task holds every key of its split. That pays only for
+    crowded groups. All other rows are dealt out first, so that a task groups about ``ROWS_PER_TASK`` at most.
+    """
+    size, crowded = _size_and_crowding(rows, keys, MAX_GROUP_ROWS)
+    ordinary = rows if crowded is None else rows.where(~crowded)
+    groups = ordinary.repartition(size // ROWS_PER_TASK + 1, *keys).groupBy(*keys).agg(*aggregates)
+    return groups if crowded is None else groups.unionByName(rows.where(crowded).groupBy(*keys).agg(*aggregates))
