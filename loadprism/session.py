@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import contextlib
+import threading
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +24,30 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_WRITERS_LOCK = threading.RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextlib.contextmanager
+def concurrent_writers(spark: SparkSession, count: int) -> Iterator[None]:
+    """Inside, a task keeps up to ``count`` output files open before it sorts its remaining rows by folder.
+
+    With 0 it writes one file at a time. The setting holds for the whole session, so threads take turns here.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with _WRITERS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("loadprism")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import contextlib
 import functools
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadprism.concurrency import run_together
 from loadprism.functions.text import from_folder_name, to_folder_name
+from loadprism.session import concurrent_writers
 from loadprism.sources import files
 from loadprism.sources.numbering import NumberedScan, with_splits
 from loadprism.sources.versions import Versions
@@ -52,18 +52,6 @@ class Section:
         return replace(self, columns=tuple(columns))
 
 
-@contextlib.contextmanager
-def _one_writer_at_a_time(spark: SparkSession) -> Iterator[None]:
-    """A task that runs out of concurrent writers sorts its remaining rows by folder, and loses their order."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    allowed = spark.conf.get(setting)
-    with contextlib.ExitStack() as restore:
-        if int(allowed) > 0:
-            spark.conf.set(setting, 0)
-            restore.callback(spark.conf.set, setting, allowed)
-        yield
-
-
 def _value(folder: str) -> str:
     """What follows the equals sign in a folder's name."""
     return folder.rpartition("=")[2]
@@ -95,7 +83,8 @@ class ExportFolder:
     def write(self, runs: DataFrame, sections: Mapping[Section, DataFrame]) -> None:
         """Export each of ``runs``, even one without rows. All DataFrames have a ``run_name`` column."""
         export = self._staging.begin()
-        with _one_writer_at_a_time(self.spark):
+        # A task that runs out of concurrent writers sorts its remaining rows by folder, and loses their order.
+        with concurrent_writers(self.spark, 0):
             run_together(self.spark, *(functools.partial(self._stage, export, *part) for part in sections.items()))
         spellings = defaultdict(list)
         for folder in files.glob(self.spark, f"{files.literal(self.root)}/run=*"):

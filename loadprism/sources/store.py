@@ -14,6 +14,7 @@ from loadprism.concurrency import run_together
 from loadprism.functions.sql import quoted
 from loadprism.functions.text import from_folder_name, to_folder_name
 from loadprism.run import REJECTS, REJECTS_SCHEMA, RESULT_SCHEMAS, SCHEMAS, Run, SchemaError
+from loadprism.session import concurrent_writers
 from loadprism.sources.scratch import broadcast_if_small, materialize
 from loadprism.sources.tables import schema_text
 from loadprism.sources.versions import Versions
@@ -33,6 +34,9 @@ _MANIFEST = "run-manifest"
 _MANIFEST_SCHEMA = "db_name string, table_name string, table_schema string, appends boolean, load_state string"
 _COMPLETE_ENTRY = f"NULL, NULL, false, '{COMPLETE}'"
 
+# More than a run's four tables and its rejects, so that the rows of a long dump reach their files unsorted.
+_OPEN_FILES = 8
+
 
 def named(spark: SparkSession, run_name: str) -> DataFrame:
     """A list of runs that holds just this one."""
@@ -107,7 +111,8 @@ class RunStore:
         self._refuse_foreign_names(runs)
         self.register(runs.selectExpr("run_name AS db_name", f"'{LOADING}' AS load_state"))
         version = self.versions.begin()
-        self._write(rows, self.versions.folder(version), "dataset")
+        with concurrent_writers(self.spark, _OPEN_FILES):
+            self._write(rows, self.versions.folder(version), "dataset")
         self._commit_loaded(version, runs, schemas)
 
     def save_run(self, run_name: str, run: Run) -> None:

@@ -15,7 +15,7 @@ from loadprism.operators.diagnosis import step_network_time
 from loadprism.operators.request_reports import api_breakdown, request_details
 from loadprism.operators.skew import crowded_groups
 from loadprism.operators.step_reports import overall_report
-from loadprism.plans import publish
+from loadprism.plans import ingest, publish
 from loadprism.queries import journeys, reports, requests, timelines
 from loadprism.sources.catalog import read_catalog_run, save_to_catalog
 from loadprism.sources.dump_files import DumpFolder, DumpTable
@@ -23,6 +23,7 @@ from loadprism.sources.dump_rows import dump_datasets
 from loadprism.sources.exports import laid_out
 from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.scratch import broadcast_if_small, materialize, scratch_folder
+from loadprism.sources.store import RunStore
 from tests.builders import at, awkward_rows, make_run, rows_of, simple_dump, sorted_rows, write_dumps
 
 
@@ -91,6 +92,21 @@ def test_a_dump_s_text_is_read_twice(spark, tmp_path, all_plans_of):
     assert all_plans_of(dump_datasets(dumps.text())).count("FileScan text") == 2
 
 
+def test_a_load_keeps_a_file_open_per_table_instead_of_sorting_its_rows(spark, tmp_path, monkeypatch):
+    writers, allowed, write = "spark.sql.maxConcurrentOutputFileWriters", [], RunStore._write
+
+    def recording(*arguments):
+        allowed.append(int(spark.conf.get(writers)))
+        write(*arguments)
+
+    monkeypatch.setattr(RunStore, "_write", recording)
+    store = RunStore(spark, str(tmp_path / "runs"))
+    ingest.ingest_dumps(DumpFolder(spark, write_dumps(tmp_path / "dumps", {"a.sql": simple_dump("A", 1)})), store)
+    assert len(allowed) == 1 and allowed[0] > 5
+    assert spark.conf.get(writers) == "0"
+    assert rows_of(store.run("a").steps.select("label", "time_active")) == [("A", 1)]
+
+
 def test_an_exported_section_is_sorted_once(small_run, plan_of):
     for section, report in publish.REPORT_SECTIONS.items():
         rows = report(small_run).selectExpr("*", "'nightly' AS run_name")
