@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 from loadprism.functions.moments import total
 from loadprism.functions.text import to_folder_name
 from loadprism.run import REJECTS, REJECTS_SCHEMA, SCHEMAS, all_columns
+from loadprism.session import concurrent_writers
 from loadprism.sources.dump_format import DumpFormat, DumpText
 from loadprism.sources.dump_rows import dump_datasets
 from loadprism.sources.tables import schema_text, stacked
 from loadprism.sources.versions import Versions
 
+# The tables and rejects of six dumps. A task that meets more than that sorts its remaining rows by folder.
+_OPEN_FILES = 32
+
 
 def _folder_name(dump_path: Column) -> Column:
     """A readable name for each dump that stays short however long its path is."""
@@ -48,7 +52,8 @@ class DumpArchive:
             return False
         version = self._versions.begin()
         rows = dump_datasets(text).withColumn("dump", _folder_name(F.col("dump_path")))
-        rows.write.partitionBy("dataset", "dump").parquet(self._versions.folder(version))
+        with concurrent_writers(rows.sparkSession, _OPEN_FILES):
+            rows.write.partitionBy("dataset", "dump").parquet(self._versions.folder(version))
         self._versions.commit_delivery(version, _digest(delivery))
         return True
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadprism.functions.moments import or_zero, total
 from loadprism.sources.dump_definitions import may_define
 from loadprism.sources.dump_format import DumpText
 from loadprism.sources.insert_lines import STATEMENT
@@ -20,33 +21,52 @@ _TO_SEMICOLON = r"(?s)\A(?:[^';]++|'(?:[^'\\]++|\\.)*+')*+;[^\n]*+"
 #: The parser's pattern with possessive repeats, without which Java recurses on long statements.
 _WELL_FORMED = STATEMENT.replace(")*", ")*+")
 
+#: Roughly what a line's row takes in a sort besides its text.
+_ROW_BYTES = 100
 
-def _passages(text: DumpText, band_lines: int) -> DataFrame:
+
+def _with_dump_offsets(bands: DataFrame) -> DataFrame:
+    """Add ``dump_offset``: where each band's dump would begin if all dumps were laid end to end."""
+    sizes = bands.groupBy("dump_path").agg(F.sum("size").alias("size"))
+    # This window sorts one row per dump, no more than any listing of the dumps holds.
+    offset = F.sum("size").over(Window.orderBy("dump_path")) - F.col("size")
+    return bands.join(sizes.select("dump_path", offset.alias("dump_offset")), "dump_path")
+
+
+def _passages(text: DumpText, band_lines: int, portion_bytes: int) -> DataFrame:
     """The lines from each fresh start to the next as one ``passage``, with its ``line_no`` and ``statement_no``.
 
-    Dumps are dealt out in bands of lines. The lines before a band's first start go to the band of the start
-    before them, so a task gathers a statement but never a dump. Lines that may define a table are also kept
-    apart as ``outline``; before a dump's first start, they are all that is kept.
+    Dumps are cut into bands of lines, each known by its ``offset`` in its dump. The lines before a band's first
+    start go to the band of the start before them, so a task gathers a statement but never a dump. A task gets one
+    portion of consecutive bands, so more text makes more tasks, each of which meets few dumps. Lines that may
+    define a table are also kept apart as ``outline``; before a dump's first start, they are all that is kept.
     """
     line, line_no = F.col("line"), F.col("line_no")
     start = F.when(line.startswith("INSERT") | line.startswith("REPLACE"), line_no)
     is_statement = start.isNotNull() & line.rlike(rf"\A({'|'.join(text.dump_format.verbs)}) INTO `[^`]*+`")
-    lines = text.lines.selectExpr("*", f"line_no DIV {band_lines} AS band")
+    size = or_zero(F.octet_length(line)) + _ROW_BYTES
+    lines = text.lines.selectExpr("dump_path", "line_no", "line", f"line_no DIV {band_lines} AS band")
     earlier = Window.partitionBy("dump_path").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     bands = (
         lines.groupBy("dump_path", "band")
-        .agg(F.min(start).alias("first_start"), F.count_if(is_statement).alias("n"))
-        .withColumn("earlier_band", F.max(F.when(F.col("first_start").isNotNull(), F.col("band"))).over(earlier))
-        .withColumn("n_earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .agg(F.min(start).alias("first_start"), F.count_if(is_statement).alias("n"), F.sum(size).alias("size"))
+        .withColumns({"offset": or_zero(F.sum("size").over(earlier)), "n_earlier": or_zero(F.sum("n").over(earlier))})
+        .withColumn("earlier_offset", F.max(F.when(F.col("first_start").isNotNull(), F.col("offset"))).over(earlier))
     )
-    in_band = Window.partitionBy("dump_path", "band").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    bands = materialize(bands, "line-bands")
+    (whole_size,) = bands.agg(total("size")).first()
+    portions = max(whole_size // portion_bytes + 1, lines.sparkSession.sparkContext.defaultParallelism)
+    band = ["portion", "dump_path", "offset"]
+    in_band = Window.partitionBy(band).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     numbered_line = F.struct("line_no", "line")
     return (
-        lines.join(lookup_table(bands, "line-bands"), ["dump_path", "band"])
-        .withColumn("band", F.expr("if(line_no >= first_start, band, earlier_band)"))
-        .where(F.col("band").isNotNull() | may_define(line))
+        lines.join(lookup_table(_with_dump_offsets(bands), "placed-bands"), ["dump_path", "band"])
+        .withColumn("offset", F.expr("if(line_no >= first_start, offset, earlier_offset)"))
+        .where(F.col("offset").isNotNull() | may_define(line))
+        .withColumn("portion", F.expr(f"int((dump_offset + coalesce(offset, 0)) DIV {whole_size // portions + 1})"))
+        .repartitionById(portions, "portion")
         .withColumns({"start": F.max(start).over(in_band), "n": F.count_if(is_statement).over(in_band)})
-        .groupBy("dump_path", "band", "start")
+        .groupBy(*band, "start")
         .agg(
             F.min(F.col("n_earlier") + F.col("n")).alias("statement_no"),
             F.array_join(F.sort_array(F.collect_list(numbered_line))["line"], "\n").alias("passage"),
@@ -56,16 +76,17 @@ def _passages(text: DumpText, band_lines: int) -> DataFrame:
     )
 
 
-def whole_statements(text: DumpText, band_lines: int = 2048) -> DumpText:
+def whole_statements(text: DumpText, band_lines: int = 2048, portion_bytes: int = 24 * 2**20) -> DumpText:
     """The dumps with each statement as one ``line``, line feeds included, under the number of its first line.
 
     A statement ends with the line that holds its first semicolon outside quotes, or is cut off by the next
     start or the dump's end. ``statement_no`` counts a dump's statements from 1, sound or not and for any table.
     What looks like a definition inside a well-formed statement is text; a broken statement hides none.
+    A task gathers about ``portion_bytes`` of lines at most, however much text there is.
     """
     line = F.coalesce(F.regexp_substr("passage", F.lit(_TO_SEMICOLON)), "passage").alias("line")
-    statements = _passages(text, band_lines).select("dump_path", "line_no", "statement_no", line, "outline")
-    statements = materialize(statements, "statements")
+    passages = _passages(text, band_lines, portion_bytes)
+    statements = materialize(passages.select("dump_path", "line_no", "statement_no", line, "outline"), "statements")
     last_line = F.col("line_no") + F.regexp_count("line", F.lit("\n"))
     outline = (
         statements.where("size(outline) > 0")

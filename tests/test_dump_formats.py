@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadprism.operators.resent_dumps import reconcile_resent_dumps
 from loadprism.plans import publish, results, suites
@@ -13,7 +14,7 @@ from loadprism.sources.dump_files import DumpFolder, DumpTable
 from loadprism.sources.dump_format import DumpFormat
 from loadprism.sources.dump_rows import dump_datasets
 from loadprism.sources.dump_statements import whole_statements
-from tests.builders import definition, dump_lines, insert, rows_of, sorted_rows, write_dumps
+from tests.builders import definition, dump_lines, insert, make_table, rows_of, sorted_rows, write_dumps
 
 MULTILINE_DUMP = [
     *definition("tx", "tx_id bigint", "err_msg text"),
@@ -55,6 +56,40 @@ def test_where_the_bands_of_lines_end_changes_no_statement(spark):
     assert sorted_rows(narrow.outline) == sorted_rows(wide.outline)
 
 
+def test_where_the_portions_end_changes_no_statement_even_among_odd_lines(spark):
+    lines = [
+        ("a.sql", 1, "CREATE TABLE `tx` ("),
+        ("a.sql", 3, "INSERT INTO `tx` VALUES"),
+        *[("a.sql", 4, None), ("a.sql", 5, None)],
+        *[("a.sql", 70, "(1),")] * 2,
+        *[("a.sql", 71, ""), ("a.sql", 72, "(2);"), ("a.sql", None, "(3);")],
+        (None, 1, "INSERT INTO `tx` VALUES (4);"),
+        ("b.sql", -1, "INSERT INTO `tx` VALUES (5);"),
+    ]
+    table = make_table(spark, "dump_path string, line_no bigint, line string", lines)
+    for portion_bytes in (200, 10**6):
+        text = whole_statements(DumpTable(table, DumpFormat(multiline=True)).text(), 2, portion_bytes)
+        assert sorted_rows(text.lines) == [
+            ("a.sql", 3, 1, "INSERT INTO `tx` VALUES\n(1),\n(1),\n\n(2);"),
+            ("a.sql", None, 0, "CREATE TABLE `tx` ("),
+            ("b.sql", -1, 1, "INSERT INTO `tx` VALUES (5);"),
+        ]
+        assert rows_of(text.outline) == [lines[0]]
+    assert whole_statements(DumpTable(table.limit(0), DumpFormat(multiline=True)).text()).lines.isEmpty()
+
+
+def test_more_text_is_gathered_by_more_tasks_that_each_get_consecutive_lines(spark):
+    def portions(n_lines: int) -> list[tuple]:
+        lines = dump_lines(spark, {"a.sql": ["INSERT INTO `tx` VALUES (1);"] * n_lines})
+        statements = whole_statements(DumpTable(lines, DumpFormat(multiline=True)).text(), 10, 12_000).lines
+        by_task = statements.groupBy(F.input_file_name().alias("file"))
+        return rows_of(by_task.agg(F.count("*"), F.max("line_no") - F.min("line_no") + 1).drop("file"))
+
+    few, many = portions(500), portions(2000)
+    assert len(many) > 3 * len(few)
+    assert all(n_statements == span <= 100 for n_statements, span in few + many)
+
+
 def test_corrections_leave_what_a_replay_in_order_leaves(spark):
     rng, dumps, expected = random.Random(3), {}, []
     for path in ("a.sql", "b.sql"):

@@ -18,13 +18,14 @@ from loadprism.operators.step_reports import overall_report
 from loadprism.plans import ingest, publish
 from loadprism.queries import journeys, reports, requests, timelines
 from loadprism.sources.catalog import read_catalog_run, save_to_catalog
+from loadprism.sources.dump_archive import DumpArchive
 from loadprism.sources.dump_files import DumpFolder, DumpTable
 from loadprism.sources.dump_rows import dump_datasets
 from loadprism.sources.exports import laid_out
 from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.scratch import broadcast_if_small, materialize, scratch_folder
 from loadprism.sources.store import RunStore
-from tests.builders import at, awkward_rows, make_run, rows_of, simple_dump, sorted_rows, write_dumps
+from tests.builders import at, awkward_rows, dump_lines, make_run, rows_of, simple_dump, sorted_rows, write_dumps
 
 
 @pytest.fixture
@@ -107,6 +108,22 @@ def test_a_load_keeps_a_file_open_per_table_instead_of_sorting_its_rows(spark, t
     assert rows_of(store.run("a").steps.select("label", "time_active")) == [("A", 1)]
 
 
+def test_the_archive_keeps_the_files_of_a_few_dumps_open_instead_of_sorting_their_rows(spark, tmp_path, monkeypatch):
+    writers, allowed, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def recording(*arguments, **options):
+        allowed.append(int(spark.conf.get(writers)))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    lines = dump_lines(spark, {f"{number}.sql": simple_dump("A", number) for number in range(12)}).coalesce(1)
+    archive = DumpArchive(spark, str(tmp_path))
+    archive.append(DumpTable(lines).text(), "more dumps than one task keeps open")
+    assert allowed[-1] > 10 and spark.conf.get(writers) == "0"
+    stored = archive.table("step").select("dump_path", "time_active")
+    assert sorted_rows(stored) == sorted_rows((f"{number}.sql", number) for number in range(12))
+
+
 def test_an_exported_section_is_sorted_once(small_run, plan_of):
     for section, report in publish.REPORT_SECTIONS.items():
         rows = report(small_run).selectExpr("*", "'nightly' AS run_name")
