@@ -64,12 +64,13 @@ def _scan(versions: Versions, table_name: str, parts: Sequence[Row], extra: str)
 
 
 class StoredTables:
-    """The current tables of any number of runs. Only their distinct versions and schemas are collected."""
+    """The current tables of any number of runs. Only one row per table, schema and version is collected."""
 
     def __init__(self, versions: Versions, entries: DataFrame):
         self._versions = versions
         self._entries = materialize(entries, "manifest-entries")
-        self._parts = self._entries.select("table_name", "table_schema", "version").distinct().collect()
+        only_run = F.when(F.count("*") == 1, F.first(F.struct("db_name", "run_name"))).alias("only_run")
+        self._parts = self._entries.groupBy("table_name", "table_schema", "version").agg(only_run).collect()
 
     def schemas(self, table_name: str) -> set[str]:
         return {part.table_schema for part in self._parts if part.table_name == table_name}
@@ -78,8 +79,12 @@ class StoredTables:
         """A table of those runs that have it, with a ``run_name`` column; ``extra`` is as in ``RunStore.table``."""
         parts = [part for part in self._parts if part.table_name == table_name]
         rows = _scan(self._versions, table_name, parts, extra)
-        folders = broadcast_if_small(self._entries).where(F.col("table_name") == table_name)
-        current = rows.join(folders.select("version", "db_name", "run_name"), ["version", "db_name"])
+        if len(parts) == 1 and (run := parts[0].only_run):
+            # One folder is found by its name, so the plans that use the table needn't each read the manifest again.
+            current = rows.where(F.col("db_name") == run.db_name).withColumn("run_name", F.lit(run.run_name))
+        else:
+            folders = broadcast_if_small(self._entries).where(F.col("table_name") == table_name)
+            current = rows.join(folders.select("version", "db_name", "run_name"), ["version", "db_name"])
         return current.selectExpr("run_name", "* EXCEPT (run_name, db_name, version)")
 
 

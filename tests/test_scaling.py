@@ -25,7 +25,17 @@ from loadprism.sources.exports import laid_out
 from loadprism.sources.keyed_table import KeyedTable
 from loadprism.sources.scratch import broadcast_if_small, materialize, scratch_folder
 from loadprism.sources.store import RunStore
-from tests.builders import at, awkward_rows, dump_lines, make_run, rows_of, simple_dump, sorted_rows, write_dumps
+from tests.builders import (
+    at,
+    awkward_rows,
+    dump_lines,
+    make_run,
+    make_table,
+    rows_of,
+    simple_dump,
+    sorted_rows,
+    write_dumps,
+)
 
 
 @pytest.fixture
@@ -124,6 +134,23 @@ def test_the_archive_keeps_the_files_of_a_few_dumps_open_instead_of_sorting_thei
     assert sorted_rows(stored) == sorted_rows((f"{number}.sql", number) for number in range(12))
 
 
+def test_a_table_of_one_stored_run_is_read_without_the_manifest(spark, tmp_path, plan_of):
+    def runs(*names: str | None):
+        return make_table(spark, "run_name string", zip(names))
+
+    store, own = RunStore(spark, str(tmp_path)), [(1, "a"), (1, "a"), (None, None), (2, "")]
+    rows = [*(("Night 5%", *row) for row in own), ("", 3, "unnamed"), ("other", 4, "b")]
+    table = make_table(spark, "run_name string, id bigint, text string", rows)
+    store.save_table_of_runs(runs("Night 5%", "", "other", "idle"), "notes", table, "replace")
+
+    for name, expected in (("NIGHT 5%", own), ("", [(3, "unnamed")]), ("idle", [])):
+        found = store.tables_of_runs(runs(name, None, "unknown")).read("notes")
+        assert plan_of(found).count("FileScan") == 1
+        assert sorted_rows(found) == sorted_rows((name, *row) for row in expected)
+    asked_twice = store.tables_of_runs(runs("other", "OTHER")).read("notes")
+    assert sorted_rows(asked_twice) == [("OTHER", 4, "b"), ("other", 4, "b")]
+
+
 def test_an_exported_section_is_sorted_once(small_run, plan_of):
     for section, report in publish.REPORT_SECTIONS.items():
         rows = report(small_run).selectExpr("*", "'nightly' AS run_name")
