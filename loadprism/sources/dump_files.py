stream_dump_ingest: stop testing a file's path on every line

Symptom: Watching a drop folder repeated the same work for each line of each dump.
Evidence: Both passes over the text decoded the file's path and matched it against the names to pass over. Counting 71,432 lines took 2.0 JVM CPU seconds.
Fix: Leave the default names to Spark's listing, which skips them anyway. Another pattern keeps its filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 644 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 403 -> 202 MB; at 6 GB of input CPU 3600 -> 2097 s, shuffle 3.11 -> 3.11 GB, spill 0.23 -> 0.23 GB, read 29.27 -> 29.27 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 907 -> 605 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 403 -> 202 MB.

@@ -78,6 +78,9 @@ class DumpFolder:
         self._require_readable_names()
         reader = self.spark.readStream.options(**(_TEXT_OPTIONS | files.ANY_FILE_AGE | options))
         text = with_splits(reader.text(files.literal(self.folder)))
+        if self.not_dumps == NOT_DUMPS:
+            # Spark's listing skips these names itself, and a filter would decode and match the path for every line.
+            return text
         return text.where(~self._relative(_unescaped(F.col("file_uri"))).rlike(self.not_dumps))
 
     def unwatched(self) -> DataFrame:

@@ -121,6 +121,27 @@ def test_dump_monitor_loads_each_dump_exactly_once_however_old(spark, tmp_path):
     assert rows_of(archive.table("step", "b/RUN.sql").select("label")) == [("B",)]
 
 
+def test_uploads_in_progress_stay_out_of_the_stream_without_a_test_per_line(spark, tmp_path, capsys):
+    # The repeated, empty and cut-off lines are made up for the test.
+    dump = [*simple_dump("A", 100) * 2, "", *simple_dump(None, 0), "INSERT INTO `step` VALUES ("]
+    uploads = [".a.sql", ".staging/a.sql", "b/_temporary/0/a.sql", "b/_SUCCESS", "b/a.sql._COPYING_"]
+    dumps = dict.fromkeys(["b/a +5%.sql", *uploads], dump) | {"empty.sql": []}
+    drop = DumpFolder(spark, write_dumps(tmp_path / "drop", dumps))
+    monitor = dump_monitor(drop, str(tmp_path / "monitor"))
+    monitor.catch_up()
+    assert rows_of(monitor.read().where("table_name = 'step'")) == [("b/a +5%.sql", "step", 3, 1, 200)]
+    drop.arrivals().explain()
+    assert "Filter" not in capsys.readouterr().out
+
+
+def test_the_stream_never_opens_a_file_that_another_pattern_passes_over(spark, tmp_path):
+    # The archive that isn't valid gzip is made up for the test.
+    folder = write_dumps(tmp_path / "drop", {"a.sql": simple_dump("A", 100), "incoming/b.sql.gz": ["half an upload"]})
+    monitor = dump_monitor(DumpFolder(spark, folder, not_dumps="^incoming/"), str(tmp_path / "monitor"))
+    monitor.catch_up()
+    assert rows_of(monitor.read().where("table_name = 'step'")) == [("a.sql", "step", 1, 0, 100)]
+
+
 def test_steps_wait_for_their_tx_and_a_repeated_batch_counts_once(spark, tmp_path):
     first = make_run(spark, tx=[(1, 1, 1)], steps=[(2, 1, 1, "A", 300), (3, 1, 1, "A", 900), (2, 2, 2, None, None)])
     second = make_run(spark, tx=[(3, 1, 0)], steps=[(1, 1, 1, "A", 100)])
